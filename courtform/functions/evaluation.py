@@ -1,0 +1,14 @@
+"""Control over how often an expression is evaluated."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def once(costly: Column) -> Column:
+    """The same value, computed a single time per row. A ``select`` can hold one of these.
+
+    Spark pushes a filter below a projection by pasting in the projected expression wherever the
+    filter names it, which would parse a text again for every field tested. Filters stay above a
+    generator, so the value is passed through one.
+    """
+    return F.explode(F.array(costly))

@@ -1,0 +1,130 @@
+"""Bringing stored tables up to date without rebuilding them.
+
+Each function reads and rewrites only the partitions that its input touches, in a single commit.
+Giving it the same input again changes nothing.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from courtform.operators import cleaning, form, versions
+from courtform.operators.joins import attach
+from courtform.operators.rolling import as_measures
+from courtform.operators.sides import APPEARANCE_ORDER, appearances
+from courtform.schemas import MATCH_COLUMNS, MATCH_KEY
+from courtform.sources import feed_archive
+from courtform.sources.csv_feed import FILE, MATCH_FILES
+from courtform.sources.scratch import materialize
+from courtform.sources.store import Change, TableStore, partitions_of
+
+MATCHES, HISTORY = "matches", "history"
+DELIVERIES, FILE_ROWS, QUARANTINE = "deliveries", "file_rows", "quarantine"
+
+# Current matches have unique keys, so they need no row id to break ties.
+_ORDER = APPEARANCE_ORDER[:-1]
+
+
+def _season() -> Column:
+    return F.year("tourney_date")
+
+
+def store_matches(store: TableStore, raw: DataFrame) -> None:
+    """Start the table of current matches from a first load, unless the store has it already."""
+    if MATCHES not in store:
+        store.commit({MATCHES: Change(versions.current_rows(raw), _season())})
+
+
+def _history(matches: DataFrame, players: DataFrame | None = None) -> DataFrame:
+    counted = cleaning.clean(matches)
+    views = appearances(counted)
+    if players is not None:
+        views = attach(views, players, "player_id", "left_semi")
+    measured = form.careers(counted, _ORDER).measure(views, as_measures(form.FORM))
+    return measured.select(*MATCH_KEY, "results", "player_id", *form.FORM_COLUMNS)
+
+
+def store_history(store: TableStore) -> None:
+    """Save the rolling form of the store's current matches; ``merge_updates`` keeps it up from then on."""
+    if HISTORY not in store:
+        store.commit({HISTORY: Change(_history(store.read(MATCHES)), store.bucket("player_id"))})
+
+
+def _history_change(store: TableStore, replacements: DataFrame, replaced: DataFrame) -> Change:
+    """New history for everyone who plays in a counted match that is added, changed or removed."""
+    affected = cleaning.clean(replacements.unionByName(replaced))
+    players = materialize(appearances(affected).select("player_id").distinct())
+    bucket = store.bucket("player_id")
+    buckets = partitions_of(players, bucket)
+    unaffected = attach(store.read(HISTORY, buckets), players, "player_id", "left_anti")
+    recomputed = _history(versions.upsert(store.read(MATCHES), replacements), players)
+    return Change(recomputed.unionByName(unaffected), bucket, replacing=buckets)
+
+
+def merge_updates(store: TableStore, updates: DataFrame, batch_id: int | None = None) -> None:
+    """Insert new matches and replace corrected ones. A saved history is refreshed in the same commit."""
+    if MATCHES not in store:
+        store.commit({MATCHES: Change(versions.effective_updates(updates, None), _season())}, batch_id)
+        return
+    updates = cleaning.with_date(updates, "tourney_date")
+    addressed = store.read(MATCHES, partitions_of(updates, _season()))
+    replacements = materialize(versions.effective_updates(updates, addressed))
+    seasons = partitions_of(replacements, _season())
+    if not seasons:
+        return
+
+    current = store.read(MATCHES, seasons)
+    changes = {MATCHES: Change(versions.upsert(current, replacements), _season(), replacing=seasons)}
+    if HISTORY in store:
+        replaced = current.join(replacements, list(MATCH_KEY), "left_semi")
+        changes[HISTORY] = _history_change(store, replacements, replaced)
+    store.commit(changes, batch_id)
+
+
+def load_new_deliveries(store: TableStore, lines: DataFrame) -> None:
+    """Load those match file deliveries in the archive that the store has not seen.
+
+    A delivery that is newer than its file's stored one replaces that file's rows. An older one is only
+    noted as seen. Apart from headers, only the lines of the deliveries to be loaded are read.
+    """
+    arrived = feed_archive.deliveries(lines).where(MATCH_FILES.has_name())
+    seen = store.read(DELIVERIES) if DELIVERIES in store else arrived.drop("header").limit(0)
+    unseen = materialize(arrived.join(seen, "file_id", "left_anti"))
+    first_id, last_id = unseen.agg(F.min("file_id"), F.max("file_id")).first()
+    if first_id is None:
+        return
+
+    winners = feed_archive.newest(unseen.unionByName(seen, allowMissingColumns=True)).dropna(subset="header")
+    new_lines = lines.where(F.col("file_id").between(first_id, last_id))
+    parsed = materialize(feed_archive.parse_deliveries(new_lines, winners, MATCH_FILES))
+    rows = parsed.where(F.col("reason").isNull()).select("file_id", *FILE, *MATCH_COLUMNS)
+
+    bucket = store.bucket(*FILE)
+    revised = winners.select(*FILE).join(seen.select(*FILE).distinct(), list(FILE), "left_semi")
+    if buckets := partitions_of(revised, bucket):
+        rows = rows.unionByName(attach(store.read(FILE_ROWS, buckets), revised, FILE, "left_anti"))
+    store.commit(
+        {
+            FILE_ROWS: Change(rows, bucket, replacing=buckets),
+            QUARANTINE: Change(feed_archive.rejected_lines(parsed), F.lit(0)),
+            DELIVERIES: Change(unseen.drop("header"), F.lit(0)),
+        }
+    )
+
+
+def load_report(store: TableStore) -> DataFrame:
+    """Per file: the stored delivery, how many arrived, and that delivery's loaded and rejected lines."""
+    files = (
+        store.read(DELIVERIES)
+        .groupBy(*FILE)
+        .agg(F.max(F.struct(*feed_archive.DELIVERY_ORDER))["file_id"].alias("file_id"), F.count("*").alias("deliveries"))
+    )
+    loaded = store.read(FILE_ROWS).groupBy(*FILE).agg(
+        F.count("*").alias("loaded_rows"), F.max("tourney_date").alias("last_date")
+    )
+    rejected = store.read(QUARANTINE).groupBy("file_id").agg(F.count("*").alias("rejected_lines"))
+    return (
+        files.join(loaded, list(FILE), "left")
+        .join(rejected, "file_id", "left")
+        .fillna(0, ["loaded_rows", "rejected_lines"])
+        .select(*FILE, "file_id", "deliveries", "loaded_rows", "rejected_lines", "last_date")
+    )

@@ -1,0 +1,81 @@
+"""Small metadata files on any file system that Spark can reach (local, HDFS, object stores)."""
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder seen through Hadoop's file system API. It does not have to exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path_of(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _child(self, name: str):
+        return self._path_of(f"{self.path}/{name}")
+
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
+    def names(self) -> list[str]:
+        """The sorted names of the entries that Spark does not treat as hidden."""
+        if not self._files.exists(self._path_of(self.path)):
+            return []
+        entries = (entry.getPath().getName() for entry in self._files.listStatus(self._path_of(self.path)))
+        return sorted(name for name in entries if not name.startswith(("_", ".")))
+
+    def read_json(self, name: str) -> Any:
+        stream = self._files.open(self._child(name))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def publish_json(self, name: str, content: Any) -> None:
+        """Create a file that readers see either whole or not at all. An existing one is never replaced."""
+        draft = self._child(f".{uuid.uuid4().hex}")
+        stream = self._files.create(draft)
+        try:
+            stream.write(json.dumps(content, indent=1).encode())
+        finally:
+            stream.close()
+        if self.holds(name) or not self._files.rename(draft, self._child(name)):
+            raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+    def create_temporary(self, prefix: str) -> str:
+        """Make a new, uniquely named subfolder that goes away when the application exits."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._child(name))
+        self._files.deleteOnExit(self._child(name))
+        return f"{self.path}/{name}"
+
+
+class Journal:
+    """Numbered JSON entries in a folder, of which the last one counts.
+
+    Appending is the single step that makes a change visible. It fails if another job has appended
+    since this journal was opened.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+        names = self._folder.names()
+        self.length = int(names[-1].removesuffix(".json")) if names else 0
+        self.latest: dict | None = self._folder.read_json(names[-1]) if names else None
+
+    def append(self, entry: dict) -> int:
+        """Add an entry and return its number, counted from 1."""
+        self._folder.publish_json(self._file_name(self.length + 1), entry)
+        self.length, self.latest = self.length + 1, entry
+        return self.length
+
+    def entry(self, number: int) -> dict:
+        return self._folder.read_json(self._file_name(number))
+
+    @staticmethod
+    def _file_name(number: int) -> str:
+        return f"{number:010d}.json"

@@ -1,0 +1,59 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+They outlive any executor, so a lost machine never costs more than its running tasks.
+"""
+
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from courtform.sources.files import Folder
+from courtform.sources.tables import write_table
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_lock = threading.Lock()
+_application_folders: dict[tuple[str, str], str] = {}
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``, which MLlib is then sure to use as well.
+
+    Only a local session, where every task sees the same disk, may go without the setting.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="courtform-"))
+        return context.getCheckpointDir()
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path inside a folder that this application made and that is removed when it exits."""
+    with _lock:
+        root = checkpoint_root(spark)
+        owner = (spark.sparkContext.applicationId, root)
+        if owner not in _application_folders:
+            _application_folders[owner] = Folder(spark, root).create_temporary("courtform")
+    return f"{_application_folders[owner]}/{label}-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job saves its tables: the caller's folder, or scratch space if only the result is wanted."""
+    return str(output_dir) if output_dir else scratch_path(spark, "output")
+
+
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute the rows now and go on from a written copy.
+
+    This cuts the lineage like ``checkpoint()``. Being Parquet, the copy can also be pruned by column,
+    and its true size is known when Spark decides whether it is small enough to broadcast.
+    """
+    return write_table(rows, scratch_path(rows.sparkSession, "table"), partition_by)

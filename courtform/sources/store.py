@@ -1,0 +1,109 @@
+"""Parquet tables that jobs update in place, a few partitions at a time.
+
+Overwriting a partition is not safe when the job also reads it, or may stop halfway. So new rows go
+to a new folder, and one journal entry then says which folders make up each table. Readers see all
+of an update or none of it, and a stopped job can simply be run again. Nothing is ever deleted here:
+``unused_folders`` tells a retention job what it may remove.
+"""
+
+import uuid
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from courtform.session import side_by_side
+from courtform.sources.files import Folder, Journal
+
+_PARTITION = "part"
+
+
+@dataclass(frozen=True)
+class Change:
+    """Rows to add to a table, after emptying the partitions listed in ``replacing``.
+
+    ``partition`` is an integer expression with few values, such as a season or a hash bucket.
+    """
+
+    rows: DataFrame
+    partition: Column
+    replacing: Collection[int] = ()
+
+
+def partitions_of(rows: DataFrame, partition: Column) -> list[int]:
+    """The partitions that the rows fall into."""
+    return sorted(value for (value,) in rows.select(partition).distinct().collect())
+
+
+class TableStore:
+    """Named tables in one folder that change together. One job may write to it at a time.
+
+    ``buckets`` is fixed by the first update and defaults to the number of cores in the cluster.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        self.spark, self.path = spark, str(path)
+        self._journal = Journal(spark, f"{path}/journal")
+        self._empty = {"buckets": buckets or spark.sparkContext.defaultParallelism, "batch_id": -1, "tables": {}}
+
+    @property
+    def _state(self) -> dict:
+        return self._journal.latest or self._empty
+
+    @property
+    def version(self) -> int:
+        """The number of updates so far."""
+        return self._journal.length
+
+    def __contains__(self, table: str) -> bool:
+        return table in self._state["tables"]
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a stream's batch is already part of the tables."""
+        return batch_id <= self._state["batch_id"]
+
+    def bucket(self, *keys: str) -> Column:
+        """A partition expression that spreads keys evenly over the store's buckets."""
+        return F.pmod(F.xxhash64(*keys), F.lit(self._state["buckets"])).cast("int")
+
+    def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """The table as it stands now, or only some of its partitions."""
+        entry = self._state["tables"][table]
+        wanted = entry["partitions"] if partitions is None else map(str, partitions)
+        paths = [
+            f"{self.path}/{table}/{folder}/{_PARTITION}={value}"
+            for value in wanted
+            for folder in entry["partitions"].get(value, ())
+        ]
+        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
+
+    def commit(self, changes: Mapping[str, Change], batch_id: int | None = None) -> None:
+        """Apply changes to several tables as one update, optionally noting a stream's batch as done."""
+        entries = side_by_side(self.spark, lambda table: self._write(table, changes[table]), changes)
+        state = {**self._state, "tables": {**self._state["tables"], **dict(zip(changes, entries))}}
+        self._journal.append(state if batch_id is None else {**state, "batch_id": batch_id})
+
+    def unused_folders(self) -> list[str]:
+        """Data folders that the current tables no longer need: replaced ones, or those of stopped jobs."""
+        unused = []
+        for table, entry in self._state["tables"].items():
+            used = {folder for folders in entry["partitions"].values() for folder in folders}
+            home = Folder(self.spark, f"{self.path}/{table}")
+            unused += [f"{home.path}/{name}" for name in home.names() if name not in used]
+        return unused
+
+    def _write(self, table: str, change: Change) -> dict:
+        """Write the changed rows to a new folder and return the table's next journal entry."""
+        folder = uuid.uuid4().hex
+        path = f"{self.path}/{table}/{folder}"
+        rows = change.rows.withColumn(_PARTITION, change.partition)
+        rows.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
+
+        before = self._state["tables"].get(table, {}).get("partitions", {})
+        replaced = set(map(str, change.replacing))
+        after = {value: list(folders) for value, folders in before.items() if value not in replaced}
+        for name in Folder(self.spark, path).names():
+            after.setdefault(name.removeprefix(f"{_PARTITION}="), []).append(folder)
+        return {"schema": change.rows.schema.jsonValue(), "partitions": after}

@@ -1,0 +1,63 @@
+"""The input tables, and saving results as Parquet or CSV."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from courtform.schemas import INPUT_TABLES
+
+# Standard CSV: inner quotes are doubled, and spaces belong to the value.
+_CSV_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+# Spark reads an unquoted empty field as null whatever the null marker is. With a marker that text
+# never holds (a Unicode noncharacter), a quoted empty field stays empty text.
+_UNUSED_NULL_MARKER = chr(0xFFFF)
+
+
+def input_path(data_dir: str, table: str) -> str:
+    return f"{data_dir}/{table}.parquet"
+
+
+def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read one of ``schemas.INPUT_TABLES``, a Parquet file or folder, with its declared schema."""
+    return spark.read.schema(INPUT_TABLES[table]).parquet(input_path(data_dir, table))
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a saved table. With a schema, the columns come in its order and the table may be empty."""
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).to(schema)
+
+
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Save rows as Parquet in place of the previous table, and return them as read back."""
+    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    return read_table(rows.sparkSession, path, rows.schema.toNullable())
+
+
+def export_csv(rows: DataFrame, path: str) -> None:
+    """Save rows as UTF-8 CSV with a header, in place of the previous export."""
+    rows.write.options(**_CSV_DIALECT).csv(path, mode="overwrite")
+
+
+def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType | None = None) -> DataFrame:
+    """Read well-formed CSV files of one layout, such as an export. Types are inferred if not declared.
+
+    A header that disagrees with the schema is an error, not a silent swap of columns. For files of
+    mixed layouts or with broken lines, see ``sources.csv_feed``.
+    """
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, enforceSchema=False, nullValue=_UNUSED_NULL_MARKER)
+    return reader.csv(paths if isinstance(paths, str) else list(paths), schema, inferSchema=schema is None)
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """Append tables by column name. Repeats stay, and a column that a table lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
