@@ -7,7 +7,7 @@ stays small and a lost executor costs one step at most.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtform.operators.joins import attach
@@ -130,13 +130,12 @@ def strengths(matches: DataFrame) -> DataFrame:
     """
     meetings = materialize(_meetings(matches, ["tourney_year"]))
     residual = F.col("wins") - F.col("expected_wins") - F.col("strength")
-    unsettled = F.count_if(F.abs(residual) >= _TOLERANCE + _TOLERANCE_PER_MATCH * F.col("match_count"))
+    unsettled = F.abs(residual) >= _TOLERANCE + _TOLERANCE_PER_MATCH * F.col("match_count")
 
     guess = meetings.limit(0).selectExpr("player_id", "tourney_year", "0D AS strength", "0D AS move")
     for step in range(1, _MAX_STEPS + 1):
-        progress = Observation()
-        state = materialize(_assess_strengths(meetings, guess).observe(progress, unsettled.alias("unsettled")))
-        if not progress.get.get("unsettled"):
+        state = materialize(_assess_strengths(meetings, guess))
+        if state.where(unsettled).isEmpty():
             return state.drop("slope", "move")
         momentum, limit = step / (step + 15), 2 / step**0.5
         wanted = residual / (1 + F.col("slope")) + momentum * F.col("move")

@@ -102,7 +102,7 @@ class Series:
         rows = rows.withColumn(_KEY, self._key).withColumn(_SLICE, F.when(self._is_long, self._slice).otherwise(0))
         parts = {_OWN_ROW: rows}
         if reach := max((spec.reach for spec in measures.values() if isinstance(spec, Recent)), default=0):
-            parts[_EARLIER_ROW] = self._earlier_rows(rows.where(self._is_long), reach)
+            parts[_EARLIER_ROW] = self._earlier_rows(rows.where(self._is_long).drop(*running), reach)
         if running:
             parts[_EARLIER_TOTALS] = self._earlier_totals(rows.where(self._is_long), running)
         window = Window.partitionBy(*self._by, _SLICE).orderBy(_ROLE, *order)
