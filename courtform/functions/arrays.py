@@ -1,4 +1,7 @@
-"""Control over how often an expression is evaluated."""
+"""Helpers that are built on arrays."""
+
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +15,8 @@ def once(costly: Column) -> Column:
     generator, so the value is passed through one.
     """
     return F.explode(F.array(costly))
+
+
+def text_array(values: Sequence[str]) -> Column:
+    """A constant array of strings, declared as one literal rather than one per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")

@@ -19,23 +19,19 @@ _DECILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 def answer(decoded: DataFrame, model: BoostedModel) -> DataFrame:
     """One row per decoded call with its ``status`` and, if accepted, its ``predictions`` in record order.
 
-    Rejected calls keep their ``body`` for the quarantine. Records are scored where they are read, and
-    only the predictions are shuffled. A call's predictions are always far smaller than its body was.
+    Rejected calls keep their ``body`` for the quarantine. Gathering a call's predictions is safe,
+    since they are always far smaller than the body that they came from.
     """
-    is_valid = F.col("records").isNotNull()
-    calls = decoded.select(
-        "request_id",
-        "sent_at",
-        "records",
-        F.array_size("records").alias("size"),
-        F.when(~is_valid, F.col("body")).alias("body"),
+    calls = decoded.withColumns(
+        {"size": F.array_size("records"), "body": F.when(F.col("records").isNull(), F.col("body"))}
     )
+    call = ["request_id", "sent_at", "size", "body"]
     placed = F.when(F.col("pos").isNotNull(), F.struct("pos", "prediction"))
     accepted = F.col("size").isNotNull()
     return (
-        model.predict(input_rows(calls, list(model.inputs), keep_empty=True))
-        .groupBy("request_id", "sent_at", "size", "body")
-        .agg(F.sort_array(F.collect_set(placed)).alias("placed"))
+        model.predict(input_rows(calls, list(model.inputs), keep=call, keep_empty=True))
+        .groupBy(*call)
+        .agg(F.sort_array(F.collect_list(placed)).alias("placed"))
         .select(
             "request_id",
             "sent_at",
@@ -74,7 +70,7 @@ def forecast_fixtures(fixtures: DataFrame, inputs: DataFrame, model: BoostedMode
 
 def input_drift(decoded: DataFrame, matches: DataFrame) -> DataFrame:
     """The distribution of the watched inputs in the calls' records, and on both sides of the training matches."""
-    records = input_rows(decoded.select("request_id", "records"), WATCHED_INPUTS).distinct()
+    records = input_rows(decoded, WATCHED_INPUTS)
     return union_all(
         describe_approx(rows, WATCHED_INPUTS, quantiles=_DECILES).selectExpr(
             f"'{source}' AS source",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtform.operators.series import Running, along
-from courtform.session import require_settings
+from courtform.session import configure
 from courtform.sources.tables import union_all
 
 
@@ -18,7 +18,7 @@ def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str
     if both sides come straight from a shuffle, which a lookup that was just grouped by the join key
     would not. Rebalancing the lookup makes sure of that.
     """
-    require_settings(rows.sparkSession)
+    configure(rows.sparkSession)
     return rows.join(lookup.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 

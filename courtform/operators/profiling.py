@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType
 
+from courtform.functions.arrays import text_array
 from courtform.functions.dates import format_day
 from courtform.functions.numbers import percent
 from courtform.operators import cleaning, players
@@ -70,7 +71,7 @@ def null_profile_by_stage(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
         players.attribute_gaps(cleaning.clean(raw))
         .where(F.col("fill_value").isNotNull())
         .agg(*(F.sum(f"missing_as_{side}").alias(side) for side in SIDES), F.lit(True).alias("is_clean"))
-        .withColumn("column_name", F.explode(F.split(F.lit(",".join(columns)), ",")))
+        .withColumn("column_name", F.explode(text_array(columns)))
         .select("*", stages)
     )
     filled = F.expr("IF(stage = 'filled', map('winner_ht', winner, 'loser_ht', loser)[column_name], 0)")
@@ -136,7 +137,7 @@ def describe(rows: DataFrame, quantiles: Mapping[str, float] = QUARTILES) -> Dat
             F.max(value).alias("max_value"),
         )
     )
-    every_column = rows.sparkSession.range(1).select(F.explode(F.lit(dates + numbers)).alias("column_name"))
+    every_column = rows.sparkSession.range(1).select(F.explode(text_array(dates + numbers)).alias("column_name"))
     return every_column.join(described, "column_name", "left").fillna(0, "value_count")
 
 

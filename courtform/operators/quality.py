@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtform.functions.arrays import text_array
 from courtform.functions.hashing import fingerprint
 from courtform.operators.series import Running, along
 from courtform.schemas import KNOCKOUT_STAGES, MATCH_COLUMNS, MATCH_KEY, SERVE_STATS, SIDES
@@ -76,7 +77,7 @@ def misnumbered_draws(matches: DataFrame) -> DataFrame:
     any lower number seen so far must belong to a later stage.
     """
     knockouts = matches.where(F.col("round").isin(*KNOCKOUT_STAGES)).withColumn(
-        "stage", F.array_position(F.lit(list(KNOCKOUT_STAGES)), F.col("round"))
+        "stage", F.array_position(text_array(KNOCKOUT_STAGES), F.col("round"))
     )
     draw, number = ["tourney_id", "tourney_date"], F.col("match_num")
     measured = along(knockouts, draw, ["-stage", "-bigint(match_num)", "row_id"], {"lowest": Running(F.min, number)})

@@ -32,13 +32,12 @@ def _answer_backlog(spark: SparkSession, data_dir: str, calls: DataFrame, output
 
 def parse_record_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the valid calls in record form into one row of numeric model inputs per match."""
-    return payloads.input_rows(_record_calls(spark, data_dir).select("request_id", "records")).distinct()
+    return payloads.input_rows(_record_calls(spark, data_dir))
 
 
 def parse_split_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the valid calls in split form into one row of numeric model inputs per match, with its index."""
-    rows = payloads.input_rows(_split_calls(spark, data_dir).select("request_id", "records", "index"))
-    return rows.select("request_id", "pos", F.get("index", F.col("pos")).alias("row_index"), *MODEL_INPUTS).distinct()
+    return payloads.input_rows(_split_calls(spark, data_dir))
 
 
 def validate_record_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,20 +10,25 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Runtime settings without which some jobs would be skewed or wrong.
+# Without these, joins on very frequent keys are not split and JSON objects cannot repeat a key.
 REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
-
-_DEFAULT_SETTINGS = {
+# The tables compress tenfold, so even a few megabytes of them are worth several tasks.
+PREFERRED_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
+}
+_STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording a Python call site for every expression triples the time to declare a wide table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_CONFIGURED = "spark.courtform.configured"
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -31,13 +36,16 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("courtform")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_DEFAULT_SETTINGS, **REQUIRED_SETTINGS, **(settings or {})}).getOrCreate()
+    return configure(builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
-def require_settings(spark: SparkSession) -> None:
-    """Apply ``REQUIRED_SETTINGS`` to a session that may have been created elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
+def configure(spark: SparkSession) -> SparkSession:
+    """Give any session the required settings, and the preferred ones that its owner has left unset."""
+    if not spark.conf.get(_CONFIGURED, None):
+        unset = {name: value for name, value in PREFERRED_SETTINGS.items() if spark.conf.get(name, None) is None}
+        for name, value in {**unset, **REQUIRED_SETTINGS, _CONFIGURED: "true"}.items():
+            spark.conf.set(name, value)
+    return spark
 
 
 def side_by_side(

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
+from courtform.functions.arrays import once, text_array
 from courtform.functions.csv_text import csv_fields, header_names, present
-from courtform.functions.evaluation import once
 from courtform.functions.hashing import set_digest
 from courtform.functions.numbers import fully_matches
 from courtform.operators.joins import attach
@@ -49,7 +49,7 @@ FILE_KINDS = (MATCH_FILES, RANKING_FILES)
 
 def with_layout(headers: DataFrame, kind: FileKind) -> DataFrame:
     """Replace the text in ``header`` by its ``width`` and the ``positions`` of the kind's columns (-1 if absent)."""
-    wanted = F.split(F.lit(",".join(kind.schema.names)), ",")
+    wanted = text_array(kind.schema.names)
     return (
         headers.withColumn("header", header_names(F.col("header")))
         .withColumn("width", F.size("header"))
@@ -117,7 +117,8 @@ def _scan(spark: SparkSession, root: str, kind: FileKind, source: str, columns:
 
 def listing_digest(spark: SparkSession, root: str, kind: FileKind) -> str:
     """Text that changes whenever one of the kind's files is added, removed or modified. No file is opened."""
-    listing = _scan(spark, root, kind, "binaryFile", "path string, modificationTime timestamp, length long")
+    columns = "path string, modificationTime timestamp, length long, content binary"
+    listing = _scan(spark, root, kind, "binaryFile", columns)
     return listing.agg(set_digest(["path", "modificationTime", "length"])).first()[0]
 
 

@@ -7,8 +7,8 @@ highest ``file_id``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtform.functions.arrays import once, text_array
 from courtform.functions.csv_text import csv_fields, header_names, present
-from courtform.functions.evaluation import once
 from courtform.functions.hashing import fingerprint, set_digest
 from courtform.functions.numbers import DECIMAL_PATTERN, fully_matches
 from courtform.operators.joins import attach
@@ -76,7 +76,7 @@ def inventory(lines: DataFrame) -> DataFrame:
     sizes = _data_lines(lines).groupBy("file_id").agg(F.count("*").alias("data_lines"))
     current = newest(deliveries(lines)).select("file_id", F.lit(True).alias("is_newest"))
     kind = F.coalesce(*(F.when(kind.has_name(), kind.name) for kind in FILE_KINDS), F.lit("other"))
-    expected = F.coalesce(*(F.when(kind.has_name(), F.lit(kind.schema.names)) for kind in FILE_KINDS))
+    expected = F.coalesce(*(F.when(kind.has_name(), text_array(kind.schema.names)) for kind in FILE_KINDS))
     return (
         deliveries(lines)
         .join(sizes, "file_id", "left")

@@ -3,9 +3,12 @@
 * Record form: ``{"data": [{"<input>": value, ...}, ...]}``
 * Split form: ``{"dataframe_split": {"index": [...], "columns": [...], "data": [[...], ...]}}``
 
-Both decode to the column ``records``, a list of maps from key to JSON value that is null if the call
-is invalid. Decoding never shuffles, so calls that arrived twice are best merged afterwards, once
-their bodies have been reduced to a few numbers.
+Both decode to one row per call, however often it was logged, with these columns:
+
+* ``is_json``: whether the body is exactly one well-formed JSON value.
+* ``records``: a map from key to the value's text for each record; null if the call is invalid.
+* ``booleans``: the same maps with 1 and 0 for JSON's true and false, which their text cannot tell
+  from the strings "true" and "false". It is only filled for bodies that hold one of these words.
 """
 
 import json
@@ -14,88 +17,113 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtform.functions.evaluation import once
-from courtform.functions.numbers import DECIMAL_PATTERN, finite, fully_matches
+from courtform.functions.arrays import once, text_array
+from courtform.functions.numbers import to_number
 from courtform.schemas import MODEL_INPUTS
-from courtform.session import require_settings
+from courtform.session import configure
 
 
-def _with_document(requests: DataFrame) -> DataFrame:
-    """Add ``document``: the body as a variant, or null unless it is exactly one well-formed JSON value.
+def _parse(requests: DataFrame) -> DataFrame:
+    """Add the variant ``parsed``, a list that starts with the body's value, and ``is_json``.
 
-    Spark stops reading at the end of the first value. Parsing the body inside a list that must end in
-    the body's own hash exposes any text that follows it.
+    Spark stops reading at the end of the first value. Inside a list whose second entry must be the
+    body's own hash, any text that follows the value is noticed.
     """
-    require_settings(requests.sparkSession)
-    sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), F.xxhash64("body"), F.lit("]")))
-    is_whole = (F.size("parts") == 2) & (F.get("parts", 1).try_cast("long") == F.xxhash64("body"))
+    configure(requests.sparkSession)
+    seal = F.xxhash64("body").cast("string")
     return (
-        requests.withColumn("parts", once(sealed.try_cast("array<variant>")))
-        .withColumn("document", F.when(is_whole, F.get("parts", 0)))
-        .drop("parts")
+        requests.dropDuplicates(["request_id"])
+        .withColumn("parsed", once(F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal, F.lit("]")))))
+        .withColumn("is_json", F.try_variant_get("parsed", "$[1]", "string").eqNullSafe(seal))
     )
 
 
+def _member(path: str, kind: str) -> Column:
+    """A member of the body. Whatever does not have the shape of ``kind`` is null, at any depth."""
+    return F.when(F.col("is_json"), F.try_variant_get("parsed", f"$[0].{path}", kind))
+
+
+def _may_hold_booleans() -> Column:
+    return F.col("records").isNotNull() & (F.col("body").contains("true") | F.col("body").contains("false"))
+
+
 def decode_records(requests: DataFrame) -> DataFrame:
-    """Add ``is_json`` and ``records`` to calls in record form. Of a repeated key, the last value counts."""
-    listed = F.try_variant_get("document", "$.data", "array<map<string, variant>>")
+    """Decode calls in record form. Of a key that a record repeats, the last value counts."""
     return (
-        _with_document(requests)
-        .withColumns({"is_json": F.col("document").isNotNull(), "records": listed})
+        _parse(requests)
+        .withColumn("records", once(_member("data", "array<map<string, string>>")))
         .withColumn("records", F.when(F.forall("records", F.isnotnull), F.col("records")))
-        .drop("document")
+        .withColumn("booleans", F.when(_may_hold_booleans(), _member("data", "array<map<string, double>>")))
+        .drop("parsed")
     )
 
 
 def decode_split(requests: DataFrame) -> DataFrame:
-    """Add ``is_json``, ``records`` and their ``index`` to calls in split form.
+    """Decode calls in split form, adding the records' ``index`` as well.
 
     A call is valid if its index holds integers, its columns are distinct strings, and its data has
     one list per index entry with one value per column.
     """
-    members = {"index": "array<variant>", "columns": "array<variant>", "data": "array<array<variant>>"}
-    index, names = F.col("index").try_cast("array<long>"), F.col("names")
+    names = F.col("names")
+
+    def all_of_type(member: str, kind: str) -> Column:
+        entries = _member(f"dataframe_split.{member}", "array<variant>")
+        return F.forall(entries, lambda entry: F.schema_of_variant(entry) == kind)
+
+    def by_name(rows: Column) -> Column:
+        return F.transform(rows, lambda values: F.map_from_arrays(names, values))
+
     is_valid = (
-        F.forall("index", lambda entry: F.schema_of_variant(entry) == "BIGINT")
-        & F.forall("columns", lambda entry: F.schema_of_variant(entry) == "STRING")
+        all_of_type("index", "BIGINT")
+        & all_of_type("columns", "STRING")
         & (F.size(F.array_distinct(names)) == F.size(names))
         & (F.size("data") == F.size("index"))
         & F.forall("data", lambda values: F.size(values) == F.size(names))
     )
-    records = F.when(is_valid, F.transform("data", lambda values: F.map_from_arrays(names, values)))
+    members = {
+        "index": _member("dataframe_split.index", "array<long>"),
+        "names": _member("dataframe_split.columns", "array<string>"),
+        "data": _member("dataframe_split.data", "array<array<string>>"),
+    }
+    booleans = by_name(_member("dataframe_split.data", "array<array<double>>"))
     return (
-        _with_document(requests)
-        .withColumns({name: F.try_variant_get("document", f"$.dataframe_split.{name}", kind) for name, kind in members.items()})
-        .withColumn("names", F.col("columns").try_cast("array<string>"))
-        .withColumns({"is_json": F.col("document").isNotNull(), "records": records, "index": index})
-        .drop("document", "columns", "names", "data")
+        _parse(requests)
+        .withColumns(members)
+        .withColumn("records", once(F.when(is_valid, by_name(F.col("data")))))
+        .withColumn("booleans", F.when(_may_hold_booleans(), booleans))
+        .drop("parsed", "names", "data")
     )
 
 
-def _json_number(value: Column) -> Column:
-    """A JSON number as it is, true and false as 1 and 0, text if it is a decimal number, and else null."""
-    looks_numeric = fully_matches(value.try_cast("string"), f" *{DECIMAL_PATTERN} *|true|false")
-    return F.when(looks_numeric, finite(value.try_cast("double")))
-
+def input_rows(
+    decoded: DataFrame,
+    inputs: Sequence[str] = MODEL_INPUTS,
+    keep: Sequence[str] = ("request_id",),
+    keep_empty: bool = False,
+) -> DataFrame:
+    """One row per record: the call's ``keep`` columns, the position ``pos``, in split form the
+    ``row_index``, and a double for each input.
 
-def input_rows(decoded: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, keep_empty: bool = False) -> DataFrame:
-    """One row per record, with its position ``pos`` and a double column per input in place of ``records``.
-
-    With ``keep_empty``, a call without records keeps one row whose ``pos`` is null.
+    Numbers keep their value, true and false are 1 and 0, and text counts if it is a decimal number.
+    All else is null. With ``keep_empty``, a call without records has one row whose ``pos`` is null.
     """
-    names = F.split(F.lit(",".join(inputs)), ",")
-    rows = decoded.select("*", F.posexplode_outer("records").alias("pos", "record"))
-    return (
-        (rows if keep_empty else rows.where(F.col("pos").isNotNull()))
-        .withColumn("numbers", F.transform(F.transform(names, lambda name: F.try_element_at("record", name)), _json_number))
-        .selectExpr("*", *(f"numbers[{index}] AS `{name}`" for index, name in enumerate(inputs)))
-        .drop("records", "record", "numbers")
+    index = ["record.index AS row_index"] if "index" in decoded.columns else []
+    records = F.arrays_zip("records", F.coalesce("booleans", F.array()).alias("booleans"), *(["index"] if index else []))
+    rows = decoded.select(*keep, (F.posexplode_outer if keep_empty else F.posexplode)(records).alias("pos", "record"))
+
+    def number(name: Column, text: Column) -> Column:
+        boolean = F.try_element_at("record.booleans", name)
+        return F.when(text.isin("true", "false"), boolean).otherwise(to_number(text))
+
+    names = text_array(inputs)
+    texts = F.transform(names, lambda name: F.try_element_at("record.records", name))
+    return rows.withColumn("numbers", F.zip_with(names, texts, number)).selectExpr(
+        *keep, "pos", *index, *(f"numbers[{place}] AS `{name}`" for place, name in enumerate(inputs))
     )
 
 
 def validate(decoded: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """One verdict per call, with the numbers of its records, of inputs it lacks and of keys that are no input."""
-    names = F.split(F.lit(",".join(inputs)), ",")
     keys = F.array_distinct(F.flatten(F.transform("records", F.map_keys)))
     status = (
         F.when(~F.col("is_json"), "not_json")
@@ -106,10 +134,9 @@ def validate(decoded: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFr
     )
     return (
         decoded.withColumns({"keys": keys, "records": F.array_size("records")})
-        .withColumn("missing_inputs", F.array_size(F.array_except(names, "keys")))
-        .withColumn("unknown_keys", F.array_size(F.array_except("keys", names)))
+        .withColumn("missing_inputs", F.array_size(F.array_except(text_array(inputs), "keys")))
+        .withColumn("unknown_keys", F.array_size(F.array_except("keys", text_array(inputs))))
         .select("request_id", status.alias("status"), "records", "missing_inputs", "unknown_keys")
-        .distinct()
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from courtform.schemas import INPUT_TABLES
+from courtform.session import configure
 
 # Standard CSV: inner quotes are doubled, and spaces belong to the value.
 _CSV_DIALECT = {
@@ -27,7 +28,7 @@ def input_path(data_dir: str, table: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one of ``schemas.INPUT_TABLES``, a Parquet file or folder, with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[table]).parquet(input_path(data_dir, table))
+    return configure(spark).read.schema(INPUT_TABLES[table]).parquet(input_path(data_dir, table))
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

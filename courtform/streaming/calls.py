@@ -11,6 +11,7 @@ from courtform.functions.dates import utc_day_number, utc_hour
 from courtform.functions.numbers import flag
 from courtform.models import scoring
 from courtform.models.boosting import BoostedModel
+from courtform.operators.joins import attach
 from courtform.sources.payloads import decode_records
 from courtform.sources.scratch import materialize
 from courtform.sources.store import Change, TableStore, partitions_of
@@ -18,17 +19,16 @@ from courtform.sources.store import Change, TableStore, partitions_of
 HANDLED, PREDICTIONS, QUARANTINE, TRAFFIC = "handled", "predictions", "quarantine", "traffic"
 
 
-def _unhandled(store: TableStore, calls: DataFrame, days: list[int]) -> DataFrame:
-    """Of calls with one row per id, those that no earlier batch held."""
+def _decode_new(store: TableStore, requests: DataFrame, days: list[int]) -> DataFrame:
     if HANDLED in store:
-        calls = calls.join(store.read(HANDLED, days), "request_id", "left_anti")
-    return materialize(calls)
+        requests = attach(requests, store.read(HANDLED, days), "request_id", "left_anti")
+    return decode_records(requests)
 
 
 def score_calls(model: BoostedModel, store: TableStore, requests: DataFrame, batch_id: int) -> None:
     """Append a prediction for each record of the new valid calls, and quarantine the new invalid ones."""
     day = utc_day_number("sent_at")
-    answers = _unhandled(store, scoring.answer(decode_records(requests), model), partitions_of(requests, day))
+    answers = materialize(scoring.answer(_decode_new(store, requests, partitions_of(requests, day)), model))
     predictions = answers.select("request_id", "sent_at", F.posexplode("predictions").alias("pos", "prediction"))
     store.commit(
         {
@@ -44,8 +44,8 @@ def count_calls(store: TableStore, requests: DataFrame, batch_id: int) -> None:
     """Add the new calls to the hourly totals of calls, rejected calls and records."""
     day = utc_day_number("sent_at")
     days = partitions_of(requests, day)
-    sizes = decode_records(requests).select("request_id", "sent_at", F.array_size("records").alias("size"))
-    calls = _unhandled(store, sizes.distinct(), days)
+    decoded = _decode_new(store, requests, days)
+    calls = materialize(decoded.select("request_id", "sent_at", F.array_size("records").alias("size")))
     totals = calls.select(
         utc_hour("sent_at").alias("hour_start"),
         F.lit(1).alias("requests"),

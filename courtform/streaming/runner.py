@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from courtform.schemas import INPUT_TABLES
-from courtform.session import require_settings
+from courtform.session import configure
 from courtform.sources.files import Folder
 from courtform.sources.store import TableStore
 from courtform.sources.tables import input_path, load
@@ -32,7 +32,7 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 def start(stream: DataFrame, store_path: str, handler: BatchHandler, every: str | None = None) -> StreamingQuery:
     """Apply a handler to each batch, at an interval such as "1 minute" or until the backlog is done."""
-    require_settings(stream.sparkSession)
+    configure(stream.sparkSession)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         store = TableStore(batch.sparkSession, store_path)

@@ -34,7 +34,7 @@ def sql_result(job: Job, data_dir: str) -> pa.Table:
         database.execute("SET TimeZone = 'UTC'")
         for table in INPUT_TABLES:
             database.read_parquet(input_path(data_dir, table)).create_view(table)
-        return database.execute(equivalent_sql(job)).to_arrow_table()
+        return database.sql(equivalent_sql(job)).to_arrow_table()
 
 
 def _sort_key(row: dict) -> tuple:
@@ -59,6 +59,15 @@ def assert_same_rows(actual, expected) -> None:
         assert not differing, f"{differing} in {wanted}"
 
 
+def assert_quantile(estimate: float | None, level: float, values: list[float]) -> None:
+    """The estimate's place among the values is within 1% of them of the true quantile's."""
+    if not values:
+        assert estimate is None
+        return
+    assert sum(value < estimate for value in values) <= (level + 0.01) * len(values)
+    assert sum(value > estimate for value in values) <= (1.01 - level) * len(values)
+
+
 class JobRuns:
     """Jobs that run ahead of the tests that read them. On small tables they mostly wait, so they overlap well."""
 

@@ -41,3 +41,9 @@ def data_dir(request):
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return samples.write_tables(tmp_path_factory.mktemp("awkward"), **samples.awkward_tables())
+
+
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir"])
+def any_dir(request):
+    """The given tables and the awkward ones in turn."""
+    return request.getfixturevalue(request.param)
