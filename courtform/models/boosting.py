@@ -7,19 +7,21 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtform.operators.cleaning import coerce_numeric
 from courtform.operators.sides import SEED
-from courtform.sources.scratch import checkpoint_root
+from courtform.sources.scratch import LatestState, materialize
 
 # MLlib's trees take no nulls. A stand-in beyond all real values lets a tree split them off, or group
 # them with the extreme that they resemble: no rank or seed is worse than any, anything else is low.
 _BEYOND_ALL_VALUES = "1e15D"
 _WORST_WHEN_MISSING = ("_rank", "_seed")
+_FEATURES = "_features"
 _MLLIB_COLUMNS = {
-    "featuresCol": "_features",
+    "featuresCol": _FEATURES,
     "rawPredictionCol": "_margins",
     "probabilityCol": "_chances",
     "predictionCol": "_class",
@@ -28,18 +30,24 @@ _MLLIB_COLUMNS = {
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """``input_share`` is the share of the inputs that each split may choose from."""
+    """``input_share`` is the share of the inputs that each split may choose from.
+
+    Every level of a tree costs one pass over the data. With ``trees_per_step`` above 1, that many
+    trees are grown in the same passes, from the same gradient. This changes little as long as one
+    step stays small, that is while ``trees_per_step * learning_rate`` is at most about 0.25.
+    """
 
     trees: int = 1000
     depth: int = 5
     learning_rate: float = 0.01
     input_share: float = 0.5
     seed: int = SEED
+    trees_per_step: int = 1
 
 
-FULL = BoostingParams()
-# Every level of every tree is one pass over the data, so jobs that need just some good model use this.
-COMPACT = BoostingParams(trees=8, depth=4, learning_rate=0.25, input_share=1.0)
+FULL = BoostingParams(trees_per_step=25)
+# For jobs that need a good model rather than the best one.
+COMPACT = BoostingParams(trees=30, learning_rate=0.025, trees_per_step=10)
 
 
 @dataclass(frozen=True)
@@ -86,6 +94,46 @@ def _preparation(features: Mapping[str, str]) -> list[SQLTransformer | VectorAss
     ]
 
 
+def _tree_settings(params: BoostingParams) -> dict:
+    return {"featuresCol": _FEATURES, "maxDepth": params.depth, "featureSubsetStrategy": str(float(params.input_share))}
+
+
+def _boost_tree_by_tree(examples: DataFrame, params: BoostingParams) -> GBTClassificationModel:
+    learner = GBTClassifier(
+        maxIter=params.trees, stepSize=params.learning_rate, seed=params.seed, **_tree_settings(params)
+    )
+    return learner.fit(materialize(examples))
+
+
+def _boost_in_steps(examples: DataFrame, params: BoostingParams) -> GBTClassificationModel:
+    """Boost with ``GBTClassifier``'s loss, each step adding an unbagged forest instead of a single tree."""
+    state, forests = LatestState(examples.sparkSession), []
+    examples = examples.withColumn("margin", F.lit(0.0))
+    descent = F.expr("4 * (label - 1 / (1 + exp(-2 * margin))) AS label")
+    for grown in range(0, params.trees, params.trees_per_step):
+        size = min(params.trees_per_step, params.trees - grown)
+        examples = state.save(examples)
+        learner = RandomForestRegressor(numTrees=size, bootstrap=False, seed=params.seed + grown, **_tree_settings(params))
+        forests.append(learner.fit(examples.select(_FEATURES, descent)))
+        margin = F.col("margin") + F.col("prediction") * (size * params.learning_rate)
+        examples = forests[-1].transform(examples).select(_FEATURES, "label", margin.alias("margin"))
+    return _as_one_model(examples.sparkSession, forests, params)
+
+
+def _as_one_model(
+    spark: SparkSession, forests: Sequence[RandomForestRegressionModel], params: BoostingParams
+) -> GBTClassificationModel:
+    """Put all trees into a standard MLlib model, through a public constructor that Python does not wrap."""
+    jvm, new_array = spark._jvm, spark.sparkContext._gateway.new_array
+    trees = new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, params.trees)
+    for step, forest in enumerate(forests):
+        jvm.System.arraycopy(forest._java_obj.trees(), 0, trees, step * params.trees_per_step, forest.getNumTrees)
+    weights = new_array(jvm.double, params.trees)
+    jvm.java.util.Arrays.fill(weights, float(params.learning_rate))
+    constructor = jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    return GBTClassificationModel(constructor(f"boosted_{forests[0].uid}", trees, weights))
+
+
 def fit(
     rows: DataFrame,
     inputs: Sequence[str],
@@ -101,18 +149,7 @@ def fit(
     types = dict(rows.dtypes)
     numeric = {name: f"`{name}`" for name in inputs if types[name] not in ("string", "date")}
     preparation = _preparation(numeric | dict(derived or {}))
-    learner = GBTClassifier(
-        labelCol=label,
-        maxIter=params.trees,
-        maxDepth=params.depth,
-        stepSize=params.learning_rate,
-        featureSubsetStrategy=str(float(params.input_share)),
-        seed=params.seed,
-    )
-    for setting, column in _MLLIB_COLUMNS.items():
-        learner.set(learner.getParam(setting), column)
-
-    checkpoint_root(rows.sparkSession)
-    vectors = PipelineModel(preparation).transform(rows).select(label, learner.getFeaturesCol()).checkpoint()
-    pipeline = PipelineModel([*preparation, learner.fit(vectors)])
-    return BoostedModel(pipeline, {name: types[name] for name in inputs}, params)
+    examples = PipelineModel(preparation).transform(rows).select(_FEATURES, F.col(label).alias("label"))
+    trees = (_boost_in_steps if params.trees_per_step > 1 else _boost_tree_by_tree)(examples, params)
+    trees = trees.copy({trees.getParam(name): column for name, column in {**_MLLIB_COLUMNS, "labelCol": label}.items()})
+    return BoostedModel(PipelineModel([*preparation, trees]), {name: types[name] for name in inputs}, params)

@@ -13,8 +13,8 @@ from courtform.models.features import LABEL, TRAIN, VALIDATION
 from courtform.session import side_by_side
 
 DEPTHS = (3, 5)
-LEARNING_RATES = (0.1, 0.3)
-TREE_COUNTS = (5, 10, 20)
+LEARNING_RATES = (0.01, 0.025)
+TREE_COUNTS = (10, 20, 30)
 
 
 def validation_losses(
@@ -37,5 +37,8 @@ def validation_losses(
         after_each_tree = [loss / 2 for loss in model.trees.evaluateEachIteration(model.vectorize(validation))]
         return {replace(longest, trees=count): after_each_tree[count - 1] for count in tree_counts}
 
-    grid = [BoostingParams(max(tree_counts), depth, rate) for depth, rate in product(depths, learning_rates)]
+    grid = [
+        replace(boosting.COMPACT, trees=max(tree_counts), depth=depth, learning_rate=rate)
+        for depth, rate in product(depths, learning_rates)
+    ]
     return {params: loss for found in side_by_side(rows.sparkSession, losses, grid) for params, loss in found.items()}

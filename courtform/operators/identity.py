@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtform.operators.joins import attach
-from courtform.sources.scratch import materialize
+from courtform.sources.scratch import LatestState, materialize
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
@@ -39,9 +39,10 @@ def _are_stars(links: DataFrame) -> bool:
 
 def lowest_reachable(links: DataFrame) -> DataFrame:
     """Given links from a ``high`` id to a lower ``low`` id, link each id straight to the lowest that it reaches."""
-    links = materialize(links.distinct())
+    latest = LatestState(links.sparkSession)
+    links = latest.save(links.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = latest.save(_small_star(_large_star(links)))
     return links
 
 

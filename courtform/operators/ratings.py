@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtform.operators.joins import attach
 from courtform.operators.sides import appearances
 from courtform.schemas import SIDES
-from courtform.sources.scratch import materialize
+from courtform.session import configure
+from courtform.sources.scratch import LatestState, materialize
 from courtform.sources.tables import union_all
 
 INITIAL_RATING = 1500.0
@@ -40,12 +40,17 @@ def _meetings(matches: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _with_both(
-    rows: DataFrame, values: DataFrame, by: Sequence[str], column: str, roles: Sequence[str] = ("opponent", "player")
+    rows: DataFrame, saved: DataFrame, by: Sequence[str], column: str, roles: Sequence[str] = ("opponent", "player")
 ) -> DataFrame:
-    """Add ``{role}_{column}`` for the id that the rows hold in each role."""
+    """Add ``{role}_{column}`` for the id that the rows hold in each role.
+
+    ``saved`` is read from a written table, so Spark knows whether it is small enough to broadcast, and
+    can otherwise split the partitions of very frequent players.
+    """
+    configure(rows.sparkSession)
     for role in roles:
-        renamed = values.select(*by, "player_id", column).toDF(*by, f"{role}_id", f"{role}_{column}")
-        rows = attach(rows, renamed, [*by, f"{role}_id"])
+        renamed = saved.selectExpr(*by, f"player_id AS {role}_id", f"{column} AS {role}_{column}")
+        rows = rows.join(renamed, [*by, f"{role}_id"], "left")
     return rows
 
 
@@ -54,39 +59,35 @@ def elo_chance(rating: Column, opponent_rating: Column) -> Column:
     return 1 / (1 + F.pow(10.0, (opponent_rating - rating) / _ELO_SCALE))
 
 
-def _elo_season(meetings: DataFrame, ratings: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Everyone's rating after one season's meetings. Players who sat it out have no ``tourney_year``."""
-    games = _with_both(meetings, ratings, by, "rating").fillna(INITIAL_RATING, ["player_rating", "opponent_rating"])
-    expected = F.sum(F.col("played") * elo_chance(F.col("player_rating"), F.col("opponent_rating")))
-    start, played, wins = F.max("player_rating"), F.sum("played"), F.sum("won")
-    return (
-        union_all([games, ratings.select(*by, "player_id", F.col("rating").alias("player_rating"))])
-        .groupBy(*by, "player_id")
-        .agg(
-            F.max("tourney_year").alias("tourney_year"),
-            played.alias("match_count"),
-            wins.alias("wins"),
-            expected.alias("expected_wins"),
-            start.alias("rating_start"),
-            (start + F.least(F.lit(_K_FACTOR), _K_BUDGET / played) * F.coalesce(wins - expected, F.lit(0.0))).alias(
-                "rating"
-            ),
-        )
-    )
-
-
 def elo(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each player's Elo rating at the start and end of every season they played, separately per ``by``.
 
     A season is one rating period: all its matches use the ratings at its start.
     """
-    meetings = materialize(_meetings(matches, [*by, "tourney_year"]), partition_by="tourney_year")
+    own, other = (F.coalesce(f"{role}_rating", F.lit(INITIAL_RATING)) for role in ("player", "opponent"))
+    start, played, wins = F.max(own), F.sum("played"), F.sum("won")
+    expected = F.sum(F.col("played") * elo_chance(own, other))
+    change = F.least(F.lit(_K_FACTOR), _K_BUDGET / played) * (wins - expected)
+    outcome = [
+        F.max("tourney_year").alias("tourney_year"),
+        played.alias("match_count"),
+        wins.alias("wins"),
+        expected.alias("expected_wins"),
+        start.alias("rating_start"),
+        F.coalesce(start + change, start).alias("rating"),
+    ]
+
+    def after(games: DataFrame, ratings: DataFrame) -> DataFrame:
+        """Everyone's rating after one season's meetings. Players who sat it out get no ``tourney_year``."""
+        carried = ratings.selectExpr(*by, "player_id", "rating AS player_rating")
+        return union_all([_with_both(games, ratings, by, "rating"), carried]).groupBy(*by, "player_id").agg(*outcome)
+
+    meetings = materialize(_meetings(matches, [*by, "tourney_year"]).sortWithinPartitions("tourney_year"))
     seasons = sorted(year for (year,) in meetings.select("tourney_year").distinct().collect())
-
-    nothing = meetings.limit(0)
-    states = [_elo_season(nothing, nothing.withColumn("rating", F.lit(INITIAL_RATING)), by)]
+    nobody = meetings.limit(0)
+    states = [after(nobody, nobody.withColumn("rating", F.lit(INITIAL_RATING)))]
     for season in seasons:
-        states.append(materialize(_elo_season(meetings.where(F.col("tourney_year") == season), states[-1], by)))
+        states.append(materialize(after(meetings.where(f"tourney_year = {season}"), states[-1])))
     return union_all(states).where(F.col("tourney_year").isNotNull()).withColumnRenamed("rating", "rating_end")
 
 
@@ -102,24 +103,6 @@ def with_elo(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return rated.withColumn("winner_chance", elo_chance(F.col("winner_rating"), F.col("loser_rating")))
 
 
-def _assess_strengths(meetings: DataFrame, guess: DataFrame) -> DataFrame:
-    """The guessed strengths with the wins they lead one to expect, and how fast these grow with strength."""
-    games = _with_both(meetings, guess, ["tourney_year"], "strength")
-    chance = F.coalesce(1 / (1 + F.exp(F.col("opponent_strength") - F.col("player_strength"))), F.lit(0.5))
-    return (
-        union_all([games, guess])
-        .groupBy("player_id", "tourney_year")
-        .agg(
-            F.sum("played").alias("match_count"),
-            F.sum("won").alias("wins"),
-            F.coalesce(F.max("strength"), F.lit(0.0)).alias("strength"),
-            F.sum(F.col("played") * chance).alias("expected_wins"),
-            F.sum(F.col("played") * chance * (1 - chance)).alias("slope"),
-            F.coalesce(F.max("move"), F.lit(0.0)).alias("move"),
-        )
-    )
-
-
 def strengths(matches: DataFrame) -> DataFrame:
     """Each player's Bradley-Terry strength per season, under a standard normal prior.
 
@@ -128,17 +111,25 @@ def strengths(matches: DataFrame) -> DataFrame:
     step at once. Momentum grows with each step to cross long chains of opponents quickly, and the
     longest allowed move shrinks so that frequent rivals cannot keep overshooting each other.
     """
-    meetings = materialize(_meetings(matches, ["tourney_year"]))
-    residual = F.col("wins") - F.col("expected_wins") - F.col("strength")
-    unsettled = F.abs(residual) >= _TOLERANCE + _TOLERANCE_PER_MATCH * F.col("match_count")
-
+    chance = F.coalesce(1 / (1 + F.exp(F.col("opponent_strength") - F.col("player_strength"))), F.lit(0.5))
+    assessment = [
+        F.sum("played").alias("match_count"),
+        F.sum("won").alias("wins"),
+        F.coalesce(F.max("strength"), F.lit(0.0)).alias("strength"),
+        F.sum(F.col("played") * chance).alias("expected_wins"),
+        F.sum(F.col("played") * chance * (1 - chance)).alias("slope"),
+        F.coalesce(F.max("move"), F.lit(0.0)).alias("move"),
+    ]
+    residual = "(wins - expected_wins - strength)"
+
+    meetings, latest = materialize(_meetings(matches, ["tourney_year"])), LatestState(matches.sparkSession)
     guess = meetings.limit(0).selectExpr("player_id", "tourney_year", "0D AS strength", "0D AS move")
     for step in range(1, _MAX_STEPS + 1):
-        state = materialize(_assess_strengths(meetings, guess))
-        if state.where(unsettled).isEmpty():
+        games = _with_both(meetings, guess, ["tourney_year"], "strength")
+        state = latest.save(union_all([games, guess]).groupBy("player_id", "tourney_year").agg(*assessment))
+        if state.where(f"abs({residual}) >= {_TOLERANCE} + {_TOLERANCE_PER_MATCH} * match_count").isEmpty():
             return state.drop("slope", "move")
         momentum, limit = step / (step + 15), 2 / step**0.5
-        wanted = residual / (1 + F.col("slope")) + momentum * F.col("move")
-        move = F.greatest(F.lit(-limit), F.least(F.lit(limit), wanted))
-        guess = state.select("player_id", "tourney_year", (F.col("strength") + move).alias("strength"), move.alias("move"))
+        move = f"greatest(-{limit}D, least({limit}D, {residual} / (1 + slope) + {momentum}D * move))"
+        guess = state.selectExpr("player_id", "tourney_year", f"strength + {move} AS strength", f"{move} AS move")
     raise RuntimeError(f"Strengths did not settle in {_MAX_STEPS} steps")

@@ -46,6 +46,10 @@ class Folder:
         if self.holds(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def remove(self, name: str) -> None:
+        """Delete a subfolder. This is only for scratch data that the caller wrote itself."""
+        self._files.delete(self._child(name), True)
+
     def create_temporary(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that goes away when the application exits."""
         name = f"{prefix}-{uuid.uuid4().hex}"

@@ -57,3 +57,19 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     and its true size is known when Spark decides whether it is small enough to broadcast.
     """
     return write_table(rows, scratch_path(rows.sparkSession, "table"), partition_by)
+
+
+class LatestState:
+    """The state of an iteration, materialized at every step. Only the latest copy takes up space."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, scratch_path(spark, "state"))
+        self._steps = 0
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Write the next state and remove the one that this object wrote before, which must not be used again."""
+        saved = write_table(rows, f"{self._folder.path}/{self._steps}")
+        if self._steps:
+            self._folder.remove(str(self._steps - 1))
+        self._steps += 1
+        return saved
