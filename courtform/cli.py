@@ -24,8 +24,8 @@ def _run_job(options: argparse.Namespace) -> None:
     result = job(create_session(options.master), options.data, **saves)
     if options.output:
         result = write_table(result, f"{options.output}/results/{options.job}")
-    if options.csv:
-        export_csv(result, options.csv)
+        if options.csv:
+            export_csv(result, f"{options.output}/results/{options.job}_csv")
     result.show(options.show)
 
 
@@ -47,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="the folder that holds the input tables")
     run.add_argument("--output", help="the folder for the job's tables and models, and for its result")
-    run.add_argument("--csv", help="also export the result as CSV to this folder")
+    run.add_argument("--csv", action="store_true", help="with --output, save the result as CSV too")
     run.set_defaults(command=_run_job)
 
     prepare = commands.add_parser("prepare", parents=[on_spark], help="build the training table from CSV files")

@@ -48,16 +48,27 @@ def _not_named(pattern: str) -> Column:
     return F.col("tourney_name").isNull() | ~F.col("tourney_name").rlike(pattern)
 
 
+def since_season(matches: DataFrame, season: int = FIRST_SEASON) -> DataFrame:
+    return since_date(matches, date(season, 1, 1))
+
+
+def keep_levels(matches: DataFrame, levels: Sequence[str] = TOUR_LEVELS) -> DataFrame:
+    return matches.where(_at_level(levels))
+
+
+def exclude_events(matches: DataFrame, pattern: str = EXCLUDED_EVENTS) -> DataFrame:
+    """Drop the events whose name holds a match of a case-sensitive regular expression. Nameless ones stay."""
+    return matches.where(_not_named(pattern))
+
+
 def clean(
     raw: DataFrame,
     first_season: int = FIRST_SEASON,
     levels: Sequence[str] = TOUR_LEVELS,
     excluded_events: str = EXCLUDED_EVENTS,
 ) -> DataFrame:
-    """The matches from ``first_season`` on, at the given levels, whose event name does not match the
-    case-sensitive regular expression ``excluded_events``. Events without a name stay."""
-    kept = since_date(raw, date(first_season, 1, 1)).where(_at_level(levels) & _not_named(excluded_events))
-    return with_season(kept)
+    """The matches that pass all three filters, with a real date and their season."""
+    return with_season(exclude_events(keep_levels(since_season(raw, first_season), levels), excluded_events))
 
 
 def cleaning_outcome() -> Column:

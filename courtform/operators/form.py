@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtform.functions.scores import score_ending, score_totals
 from courtform.operators.rolling import Rolling, as_measures, with_rolling
-from courtform.operators.series import Running, Series, along, last_rows, position, previous
+from courtform.operators.series import Running, along, last_rows, position, previous
 from courtform.operators.sides import APPEARANCE_ORDER, MATCH_ORDER, appearances
 from courtform.schemas import PLAYER_DETAILS, SERVE_STATS, TOURNAMENT_DETAILS
 
@@ -40,11 +40,6 @@ HISTORY_COLUMNS = (
 _SCORE_TOTALS = ("winner_sets", "loser_sets", "winner_games", "loser_games")
 
 
-def careers(matches: DataFrame, order_by: Sequence[str] = APPEARANCE_ORDER) -> Series:
-    """The series of each player's appearances in these or similar matches."""
-    return Series(appearances(matches), ["player_id"], order_by)
-
-
 def history(matches: DataFrame) -> DataFrame:
     """Two rows per match, one from each side, with that player's standard form before it."""
     return with_rolling(appearances(matches), FORM).select("row_id", *HISTORY_COLUMNS)

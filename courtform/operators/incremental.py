@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtform.operators import cleaning, form, versions
 from courtform.operators.joins import attach
-from courtform.operators.rolling import as_measures
+from courtform.operators.rolling import with_rolling
 from courtform.operators.sides import APPEARANCE_ORDER, appearances
 from courtform.schemas import MATCH_COLUMNS, MATCH_KEY
 from courtform.sources import feed_archive
@@ -34,29 +34,30 @@ def store_matches(store: TableStore, raw: DataFrame) -> None:
         store.commit({MATCHES: Change(versions.current_rows(raw), _season())})
 
 
-def _history(matches: DataFrame, players: DataFrame | None = None) -> DataFrame:
-    counted = cleaning.clean(matches)
-    views = appearances(counted)
-    if players is not None:
-        views = attach(views, players, "player_id", "left_semi")
-    measured = form.careers(counted, _ORDER).measure(views, as_measures(form.FORM))
-    return measured.select(*MATCH_KEY, "results", "player_id", *form.FORM_COLUMNS)
+def _counted_views(matches: DataFrame) -> DataFrame:
+    measured = dict.fromkeys(statistic.column for statistic in form.FORM)
+    return appearances(cleaning.clean(matches)).select(*MATCH_KEY, "player_id", *measured)
+
+
+def _history(views: DataFrame) -> DataFrame:
+    return with_rolling(views, form.FORM, order_by=_ORDER).select(*MATCH_KEY, "results", "player_id", *form.FORM_COLUMNS)
 
 
 def store_history(store: TableStore) -> None:
     """Save the rolling form of the store's current matches; ``merge_updates`` keeps it up from then on."""
     if HISTORY not in store:
-        store.commit({HISTORY: Change(_history(store.read(MATCHES)), store.bucket("player_id"))})
+        store.commit({HISTORY: Change(_history(_counted_views(store.read(MATCHES))), store.bucket("player_id"))})
 
 
 def _history_change(store: TableStore, replacements: DataFrame, replaced: DataFrame) -> Change:
     """New history for everyone who plays in a counted match that is added, changed or removed."""
-    affected = cleaning.clean(replacements.unionByName(replaced))
-    players = materialize(appearances(affected).select("player_id").distinct())
+    players = materialize(_counted_views(replacements.unionByName(replaced)).select("player_id").distinct())
+    their_views = _counted_views(store.read(MATCHES)).join(players, "player_id", "left_semi")
+    recomputed = _history(materialize(versions.upsert(their_views, _counted_views(replacements), replacements)))
+
     bucket = store.bucket("player_id")
     buckets = partitions_of(players, bucket)
-    unaffected = attach(store.read(HISTORY, buckets), players, "player_id", "left_anti")
-    recomputed = _history(versions.upsert(store.read(MATCHES), replacements), players)
+    unaffected = store.read(HISTORY, buckets).join(players, "player_id", "left_anti")
     return Change(recomputed.unionByName(unaffected), bucket, replacing=buckets)
 
 
@@ -90,7 +91,7 @@ def load_new_deliveries(store: TableStore, lines: DataFrame) -> None:
     seen = store.read(DELIVERIES) if DELIVERIES in store else arrived.drop("header").limit(0)
     unseen = materialize(arrived.join(seen, "file_id", "left_anti"))
     first_id, last_id = unseen.agg(F.min("file_id"), F.max("file_id")).first()
-    if first_id is None:
+    if first_id is None and DELIVERIES in store:
         return
 
     winners = feed_archive.newest(unseen.unionByName(seen, allowMissingColumns=True)).dropna(subset="header")

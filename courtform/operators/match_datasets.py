@@ -7,7 +7,7 @@ from courtform.operators import form
 from courtform.operators.cleaning import with_season
 from courtform.operators.joins import as_of, attach
 from courtform.operators.rolling import as_measures
-from courtform.operators.series import Recent, along
+from courtform.operators.series import Recent, Series, along
 from courtform.operators.sides import (
     APPEARANCE_ORDER,
     SEED,
@@ -66,7 +66,8 @@ def pre_match_views(matches: DataFrame) -> DataFrame:
 
     Each match key counts once, as a copy of a match would leak its result into the form columns.
     """
-    views = form.careers(matches).measure(appearances(last_loaded(matches)), as_measures(form.FORM))
+    careers = Series(appearances(matches), ["player_id"], APPEARANCE_ORDER)
+    views = careers.measure(appearances(last_loaded(matches)), as_measures(form.FORM))
     known = views.select(
         "row_id", "results", "tourney_date", "surface", "draw_size", "best_of", *_BOTH_PLAYERS, *form.FORM_COLUMNS
     )

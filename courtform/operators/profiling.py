@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType
 
@@ -18,8 +18,8 @@ from courtform.sources.tables import union_all
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 MAX_NULL_PCT = 50
 
-# An approximate quantile is off by at most 1/500 of the values.
-_QUANTILE_ACCURACY = 500
+# With a KLL sketch of this size, a quantile's rank has a standard error of about 0.1% of the values.
+_QUANTILE_SKETCH_SIZE = 1000
 # Distinct counts are exact up to 2**14 and have a standard error of 0.8% beyond.
 _SKETCH_SIZE_LOG2 = 14
 # The sketches of one season are merged by this many tasks before they meet in one.
@@ -120,7 +120,7 @@ def describe(rows: DataFrame, quantiles: Mapping[str, float] = QUARTILES) -> Dat
     )
     through = along(frequencies, ["column_name"], ["value"], {"through": Running(F.sum, count)})
 
-    def quantile(q: float):
+    def quantile(q: float) -> Column:
         place = q * (n - 1)
         below, above = (F.min(F.when(F.col("through") > index, value)) for index in (F.floor(place), F.ceil(place)))
         return below + (place - F.floor(place)) * (above - below)
@@ -145,14 +145,17 @@ def describe_approx(
     rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), quantiles: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
     """Exact counts, mean and extremes with approximate quantiles, from one pass and in bounded memory."""
-    levels = ", ".join(map(str, quantiles.values()))
-    sketch = f"percentile_approx(double({{}}), array({levels}), {_QUANTILE_ACCURACY})"
+
+    def quantile(level: float) -> str:
+        sketch = f"kll_sketch_agg_double(double({{0}}), {_QUANTILE_SKETCH_SIZE})"
+        return f"IF(count({{0}}) > 0, kll_sketch_get_quantile_double({sketch}, {level}D), NULL)"
+
     measures = {
         "row_count": "count(*)",
         "value_count": "count({})",
         "mean": "avg(double({}))",
         "min_value": "double(min({}))",
-        **{name: f"{sketch}[{index}]" for index, name in enumerate(quantiles)},
+        **{name: quantile(level) for name, level in quantiles.items()},
         "max_value": "double(max({}))",
     }
     return per_column(rows, columns, measures, by)
@@ -164,10 +167,10 @@ def distinct_counts_approx(matches: DataFrame) -> DataFrame:
     Theta sketches are used because their estimate depends only on the set of values, not on order.
     """
 
-    def sketch(column: str):
+    def sketch(column: str) -> Column:
         return F.theta_sketch_agg(F.xxhash64(column), _SKETCH_SIZE_LOG2)
 
-    def estimate(column: str):
+    def estimate(column: str) -> Column:
         return F.theta_sketch_estimate(F.theta_union_agg(column, _SKETCH_SIZE_LOG2)).alias(column)
 
     parts = (
@@ -190,7 +193,7 @@ def boundary_matches(matches: DataFrame) -> DataFrame:
     """The oldest and the newest match. Among the matches of one date, the one loaded first counts."""
     day = F.unix_date("tourney_date")
 
-    def first_by(precedence):
+    def first_by(precedence: Column) -> Column:
         return F.min(F.struct(precedence.alias("precedence"), "row_id", "tourney_date", "winner_name", "loser_name"))
 
     return (

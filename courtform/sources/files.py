@@ -21,6 +21,10 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def count(self, pattern: str) -> int:
+        """The number of entries that match a glob pattern. Unlike ``names``, this suits large folders."""
+        return len(self._files.globStatus(self._child(pattern)) or ())
+
     def names(self) -> list[str]:
         """The sorted names of the entries that Spark does not treat as hidden."""
         if not self._files.exists(self._path_of(self.path)):

@@ -10,7 +10,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from courtform.sources.files import Folder
-from courtform.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -50,13 +49,18 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir) if output_dir else scratch_path(spark, "output")
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def _written(rows: DataFrame, new_path: str) -> DataFrame:
+    rows.write.parquet(new_path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and go on from a written copy.
 
     This cuts the lineage like ``checkpoint()``. Being Parquet, the copy can also be pruned by column,
     and its true size is known when Spark decides whether it is small enough to broadcast.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, "table"), partition_by)
+    return _written(rows, scratch_path(rows.sparkSession, "table"))
 
 
 class LatestState:
@@ -68,7 +72,7 @@ class LatestState:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write the next state and remove the one that this object wrote before, which must not be used again."""
-        saved = write_table(rows, f"{self._folder.path}/{self._steps}")
+        saved = _written(rows, f"{self._folder.path}/{self._steps}")
         if self._steps:
             self._folder.remove(str(self._steps - 1))
         self._steps += 1

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtform.session import side_by_side
+from courtform.session import configure, side_by_side
 from courtform.sources.files import Folder, Journal
 
 _PARTITION = "part"
@@ -44,7 +44,7 @@ class TableStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self.spark, self.path = spark, str(path)
+        self.spark, self.path = configure(spark), str(path)
         self._journal = Journal(spark, f"{path}/journal")
         self._empty = {"buckets": buckets or spark.sparkContext.defaultParallelism, "batch_id": -1, "tables": {}}
 

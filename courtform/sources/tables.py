@@ -3,11 +3,12 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from courtform.schemas import INPUT_TABLES
 from courtform.session import configure
+from courtform.sources.files import Folder
 
 # Standard CSV: inner quotes are doubled, and spaces belong to the value.
 _CSV_DIALECT = {
@@ -20,6 +21,8 @@ _CSV_DIALECT = {
 # Spark reads an unquoted empty field as null whatever the null marker is. With a marker that text
 # never holds (a Unicode noncharacter), a quoted empty field stays empty text.
 _UNUSED_NULL_MARKER = chr(0xFFFF)
+# Part files, partition folders and markers.
+_SPARK_OUTPUT = "{part-*,*=*,_SUCCESS,_temporary,.*.crc}"
 
 
 def input_path(data_dir: str, table: str) -> str:
@@ -38,15 +41,23 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return spark.read.schema(schema).parquet(path).to(schema)
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table at ``path``. It refuses a folder that holds anything but Spark's output."""
+    folder = Folder(rows.sparkSession, path)
+    if (entries := folder.count("*")) and entries > folder.count(_SPARK_OUTPUT):
+        raise FileExistsError(f"{path} holds files that are not part of a table, so it is not replaced")
+    return rows.write.mode("overwrite")
+
+
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Save rows as Parquet in place of the previous table, and return them as read back."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    replacing(rows, path).parquet(path, partitionBy=partition_by)
     return read_table(rows.sparkSession, path, rows.schema.toNullable())
 
 
 def export_csv(rows: DataFrame, path: str) -> None:
     """Save rows as UTF-8 CSV with a header, in place of the previous export."""
-    rows.write.options(**_CSV_DIALECT).csv(path, mode="overwrite")
+    replacing(rows, path).options(**_CSV_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType | None = None) -> DataFrame:

@@ -15,12 +15,14 @@ from courtform.schemas import INPUT_TABLES
 from courtform.session import configure
 from courtform.sources.files import Folder
 from courtform.sources.store import TableStore
-from courtform.sources.tables import input_path, load
+from courtform.sources.tables import input_path, load, replacing
 
 BatchHandler = Callable[[TableStore, DataFrame, int], None]
 
 REPLAY_BATCHES = 3
 
+_DATA_FILES = "[^_.]*"
+
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, with the declared schema of one of the input tables."""
@@ -50,11 +52,11 @@ def replay(spark: SparkSession, data_dir: str, table: str, store_path: str, hand
     in pieces. Running the backfill again carries on where it stopped.
     """
     rows, folder = load(spark, data_dir, table), input_path(data_dir, table)
-    if len(Folder(spark, folder).names()) < REPLAY_BATCHES:
+    if Folder(spark, folder).count(_DATA_FILES) < REPLAY_BATCHES:
         folder = f"{store_path}/backlog"
         if not Folder(spark, folder).holds("_SUCCESS"):
             piece_rows = math.ceil(rows.count() / REPLAY_BATCHES)
-            rows.write.option("maxRecordsPerFile", piece_rows).parquet(folder, mode="overwrite")
-    files_per_batch = max(1, len(Folder(spark, folder).names()) // REPLAY_BATCHES)
+            replacing(rows, folder).option("maxRecordsPerFile", piece_rows).parquet(folder)
+    files_per_batch = max(1, Folder(spark, folder).count(_DATA_FILES) // REPLAY_BATCHES)
     start(read_stream(spark, folder, table, files_per_batch), store_path, handler).awaitTermination()
     return TableStore(spark, store_path)

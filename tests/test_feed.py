@@ -208,7 +208,7 @@ def test_preparation_resumes_after_a_stop_and_starts_over_for_changed_files(spar
 
     def stop(_):
         (output / "player_history").mkdir()
-        (output / "player_history" / "half-written.parquet").write_text("cut short")
+        (output / "player_history" / "part-00000.parquet").write_text("cut short")
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

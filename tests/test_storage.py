@@ -37,6 +37,14 @@ def test_a_partitioned_table_replaces_the_previous_one_and_keeps_its_schema(spar
     assert (saved.schema, [tuple(row) for row in saved.collect()]) == (rows.schema, [("007", 1)])
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    for save in (tables.write_table, tables.export_csv):
+        with pytest.raises(FileExistsError):
+            save(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "kept"
+
+
 def test_scratch_tables_go_to_the_configured_folder_and_only_the_latest_state_stays(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
