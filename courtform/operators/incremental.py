@@ -1,7 +1,7 @@
 """Bringing stored tables up to date without rebuilding them.
 
-Each function reads and rewrites only the partitions that its input touches, in a single commit.
-Giving it the same input again changes nothing.
+Each function rewrites only the partitions that its input touches, in a single commit. Giving it the
+same input again changes nothing.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,16 +22,19 @@ DELIVERIES, FILE_ROWS, QUARANTINE = "deliveries", "file_rows", "quarantine"
 
 # Current matches have unique keys, so they need no row id to break ties.
 _ORDER = APPEARANCE_ORDER[:-1]
+# A season is one of many, so it is divided this much more coarsely than a whole table.
+_BUCKETS_PER_SEASON_PART = 16
 
 
-def _season() -> Column:
-    return F.year("tourney_date")
+def _season_part(store: TableStore) -> Column:
+    """The partition of a match. New results fall into one season, and a tournament's into one part of it."""
+    return F.floor(store.bucket("tourney_id") / _BUCKETS_PER_SEASON_PART) * 10_000 + F.year("tourney_date")
 
 
 def store_matches(store: TableStore, raw: DataFrame) -> None:
     """Start the table of current matches from a first load, unless the store has it already."""
     if MATCHES not in store:
-        store.commit({MATCHES: Change(versions.current_rows(raw), _season())})
+        store.commit({MATCHES: Change(versions.current_rows(raw), _season_part(store))})
 
 
 def _counted_views(matches: DataFrame) -> DataFrame:
@@ -40,7 +43,8 @@ def _counted_views(matches: DataFrame) -> DataFrame:
 
 
 def _history(views: DataFrame) -> DataFrame:
-    return with_rolling(views, form.FORM, order_by=_ORDER).select(*MATCH_KEY, "results", "player_id", *form.FORM_COLUMNS)
+    measured = with_rolling(views, form.FORM, order_by=_ORDER)
+    return measured.select(*MATCH_KEY, "results", "player_id", *form.FORM_COLUMNS)
 
 
 def store_history(store: TableStore) -> None:
@@ -63,18 +67,18 @@ def _history_change(store: TableStore, replacements: DataFrame, replaced: DataFr
 
 def merge_updates(store: TableStore, updates: DataFrame, batch_id: int | None = None) -> None:
     """Insert new matches and replace corrected ones. A saved history is refreshed in the same commit."""
+    updates, partition = cleaning.with_date(updates, "tourney_date"), _season_part(store)
     if MATCHES not in store:
-        store.commit({MATCHES: Change(versions.effective_updates(updates, None), _season())}, batch_id)
+        store.commit({MATCHES: Change(versions.effective_updates(updates, None), partition)}, batch_id)
         return
-    updates = cleaning.with_date(updates, "tourney_date")
-    addressed = store.read(MATCHES, partitions_of(updates, _season()))
+    addressed = store.read(MATCHES, partitions_of(updates, partition))
     replacements = materialize(versions.effective_updates(updates, addressed))
-    seasons = partitions_of(replacements, _season())
-    if not seasons:
+    touched = partitions_of(replacements, partition)
+    if not touched:
         return
 
-    current = store.read(MATCHES, seasons)
-    changes = {MATCHES: Change(versions.upsert(current, replacements), _season(), replacing=seasons)}
+    current = store.read(MATCHES, touched)
+    changes = {MATCHES: Change(versions.upsert(current, replacements), partition, replacing=touched)}
     if HISTORY in store:
         replaced = current.join(replacements, list(MATCH_KEY), "left_semi")
         changes[HISTORY] = _history_change(store, replacements, replaced)
@@ -85,18 +89,20 @@ def load_new_deliveries(store: TableStore, lines: DataFrame) -> None:
     """Load those match file deliveries in the archive that the store has not seen.
 
     A delivery that is newer than its file's stored one replaces that file's rows. An older one is only
-    noted as seen. Apart from headers, only the lines of the deliveries to be loaded are read.
+    noted as seen. New deliveries are found without reading any text, and the scan for their lines
+    skips the archive outside their range of ids.
     """
-    arrived = feed_archive.deliveries(lines).where(MATCH_FILES.has_name())
-    seen = store.read(DELIVERIES) if DELIVERIES in store else arrived.drop("header").limit(0)
+    arrived = feed_archive.deliveries(lines).where(MATCH_FILES.has_name()).drop("header")
+    seen = store.read(DELIVERIES) if DELIVERIES in store else arrived.limit(0)
     unseen = materialize(arrived.join(seen, "file_id", "left_anti"))
     first_id, last_id = unseen.agg(F.min("file_id"), F.max("file_id")).first()
     if first_id is None and DELIVERIES in store:
         return
 
-    winners = feed_archive.newest(unseen.unionByName(seen, allowMissingColumns=True)).dropna(subset="header")
+    winners = feed_archive.newest(unseen.unionByName(seen)).join(unseen, "file_id", "left_semi")
     new_lines = lines.where(F.col("file_id").between(first_id, last_id))
-    parsed = materialize(feed_archive.parse_deliveries(new_lines, winners, MATCH_FILES))
+    chosen = feed_archive.deliveries(new_lines).join(winners, "file_id", "left_semi")
+    parsed = materialize(feed_archive.parse_deliveries(new_lines, chosen, MATCH_FILES))
     rows = parsed.where(F.col("reason").isNull()).select("file_id", *FILE, *MATCH_COLUMNS)
 
     bucket = store.bucket(*FILE)
@@ -107,21 +113,17 @@ def load_new_deliveries(store: TableStore, lines: DataFrame) -> None:
         {
             FILE_ROWS: Change(rows, bucket, replacing=buckets),
             QUARANTINE: Change(feed_archive.rejected_lines(parsed), F.lit(0)),
-            DELIVERIES: Change(unseen.drop("header"), F.lit(0)),
+            DELIVERIES: Change(unseen, F.lit(0)),
         }
     )
 
 
 def load_report(store: TableStore) -> DataFrame:
     """Per file: the stored delivery, how many arrived, and that delivery's loaded and rejected lines."""
-    files = (
-        store.read(DELIVERIES)
-        .groupBy(*FILE)
-        .agg(F.max(F.struct(*feed_archive.DELIVERY_ORDER))["file_id"].alias("file_id"), F.count("*").alias("deliveries"))
-    )
-    loaded = store.read(FILE_ROWS).groupBy(*FILE).agg(
-        F.count("*").alias("loaded_rows"), F.max("tourney_date").alias("last_date")
-    )
+    stored_id = F.max_by("file_id", F.struct(*feed_archive.DELIVERY_ORDER)).alias("file_id")
+    last_date = F.max("tourney_date").alias("last_date")
+    files = store.read(DELIVERIES).groupBy(*FILE).agg(stored_id, F.count("*").alias("deliveries"))
+    loaded = store.read(FILE_ROWS).groupBy(*FILE).agg(F.count("*").alias("loaded_rows"), last_date)
     rejected = store.read(QUARANTINE).groupBy("file_id").agg(F.count("*").alias("rejected_lines"))
     return (
         files.join(loaded, list(FILE), "left")

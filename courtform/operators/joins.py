@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtform.operators.series import Running, along
+from courtform.operators.series import Running, Series
 from courtform.session import configure
 from courtform.sources.tables import union_all
 
@@ -39,14 +39,11 @@ def as_of(
     history of the row's own time is not yet known. ``row_key`` tells apart rows of one key and time,
     so that even these can be spread over tasks.
 
-    The two tables are merged into one timeline, so no row is ever paired with its whole past.
+    History is reduced to one state per key and time and then merged with the rows into one timeline,
+    so no row is ever paired with its whole past.
     """
-    timeline = union_all(
-        [
-            rows.withColumn("_asks", F.lit(True)),
-            history.select(*by, time, state.alias("_state"), F.lit(False).alias("_asks")),
-        ]
-    )
-    order = [time, "NOT _asks" if strict else "_asks", f"xxhash64({row_key}, _state)"]
-    measured = along(timeline, by, order, {"state": Running(F.max, F.col("_state"))})
+    asking = rows.withColumn("_asks", F.lit(True))
+    states = history.groupBy(*by, time).agg(F.max(state).alias("_state"), F.lit(False).alias("_asks"))
+    timeline = Series(asking, by, [time, "NOT _asks" if strict else "_asks", row_key])
+    measured = timeline.measure(union_all([asking, states]), {"state": Running(F.max, F.col("_state"))})
     return measured.where("_asks").drop("_asks", "_state")

@@ -25,17 +25,21 @@ _DAYS_PER_YEAR = 365.25
 _BOTH_PLAYERS = tuple(f"{role}_{detail}" for role in ("player", "opponent") for detail in NUMERIC_DETAILS)
 
 
-def labelled_matches(matches: DataFrame, history: DataFrame | None = None, seed: int = SEED) -> DataFrame:
+def labelled_matches(
+    matches: DataFrame, history: DataFrame | None = None, described: DataFrame | None = None, seed: int = SEED
+) -> DataFrame:
     """One row per match with random sides, the label ``winner`` and both players' history.
 
     Player 1's history columns have no suffix, player 2's end in ``_p2`` and the tournament's in
-    ``_t``. Pass a saved ``form.history`` of the same matches to avoid computing it again. Only its
-    form columns are shuffled: all others are the match's own, seen from one side or the other.
+    ``_t``. Saved ``form.history`` and ``tournaments.descriptions`` of the same matches can be passed
+    in. Only the history's form columns are shuffled: all others are the match's own, seen from one
+    side or the other.
     """
     history = form.history(matches) if history is None else history
+    described = matches if described is None else described
     both_forms = with_other_side(history.select("row_id", "results", *form.FORM_COLUMNS), form.FORM_COLUMNS)
     tournament_columns = [f"{name}_t" for name in TOURNAMENT_DETAILS]
-    tournaments = first_descriptions(matches).toDF("tourney_id", *tournament_columns)
+    tournaments = first_descriptions(described).toDF("tourney_id", *tournament_columns)
     first_side = orient(assign_sides(attach(matches, tournaments, "tourney_id"), seed), 1 - F.col("winner"))
 
     def seen_by_second(name: str) -> str:
@@ -44,9 +48,10 @@ def labelled_matches(matches: DataFrame, history: DataFrame | None = None, seed:
         return f"{'1 - results' if name == 'results' else mirrored(name)} AS {name}_p2"
 
     side_columns = [name for name in form.HISTORY_COLUMNS if name not in MATCH_KEY]
-    both_forms = both_forms.withColumnRenamed("results", "form_side")
+    # Spark judges the forms' size by the few scanned bytes behind them, and would broadcast them too readily.
+    both_forms = both_forms.withColumnRenamed("results", "form_side").hint("merge")
     return (
-        first_side.join(both_forms.hint("merge"), "row_id")
+        first_side.join(both_forms, "row_id")
         .where("form_side + winner = 1")
         .selectExpr(
             "row_id",

@@ -94,7 +94,7 @@ def longest_streaks(rankings: DataFrame, names: DataFrame) -> DataFrame:
 def unlisted_mondays() -> Column:
     """Aggregate: the Mondays between a group's first and last list that have no list.
 
-    A group has at most one distinct date per calendar day, however many rows it has.
+    It is meant for one row per list, so that the calendar bounds the size of a group.
     """
     return F.array_except(mondays(F.min("ranking_date"), F.max("ranking_date")), F.collect_set("ranking_date"))
 
@@ -102,7 +102,9 @@ def unlisted_mondays() -> Column:
 def missing_weeks(rankings: DataFrame) -> DataFrame:
     """One row per circuit and Monday without a list, with the circuit's total."""
     return (
-        rankings.groupBy("circuit_id")
+        rankings.select(*_LIST)
+        .distinct()
+        .groupBy("circuit_id")
         .agg(unlisted_mondays().alias("missing"))
         .select(
             "circuit_id",

@@ -32,6 +32,7 @@ def _between_two_players() -> Column:
 
 
 def _meetings(matches: DataFrame, by: Sequence[str]) -> DataFrame:
+    configure(matches.sparkSession)
     return (
         appearances(matches.where(_between_two_players()).dropna(subset=list(by)))
         .groupBy(*by, "player_id", "opponent_id")
@@ -47,7 +48,6 @@ def _with_both(
     ``saved`` is read from a written table, so Spark knows whether it is small enough to broadcast, and
     can otherwise split the partitions of very frequent players.
     """
-    configure(rows.sparkSession)
     for role in roles:
         renamed = saved.selectExpr(*by, f"player_id AS {role}_id", f"{column} AS {role}_{column}")
         rows = rows.join(renamed, [*by, f"{role}_id"], "left")

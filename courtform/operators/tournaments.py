@@ -19,8 +19,9 @@ TITLE_LEVELS = ("G", "M")
 
 
 def descriptions(matches: DataFrame) -> DataFrame:
-    """Every distinct description of a tournament, and whether it is the only one of its id."""
-    described = matches.select("tourney_id", *TOURNAMENT_DETAILS).distinct()
+    """Every distinct description of a tournament, with the ``row_id`` of the first match that gave it
+    and whether it is the only description of its id."""
+    described = matches.groupBy("tourney_id", *TOURNAMENT_DETAILS).agg(F.min("row_id").alias("row_id"))
     ambiguous = described.groupBy("tourney_id").count().where(F.col("count") > 1)
     return (
         attach(described, ambiguous, "tourney_id").withColumn("id_is_unique", F.col("count").isNull()).drop("count")
@@ -32,10 +33,10 @@ def ambiguous_ids(described: DataFrame) -> DataFrame:
     return described.where(~F.col("id_is_unique")).groupBy("tourney_id").agg(F.count("*").alias("descriptions"))
 
 
-def first_descriptions(matches: DataFrame) -> DataFrame:
-    """Exactly one description per id, that of the match loaded first, so that joins multiply no rows."""
+def first_descriptions(rows: DataFrame) -> DataFrame:
+    """From matches or ``descriptions``, each id's first loaded description, so that joins multiply no rows."""
     first = F.min_by(F.struct(*TOURNAMENT_DETAILS), "row_id")
-    return matches.groupBy("tourney_id").agg(first.alias("first")).select("tourney_id", "first.*")
+    return rows.groupBy("tourney_id").agg(first.alias("first")).select("tourney_id", "first.*")
 
 
 def formats(matches: DataFrame) -> DataFrame:

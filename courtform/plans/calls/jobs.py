@@ -11,7 +11,7 @@ from courtform.plans.training.champion import load_champion
 from courtform.schemas import MODEL_INPUTS
 from courtform.sources import payloads
 from courtform.sources.scratch import materialize, output_folder
-from courtform.sources.tables import load, replacing, write_table
+from courtform.sources.tables import load, replace_output, write_table
 
 
 def _record_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +25,7 @@ def _split_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def _answer_backlog(spark: SparkSession, data_dir: str, calls: DataFrame, output_dir: str | None, form: str) -> DataFrame:
     output_dir = output_folder(spark, output_dir)
     answers = materialize(scoring.answer(calls, load_champion(spark, data_dir, output_dir)))
-    responses_path = f"{output_dir}/{form}_responses"
-    replacing(scoring.responses(answers), responses_path).json(responses_path)
+    replace_output(scoring.responses(answers), f"{output_dir}/{form}_responses", "json")
     write_table(scoring.rejected_calls(answers), f"{output_dir}/{form}_quarantine")
     return answers.select("request_id", "status", "records", "predictions")
 

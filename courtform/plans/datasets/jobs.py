@@ -6,8 +6,8 @@ from courtform.models import features
 from courtform.models.evaluation import label_balance
 from courtform.operators import match_datasets, sides, tournament_datasets
 from courtform.operators.cleaning import conform_types
-from courtform.operators.profiling import null_profile
 from courtform.plans.inputs import clean_results
+from courtform.plans.reports import report_nulls
 from courtform.schemas import MATCH_KEY
 from courtform.sources.scratch import output_folder
 from courtform.sources.tables import export_csv, load, write_table
@@ -51,7 +51,7 @@ def tournament_dataset(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Save the tournament-level training table by name, with its null profile and a CSV export to two decimals."""
     path = f"{output_folder(spark, output_dir)}/tournament_dataset"
     saved = write_table(tournament_datasets.entrants_with_form(clean_results(spark, data_dir)), path)
-    write_table(null_profile(saved), f"{path}_nulls")
+    report_nulls(saved, path)
     export_csv(conform_types(saved, rounded=tournament_datasets.MEASURES), f"{path}_csv")
     return saved
 

@@ -1,13 +1,12 @@
 """Jobs that describe the unfiltered data, to decide what is usable."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtform.functions.dates import format_day
 from courtform.operators import cleaning, players, profiling
 from courtform.operators.rankings import unlisted_mondays
+from courtform.plans.catalog import Job
 from courtform.plans.inputs import all_results, ranking_lists, raw_results
 from courtform.plans.players.jobs import title_counts
 from courtform.plans.rankings import jobs as ranking_jobs
@@ -57,20 +56,21 @@ def boundary_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _headline_figures(matches: DataFrame, lists: DataFrame) -> DataFrame:
-    def span(column: str, subject: str):
+    def span(column: str, subject: str) -> list[Column]:
         return [
             format_day(F.min(column)).alias(f"first_{subject}_date"),
             format_day(F.max(column)).alias(f"last_{subject}_date"),
         ]
 
+    rows_per_date = lists.groupBy("ranking_date").count()
     parts = [
         matches.agg(
             F.count("*").alias("match_rows"),
             *span("tourney_date", "match"),
             F.count_if(cleaning.cleaning_outcome() == cleaning.KEPT).alias("clean_rows"),
         ),
-        lists.agg(
-            F.count("*").alias("ranking_rows"),
+        rows_per_date.agg(
+            F.coalesce(F.sum("count"), F.lit(0)).alias("ranking_rows"),
             *span("ranking_date", "ranking"),
             F.size(unlisted_mondays()).cast("long").alias("missing_weeks"),
         ),
@@ -81,26 +81,27 @@ def _headline_figures(matches: DataFrame, lists: DataFrame) -> DataFrame:
     return union_all(parts).agg(*(F.max(name).alias(name) for name in figures))
 
 
-def _save_report(spark: SparkSession, data_dir: str, output_dir: str, report) -> None:
-    rows = report(spark, data_dir)
-    if "place" in rows.columns:
-        board, _, count = rows.columns[:3]
-        rows = rows.orderBy(F.desc(count), board, "place")
-    write_table(rows, f"{output_dir}/{report.__name__}")
+# The reports of a full exploration, slowest first. A leaderboard is listed with the count it is sorted by.
+_REPORTS = {
+    describe_matches: None,
+    match_null_profile: None,
+    ranking_jobs.longest_number_one_streaks: "longest_streak",
+    ranking_jobs.weeks_at_number_one: "weeks",
+    title_counts: "titles",
+    ranking_jobs.boundary_leaders: None,
+    ranking_jobs.missing_ranking_weeks: None,
+    boundary_matches: None,
+    ace_null_rate_by_year: None,
+}
 
 
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save all nine reports on results and rankings, leaderboards best first, and return the headline figures."""
-    reports = [
-        describe_matches,
-        ranking_jobs.longest_number_one_streaks,
-        match_null_profile,
-        ranking_jobs.weeks_at_number_one,
-        title_counts,
-        ranking_jobs.boundary_leaders,
-        ranking_jobs.missing_ranking_weeks,
-        boundary_matches,
-        ace_null_rate_by_year,
-    ]
-    side_by_side(spark, partial(_save_report, spark, data_dir, output_folder(spark, output_dir)), reports)
+    output_dir = output_folder(spark, output_dir)
+
+    def save(report: Job) -> None:
+        rows, count = report(spark, data_dir), _REPORTS[report]
+        write_table(rows.orderBy(F.desc(count), "place") if count else rows, f"{output_dir}/{report.__name__}")
+
+    side_by_side(spark, save, _REPORTS)
     return _headline_figures(all_results(spark, data_dir), ranking_lists(spark, data_dir))

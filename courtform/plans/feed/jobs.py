@@ -6,22 +6,17 @@ from courtform.plans.feed.preparation import prepare_match_dataset
 from courtform.sources import csv_feed, feed_archive
 from courtform.sources.csv_feed import MATCH_FILES, RANKING_FILES, FileKind
 from courtform.sources.scratch import output_folder, scratch_path
-from courtform.sources.tables import load, write_table
+from courtform.sources.tables import is_complete, load, write_table
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "feed_lines")
 
 
-def _restored_files(spark: SparkSession, data_dir: str, kind: FileKind) -> str:
+def _ingest(spark: SparkSession, data_dir: str, kind: FileKind, output_dir: str | None) -> DataFrame:
     files_dir = scratch_path(spark, "files")
     feed_archive.restore_files(_archive(spark, data_dir).where(kind.has_name()), files_dir)
-    return files_dir
-
-
-def _ingest(spark: SparkSession, data_dir: str, kind: FileKind, output_dir: str | None) -> DataFrame:
-    table_path = f"{output_folder(spark, output_dir)}/{kind.name}"
-    lines = csv_feed.ingest(spark, _restored_files(spark, data_dir, kind), kind, table_path)
+    lines = csv_feed.ingest(spark, files_dir, kind, f"{output_folder(spark, output_dir)}/{kind.name}")
     return csv_feed.loaded_rows(lines).drop("place")
 
 
@@ -37,9 +32,12 @@ def ingest_ranking_files(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def files_to_match_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the archived match files to the saved training table, and count what each stage holds."""
-    files_dir = _restored_files(spark, data_dir, MATCH_FILES)
-    version = feed_archive.digest(_archive(spark, data_dir).where(MATCH_FILES.has_name()))
-    return prepare_match_dataset(spark, files_dir, output_folder(spark, output_dir), version)
+    output_dir = output_folder(spark, output_dir)
+    lines = _archive(spark, data_dir).where(MATCH_FILES.has_name())
+    files_dir = f"{output_dir}/match_files/{feed_archive.digest(lines)}"
+    if not is_complete(spark, files_dir):
+        feed_archive.restore_files(lines, files_dir)
+    return prepare_match_dataset(spark, files_dir, output_dir)
 
 
 def feed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

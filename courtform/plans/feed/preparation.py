@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtform.operators import cleaning, form, match_datasets, tournaments
+from courtform.plans.reports import report_ambiguous_ids
 from courtform.sources import csv_feed
 from courtform.sources.files import Journal
 from courtform.sources.tables import read_table, union_all, write_table
@@ -38,21 +39,11 @@ class _Stages:
         return table
 
 
-def report_ambiguous_ids(described: DataFrame, output_dir: str) -> None:
-    """Save the tournament ids that have several descriptions, and warn if there are any."""
-    path = f"{output_dir}/ambiguous_tournament_ids"
-    if count := write_table(tournaments.ambiguous_ids(described), path).count():
-        _log.warning("%d tournament ids have more than one description; see %s", count, path)
-
-
-def prepare_match_dataset(
-    spark: SparkSession, files_dir: str, output_dir: str, files_version: str | None = None
-) -> DataFrame:
+def prepare_match_dataset(spark: SparkSession, files_dir: str, output_dir: str) -> DataFrame:
     """Build and save the five stages, and return their matches and tournaments per season.
 
     A run that was stopped goes on after its last finished stage; a half-written one is never trusted.
-    If ``files_version`` has changed since, everything is built again. It defaults to a digest of the
-    match files' names, sizes and modification times.
+    If the match files have changed since, everything is built again.
     """
     kind = csv_feed.MATCH_FILES
 
@@ -60,12 +51,13 @@ def prepare_match_dataset(
         lines = csv_feed.ingest(spark, files_dir, kind, f"{output_dir}/match_file_lines")
         return csv_feed.with_row_ids(csv_feed.loaded_rows(lines))
 
-    stages = _Stages(spark, output_dir, files_version or csv_feed.listing_digest(spark, files_dir, kind))
+    stages = _Stages(spark, output_dir, csv_feed.listing_digest(spark, files_dir, kind))
     ingested = stages.run("ingest_match_files", ingest)
     matches = stages.run("clean_matches", lambda: cleaning.clean(ingested.drop(*csv_feed.FILE)))
     history = stages.run("player_history", lambda: form.history(matches))
-    report_ambiguous_ids(stages.run("tournament_info", lambda: tournaments.descriptions(matches)), output_dir)
-    stages.run("match_dataset", lambda: match_datasets.labelled_matches(matches, history))
+    described = stages.run("tournament_info", lambda: tournaments.descriptions(matches))
+    report_ambiguous_ids(described, output_dir)
+    stages.run("match_dataset", lambda: match_datasets.labelled_matches(matches, history, described))
 
     return (
         union_all(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courtform.operators import cleaning
+from courtform.schemas import RANKING_SCHEMA
 from courtform.sources.tables import load
 
 
@@ -22,4 +23,5 @@ def clean_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ranking row, with a real date."""
-    return cleaning.with_date(load(spark, data_dir, "tour_rankings"), "ranking_date")
+    rankings = load(spark, data_dir, "tour_rankings").select("circuit_id", *RANKING_SCHEMA.names)
+    return cleaning.with_date(rankings, "ranking_date")

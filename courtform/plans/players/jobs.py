@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtform.operators import identity, players, tournaments
-from courtform.plans.feed.preparation import report_ambiguous_ids
 from courtform.plans.inputs import clean_results, raw_results
+from courtform.plans.reports import report_ambiguous_ids
 from courtform.sources.scratch import output_folder
 from courtform.sources.tables import export_csv, read_csv, write_table
 
@@ -53,7 +53,8 @@ def export_season_summary(spark: SparkSession, data_dir: str, output_dir: str |
 def tournament_info(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the table of tournament descriptions, and report the ids that have more than one."""
     output_dir = output_folder(spark, output_dir)
-    saved = write_table(tournaments.descriptions(clean_results(spark, data_dir)), f"{output_dir}/tournament_info")
+    described = tournaments.descriptions(clean_results(spark, data_dir)).drop("row_id")
+    saved = write_table(described, f"{output_dir}/tournament_info")
     report_ambiguous_ids(saved, output_dir)
     return saved
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from courtform.operators import cleaning, players, profiling, quality, tournaments
 from courtform.plans.inputs import all_results, clean_results, raw_results
+from courtform.plans.reports import report_nulls
 from courtform.schemas import MATCH_COLUMNS, MATCH_KEY, TOURNAMENT_DETAILS
 from courtform.sources.scratch import output_folder
 from courtform.sources.tables import load, union_all, write_table
@@ -12,10 +13,10 @@ from courtform.sources.tables import load, union_all, write_table
 
 def clean_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the tour-level matches from 1991 on and their null profile. An impossible date stops the job."""
-    output_dir, raw = output_folder(spark, output_dir), raw_results(spark, data_dir)
+    raw, path = raw_results(spark, data_dir), f"{output_folder(spark, output_dir)}/clean_matches"
     cleaning.require_real_days(raw, "tourney_date")
-    saved = write_table(cleaning.clean(raw), f"{output_dir}/clean_matches")
-    write_table(profiling.null_profile(saved), f"{output_dir}/clean_matches_nulls")
+    saved = write_table(cleaning.clean(raw), path)
+    report_nulls(saved, path)
     return saved
 
 

@@ -28,7 +28,6 @@ _STARTUP_SETTINGS = {
     # Recording a Python call site for every expression triples the time to declare a wide table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_CONFIGURED = "spark.courtform.configured"
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -41,10 +40,10 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def configure(spark: SparkSession) -> SparkSession:
     """Give any session the required settings, and the preferred ones that its owner has left unset."""
-    if not spark.conf.get(_CONFIGURED, None):
-        unset = {name: value for name, value in PREFERRED_SETTINGS.items() if spark.conf.get(name, None) is None}
-        for name, value in {**unset, **REQUIRED_SETTINGS, _CONFIGURED: "true"}.items():
-            spark.conf.set(name, value)
+    settings = spark.conf
+    unset = {name: value for name, value in PREFERRED_SETTINGS.items() if settings.get(name, None) is None}
+    for name, value in {**unset, **REQUIRED_SETTINGS}.items():
+        settings.set(name, value)
     return spark
 
 

@@ -4,7 +4,7 @@ A delivery is one version of a file. The newest one has the latest ``modified_at
 highest ``file_id``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtform.functions.arrays import once, text_array
@@ -16,6 +16,7 @@ from courtform.operators.series import last_rows
 from courtform.schemas import MATCH_COLUMNS, MATCH_KEY
 from courtform.sources.csv_feed import FILE, FILE_KINDS, MATCH_FILES, FileKind, parse_lines, with_layout
 from courtform.sources.scratch import materialize
+from courtform.sources.tables import replace_output
 
 DELIVERY_ORDER = ("modified_at", "file_id")
 
@@ -59,16 +60,15 @@ def restore_files(lines: DataFrame, root: str, lines_per_part: int = _LINES_PER_
     part = F.floor(F.col("line_no") / lines_per_part)
     sizes = lines.groupBy("file_id", *FILE, "modified_at").agg(F.max(part).alias("last_part"))
     parts = F.when(F.col("line_no") == 0, F.sequence(part, "last_part")).otherwise(F.array(part))
-    (
+    in_order = (
         attach(lines, newest(sizes).select("file_id", "last_part"), "file_id", "inner")
         .withColumn("part", F.explode(parts))
         .select(*FILE, F.format_string("%010d", "part").alias("part"), "line_no", "line_text")
         .repartition(*FILE, "part")
         .sortWithinPartitions(*FILE, "part", "line_no")
         .drop("line_no")
-        .write.partitionBy(*FILE, "part")
-        .text(root)
     )
+    replace_output(in_order, root, "text", partitionBy=[*FILE, "part"])
 
 
 def inventory(lines: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def inferred_types(lines: DataFrame) -> DataFrame:
     """
     lines = lines.where(F.col("file_name").endswith(".csv"))
 
-    def cells(rows: DataFrame, fields, name: str) -> DataFrame:
+    def cells(rows: DataFrame, fields: Column, name: str) -> DataFrame:
         return rows.select("file_id", once(fields).alias("fields")).select(
             "file_id", F.size("fields").alias("width"), F.posexplode("fields").alias("position", name)
         )

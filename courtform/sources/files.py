@@ -71,9 +71,18 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        names = self._folder.names()
-        self.length = int(names[-1].removesuffix(".json")) if names else 0
-        self.latest: dict | None = self._folder.read_json(names[-1]) if names else None
+        self.length = self._find_length()
+        self.latest = self.entry(self.length) if self.length else None
+
+    def _find_length(self) -> int:
+        """Entries are numbered without gaps, so the last one is found without listing them all."""
+        length, stride = 0, 1
+        while stride:
+            if self._folder.holds(self._file_name(length + stride)):
+                length, stride = length + stride, stride * 2
+            else:
+                stride //= 2
+        return length
 
     def append(self, entry: dict) -> int:
         """Add an entry and return its number, counted from 1."""

@@ -18,6 +18,8 @@ from courtform.session import configure, side_by_side
 from courtform.sources.files import Folder, Journal
 
 _PARTITION = "part"
+# A partition that has been appended to this often is rewritten as one folder.
+_MAX_FOLDERS = 32
 
 
 @dataclass(frozen=True)
@@ -96,13 +98,16 @@ class TableStore:
 
     def _write(self, table: str, change: Change) -> dict:
         """Write the changed rows to a new folder and return the table's next journal entry."""
+        before = self._state["tables"].get(table, {}).get("partitions", {})
+        rows, replaced = change.rows, set(map(str, change.replacing))
+        if scattered := {value for value, folders in before.items() if len(folders) >= _MAX_FOLDERS} - replaced:
+            rows, replaced = rows.unionByName(self.read(table, scattered)), replaced | scattered
+
         folder = uuid.uuid4().hex
         path = f"{self.path}/{table}/{folder}"
-        rows = change.rows.withColumn(_PARTITION, change.partition)
-        rows.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
+        rows = rows.withColumn(_PARTITION, change.partition).hint("rebalance", _PARTITION)
+        rows.write.parquet(path, partitionBy=_PARTITION)
 
-        before = self._state["tables"].get(table, {}).get("partitions", {})
-        replaced = set(map(str, change.replacing))
         after = {value: list(folders) for value, folders in before.items() if value not in replaced}
         for name in Folder(self.spark, path).names():
             after.setdefault(name.removeprefix(f"{_PARTITION}="), []).append(folder)

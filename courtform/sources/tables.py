@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from courtform.schemas import INPUT_TABLES
@@ -41,23 +41,28 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return spark.read.schema(schema).parquet(path).to(schema)
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces the table at ``path``. It refuses a folder that holds anything but Spark's output."""
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has run to its end."""
+    return Folder(spark, path).holds("_SUCCESS")
+
+
+def replace_output(rows: DataFrame, path: str, file_format: str, **options) -> None:
+    """Write rows in place of what was written to ``path`` before. A folder that holds other files is refused."""
     folder = Folder(rows.sparkSession, path)
     if (entries := folder.count("*")) and entries > folder.count(_SPARK_OUTPUT):
         raise FileExistsError(f"{path} holds files that are not part of a table, so it is not replaced")
-    return rows.write.mode("overwrite")
+    rows.write.save(path, file_format, mode="overwrite", **options)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Save rows as Parquet in place of the previous table, and return them as read back."""
-    replacing(rows, path).parquet(path, partitionBy=partition_by)
+    replace_output(rows, path, "parquet", partitionBy=partition_by)
     return read_table(rows.sparkSession, path, rows.schema.toNullable())
 
 
 def export_csv(rows: DataFrame, path: str) -> None:
     """Save rows as UTF-8 CSV with a header, in place of the previous export."""
-    replacing(rows, path).options(**_CSV_DIALECT).csv(path)
+    replace_output(rows, path, "csv", **_CSV_DIALECT)
 
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from courtform.schemas import INPUT_TABLES
 from courtform.session import configure
 from courtform.sources.files import Folder
 from courtform.sources.store import TableStore
-from courtform.sources.tables import input_path, load, replacing
+from courtform.sources.tables import input_path, is_complete, load, replace_output
 
 BatchHandler = Callable[[TableStore, DataFrame, int], None]
 
@@ -54,9 +54,8 @@ def replay(spark: SparkSession, data_dir: str, table: str, store_path: str, hand
     rows, folder = load(spark, data_dir, table), input_path(data_dir, table)
     if Folder(spark, folder).count(_DATA_FILES) < REPLAY_BATCHES:
         folder = f"{store_path}/backlog"
-        if not Folder(spark, folder).holds("_SUCCESS"):
-            piece_rows = math.ceil(rows.count() / REPLAY_BATCHES)
-            replacing(rows, folder).option("maxRecordsPerFile", piece_rows).parquet(folder)
-    files_per_batch = max(1, Folder(spark, folder).count(_DATA_FILES) // REPLAY_BATCHES)
+        if not is_complete(spark, folder):
+            replace_output(rows, folder, "parquet", maxRecordsPerFile=math.ceil(rows.count() / REPLAY_BATCHES))
+    files_per_batch = max(1, round(Folder(spark, folder).count(_DATA_FILES) / REPLAY_BATCHES))
     start(read_stream(spark, folder, table, files_per_batch), store_path, handler).awaitTermination()
     return TableStore(spark, store_path)

@@ -82,6 +82,14 @@ def test_partitions_are_replaced_emptied_or_appended_to(spark, store):
     assert store.unused_folders() == []
 
 
+def test_a_partition_that_is_often_appended_to_is_gathered_into_one_folder(spark, store, monkeypatch):
+    monkeypatch.setattr("courtform.sources.store._MAX_FOLDERS", 2)
+    for number in (6, 9):
+        store.commit({"numbers": Change(spark.range(number, number + 1), F.col("id") % 3)})
+    assert _numbers(store) == [0, 1, 2, 3, 4, 5, 6, 9]
+    assert len({Path(name).parent for name in store.read("numbers", [0]).inputFiles()}) == 1
+
+
 def test_a_failed_commit_changes_no_table(spark, store):
     broken = spark.range(1).selectExpr("int(raise_error('stopped')) AS id")
     with pytest.raises(Exception, match="stopped"):
