@@ -6,20 +6,21 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtform.operators.cleaning import coerce_numeric
 from courtform.operators.sides import SEED
-from courtform.sources.scratch import LatestState, materialize
+from courtform.sources.scratch import LatestState, checkpoint_root
 
 # MLlib's trees take no nulls. A stand-in beyond all real values lets a tree split them off, or group
 # them with the extreme that they resemble: no rank or seed is worse than any, anything else is low.
 _BEYOND_ALL_VALUES = "1e15D"
 _WORST_WHEN_MISSING = ("_rank", "_seed")
 _FEATURES = "_features"
+# Names for MLlib's working columns that cannot clash with a scored table's own.
 _MLLIB_COLUMNS = {
     "featuresCol": _FEATURES,
     "rawPredictionCol": "_margins",
@@ -82,41 +83,43 @@ def _conform(rows: DataFrame, inputs: Mapping[str, str]) -> DataFrame:
     return coerce_numeric(rows, as_text) if as_text else rows
 
 
-def _preparation(features: Mapping[str, str]) -> list[SQLTransformer | VectorAssembler]:
+def _preparation(features: Mapping[str, str]) -> tuple[SQLTransformer, VectorAssembler]:
+    """The stages that turn named SQL expressions into doubles without nulls, and these into a vector."""
+
     def filled(name: str, expression: str) -> str:
         sign = "" if name.removesuffix("_p2").endswith(_WORST_WHEN_MISSING) else "-"
         return f"coalesce(nanvl(double({expression}), NULL), {sign}{_BEYOND_ALL_VALUES}) AS `_x_{name}`"
 
     columns = ", ".join(filled(name, expression) for name, expression in features.items())
-    return [
+    return (
         SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-        VectorAssembler(inputCols=[f"_x_{name}" for name in features], outputCol=_MLLIB_COLUMNS["featuresCol"]),
-    ]
+        VectorAssembler(inputCols=[f"_x_{name}" for name in features], outputCol=_FEATURES),
+    )
 
 
 def _tree_settings(params: BoostingParams) -> dict:
     return {"featuresCol": _FEATURES, "maxDepth": params.depth, "featureSubsetStrategy": str(float(params.input_share))}
 
 
-def _boost_tree_by_tree(examples: DataFrame, params: BoostingParams) -> GBTClassificationModel:
-    learner = GBTClassifier(
-        maxIter=params.trees, stepSize=params.learning_rate, seed=params.seed, **_tree_settings(params)
-    )
-    return learner.fit(materialize(examples))
+def _boost_tree_by_tree(examples: DataFrame, vector: Column, params: BoostingParams) -> GBTClassificationModel:
+    checkpoint_root(examples.sparkSession)
+    learner = GBTClassifier(maxIter=params.trees, stepSize=params.learning_rate, **_tree_settings(params))
+    return learner.setSeed(params.seed).fit(examples.select(vector, "label"))
 
 
-def _boost_in_steps(examples: DataFrame, params: BoostingParams) -> GBTClassificationModel:
+def _boost_in_steps(examples: DataFrame, vector: Column, params: BoostingParams) -> GBTClassificationModel:
     """Boost with ``GBTClassifier``'s loss, each step adding an unbagged forest instead of a single tree."""
+    learner = RandomForestRegressor(bootstrap=False, **_tree_settings(params))
+    descent = F.expr("4 * (label - 1 / (1 + exp(-2 * margin))) AS label")
     state, forests = LatestState(examples.sparkSession), []
     examples = examples.withColumn("margin", F.lit(0.0))
-    descent = F.expr("4 * (label - 1 / (1 + exp(-2 * margin))) AS label")
     for grown in range(0, params.trees, params.trees_per_step):
         size = min(params.trees_per_step, params.trees - grown)
-        examples = state.save(examples)
-        learner = RandomForestRegressor(numTrees=size, bootstrap=False, seed=params.seed + grown, **_tree_settings(params))
-        forests.append(learner.fit(examples.select(_FEATURES, descent)))
+        examples = state.save(examples).select("*", vector)
+        forest = learner.setNumTrees(size).setSeed(params.seed + grown).fit(examples.select(_FEATURES, descent))
         margin = F.col("margin") + F.col("prediction") * (size * params.learning_rate)
-        examples = forests[-1].transform(examples).select(_FEATURES, "label", margin.alias("margin"))
+        examples = forest.transform(examples).withColumn("margin", margin).drop(_FEATURES, "prediction")
+        forests.append(forest)
     return _as_one_model(examples.sparkSession, forests, params)
 
 
@@ -144,12 +147,16 @@ def fit(
     """Fit trees with logistic loss. Rows with null inputs are used like any others.
 
     The trees see the numeric inputs, followed by ``derived``: named SQL expressions over the inputs,
-    which is how text and dates get in. They are part of the pipeline, and are saved with it.
+    which is how text and dates get in. They are part of the pipeline, and are saved with it. The rows
+    may be read several times, so they are best taken from a saved table.
     """
     types = dict(rows.dtypes)
     numeric = {name: f"`{name}`" for name in inputs if types[name] not in ("string", "date")}
-    preparation = _preparation(numeric | dict(derived or {}))
-    examples = PipelineModel(preparation).transform(rows).select(_FEATURES, F.col(label).alias("label"))
-    trees = (_boost_in_steps if params.trees_per_step > 1 else _boost_tree_by_tree)(examples, params)
+    filler, assembler = _preparation(numeric | dict(derived or {}))
+    examples = filler.transform(rows).select(*assembler.getInputCols(), F.col(label).alias("label"))
+    vector = array_to_vector(F.array(*assembler.getInputCols())).alias(_FEATURES)
+
+    boost = _boost_in_steps if params.trees_per_step > 1 else _boost_tree_by_tree
+    trees = boost(examples, vector, params)
     trees = trees.copy({trees.getParam(name): column for name, column in {**_MLLIB_COLUMNS, "labelCol": label}.items()})
-    return BoostedModel(PipelineModel([*preparation, trees]), {name: types[name] for name in inputs}, params)
+    return BoostedModel(PipelineModel([filler, assembler, trees]), {name: types[name] for name in inputs}, params)

@@ -19,7 +19,8 @@ PRE_MATCH_PARAMS = BoostingParams(trees=8, depth=3, learning_rate=0.15, input_sh
 # A rank to stand for players who have none, well below the end of any list.
 _UNRANKED = 5000
 _BACKTEST_SCHEMA = (
-    "test_year int, train_matches bigint, test_matches bigint, baseline_accuracy double, accuracy double, log_loss double"
+    "test_year int, train_matches bigint, test_matches bigint, "
+    "baseline_accuracy double, accuracy double, log_loss double"
 )
 
 

@@ -51,12 +51,11 @@ def identity_groups(directory: DataFrame) -> DataFrame:
     pairs = materialize(directory)
     first_holders = pairs.dropna().groupBy("player_name").agg(F.min("player_id").alias("first_holder"))
     held = attach(pairs, first_holders, "player_name")
-    roots = lowest_reachable(held.where("player_id > first_holder").selectExpr("player_id AS high", "first_holder AS low"))
+    links = held.where("player_id > first_holder").selectExpr("player_id AS high", "first_holder AS low")
+    roots = lowest_reachable(links).toDF("player_id", "root")
 
     # Every name is counted at its first holder, and so once per group.
     ids = held.groupBy("player_id").agg(F.count_if(F.col("player_id") == F.col("first_holder")).alias("names"))
-    members = ids.join(roots.toDF("player_id", "root"), "player_id", "left").withColumn(
-        "group_id", F.coalesce("root", "player_id")
-    )
+    members = ids.join(roots, "player_id", "left").withColumn("group_id", F.coalesce("root", "player_id"))
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_players"), F.sum("names").alias("group_names"))
     return attach(members, sizes, "group_id").select("player_id", "group_id", "group_players", "group_names")

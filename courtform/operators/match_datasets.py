@@ -1,13 +1,13 @@
 """Match-level tables for training a model on clean matches, and for applying it to fixtures."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtform.operators import form
 from courtform.operators.cleaning import with_season
 from courtform.operators.joins import as_of, attach
 from courtform.operators.rolling import as_measures
-from courtform.operators.series import Recent, Series, along
+from courtform.operators.series import Series, along
 from courtform.operators.sides import (
     APPEARANCE_ORDER,
     SEED,
@@ -23,6 +23,9 @@ from courtform.schemas import MATCH_KEY, MODEL_INPUTS, NUMERIC_DETAILS, SIDE_INP
 
 _DAYS_PER_YEAR = 365.25
 _BOTH_PLAYERS = tuple(f"{role}_{detail}" for role in ("player", "opponent") for detail in NUMERIC_DETAILS)
+# The model's inputs that carry over from a player's earlier matches to a fixture.
+_LASTING_DETAILS = ("player_ht", "player_age", "player_rank", "player_rank_points")
+_MODEL_FORM = tuple(statistic for statistic in form.FORM if statistic.name in SIDE_INPUTS)
 
 
 def labelled_matches(
@@ -79,51 +82,50 @@ def pre_match_views(matches: DataFrame) -> DataFrame:
     return with_other_side(known, form.FORM_COLUMNS)
 
 
-def fixture_inputs(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
-    """The model's inputs for each fixture with both players, from their matches before its date.
-
-    Ages are moved on to the fixture's date. Seeds and the duration are not known yet and stay null.
-    """
-    drawn = with_season(fixtures).dropna(subset=["player_1", "player_2"])
-    recent = {
-        statistic.name: Recent(
-            statistic.window - 1,
-            lambda series, s=statistic: s.aggregate().over(series.rowsBetween(1 - s.window, Window.currentRow)),
-        )
-        for statistic in form.FORM
-        if statistic.name in SIDE_INPUTS
-    }
-    details = ("player_ht", "player_age", "player_rank", "player_rank_points")
+def _player_states(drawn: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per fixture, the structs ``one`` and ``two`` of what each player's last earlier match says about them."""
+    outlook = {statistic.name: statistic.as_outlook() for statistic in _MODEL_FORM}
     slots = drawn.select(
         "fixture_id", "tourney_date", F.posexplode(F.array("player_1", "player_2")).alias("slot", "player_id")
     )
     known = as_of(
         slots,
-        along(appearances(matches), ["player_id"], APPEARANCE_ORDER, recent),
+        along(appearances(matches), ["player_id"], APPEARANCE_ORDER, outlook),
         by=["player_id"],
         time="tourney_date",
-        state=F.struct(*map(F.expr, APPEARANCE_ORDER), *details, *recent),
+        state=F.struct(*map(F.expr, APPEARANCE_ORDER), *_LASTING_DETAILS, *outlook),
         row_key="fixture_id",
         strict=True,
     )
     age_now = F.col("state.player_age") + F.datediff("tourney_date", "state.tourney_date") / _DAYS_PER_YEAR
     state = F.col("state").withField("player_age", age_now)
-    states = known.groupBy("fixture_id").agg(
-        *(F.max(F.when(F.col("slot") == slot, state)).alias(name) for slot, name in enumerate(("one", "two")))
+    return known.groupBy("fixture_id").agg(
+        F.max(F.when(F.col("slot") == 0, state)).alias("one"), F.max(F.when(F.col("slot") == 1, state)).alias("two")
     )
 
-    def source(name: str, own: str, other: str) -> str:
-        if name in details or name in recent:
-            return f"{own}.{name}"
-        if mirrored(name) in details:
-            return f"{other}.{mirrored(name)}"
-        return name if name in ("draw_size", "tourney_year", "best_of") else "double(NULL)"
 
+def _side_inputs(own: str, other: str) -> dict[str, str]:
+    """SQL for the inputs that are seen from one side, given the names of both players' state structs."""
+    return (
+        dict.fromkeys(SIDE_INPUTS, "double(NULL)")
+        | {name: name for name in ("draw_size", "tourney_year", "best_of")}
+        | {name: f"{own}.{name}" for name in _LASTING_DETAILS}
+        | {mirrored(name): f"{other}.{name}" for name in _LASTING_DETAILS}
+        | {statistic.name: f"{own}.{statistic.name}" for statistic in _MODEL_FORM}
+    )
+
+
+def fixture_inputs(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
+    """The model's inputs for each fixture with both players, from their matches before its date.
+
+    Ages are moved on to the fixture's date. Seeds and the duration are not known yet and stay null.
+    """
+    drawn = with_season(fixtures).dropna(subset=["player_1", "player_2"])
     sources = (
-        {name: source(name, "one", "two") for name in SIDE_INPUTS}
-        | {f"{name}_p2": source(name, "two", "one") for name in SIDE_INPUTS}
+        _side_inputs("one", "two")
+        | {f"{name}_p2": source for name, source in _side_inputs("two", "one").items()}
         | {"draw_size_t": "draw_size", "tourney_year_t": "tourney_year"}
     )
-    return drawn.join(states, "fixture_id").selectExpr(
+    return drawn.join(_player_states(drawn, matches), "fixture_id").selectExpr(
         "fixture_id", *(f"{sources.get(name, name)} AS {name}" for name in MODEL_INPUTS)
     )

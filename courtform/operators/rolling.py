@@ -50,17 +50,25 @@ class Rolling:
         """The bare aggregate, for rows that are already cut down to one window."""
         return _AGGREGATES[self.agg](F.expr(f"double(`{self.column}`)"))
 
-    def _over(self, series: WindowSpec) -> Column:
-        frame = series.rowsBetween(1 - self.window - self.shift, -self.shift)
+    def _over(self, series: WindowSpec, shift: int) -> Column:
+        frame = series.rowsBetween(1 - self.window - shift, -shift)
         value = self.aggregate().over(frame)
-        if self.min_periods > 1:
-            value = F.when(F.count(self.column).over(frame) >= self.min_periods, value)
-        if self.shift == 0:
-            value = F.when(F.row_number().over(series) > 1, value)
-        return value
+        return value if self.min_periods == 1 else F.when(F.count(self.column).over(frame) >= self.min_periods, value)
 
     def as_measure(self) -> Recent:
-        return Recent(max(self.window + self.shift - 1, 1), self._over)
+        """The statistic as each row of a series has it."""
+
+        def over(series: WindowSpec) -> Column:
+            value = self._over(series, self.shift)
+            return value if self.shift else F.when(F.row_number().over(series) > 1, value)
+
+        return Recent(max(self.window + self.shift - 1, 1), over)
+
+    def as_outlook(self) -> Recent:
+        """At each row, the statistic as a row that directly followed it would have it."""
+        if not self.shift:
+            raise ValueError(f"{self.name} includes its own row, so it cannot be known in advance")
+        return Recent(self.window + self.shift - 2, lambda series: self._over(series, self.shift - 1))
 
 
 def as_measures(statistics: Iterable[Rolling]) -> dict[str, Recent]:

@@ -1,14 +1,12 @@
 """Jobs over the logged calls to the scoring service. A call that was logged twice counts once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courtform.models import scoring
 from courtform.models.features import LABEL
 from courtform.plans.datasets.jobs import model_feature_table
 from courtform.plans.inputs import clean_results
 from courtform.plans.training.champion import load_champion
-from courtform.schemas import MODEL_INPUTS
 from courtform.sources import payloads
 from courtform.sources.scratch import materialize, output_folder
 from courtform.sources.tables import load, replace_output, write_table
@@ -22,7 +20,9 @@ def _split_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.decode_split(load(spark, data_dir, "split_requests"))
 
 
-def _answer_backlog(spark: SparkSession, data_dir: str, calls: DataFrame, output_dir: str | None, form: str) -> DataFrame:
+def _answer_backlog(
+    spark: SparkSession, data_dir: str, calls: DataFrame, output_dir: str | None, form: str
+) -> DataFrame:
     output_dir = output_folder(spark, output_dir)
     answers = materialize(scoring.answer(calls, load_champion(spark, data_dir, output_dir)))
     replace_output(scoring.responses(answers), f"{output_dir}/{form}_responses", "json")
@@ -52,7 +52,8 @@ def validate_split_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_split_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each row of the feature table into a call in split form, to replay against a scoring service."""
-    return model_feature_table(spark, data_dir).select("row_id", LABEL, payloads.split_payload("row_id").alias("payload"))
+    payload = payloads.split_payload(index="row_id")
+    return model_feature_table(spark, data_dir).select("row_id", LABEL, payload.alias("payload"))
 
 
 def request_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def decode_records(requests: DataFrame) -> DataFrame:
 
 
 def decode_split(requests: DataFrame) -> DataFrame:
-    """Decode calls in split form, adding the records' ``index`` as well.
+    """Decode calls in split form, adding their index entries as ``row_index``.
 
     A call is valid if its index holds integers, its columns are distinct strings, and its data has
     one list per index entry with one value per column.
@@ -77,11 +77,11 @@ def decode_split(requests: DataFrame) -> DataFrame:
         all_of_type("index", "BIGINT")
         & all_of_type("columns", "STRING")
         & (F.size(F.array_distinct(names)) == F.size(names))
-        & (F.size("data") == F.size("index"))
+        & (F.size("data") == F.size("row_index"))
         & F.forall("data", lambda values: F.size(values) == F.size(names))
     )
     members = {
-        "index": _member("dataframe_split.index", "array<long>"),
+        "row_index": _member("dataframe_split.index", "array<long>"),
         "names": _member("dataframe_split.columns", "array<string>"),
         "data": _member("dataframe_split.data", "array<array<string>>"),
     }
@@ -107,9 +107,10 @@ def input_rows(
     Numbers keep their value, true and false are 1 and 0, and text counts if it is a decimal number.
     All else is null. With ``keep_empty``, a call without records has one row whose ``pos`` is null.
     """
-    index = ["record.index AS row_index"] if "index" in decoded.columns else []
-    records = F.arrays_zip("records", F.coalesce("booleans", F.array()).alias("booleans"), *(["index"] if index else []))
-    rows = decoded.select(*keep, (F.posexplode_outer if keep_empty else F.posexplode)(records).alias("pos", "record"))
+    index = ["row_index"] if "row_index" in decoded.columns else []
+    records = F.arrays_zip("records", F.coalesce("booleans", F.array()).alias("booleans"), *index)
+    each_record = F.posexplode_outer if keep_empty else F.posexplode
+    rows = decoded.select(*keep, each_record(records).alias("pos", "record"))
 
     def number(name: Column, text: Column) -> Column:
         boolean = F.try_element_at("record.booleans", name)
@@ -118,7 +119,10 @@ def input_rows(
     names = text_array(inputs)
     texts = F.transform(names, lambda name: F.try_element_at("record.records", name))
     return rows.withColumn("numbers", F.zip_with(names, texts, number)).selectExpr(
-        *keep, "pos", *index, *(f"numbers[{place}] AS `{name}`" for place, name in enumerate(inputs))
+        *keep,
+        "pos",
+        *(f"record.{name}" for name in index),
+        *(f"numbers[{place}] AS `{name}`" for place, name in enumerate(inputs)),
     )
 
 

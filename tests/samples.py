@@ -113,9 +113,11 @@ def csv_line(values) -> str:
 
 
 def _awkward_feed(draw: random.Random) -> list[dict]:
-    def lines(columns, matches):
-        cells = ([str(row.get(name, "N/A")).replace("None", "").replace("\n", "") for name in columns] for row in matches)
-        return [csv_line(columns), *map(csv_line, cells)]
+    def cell(value) -> str:
+        return "" if value is None else str(value).replace("\n", "")
+
+    def lines(columns, matches) -> list[str]:
+        return [csv_line(columns), *(csv_line(cell(row.get(name, "N/A")) for name in columns) for row in matches)]
 
     matches = [_awkward_match(draw) for _ in range(30)]
     short = "tourney_id,tourney_date,match_num,winner_id,loser_id,minutes,tourney_name"

@@ -19,7 +19,8 @@ def evaluate(spark):
 
 
 def test_text_becomes_a_number_only_if_it_is_a_finite_decimal(evaluate):
-    expected = {"1.5": 1.5, "1e3": 1000.0, " +7 ": 7.0} | dict.fromkeys(["abc", "", "NaN", "1d", "0x1F", "1e999", "1\n"])
+    expected = {"1.5": 1.5, "1e3": 1000.0, " +7 ": 7.0}
+    expected |= dict.fromkeys(["abc", "", "NaN", "1d", "0x1F", "1e999", "1\n"])
     assert evaluate(numbers.to_number(F.col("x")), "string", expected) == list(expected.values())
 
 
@@ -40,7 +41,8 @@ def test_an_unranked_player_is_the_outsider(evaluate):
 
 def test_a_span_may_hold_no_monday(evaluate):
     mondays = dates.mondays(F.lit(date(2024, 1, 2)), F.col("x"))
-    assert evaluate(mondays, "date", [date(2024, 1, 3), date(2024, 1, 15)]) == [[], [date(2024, 1, 8), date(2024, 1, 15)]]
+    last_days = [date(2024, 1, 3), date(2024, 1, 15)]
+    assert evaluate(mondays, "date", last_days) == [[], [date(2024, 1, 8), date(2024, 1, 15)]]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -81,7 +83,12 @@ def test_csv_fields(evaluate):
 
 
 def test_scores(evaluate):
-    expected = {"6-4 6-7(5) [10-8]": [2, 1, 12, 11], "6-2 3-1 RET": [1, 0, 9, 3], "6-5": [0, 0, 6, 5], None: [0, 0, 0, 0]}
+    expected = {
+        "6-4 6-7(5) [10-8]": [2, 1, 12, 11],
+        "6-2 3-1 RET": [1, 0, 9, 3],
+        "6-5": [0, 0, 6, 5],
+        None: [0, 0, 0, 0],
+    }
     totals = scores.score_totals(F.col("x"))
     assert evaluate(totals, "string", expected) == list(expected.values())
     ending = scores.score_ending(F.col("x"), totals[0] + totals[1])

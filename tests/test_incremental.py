@@ -86,7 +86,7 @@ def test_a_table_of_many_files_is_streamed_in_place_and_only_once(spark, awkward
     folder = tmp_path / "tour_rankings.parquet"
     spark.read.parquet(f"{awkward_dir}/tour_rankings.parquet").repartition(3).write.parquet(str(folder))
     for _ in range(2):
-        store = runner.replay(spark, str(tmp_path), "tour_rankings", str(tmp_path / "store"), summaries.update_standings)
+        store = runner.replay(spark, str(tmp_path), "tour_rankings", f"{tmp_path}/store", summaries.update_standings)
     assert store.version == 3
     assert not (tmp_path / "store" / "backlog").exists()
     assert_same_rows(store.read(summaries.STANDINGS), sql_result(streams.stream_ranking_standings, awkward_dir))

@@ -44,7 +44,8 @@ def runs(spark, data_dir, published, trained, champion):
     with JobRuns() as started:
         started.start(jobs.train_match_model, jobs.train_match_model, spark, data_dir, trained, boosting.COMPACT)
         for job in (
-            *(jobs.tune_match_model, jobs.evaluate_match_model, jobs.score_with_saved_model, jobs.model_input_importance),
+            *(jobs.tune_match_model, jobs.evaluate_match_model, jobs.score_with_saved_model),
+            jobs.model_input_importance,
             *(jobs.train_pre_match_model, jobs.walk_forward_backtest, jobs.tournament_favourites),
         ):
             started.start(job, job, spark, data_dir)
@@ -158,13 +159,15 @@ def test_holding_out_every_season_is_refused(spark):
 
 def test_champions_are_among_the_favourites(runs):
     tournaments = defaultdict(list)
-    for row in sorted(rows_of(runs[jobs.tournament_favourites]), key=lambda row: (-row["title_chance"], row["player_id"])):
+    ranked = rows_of(runs[jobs.tournament_favourites])
+    for row in sorted(ranked, key=lambda row: (-row["title_chance"], row["player_id"])):
         tournaments[row["tourney_id"]].append(row)
     rivals_ahead = []
     for entrants in tournaments.values():
         assert sum(row["title_chance"] for row in entrants) == pytest.approx(1)
         assert [row["favourite_place"] for row in entrants] == list(range(1, len(entrants) + 1))
-        rivals_ahead += [(row["favourite_place"] - 1) / max(len(entrants) - 1, 1) for row in entrants if row["is_winner"]]
+        rivals = max(len(entrants) - 1, 1)
+        rivals_ahead += [(row["favourite_place"] - 1) / rivals for row in entrants if row["is_winner"]]
     assert fmean(rivals_ahead) <= 0.35
 
 
@@ -193,11 +196,14 @@ def _direct_predictions(spark, model, logged: list[dict]) -> list[dict]:
         for call in logged
         for pos, record in enumerate(call["records"] or [])
     ]
-    table = spark.createDataFrame(records, "request_id long, pos int, " + ", ".join(f"{n} double" for n in MODEL_INPUTS))
+    inputs = ", ".join(f"{name} double" for name in MODEL_INPUTS)
+    table = spark.createDataFrame(records, f"request_id long, pos int, {inputs}")
     return rows_of(model.predict(table).select("request_id", "pos", "prediction").orderBy("request_id", "pos"))
 
 
-@pytest.mark.parametrize(("job", "form"), [(call_jobs.score_record_requests, "record"), (call_jobs.score_split_requests, "split")])
+@pytest.mark.parametrize(
+    ("job", "form"), [(call_jobs.score_record_requests, "record"), (call_jobs.score_split_requests, "split")]
+)
 def test_calls_are_answered_in_record_order_or_quarantined(spark, runs, data_dir, published, champion, job, form):
     logged = by_hand.distinct_calls(data_dir, f"{form}_requests")
     accepted = {call["request_id"]: [] for call in logged if call["records"] is not None}
@@ -205,12 +211,13 @@ def test_calls_are_answered_in_record_order_or_quarantined(spark, runs, data_dir
         accepted[row["request_id"]].append(row["prediction"])
     rejected = [call for call in logged if call["records"] is None]
 
-    assert_same_rows(
-        runs[job],
-        [{"request_id": key, "status": "ok", "records": len(found), "predictions": found} for key, found in accepted.items()]
-        + [{"request_id": call["request_id"], "status": "rejected", "records": None, "predictions": None} for call in rejected],
-    )
-    lines = [line for part in (published / f"{form}_responses").glob("*.json") for line in part.read_text().splitlines()]
+    expected = [(key, "ok", len(predictions), predictions) for key, predictions in accepted.items()]
+    expected += [(call["request_id"], "rejected", None, None) for call in rejected]
+    columns = ("request_id", "status", "records", "predictions")
+    assert_same_rows(runs[job], [dict(zip(columns, values)) for values in expected])
+
+    parts = (published / f"{form}_responses").glob("*.json")
+    lines = [line for part in parts for line in part.read_text().splitlines()]
     assert {response["request_id"]: response["predictions"] for response in map(json.loads, lines)} == accepted
     assert_same_rows(
         read_table(spark, str(published / f"{form}_quarantine")).drop("sent_at"),

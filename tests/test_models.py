@@ -53,13 +53,14 @@ def test_boosting_tree_by_tree_learns_the_rule(planted):
 
 def test_inputs_bind_by_name_and_may_come_as_text(model, planted):
     as_text = planted.select(*(F.col(name).cast("string") for name in reversed(INPUTS)), "id")
-    assert_same_rows(model.predict(as_text).select("id", "probability"), model.predict(planted).select("id", "probability"))
+    assert_same_rows(*(model.predict(table).select("id", "probability") for table in (as_text, planted)))
     with pytest.raises(ValueError, match="lacks the model inputs noise"):
         model.predict(planted.drop("noise"))
 
 
 def test_importance_finds_the_inputs_that_matter(model, planted):
-    report = {row["input_name"]: row for row in rows_of(evaluation.input_importance(model, planted.where("id >= 2000")))}
+    importance = evaluation.input_importance(model, planted.where("id >= 2000"))
+    report = {row["input_name"]: row for row in rows_of(importance)}
     assert {report[name]["place"] for name in ("player_rank", "opponent_rank")} == {1, 2}
     assert sum(row["importance"] for row in report.values()) == pytest.approx(1)
     assert report["player_rank"]["accuracy_change_if_withheld"] < -0.2

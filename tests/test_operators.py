@@ -25,7 +25,8 @@ def test_cleaning_rules_at_their_edges(spark):
 
 
 def test_cleaning_rules_are_parameters(spark):
-    raw = raw_matches(spark, match(tourney_level="D", tourney_date=19890102), match(tourney_level="D", tourney_name="Cup 7"))
+    early, excluded = match(tourney_level="D", tourney_date=19890102), match(tourney_level="D", tourney_name="Cup 7")
+    raw = raw_matches(spark, early, excluded)
     assert column_of(cleaning.clean(raw, 1989, ["D"], r"Cup \d"), "row_id", "row_id") == [1]
 
 
@@ -85,8 +86,8 @@ def test_a_missing_week_neither_counts_nor_ends_a_reign(spark):
 def one_career(spark):
     def played(day, number, won, minutes, rank):
         side = "winner" if won else "loser"
-        own = {f"{side}_name": "Ana", f"{side}_id": 7, f"{side}_rank": rank}
-        return match(tourney_id=str(day), tourney_name="Open", tourney_date=day, match_num=number, minutes=minutes, **own)
+        own = {f"{side}_name": "Ana", f"{side}_id": 7, f"{side}_rank": rank, "minutes": minutes}
+        return match(tourney_id=str(day), tourney_name="Open", tourney_date=day, match_num=number, **own)
 
     return clean_matches(
         spark,
@@ -99,7 +100,7 @@ def one_career(spark):
 
 
 def test_snapshots_weigh_wins_and_losses_equally_and_carry_counters_and_ranks(one_career):
-    shown = ["winner_counter", "loser_counter", "mean_minutes", "mean_mean_minutes_l5", "tourney_date_next", "rank_next"]
+    shown = [*snapshots.COUNTERS, "mean_minutes", "mean_mean_minutes_l5", "tourney_date_next", "rank_next"]
     assert [tuple(row) for row in snapshots.snapshots(one_career).orderBy("tourney_date").select(*shown).collect()] == [
         (2, 1, 100, 100, date(1991, 3, 4), 8),
         (2, 2, 90, 95, date(1991, 4, 1), 8),
@@ -120,7 +121,8 @@ def test_entrants_by_id_are_not_multiplied_by_namesakes_formats_or_repeated_fina
         spark, match(best_of=3, **namesakes), match(best_of=5, match_num=2, winner_id=2, loser_id=1, **namesakes)
     )
     assert entrants_with_form(matches).count() == 2 * 2 * 2
-    assert column_of(entrants_with_form(matches, player_key="player_id", unique=True), "is_winner", "player_id") == [0, 1]
+    by_id = entrants_with_form(matches, player_key="player_id", unique=True)
+    assert column_of(by_id, "is_winner", "player_id") == [0, 1]
 
 
 def test_a_match_never_shapes_its_own_or_earlier_form(sliced_spark):

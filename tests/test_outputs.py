@@ -38,7 +38,8 @@ def test_an_impossible_date_stops_cleaning_even_in_a_row_that_would_be_dropped(s
 
 
 def test_the_dense_table_has_every_clean_row_and_just_the_kept_columns(spark, awkward_dir, tmp_path):
-    kept = {row["column_name"] for row in rows_of(drop_sparse_columns(spark, awkward_dir, str(tmp_path))) if row["kept"]}
+    report = drop_sparse_columns(spark, awkward_dir, str(tmp_path))
+    kept = {row["column_name"] for row in rows_of(report) if row["kept"]}
     dense = pq.read_table(tmp_path / "dense_matches")
     assert "winner_seed" not in kept
     assert (set(dense.column_names), len(dense)) == ({"row_id", *kept}, len(sql_result(clean_matches, awkward_dir)))
@@ -50,7 +51,8 @@ def test_the_tournament_export_is_rounded_and_its_nulls_are_reported(spark, awkw
     for name in MEASURES:
         rounded = [round(value * 100) / 100 for value in dataset[name].drop_null().to_pylist()]
         assert sorted(float(row[name]) for row in exported if row[name]) == sorted(rounded)
-    nulls = {row["column_name"]: row["null_count"] for row in rows_of(pq.read_table(tmp_path / "tournament_dataset_nulls"))}
+    profile = pq.read_table(tmp_path / "tournament_dataset_nulls")
+    nulls = {row["column_name"]: row["null_count"] for row in rows_of(profile)}
     assert nulls == {name: dataset[name].null_count for name in dataset.column_names}
 
 
@@ -61,5 +63,6 @@ def test_the_command_line_lists_every_job(capsys):
 
 def test_the_command_line_runs_a_job_and_saves_its_tables(spark, awkward_dir, tmp_path):
     cli.main(["run", "tournament_info", "--data", awkward_dir, "--output", str(tmp_path), "--csv"])
-    ambiguous = {row["tourney_id"] for row in _csv_rows(tmp_path / "results/tournament_info_csv") if row["id_is_unique"] == "false"}
+    described = _csv_rows(tmp_path / "results/tournament_info_csv")
+    ambiguous = {row["tourney_id"] for row in described if row["id_is_unique"] == "false"}
     assert ambiguous == set(pq.read_table(tmp_path / "ambiguous_tournament_ids")["tourney_id"].to_pylist())

@@ -76,7 +76,8 @@ def test_payloads_hold_the_feature_table(runs, any_dir):
 
 
 def test_an_encoded_row_decodes_to_itself(spark):
-    rows = spark.createDataFrame([(7, 1e-7, None, float("nan")), (8, 1e22, 3, -0.5)], "id long, a double, b int, c double")
+    values = [(7, 1e-7, None, float("nan")), (8, 1e22, 3, -0.5)]
+    rows = spark.createDataFrame(values, "id long, a double, b int, c double")
     requests = rows.select(rows.id.alias("request_id"), payloads.split_payload("id", "abc").alias("body"))
     assert_same_rows(
         payloads.input_rows(payloads.decode_split(requests), "abc").drop("request_id", "pos"),

@@ -72,7 +72,8 @@ def test_each_body_is_parsed_once(large_spark, awkward_dir, job):
 
 
 def test_a_lookup_splits_the_partition_of_a_very_frequent_key(large_spark):
-    rows = large_spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 > 0, 0, id % 500) AS key", "hash(id) AS value")
+    ids = large_spark.range(60_000, numPartitions=8)
+    rows = ids.selectExpr("IF(id % 3 > 0, 0, id % 500) AS key", "hash(id) AS value")
     joined = attach(rows, rows.groupBy("key").count(), "key").where("value % count = 0")
     joined.collect()
     assert "skew=true" in _plan(joined)

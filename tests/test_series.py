@@ -24,7 +24,8 @@ from tests.checks import assert_same_rows, column_of, rows_of
 
 SCHEMA = "id int, key string, day int, value double"
 # Two players with five and two values.
-CAREERS = [(n, "a", n, value) for n, value in enumerate([1.0, None, 4.0, 10.0, 2.0])] + [(5, "b", 0, 7.0), (6, "b", 1, 9.0)]
+CAREERS = [(n, "a", n, value) for n, value in enumerate([1.0, None, 4.0, 10.0, 2.0])]
+CAREERS += [(5, "b", 0, 7.0), (6, "b", 1, 9.0)]
 BY_KEY = {"by": ["key"], "order_by": ["day", "id"]}
 
 entries = st.tuples(
@@ -76,10 +77,8 @@ def test_cuts_from_other_rows_leave_short_and_empty_slices_but_the_same_result(s
     measured = series.measure(sparse, {"sum": Rolling("id", "sum", 3).as_measure(), "nth": position()})
     ids = list(range(0, 400, 37))
     assert series.is_sliced
-    assert_same_rows(
-        measured.drop("key"),
-        [{"id": id_, "sum": float(sum(ids[max(n - 3, 0) : n])) if n else None, "nth": n + 1} for n, id_ in enumerate(ids)],
-    )
+    sums = [float(sum(ids[max(n - 3, 0) : n])) if n else None for n in range(len(ids))]
+    assert_same_rows(measured.drop("key"), [{"id": ids[n], "sum": sums[n], "nth": n + 1} for n in range(len(ids))])
 
 
 @pytest.mark.parametrize(("slice_rows", "max_slices"), [(500, 1000), (1, 40)])
@@ -113,7 +112,8 @@ def test_every_aggregate_over_the_three_rows_before(spark):
         "max": [None, 1, 1, 4, 10, None, 7],
         "median": [None, 1, 1, 2.5, 7, None, 7],
     }
-    measured = with_rolling(spark.createDataFrame(CAREERS, SCHEMA), [Rolling("value", agg, 3) for agg in expected], **BY_KEY)
+    wanted = [Rolling("value", agg, 3) for agg in expected]
+    measured = with_rolling(spark.createDataFrame(CAREERS, SCHEMA), wanted, **BY_KEY)
     rows = rows_of(measured.orderBy("id"))
     for agg, values in expected.items():
         assert [row[f"value_{agg}_last3"] for row in rows] == pytest.approx(values)
@@ -153,7 +153,8 @@ def test_first_and_last_rows_put_nulls_last(spark):
 
 @pytest.mark.parametrize(("strict", "expected"), [(False, [None, 4.0, 2.0, None]), (True, [None, None, 2.0, None])])
 def test_as_of_takes_the_latest_state_even_if_it_holds_a_null(sliced_spark, strict, expected):
-    asking = sliced_spark.createDataFrame([(0, "a", -1), (1, "a", 2), (2, "a", 99), (3, "c", 5)], "id int, key string, day int")
+    questions = [(0, "a", -1), (1, "a", 2), (2, "a", 99), (3, "c", 5)]
+    asking = sliced_spark.createDataFrame(questions, "id int, key string, day int")
     history = sliced_spark.createDataFrame(CAREERS, SCHEMA)
     found = as_of(asking, history, by=["key"], time="day", state=F.struct("day", "value"), row_key="id", strict=strict)
     assert column_of(found.select("id", "state.value"), "value", "id") == expected

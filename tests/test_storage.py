@@ -13,10 +13,9 @@ from tests.checks import assert_same_rows, column_of
 
 
 def test_an_export_reads_back_unchanged(spark, tmp_path):
-    names = [None, "", " padded ", 'Cy "Ace", Jr', '"', "Zoë", "NA", "null", "back\\slash", "two\nlines", "a\r\nb", "#1"]
-    rows = spark.createDataFrame(
-        [(name, date(1991, 3, 1), 0.1 + 0.2) for name in names] + [("x", None, None)], "name string, day date, value double"
-    )
+    names = [None, "", " padded ", 'Cy "Ace", Jr', '"', "Zoë", "NA", "null", "back\\slash", "a\nb", "a\r\nb", "#1"]
+    values = [(name, date(1991, 3, 1), 0.1 + 0.2) for name in names] + [("x", None, None)]
+    rows = spark.createDataFrame(values, "name string, day date, value double")
     tables.export_csv(rows.limit(1), str(tmp_path / "csv"))
     tables.export_csv(rows, str(tmp_path / "csv"))
     assert_same_rows(tables.read_csv(spark, str(tmp_path / "csv"), rows.schema), rows)
