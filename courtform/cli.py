@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or prepare training data from a folder of CSV files."""
+"""The command line: list the jobs, run one, or start from a folder of CSV files."""
 
 import argparse
 import inspect
@@ -6,9 +6,10 @@ import logging
 from collections.abc import Sequence
 
 from courtform.plans.catalog import all_jobs, jobs_by_subject
+from courtform.plans.feed.importing import import_files
 from courtform.plans.feed.preparation import prepare_match_dataset
 from courtform.session import create_session
-from courtform.sources.tables import export_csv, write_table
+from courtform.storage.tables import export_csv, write_table
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -29,8 +30,13 @@ def _run_job(options: argparse.Namespace) -> None:
     result.show(options.show)
 
 
+def _import(options: argparse.Namespace) -> None:
+    counts = import_files(create_session(options.master), options.files, options.data, options.ignore_case)
+    counts.orderBy(counts.quarantined.desc(), "folder", "file_name").show(options.show, truncate=False)
+
+
 def _prepare(options: argparse.Namespace) -> None:
-    counts = prepare_match_dataset(create_session(options.master), options.files, options.output)
+    counts = prepare_match_dataset(create_session(options.master), options.files, options.output, options.ignore_case)
     counts.orderBy("tourney_year", "stage").show(options.show)
 
 
@@ -38,6 +44,9 @@ def _parser() -> argparse.ArgumentParser:
     on_spark = argparse.ArgumentParser(add_help=False)
     on_spark.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
     on_spark.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
+    on_files = argparse.ArgumentParser(add_help=False, parents=[on_spark])
+    on_files.add_argument("--files", required=True, help="the folder that holds the feed's CSV files")
+    on_files.add_argument("--ignore-case", action="store_true", help="accept header names in any case")
 
     parser = argparse.ArgumentParser(prog="courtform", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -50,8 +59,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--csv", action="store_true", help="with --output, save the result as CSV too")
     run.set_defaults(command=_run_job)
 
-    prepare = commands.add_parser("prepare", parents=[on_spark], help="build the training table from CSV files")
-    prepare.add_argument("--files", required=True, help="the folder that holds the yearly match files")
+    load = commands.add_parser("import", parents=[on_files], help="turn CSV files into input tables")
+    load.add_argument("--data", required=True, help="the folder to write the input tables to")
+    load.set_defaults(command=_import)
+
+    prepare = commands.add_parser("prepare", parents=[on_files], help="build the training table from CSV files")
     prepare.add_argument("--output", required=True, help="the folder for the stages; a stopped run resumes here")
     prepare.set_defaults(command=_prepare)
     return parser

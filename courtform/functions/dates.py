@@ -23,6 +23,11 @@ def format_day(day: Column | str) -> Column:
     return F.date_format(day, "yyyy-MM-dd")
 
 
+def day_number(day: Column | str) -> Column:
+    """Write a date as a yyyyMMdd integer, the inverse of ``parse_day``."""
+    return F.date_format(day, "yyyyMMdd").cast("int")
+
+
 def mondays(first: Column, last: Column) -> Column:
     """All Mondays from ``first`` to ``last`` inclusive, as an array that may be empty."""
     start = F.next_day(F.date_sub(first, 1), "Mon")

@@ -1,24 +1,16 @@
-"""Bringing stored tables up to date without rebuilding them.
-
-Each function rewrites only the partitions that its input touches, in a single commit. Giving it the
-same input again changes nothing.
-"""
+"""The table of current matches, and the rolling form that depends on it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtform.operators import cleaning, form, versions
-from courtform.operators.joins import attach
 from courtform.operators.rolling import with_rolling
 from courtform.operators.sides import APPEARANCE_ORDER, appearances
-from courtform.schemas import MATCH_COLUMNS, MATCH_KEY
-from courtform.sources import feed_archive
-from courtform.sources.csv_feed import FILE, MATCH_FILES
-from courtform.sources.scratch import materialize
-from courtform.sources.store import Change, TableStore, partitions_of
+from courtform.schemas import MATCH_KEY
+from courtform.storage.scratch import materialize
+from courtform.storage.store import Change, TableStore, partitions_of
 
 MATCHES, HISTORY = "matches", "history"
-DELIVERIES, FILE_ROWS, QUARANTINE = "deliveries", "file_rows", "quarantine"
 
 # Current matches have unique keys, so they need no row id to break ties.
 _ORDER = APPEARANCE_ORDER[:-1]
@@ -83,51 +75,3 @@ def merge_updates(store: TableStore, updates: DataFrame, batch_id: int | None =
         replaced = current.join(replacements, list(MATCH_KEY), "left_semi")
         changes[HISTORY] = _history_change(store, replacements, replaced)
     store.commit(changes, batch_id)
-
-
-def load_new_deliveries(store: TableStore, lines: DataFrame) -> None:
-    """Load those match file deliveries in the archive that the store has not seen.
-
-    A delivery that is newer than its file's stored one replaces that file's rows. An older one is only
-    noted as seen. New deliveries are found without reading any text, and the scan for their lines
-    skips the archive outside their range of ids.
-    """
-    arrived = feed_archive.deliveries(lines).where(MATCH_FILES.has_name()).drop("header")
-    seen = store.read(DELIVERIES) if DELIVERIES in store else arrived.limit(0)
-    unseen = materialize(arrived.join(seen, "file_id", "left_anti"))
-    first_id, last_id = unseen.agg(F.min("file_id"), F.max("file_id")).first()
-    if first_id is None and DELIVERIES in store:
-        return
-
-    winners = feed_archive.newest(unseen.unionByName(seen)).join(unseen, "file_id", "left_semi")
-    new_lines = lines.where(F.col("file_id").between(first_id, last_id))
-    chosen = feed_archive.deliveries(new_lines).join(winners, "file_id", "left_semi")
-    parsed = materialize(feed_archive.parse_deliveries(new_lines, chosen, MATCH_FILES))
-    rows = parsed.where(F.col("reason").isNull()).select("file_id", *FILE, *MATCH_COLUMNS)
-
-    bucket = store.bucket(*FILE)
-    revised = winners.select(*FILE).join(seen.select(*FILE).distinct(), list(FILE), "left_semi")
-    if buckets := partitions_of(revised, bucket):
-        rows = rows.unionByName(attach(store.read(FILE_ROWS, buckets), revised, FILE, "left_anti"))
-    store.commit(
-        {
-            FILE_ROWS: Change(rows, bucket, replacing=buckets),
-            QUARANTINE: Change(feed_archive.rejected_lines(parsed), F.lit(0)),
-            DELIVERIES: Change(unseen, F.lit(0)),
-        }
-    )
-
-
-def load_report(store: TableStore) -> DataFrame:
-    """Per file: the stored delivery, how many arrived, and that delivery's loaded and rejected lines."""
-    stored_id = F.max_by("file_id", F.struct(*feed_archive.DELIVERY_ORDER)).alias("file_id")
-    last_date = F.max("tourney_date").alias("last_date")
-    files = store.read(DELIVERIES).groupBy(*FILE).agg(stored_id, F.count("*").alias("deliveries"))
-    loaded = store.read(FILE_ROWS).groupBy(*FILE).agg(F.count("*").alias("loaded_rows"), last_date)
-    rejected = store.read(QUARANTINE).groupBy("file_id").agg(F.count("*").alias("rejected_lines"))
-    return (
-        files.join(loaded, list(FILE), "left")
-        .join(rejected, "file_id", "left")
-        .fillna(0, ["loaded_rows", "rejected_lines"])
-        .select(*FILE, "file_id", "deliveries", "loaded_rows", "rejected_lines", "last_date")
-    )

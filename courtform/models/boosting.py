@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from courtform.operators.cleaning import coerce_numeric
 from courtform.operators.sides import SEED
-from courtform.sources.scratch import LatestState, checkpoint_root
+from courtform.storage.scratch import LatestState, checkpoint_root
 
 # MLlib's trees take no nulls. A stand-in beyond all real values lets a tree split them off, or group
 # them with the extreme that they resemble: no rank or seed is worse than any, anything else is low.

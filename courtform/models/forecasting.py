@@ -10,9 +10,9 @@ from courtform.models import boosting
 from courtform.models.boosting import BoostedModel, BoostingParams
 from courtform.operators.joins import attach
 from courtform.operators.leaderboards import with_place
+from courtform.operators.sets import union_all
 from courtform.schemas import SURFACES
 from courtform.session import side_by_side
-from courtform.sources.tables import union_all
 
 PRE_MATCH_PARAMS = BoostingParams(trees=8, depth=3, learning_rate=0.15, input_share=1.0)
 

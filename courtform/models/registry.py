@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from courtform.models.boosting import BoostedModel, BoostingParams
-from courtform.sources.files import Journal
+from courtform.storage.files import Journal
 
 
 class ModelRegistry:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from courtform.models.boosting import BoostedModel
 from courtform.operators.profiling import describe_approx
+from courtform.operators.sets import union_all
 from courtform.operators.sides import appearances
 from courtform.schemas import NUMERIC_DETAILS
 from courtform.sources.payloads import input_rows
-from courtform.sources.tables import union_all
 
 OK, REJECTED = "ok", "rejected"
 WATCHED_INPUTS = ("draw_size", "best_of", "minutes", *(f"player_{detail}" for detail in NUMERIC_DETAILS))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtform.operators.joins import attach
-from courtform.sources.scratch import LatestState, materialize
+from courtform.storage.scratch import LatestState, materialize
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

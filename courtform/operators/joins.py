@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtform.operators.series import Running, Series
+from courtform.operators.sets import union_all
 from courtform.session import configure
-from courtform.sources.tables import union_all
 
 
 def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:

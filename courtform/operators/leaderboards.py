@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtform.operators.series import along, position
-from courtform.sources.scratch import materialize
+from courtform.storage.scratch import materialize
 
 
 def with_place(rows: DataFrame, by: Sequence[str], metric: str, tie_break: str, place: str = "place") -> DataFrame:

@@ -11,9 +11,9 @@ from courtform.functions.dates import format_day
 from courtform.functions.numbers import percent
 from courtform.operators import cleaning, players
 from courtform.operators.series import Running, along
+from courtform.operators.sets import union_all
 from courtform.schemas import SIDES
-from courtform.sources.scratch import materialize
-from courtform.sources.tables import union_all
+from courtform.storage.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 MAX_NULL_PCT = 50

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtform.operators.sets import union_all
 from courtform.operators.sides import appearances
 from courtform.schemas import SIDES
 from courtform.session import configure
-from courtform.sources.scratch import LatestState, materialize
-from courtform.sources.tables import union_all
+from courtform.storage.scratch import LatestState, materialize
 
 INITIAL_RATING = 1500.0
 # A lead of this many points means tenfold odds.

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from courtform.sources.tables import union_all
+from courtform.operators.sets import union_all
 
 # Session settings: a series of up to SLICE_ROWS rows stays whole, and slices grow beyond that size
 # rather than number more than MAX_SLICES.

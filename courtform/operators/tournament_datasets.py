@@ -10,12 +10,12 @@ from courtform.operators import players, tournaments
 from courtform.operators.cleaning import conform_types, since_date
 from courtform.operators.joins import attach
 from courtform.operators.series import Running, Series, first_rows
+from courtform.operators.sets import union_all
 from courtform.operators.sides import appearances
 from courtform.operators.snapshots import COUNTERS, DAILY_MEASURES, TRAILING_MEASURES, snapshots
 from courtform.operators.versions import last_loaded
 from courtform.schemas import FINAL, MATCH_KEY, SIDES
-from courtform.sources.scratch import materialize
-from courtform.sources.tables import union_all
+from courtform.storage.scratch import materialize
 
 # The first two months only build up history: hardly anyone has a previous tournament yet.
 WARM_UP_END = date(1991, 3, 1)

@@ -8,8 +8,9 @@ from courtform.plans.datasets.jobs import model_feature_table
 from courtform.plans.inputs import clean_results
 from courtform.plans.training.champion import load_champion
 from courtform.sources import payloads
-from courtform.sources.scratch import materialize, output_folder
-from courtform.sources.tables import load, replace_output, write_table
+from courtform.sources.input_tables import load
+from courtform.storage.scratch import materialize, output_folder
+from courtform.storage.tables import replace_output, write_table
 
 
 def _record_calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ from courtform.operators.cleaning import conform_types
 from courtform.plans.inputs import clean_results
 from courtform.plans.reports import report_nulls
 from courtform.schemas import MATCH_KEY
-from courtform.sources.scratch import output_folder
-from courtform.sources.tables import export_csv, load, write_table
+from courtform.sources.input_tables import load
+from courtform.storage.scratch import output_folder
+from courtform.storage.tables import export_csv, write_table
 
 
 def assign_sides(spark: SparkSession, data_dir: str) -> DataFrame:

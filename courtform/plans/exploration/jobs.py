@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from courtform.functions.dates import format_day
 from courtform.operators import cleaning, players, profiling
 from courtform.operators.rankings import unlisted_mondays
+from courtform.operators.sets import union_all
 from courtform.plans.catalog import Job
 from courtform.plans.inputs import all_results, ranking_lists, raw_results
 from courtform.plans.players.jobs import title_counts
 from courtform.plans.rankings import jobs as ranking_jobs
 from courtform.schemas import INPUT_TABLES, MATCH_COLUMNS, NUMERIC_MATCH_COLUMNS
 from courtform.session import side_by_side
-from courtform.sources.scratch import output_folder
-from courtform.sources.tables import load, union_all, write_table
+from courtform.sources.input_tables import load
+from courtform.storage.scratch import output_folder
+from courtform.storage.tables import write_table
 
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from courtform.plans.feed.preparation import prepare_match_dataset
 from courtform.sources import csv_feed, feed_archive
 from courtform.sources.csv_feed import MATCH_FILES, RANKING_FILES, FileKind
-from courtform.sources.scratch import output_folder, scratch_path
-from courtform.sources.tables import is_complete, load, write_table
+from courtform.sources.input_tables import load
+from courtform.storage.scratch import output_folder, scratch_path
+from courtform.storage.tables import is_complete, write_table
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtform.operators import cleaning, form, match_datasets, tournaments
+from courtform.operators.sets import union_all
 from courtform.plans.reports import report_ambiguous_ids
 from courtform.sources import csv_feed
-from courtform.sources.files import Journal
-from courtform.sources.tables import read_table, union_all, write_table
+from courtform.storage.files import Journal
+from courtform.storage.tables import read_table, write_table
 
 _log = logging.getLogger(__name__)
 
@@ -19,7 +20,7 @@ _log = logging.getLogger(__name__)
 class _Stages:
     """Tables that are saved in turn, with a journal of those finished for the present input files."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, inputs: str):
+    def __init__(self, spark: SparkSession, output_dir: str, inputs: dict):
         self._spark, self._output_dir = spark, output_dir
         self._journal = Journal(spark, f"{output_dir}/progress")
         if not self._journal.latest or self._journal.latest["inputs"] != inputs:
@@ -39,7 +40,7 @@ class _Stages:
         return table
 
 
-def prepare_match_dataset(spark: SparkSession, files_dir: str, output_dir: str) -> DataFrame:
+def prepare_match_dataset(spark: SparkSession, files_dir: str, output_dir: str, ignore_case: bool = False) -> DataFrame:
     """Build and save the five stages, and return their matches and tournaments per season.
 
     A run that was stopped goes on after its last finished stage; a half-written one is never trusted.
@@ -48,10 +49,11 @@ def prepare_match_dataset(spark: SparkSession, files_dir: str, output_dir: str)
     kind = csv_feed.MATCH_FILES
 
     def ingest() -> DataFrame:
-        lines = csv_feed.ingest(spark, files_dir, kind, f"{output_dir}/match_file_lines")
+        lines = csv_feed.ingest(spark, files_dir, kind, f"{output_dir}/match_file_lines", ignore_case)
         return csv_feed.with_row_ids(csv_feed.loaded_rows(lines))
 
-    stages = _Stages(spark, output_dir, csv_feed.listing_digest(spark, files_dir, kind))
+    inputs = {"files": csv_feed.listing_digest(spark, files_dir, kind), "ignore_case": ignore_case}
+    stages = _Stages(spark, output_dir, inputs)
     ingested = stages.run("ingest_match_files", ingest)
     matches = stages.run("clean_matches", lambda: cleaning.clean(ingested.drop(*csv_feed.FILE)))
     history = stages.run("player_history", lambda: form.history(matches))

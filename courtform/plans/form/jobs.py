@@ -6,8 +6,8 @@ from courtform.operators import form, snapshots
 from courtform.operators.rolling import Rolling, with_rolling
 from courtform.operators.sides import appearances
 from courtform.plans.inputs import clean_results, raw_results
-from courtform.sources.scratch import output_folder
-from courtform.sources.tables import write_table
+from courtform.storage.scratch import output_folder
+from courtform.storage.tables import write_table
 
 
 def _rolling(spark: SparkSession, data_dir: str, statistics: list[Rolling]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtform.operators import cleaning
 from courtform.schemas import RANKING_SCHEMA
-from courtform.sources.tables import load
+from courtform.sources.input_tables import load
 
 
 def raw_results(spark: SparkSession, data_dir: str) -> DataFrame:

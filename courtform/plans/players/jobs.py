@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from courtform.operators import identity, players, tournaments
 from courtform.plans.inputs import clean_results, raw_results
 from courtform.plans.reports import report_ambiguous_ids
-from courtform.sources.scratch import output_folder
-from courtform.sources.tables import export_csv, read_csv, write_table
+from courtform.storage.scratch import output_folder
+from courtform.storage.tables import export_csv, read_csv, write_table
 
 
 def player_directory(spark: SparkSession, data_dir: str) -> DataFrame:

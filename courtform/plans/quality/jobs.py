@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtform.operators import cleaning, players, profiling, quality, tournaments
+from courtform.operators.sets import union_all
 from courtform.plans.inputs import all_results, clean_results, raw_results
 from courtform.plans.reports import report_nulls
 from courtform.schemas import MATCH_COLUMNS, MATCH_KEY, TOURNAMENT_DETAILS
-from courtform.sources.scratch import output_folder
-from courtform.sources.tables import load, union_all, write_table
+from courtform.sources.input_tables import load
+from courtform.storage.scratch import output_folder
+from courtform.storage.tables import write_table
 
 
 def clean_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from courtform.operators import profiling, tournaments
-from courtform.sources.tables import write_table
+from courtform.storage.tables import write_table
 
 _log = logging.getLogger(__name__)
 

@@ -7,10 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtform.operators import incremental
+from courtform.incremental.matches import MATCHES, merge_updates
 from courtform.plans.training.champion import load_champion
 from courtform.schemas import MATCH_COLUMNS
-from courtform.sources.scratch import output_folder
+from courtform.storage.scratch import output_folder
 from courtform.streaming import calls, summaries
 from courtform.streaming.runner import replay
 
@@ -18,8 +18,8 @@ from courtform.streaming.runner import replay
 def stream_merge_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one current row per match while results and corrections arrive in any order."""
     path = f"{output_folder(spark, output_dir)}/live_matches"
-    store = replay(spark, data_dir, "match_updates", path, incremental.merge_updates)
-    return store.read(incremental.MATCHES).select("update_id", "issued_at", *MATCH_COLUMNS)
+    store = replay(spark, data_dir, "match_updates", path, merge_updates)
+    return store.read(MATCHES).select("update_id", "issued_at", *MATCH_COLUMNS)
 
 
 def stream_latest_form(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,8 +12,9 @@ from courtform.models.registry import ModelRegistry
 from courtform.plans.datasets import jobs as datasets
 from courtform.plans.inputs import clean_results
 from courtform.plans.training.champion import load_champion, match_models
-from courtform.sources.scratch import materialize, output_folder
-from courtform.sources.tables import load, write_table
+from courtform.sources.input_tables import load
+from courtform.storage.scratch import materialize, output_folder
+from courtform.storage.tables import write_table
 
 
 def _split_features(spark: SparkSession, data_dir: str, validation_share: float = 0.0) -> DataFrame:

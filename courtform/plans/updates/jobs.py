@@ -3,33 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtform.operators import incremental
+from courtform.incremental.files import load_new_deliveries, load_report
+from courtform.incremental.matches import HISTORY, MATCHES, merge_updates, store_history, store_matches
 from courtform.sources import feed_archive
 from courtform.sources.csv_feed import MATCH_FILES
-from courtform.sources.scratch import output_folder
-from courtform.sources.store import TableStore
-from courtform.sources.tables import load
+from courtform.sources.input_tables import load
+from courtform.storage.scratch import output_folder
+from courtform.storage.store import TableStore
 
 
 def _match_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> TableStore:
     store = TableStore(spark, f"{output_folder(spark, output_dir)}/match_store")
-    incremental.store_matches(store, load(spark, data_dir, "tour_matches"))
+    store_matches(store, load(spark, data_dir, "tour_matches"))
     return store
 
 
 def merge_match_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new results and corrections into the stored matches, leaving one current row per match."""
     store = _match_store(spark, data_dir, output_dir)
-    incremental.merge_updates(store, load(spark, data_dir, "match_updates"))
-    return store.read(incremental.MATCHES).drop("issued_at")
+    merge_updates(store, load(spark, data_dir, "match_updates"))
+    return store.read(MATCHES).drop("issued_at")
 
 
 def refresh_player_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the updates, and recompute the stored rolling form of just the players that they concern."""
     store = _match_store(spark, data_dir, output_dir)
-    incremental.store_history(store)
-    incremental.merge_updates(store, load(spark, data_dir, "match_updates"))
-    return store.read(incremental.HISTORY)
+    store_history(store)
+    merge_updates(store, load(spark, data_dir, "match_updates"))
+    return store.read(HISTORY)
 
 
 def incremental_file_load(
@@ -44,6 +45,6 @@ def incremental_file_load(
     shares = [run / runs for run in range(1, runs)]
     (last_ids,) = feed_archive.deliveries(lines).agg(F.percentile_approx("file_id", [*shares, 1.0])).first()
     for last_id in (last_ids or [])[:-1]:
-        incremental.load_new_deliveries(store, lines.where(F.col("file_id") <= last_id))
-    incremental.load_new_deliveries(store, lines)
-    return incremental.load_report(store)
+        load_new_deliveries(store, lines.where(F.col("file_id") <= last_id))
+    load_new_deliveries(store, lines)
+    return load_report(store)

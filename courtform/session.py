@@ -25,7 +25,9 @@ PREFERRED_SETTINGS = {
 _STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Recording a Python call site for every expression triples the time to declare a wide table.
+    # Iterations and stream batches repeat more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every expression makes wide tables slow to declare.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

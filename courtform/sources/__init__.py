@@ -1 +1 @@
-"""Reading and writing: input tables, CSV feeds, JSON calls and saved results."""
+"""Where data comes from: the input tables, the CSV feed and its archive, and JSON calls."""

@@ -19,9 +19,9 @@ from courtform.functions.numbers import fully_matches
 from courtform.operators.joins import attach
 from courtform.operators.series import along, position
 from courtform.schemas import MATCH_KEY, MATCH_SCHEMA, RANKING_SCHEMA
-from courtform.sources.files import Folder
-from courtform.sources.scratch import materialize
-from courtform.sources.tables import write_table
+from courtform.storage.files import Folder
+from courtform.storage.scratch import materialize
+from courtform.storage.tables import write_table
 
 FILE = ("folder", "file_name")
 LOADED, QUARANTINED = "loaded", "quarantined"
@@ -47,11 +47,11 @@ RANKING_FILES = FileKind("rankings", r"atp_rankings.*\.csv", RANKING_SCHEMA, ("r
 FILE_KINDS = (MATCH_FILES, RANKING_FILES)
 
 
-def with_layout(headers: DataFrame, kind: FileKind) -> DataFrame:
+def with_layout(headers: DataFrame, kind: FileKind, ignore_case: bool = False) -> DataFrame:
     """Replace the text in ``header`` by its ``width`` and the ``positions`` of the kind's columns (-1 if absent)."""
     wanted = text_array(kind.schema.names)
     return (
-        headers.withColumn("header", header_names(F.col("header")))
+        headers.withColumn("header", header_names(F.lower("header") if ignore_case else F.col("header")))
         .withColumn("width", F.size("header"))
         .withColumn("positions", F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1))
         .drop("header")
@@ -132,11 +132,12 @@ def _scan_lines(spark: SparkSession, root: str, kind: FileKind) -> DataFrame:
     )
 
 
-def read_files(spark: SparkSession, root: str, kind: FileKind) -> DataFrame:
+def read_files(spark: SparkSession, root: str, kind: FileKind, ignore_case: bool = False) -> DataFrame:
     """Parse all files of a kind under ``root``; files with other names are never opened.
 
     Besides the typed columns, each line has its file, an ``outcome`` (``LOADED`` or ``QUARANTINED``)
     and a ``place`` that sorts in reading order. Quarantined lines keep their ``reason`` and ``line_text``.
+    Header names must be in lower case like the schema's, unless ``ignore_case``.
     """
     lines = _scan_lines(spark, root, kind).withColumn("line_id", F.xxhash64("sequence", "line_text"))
     headers = (
@@ -144,7 +145,8 @@ def read_files(spark: SparkSession, root: str, kind: FileKind) -> DataFrame:
         .groupBy("path")
         .agg(F.min_by("line_text", "sequence").alias("header"), F.min_by("line_id", "sequence").alias("header_id"))
     )
-    body = attach(lines, materialize(with_layout(headers, kind)), "path", "inner").where("line_id != header_id")
+    layouts = materialize(with_layout(headers, kind, ignore_case))
+    body = attach(lines, layouts, "path", "inner").where("line_id != header_id")
     is_bad = F.col("reason").isNotNull()
     return parse_lines(body, kind).select(
         *FILE,
@@ -156,13 +158,13 @@ def read_files(spark: SparkSession, root: str, kind: FileKind) -> DataFrame:
     )
 
 
-def ingest(spark: SparkSession, root: str, kind: FileKind, table_path: str) -> DataFrame:
+def ingest(spark: SparkSession, root: str, kind: FileKind, table_path: str, ignore_case: bool = False) -> DataFrame:
     """Load a kind's files in one pass, replacing the previous load, and return the saved lines.
 
     The typed table is the partition ``outcome=loaded`` of ``table_path``, and the quarantine is
     ``outcome=quarantined``.
     """
-    return write_table(read_files(spark, root, kind), table_path, partition_by="outcome")
+    return write_table(read_files(spark, root, kind, ignore_case), table_path, partition_by="outcome")
 
 
 def loaded_rows(ingested: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from courtform.operators.joins import attach
 from courtform.operators.series import last_rows
 from courtform.schemas import MATCH_COLUMNS, MATCH_KEY
 from courtform.sources.csv_feed import FILE, FILE_KINDS, MATCH_FILES, FileKind, parse_lines, with_layout
-from courtform.sources.scratch import materialize
-from courtform.sources.tables import replace_output
+from courtform.storage.scratch import materialize
+from courtform.storage.tables import replace_output
 
 DELIVERY_ORDER = ("modified_at", "file_id")
 

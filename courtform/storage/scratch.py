@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtform.sources.files import Folder
+from courtform.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtform.session import configure, side_by_side
-from courtform.sources.files import Folder, Journal
+from courtform.storage.files import Folder, Journal
 
 _PARTITION = "part"
 # A partition that has been appended to this often is rewritten as one folder.

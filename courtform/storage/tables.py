@@ -1,14 +1,11 @@
-"""The input tables, and saving results as Parquet or CSV."""
+"""Saving results as Parquet or CSV, and reading them back."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from courtform.schemas import INPUT_TABLES
-from courtform.session import configure
-from courtform.sources.files import Folder
+from courtform.storage.files import Folder
 
 # Standard CSV: inner quotes are doubled, and spaces belong to the value.
 _CSV_DIALECT = {
@@ -25,15 +22,6 @@ _UNUSED_NULL_MARKER = chr(0xFFFF)
 _SPARK_OUTPUT = "{part-*,*=*,_SUCCESS,_temporary,.*.crc}"
 
 
-def input_path(data_dir: str, table: str) -> str:
-    return f"{data_dir}/{table}.parquet"
-
-
-def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one of ``schemas.INPUT_TABLES``, a Parquet file or folder, with its declared schema."""
-    return configure(spark).read.schema(INPUT_TABLES[table]).parquet(input_path(data_dir, table))
-
-
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a saved table. With a schema, the columns come in its order and the table may be empty."""
     if schema is None:
@@ -73,8 +61,3 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType
     """
     reader = spark.read.options(**_CSV_DIALECT, multiLine=True, enforceSchema=False, nullValue=_UNUSED_NULL_MARKER)
     return reader.csv(paths if isinstance(paths, str) else list(paths), schema, inferSchema=schema is None)
-
-
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """Append tables by column name. Repeats stay, and a column that a table lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -13,8 +13,8 @@ from courtform.models import scoring
 from courtform.models.boosting import BoostedModel
 from courtform.operators.joins import attach
 from courtform.sources.payloads import decode_records
-from courtform.sources.scratch import materialize
-from courtform.sources.store import Change, TableStore, partitions_of
+from courtform.storage.scratch import materialize
+from courtform.storage.store import Change, TableStore, partitions_of
 
 HANDLED, PREDICTIONS, QUARANTINE, TRAFFIC = "handled", "predictions", "quarantine", "traffic"
 

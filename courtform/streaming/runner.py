@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courtform.schemas import INPUT_TABLES
 from courtform.session import configure
-from courtform.sources.files import Folder
-from courtform.sources.store import TableStore
-from courtform.sources.tables import input_path, is_complete, load, replace_output
+from courtform.sources.input_tables import input_path, load
+from courtform.storage.files import Folder
+from courtform.storage.store import TableStore
+from courtform.storage.tables import is_complete, replace_output
 
 BatchHandler = Callable[[TableStore, DataFrame, int], None]
 

@@ -15,7 +15,7 @@ from courtform.operators.form import FORM_WINDOW
 from courtform.operators.rolling import Rolling
 from courtform.operators.series import last_rows
 from courtform.operators.sides import APPEARANCE_ORDER, appearances
-from courtform.sources.store import Change, TableStore, partitions_of
+from courtform.storage.store import Change, TableStore, partitions_of
 
 FORM, STANDINGS = "form", "standings"
 LIVE_FORM = (

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from courtform.plans.catalog import Job, equivalent_sql
 from courtform.schemas import INPUT_TABLES
-from courtform.sources.tables import input_path
+from courtform.sources.input_tables import input_path
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable[dict]) -> list[dict]:

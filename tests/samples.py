@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from courtform.schemas import INPUT_TABLES, KNOCKOUT_STAGES, MATCH_COLUMNS, MODEL_INPUTS, SERVE_STATS, SIDES
-from courtform.sources.tables import input_path
+from courtform.sources.input_tables import input_path
 
 NOON = datetime(2005, 3, 1, 12, tzinfo=timezone.utc)
 

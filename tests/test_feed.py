@@ -13,7 +13,7 @@ from courtform.plans.updates.jobs import incremental_file_load
 from courtform.schemas import MATCH_KEY
 from courtform.sources import csv_feed, feed_archive
 from courtform.sources.csv_feed import FILE_KINDS, MATCH_FILES, RANKING_FILES
-from courtform.sources.tables import read_table
+from courtform.storage.tables import read_table
 from tests import by_hand, samples
 from tests.checks import JobRuns, assert_same_rows, column_of, rows_of
 

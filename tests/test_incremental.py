@@ -4,10 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from courtform.operators import incremental
-from courtform.operators.incremental import FILE_ROWS, HISTORY, MATCHES
+from courtform.incremental.files import FILE_ROWS, load_new_deliveries
+from courtform.incremental.matches import HISTORY, MATCHES, merge_updates, store_history, store_matches
 from courtform.plans.streams import jobs as streams
-from courtform.sources.store import TableStore
+from courtform.storage.store import TableStore
 from courtform.streaming import runner, summaries
 from tests import samples
 from tests.checks import assert_same_rows, column_of, input_rows, sql_result
@@ -20,27 +20,27 @@ def test_a_correction_rewrites_only_its_season_and_its_players(spark, tmp_path):
     season = [match(match_num=number, minutes=60.0) for number in (1, 2, 3)]
     others = [match(tourney_date=19960101, match_num=n, winner_id=10 + n, loser_id=20 + n) for n in range(4)]
     store = TableStore(spark, str(tmp_path), buckets=16)
-    incremental.store_matches(store, samples.raw_matches(spark, *season, *others))
-    incremental.store_history(store)
+    store_matches(store, samples.raw_matches(spark, *season, *others))
+    store_history(store)
     files_before = {table: set(store.read(table).inputFiles()) for table in (MATCHES, HISTORY)}
 
     withdrawn = match(update_id=1, issued_at=NOON, match_num=2, tourney_level="C")
     updates = samples.frame(spark, "match_updates", [withdrawn, withdrawn])
-    incremental.merge_updates(store, updates)
+    merge_updates(store, updates)
     assert column_of(store.read(HISTORY).where("player_id = 1"), "minutes_sum_last5", "match_num") == [None, 60.0]
     assert column_of(store.read(MATCHES, [1995]), "origin", "match_num") == ["stored", "corrected", "stored"]
     assert len(files_before[MATCHES] - set(store.read(MATCHES).inputFiles())) == 1
     assert len(files_before[HISTORY] - set(store.read(HISTORY).inputFiles())) <= 2
 
     version = store.version
-    incremental.merge_updates(store, updates)
+    merge_updates(store, updates)
     assert store.version == version
 
 
 def test_a_new_delivery_replaces_only_its_own_file(spark, tmp_path):
     def load(*deliveries) -> list[int]:
         store = TableStore(spark, str(tmp_path), buckets=1)
-        incremental.load_new_deliveries(store, samples.frame(spark, "feed_lines", sum(deliveries, [])))
+        load_new_deliveries(store, samples.frame(spark, "feed_lines", sum(deliveries, [])))
         return column_of(store.read(FILE_ROWS), "match_num", "match_num")
 
     first = delivery(1, [HEADER, "T,19950102,1,1,2", "T,19950102,2,1,2"], age=5)
@@ -55,7 +55,7 @@ def test_a_new_delivery_replaces_only_its_own_file(spark, tmp_path):
 @pytest.mark.parametrize(
     ("job", "source", "handler", "table"),
     [
-        (streams.stream_merge_updates, "match_updates", incremental.merge_updates, MATCHES),
+        (streams.stream_merge_updates, "match_updates", merge_updates, MATCHES),
         (streams.stream_latest_form, "tour_matches", summaries.update_form, summaries.FORM),
         (streams.stream_ranking_standings, "tour_rankings", summaries.update_standings, summaries.STANDINGS),
     ],

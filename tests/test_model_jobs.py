@@ -17,8 +17,8 @@ from courtform.plans.streams.jobs import stream_score_requests
 from courtform.plans.training import jobs
 from courtform.plans.training.champion import load_champion, match_models
 from courtform.schemas import MODEL_INPUTS
-from courtform.sources.store import TableStore
-from courtform.sources.tables import read_table
+from courtform.storage.store import TableStore
+from courtform.storage.tables import read_table
 from courtform.streaming import calls, runner
 from tests import by_hand, samples
 from tests.checks import JobRuns, assert_same_rows, input_rows, rows_of, sql_result

@@ -11,8 +11,9 @@ from courtform.plans.catalog import all_jobs
 from courtform.plans.datasets.jobs import tournament_dataset
 from courtform.plans.exploration.jobs import exploration_report
 from courtform.plans.quality.jobs import clean_matches, drop_sparse_columns
+from courtform.plans.rankings.jobs import weeks_at_number_one
 from tests import samples
-from tests.checks import assert_same_rows, rows_of, sql_result
+from tests.checks import assert_same_rows, input_rows, rows_of, sql_result
 
 
 def _csv_rows(folder) -> list[dict]:
@@ -66,3 +67,16 @@ def test_the_command_line_runs_a_job_and_saves_its_tables(spark, awkward_dir, tm
     described = _csv_rows(tmp_path / "results/tournament_info_csv")
     ambiguous = {row["tourney_id"] for row in described if row["id_is_unique"] == "false"}
     assert ambiguous == set(pq.read_table(tmp_path / "ambiguous_tournament_ids")["tourney_id"].to_pylist())
+
+
+def test_imported_files_serve_as_input_tables(spark, tmp_path):
+    files, data = tmp_path / "files", str(tmp_path / "data")
+    files.mkdir()
+    header = "tourney_id,tourney_date,match_num,winner_id,winner_name,loser_id,w_1stIn"
+    (files / "atp_matches_1995.csv").write_text(f"{header}\nT,19950102,1,7,Ana,8,40\n")
+    (files / "atp_rankings_90s.csv").write_text("ranking_date,rank,player\n19950102,1,7\n19950109,1,7\n")
+    cli.main(["import", "--files", str(files), "--data", data, "--ignore-case"])
+
+    (match,) = input_rows(data, "tour_matches")
+    assert (match["tourney_date"], match["w_1stin"]) == (19950102, 40)
+    assert [(row["player_name"], row["weeks"]) for row in rows_of(weeks_at_number_one(spark, data))] == [("Ana", 2)]

@@ -7,8 +7,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from courtform.sources import scratch, tables
-from courtform.sources.store import Change, TableStore
+from courtform.storage import scratch, tables
+from courtform.storage.store import Change, TableStore
 from tests.checks import assert_same_rows, column_of
 
 
@@ -82,7 +82,7 @@ def test_partitions_are_replaced_emptied_or_appended_to(spark, store):
 
 
 def test_a_partition_that_is_often_appended_to_is_gathered_into_one_folder(spark, store, monkeypatch):
-    monkeypatch.setattr("courtform.sources.store._MAX_FOLDERS", 2)
+    monkeypatch.setattr("courtform.storage.store._MAX_FOLDERS", 2)
     for number in (6, 9):
         store.commit({"numbers": Change(spark.range(number, number + 1), F.col("id") % 3)})
     assert _numbers(store) == [0, 1, 2, 3, 4, 5, 6, 9]
