@@ -25,6 +25,8 @@ PREFERRED_SETTINGS = {
 _STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Beyond 2,000 partitions Spark reports only average block sizes, which would hide a skewed join.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Iterations and stream batches repeat more generated classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression makes wide tables slow to declare.

@@ -20,7 +20,7 @@ from courtform.storage.tables import replace_output
 
 DELIVERY_ORDER = ("modified_at", "file_id")
 
-_LINES_PER_PART = 500_000
+_LINES_PER_PART = 100_000
 
 
 def deliveries(lines: DataFrame) -> DataFrame:
