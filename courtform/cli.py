@@ -9,7 +9,7 @@ from courtform.plans.catalog import all_jobs, jobs_by_subject
 from courtform.plans.feed.importing import import_files
 from courtform.plans.feed.preparation import prepare_match_dataset
 from courtform.session import create_session
-from courtform.storage.tables import export_csv, write_table
+from courtform.storage.tables import export_csv, read_csv, write_table
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -21,12 +21,18 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 def _run_job(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
-    saves = {"output_dir": options.output} if "output_dir" in inspect.signature(job).parameters else {}
-    result = job(create_session(options.master), options.data, **saves)
-    if options.output:
-        result = write_table(result, f"{options.output}/results/{options.job}")
-        if options.csv:
-            export_csv(result, f"{options.output}/results/{options.job}_csv")
+    accepted = inspect.signature(job).parameters
+    if options.dataset and "dataset_path" not in accepted:
+        raise SystemExit(f"{options.job} does not take --dataset")
+    paths = {"output_dir": options.output, "dataset_path": options.dataset}
+    result = job(create_session(options.master), options.data, **{key: paths[key] for key in paths if key in accepted})
+
+    result_path = f"{options.output}/results/{options.job}"
+    if options.output and options.result == "parquet":
+        result = write_table(result, result_path)
+    elif options.output and options.result == "csv":
+        export_csv(result, result_path)
+        result = read_csv(result.sparkSession, result_path, result.schema)
     result.show(options.show)
 
 
@@ -56,7 +62,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="the folder that holds the input tables")
     run.add_argument("--output", help="the folder for the job's tables and models, and for its result")
-    run.add_argument("--csv", action="store_true", help="with --output, save the result as CSV too")
+    run.add_argument(
+        "--result",
+        choices=["parquet", "csv", "none"],
+        default="parquet",
+        help="how to save the returned table under OUTPUT/results; none suits jobs that save it themselves",
+    )
+    run.add_argument("--dataset", help="for train_match_model, a saved match-level table to train on")
     run.set_defaults(command=_run_job)
 
     load = commands.add_parser("import", parents=[on_files], help="turn CSV files into input tables")
@@ -70,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command given by ``arguments``, or by the process's own."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("courtform").setLevel(logging.INFO)

@@ -29,6 +29,7 @@ def columns_by_kind(table: DataFrame) -> dict[str, list[str]]:
 
 
 def is_identifier(column: str) -> bool:
+    """Whether a column names someone or something, so that a model could only memorise it."""
     return "_id" in column or column in ("player_1", "player_2")
 
 

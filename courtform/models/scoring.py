@@ -44,10 +44,12 @@ def answer(decoded: DataFrame, model: BoostedModel) -> DataFrame:
 
 
 def responses(answers: DataFrame) -> DataFrame:
+    """What is sent back for the accepted calls."""
     return answers.where(F.col("status") == OK).select("request_id", "predictions")
 
 
 def rejected_calls(answers: DataFrame) -> DataFrame:
+    """The calls that could not be read, as they came."""
     return answers.where(F.col("status") == REJECTED).select("request_id", "sent_at", "body")
 
 

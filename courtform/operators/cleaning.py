@@ -49,10 +49,12 @@ def _not_named(pattern: str) -> Column:
 
 
 def since_season(matches: DataFrame, season: int = FIRST_SEASON) -> DataFrame:
+    """Keep the matches from the first day of a calendar year on."""
     return since_date(matches, date(season, 1, 1))
 
 
 def keep_levels(matches: DataFrame, levels: Sequence[str] = TOUR_LEVELS) -> DataFrame:
+    """Keep the matches at exactly these tournament levels. A missing level is none of them."""
     return matches.where(_at_level(levels))
 
 

@@ -23,6 +23,7 @@ def with_names(rankings: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def at_rank(rankings: DataFrame, rank: int = 1) -> DataFrame:
+    """The rows at one position of the lists, ties and repeats included."""
     return rankings.where(F.col("rank") == rank)
 
 

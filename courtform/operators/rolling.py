@@ -72,6 +72,7 @@ class Rolling:
 
 
 def as_measures(statistics: Iterable[Rolling]) -> dict[str, Recent]:
+    """The statistics by column name, ready for ``Series.measure``."""
     return {statistic.name: statistic.as_measure() for statistic in statistics}
 
 

@@ -27,6 +27,7 @@ def jobs_by_subject() -> dict[str, dict[str, Job]]:
 
 
 def all_jobs() -> dict[str, Job]:
+    """Every job under its name."""
     return {name: job for jobs in jobs_by_subject().values() for name, job in jobs.items()}
 
 

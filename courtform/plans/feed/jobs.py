@@ -33,7 +33,7 @@ def ingest_ranking_files(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def files_to_match_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the archived match files to the saved training table, and count what each stage holds."""
-    output_dir = output_folder(spark, output_dir)
+    output_dir = f"{output_folder(spark, output_dir)}/from_files"
     lines = _archive(spark, data_dir).where(MATCH_FILES.has_name())
     files_dir = f"{output_dir}/match_files/{feed_archive.digest(lines)}"
     if not is_complete(spark, files_dir):

@@ -8,6 +8,7 @@ from courtform.sources.input_tables import load
 
 
 def raw_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loaded match as it is stored."""
     return load(spark, data_dir, "tour_matches")
 
 

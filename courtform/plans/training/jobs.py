@@ -14,7 +14,7 @@ from courtform.plans.inputs import clean_results
 from courtform.plans.training.champion import load_champion, match_models
 from courtform.sources.input_tables import load
 from courtform.storage.scratch import materialize, output_folder
-from courtform.storage.tables import write_table
+from courtform.storage.tables import read_table, write_table
 
 
 def _split_features(spark: SparkSession, data_dir: str, validation_share: float = 0.0) -> DataFrame:
@@ -37,11 +37,21 @@ def rank_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_match_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: BoostingParams = boosting.FULL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    params: BoostingParams = boosting.FULL,
+    dataset_path: str | None = None,
 ) -> DataFrame:
-    """Train the full match model, record its balance and accuracy, and publish it as the new champion."""
+    """Train the full match model, record its balance and accuracy, and publish it as the new champion.
+
+    It reads the saved match-level table at ``dataset_path``, or else first saves one from the results.
+    """
     output_dir = output_folder(spark, output_dir)
-    dataset = write_table(datasets.match_dataset(spark, data_dir), f"{output_dir}/match_dataset")
+    if dataset_path:
+        dataset = read_table(spark, dataset_path)
+    else:
+        dataset = write_table(datasets.match_dataset(spark, data_dir), f"{output_dir}/match_dataset")
     table = features.with_split(features.feature_table(dataset))
     model = _fit(table, params)
 
@@ -88,15 +98,18 @@ def model_input_importance(spark: SparkSession, data_dir: str, params: BoostingP
 def score_with_saved_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, params: BoostingParams = COMPACT
 ) -> DataFrame:
-    """Publish a model and show that, reloaded as the champion, it predicts the same from reordered columns."""
-    output_dir = output_folder(spark, output_dir)
+    """Show that a model reloaded as the champion predicts as it did before, even from reordered columns.
+
+    The model is published in a folder of its own, so it does not displace the champion in use.
+    """
+    registry_path = f"{output_folder(spark, output_dir)}/reloaded_model"
     table = _split_features(spark, data_dir)
     model = _fit(table, params)
-    registry = match_models(spark, output_dir)
+    registry = ModelRegistry(spark, registry_path)
     registry.promote(registry.save(model))
 
     before = model.predict(table).drop("probability").withColumnRenamed("prediction", "before")
-    after = match_models(spark, output_dir).champion().predict(before.select(*reversed(before.columns)))
+    after = ModelRegistry(spark, registry_path).champion().predict(before.select(*reversed(before.columns)))
     return after.selectExpr(
         "row_id", "player_1", "player_2", LABEL, "before AS prediction", "prediction AS reloaded_prediction"
     )

@@ -168,10 +168,12 @@ def ingest(spark: SparkSession, root: str, kind: FileKind, table_path: str, igno
 
 
 def loaded_rows(ingested: DataFrame) -> DataFrame:
+    """The typed rows of the good lines."""
     return ingested.where(F.col("outcome") == LOADED).drop("outcome", "reason", "line_text")
 
 
 def quarantined_lines(ingested: DataFrame) -> DataFrame:
+    """The bad lines with their file and the reason."""
     return ingested.where(F.col("outcome") == QUARANTINED).select(*FILE, "reason", "line_text")
 
 

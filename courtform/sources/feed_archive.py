@@ -49,6 +49,7 @@ def parse_deliveries(lines: DataFrame, chosen: DataFrame, kind: FileKind) -> Dat
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The bad lines among parsed ones, with their place in the archive and the reason."""
     return parsed.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason", "line_text")
 
 

@@ -7,6 +7,7 @@ from courtform.session import configure
 
 
 def input_path(data_dir: str, table: str) -> str:
+    """Where a table lies in a data folder."""
     return f"{data_dir}/{table}.parquet"
 
 

@@ -63,8 +63,8 @@ def test_the_command_line_lists_every_job(capsys):
 
 
 def test_the_command_line_runs_a_job_and_saves_its_tables(spark, awkward_dir, tmp_path):
-    cli.main(["run", "tournament_info", "--data", awkward_dir, "--output", str(tmp_path), "--csv"])
-    described = _csv_rows(tmp_path / "results/tournament_info_csv")
+    cli.main(["run", "tournament_info", "--data", awkward_dir, "--output", str(tmp_path), "--result", "csv"])
+    described = _csv_rows(tmp_path / "results/tournament_info")
     ambiguous = {row["tourney_id"] for row in described if row["id_is_unique"] == "false"}
     assert ambiguous == set(pq.read_table(tmp_path / "ambiguous_tournament_ids")["tourney_id"].to_pylist())
 
