@@ -14,6 +14,7 @@ MATCHES, HISTORY = "matches", "history"
 
 # Current matches have unique keys, so they need no row id to break ties.
 _ORDER = APPEARANCE_ORDER[:-1]
+_MEASURED = tuple(dict.fromkeys(statistic.column for statistic in form.FORM))
 # A season is one of many, so it is divided this much more coarsely than a whole table.
 _BUCKETS_PER_SEASON_PART = 16
 
@@ -30,31 +31,37 @@ def store_matches(store: TableStore, raw: DataFrame) -> None:
 
 
 def _counted_views(matches: DataFrame) -> DataFrame:
-    measured = dict.fromkeys(statistic.column for statistic in form.FORM)
-    return appearances(cleaning.clean(matches)).select(*MATCH_KEY, "player_id", *measured)
+    return appearances(cleaning.clean(matches)).select(*MATCH_KEY, "player_id", *_MEASURED)
 
 
-def _history(views: DataFrame) -> DataFrame:
-    measured = with_rolling(views, form.FORM, order_by=_ORDER)
-    return measured.select(*MATCH_KEY, "results", "player_id", *form.FORM_COLUMNS)
+def _with_form(views: DataFrame) -> DataFrame:
+    return with_rolling(views, form.FORM, order_by=_ORDER)
 
 
 def store_history(store: TableStore) -> None:
-    """Save the rolling form of the store's current matches; ``merge_updates`` keeps it up from then on."""
+    """Save the rolling form of the store's current matches; ``merge_updates`` keeps it up from then on.
+
+    The measured values are saved along with the form, so a player can be recomputed from their bucket alone.
+    """
     if HISTORY not in store:
-        store.commit({HISTORY: Change(_history(_counted_views(store.read(MATCHES))), store.bucket("player_id"))})
+        store.commit({HISTORY: Change(_with_form(_counted_views(store.read(MATCHES))), store.bucket("player_id"))})
+
+
+def stored_form(store: TableStore) -> DataFrame:
+    """Both sides of every counted match, with that player's form before it."""
+    return store.read(HISTORY).select(*MATCH_KEY, "results", "player_id", *form.FORM_COLUMNS)
 
 
 def _history_change(store: TableStore, replacements: DataFrame, replaced: DataFrame) -> Change:
     """New history for everyone who plays in a counted match that is added, changed or removed."""
     players = materialize(_counted_views(replacements.unionByName(replaced)).select("player_id").distinct())
-    their_views = _counted_views(store.read(MATCHES)).join(players, "player_id", "left_semi")
-    recomputed = _history(materialize(versions.upsert(their_views, _counted_views(replacements), replacements)))
-
     bucket = store.bucket("player_id")
     buckets = partitions_of(players, bucket)
-    unaffected = store.read(HISTORY, buckets).join(players, "player_id", "left_anti")
-    return Change(recomputed.unionByName(unaffected), bucket, replacing=buckets)
+    saved = store.read(HISTORY, buckets)
+
+    theirs = saved.drop(*form.FORM_COLUMNS).join(players, "player_id", "left_semi")
+    recomputed = _with_form(materialize(versions.upsert(theirs, _counted_views(replacements), replacements)))
+    return Change(recomputed.unionByName(saved.join(players, "player_id", "left_anti")), bucket, replacing=buckets)
 
 
 def merge_updates(store: TableStore, updates: DataFrame, batch_id: int | None = None) -> None:

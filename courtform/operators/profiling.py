@@ -107,12 +107,14 @@ def describe(rows: DataFrame, quantiles: Mapping[str, float] = QUARTILES) -> Dat
     """
     dates = [field.name for field in rows.schema if isinstance(field.dataType, DateType)]
     numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    measured = rows.selectExpr(
-        *(f"double(unix_date(`{name}`)) AS `{name}`" for name in dates),
-        *(f"double(`{name}`) AS `{name}`" for name in numbers),
-    )
+    values = [f"double(unix_date(`{name}`))" for name in dates] + [f"double(`{name}`)" for name in numbers]
+    names = text_array(dates + numbers)
     frequencies = materialize(
-        measured.unpivot([], None, "column_name", "value").dropna().groupBy("column_name", "value").count()
+        rows.selectExpr(f"posexplode(array({', '.join(values)})) AS (place, value)")
+        .dropna()
+        .groupBy("place", "value")
+        .count()
+        .select(F.get(names, "place").alias("column_name"), "value", "count")
     )
     value, count, n = F.col("value"), F.col("count"), F.col("value_count")
     totals = frequencies.groupBy("column_name").agg(
@@ -137,7 +139,7 @@ def describe(rows: DataFrame, quantiles: Mapping[str, float] = QUARTILES) -> Dat
             F.max(value).alias("max_value"),
         )
     )
-    every_column = rows.sparkSession.range(1).select(F.explode(text_array(dates + numbers)).alias("column_name"))
+    every_column = rows.sparkSession.range(1).select(F.explode(names).alias("column_name"))
     return every_column.join(described, "column_name", "left").fillna(0, "value_count")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtform.incremental.files import load_new_deliveries, load_report
-from courtform.incremental.matches import HISTORY, MATCHES, merge_updates, store_history, store_matches
+from courtform.incremental.matches import MATCHES, merge_updates, store_history, store_matches, stored_form
 from courtform.sources import feed_archive
 from courtform.sources.csv_feed import MATCH_FILES
 from courtform.sources.input_tables import load
@@ -30,7 +30,7 @@ def refresh_player_history(spark: SparkSession, data_dir: str, output_dir: str |
     store = _match_store(spark, data_dir, output_dir)
     store_history(store)
     merge_updates(store, load(spark, data_dir, "match_updates"))
-    return store.read(HISTORY)
+    return stored_form(store)
 
 
 def incremental_file_load(

@@ -6,6 +6,9 @@ They outlive any executor, so a lost machine never costs more than its running t
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +18,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
 _application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,14 +38,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside a folder that this application made and that is removed when it exits."""
+def _application_folder(spark: SparkSession) -> str:
     with _lock:
         root = checkpoint_root(spark)
         owner = (spark.sparkContext.applicationId, root)
         if owner not in _application_folders:
             _application_folders[owner] = Folder(spark, root).create_temporary("courtform")
-    return f"{_application_folders[owner]}/{label}-{uuid.uuid4().hex}"
+        return _application_folders[owner]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path inside a folder that this application made and that is removed when it exits."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes within the block as soon as the block ends."""
+    parent, name = Folder(spark, _application_folder(spark)), f"scope-{uuid.uuid4().hex}"
+    outer = _scope_folder.set(f"{parent.path}/{name}")
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        parent.remove(name)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -15,6 +15,7 @@ from courtform.schemas import INPUT_TABLES
 from courtform.session import configure
 from courtform.sources.input_tables import input_path, load
 from courtform.storage.files import Folder
+from courtform.storage.scratch import scratch_scope
 from courtform.storage.store import TableStore
 from courtform.storage.tables import is_complete, replace_output
 
@@ -40,7 +41,8 @@ def start(stream: DataFrame, store_path: str, handler: BatchHandler, every: str
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         store = TableStore(batch.sparkSession, store_path)
         if not store.has_batch(batch_id):
-            handler(store, batch, batch_id)
+            with scratch_scope(batch.sparkSession):
+                handler(store, batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{store_path}/offsets")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -90,3 +90,20 @@ def test_a_table_of_many_files_is_streamed_in_place_and_only_once(spark, awkward
     assert store.version == 3
     assert not (tmp_path / "store" / "backlog").exists()
     assert_same_rows(store.read(summaries.STANDINGS), sql_result(streams.stream_ranking_standings, awkward_dir))
+
+
+def test_a_live_stream_takes_in_a_late_list_without_moving_the_latest_rank(spark, tmp_path):
+    inbox, store_path = tmp_path / "inbox", str(tmp_path / "store")
+    inbox.mkdir()
+    lists = runner.read_stream(spark, str(inbox), "tour_rankings")
+    query = runner.start(lists, store_path, summaries.update_standings, every="200 milliseconds")
+    try:
+        for day, rank in ((19950109, 3), (19950102, 1)):
+            entry = {"circuit_id": 1, "player": 7, "ranking_date": day, "rank": rank}
+            pq.write_table(samples.arrow_table("tour_rankings", [entry]), tmp_path / "draft")
+            (tmp_path / "draft").rename(inbox / f"{day}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    standing = TableStore(spark, store_path).read(summaries.STANDINGS).first()
+    assert (standing.weeks_ranked, standing.best_rank, standing.last_rank) == (2, 1, 3)

@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +59,17 @@ def test_scratch_tables_go_to_the_configured_folder_and_only_the_latest_state_st
     assert (tmp_path / "other-job").exists()
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_within_it(spark):
+    def file_of(table) -> Path:
+        return Path(urlparse(table.inputFiles()[0]).path)
+
+    before = file_of(scratch.materialize(spark.range(1)))
+    with scratch.scratch_scope(spark):
+        within = file_of(scratch.materialize(spark.range(1)))
+        assert within.exists()
+    assert (before.exists(), within.exists()) == (True, False)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
