@@ -2,8 +2,8 @@
 
 Spark's CSV reader binds every file of a scan by position, and cannot return a line's own text along
 with the reason why it is bad. So files are scanned as lines of text, each line is joined to its
-file's header, and the fields are bound by name to a declared schema. Any number of layouts is read
-in one scan, and large files are split as usual.
+file's header, and the fields are bound by name to a declared schema. The cost does not depend on the
+number of layouts, and large files are split as usual.
 """
 
 from dataclasses import dataclass
@@ -42,6 +42,7 @@ class FileKind:
         return fully_matches(F.col("file_name"), self.file_pattern)
 
 
+# The names are those under which the feed publishes its yearly results and its ranking lists.
 MATCH_FILES = FileKind("matches", r"atp_matches_[0-9]{4}\.csv", MATCH_SCHEMA, (*MATCH_KEY, "winner_id", "loser_id"))
 RANKING_FILES = FileKind("rankings", r"atp_rankings.*\.csv", RANKING_SCHEMA, ("ranking_date", "rank", "player"))
 FILE_KINDS = (MATCH_FILES, RANKING_FILES)
@@ -139,6 +140,8 @@ def read_files(spark: SparkSession, root: str, kind: FileKind, ignore_case: bool
     and a ``place`` that sorts in reading order. Quarantined lines keep their ``reason`` and ``line_text``.
     Header names must be in lower case like the schema's, unless ``ignore_case``.
     """
+    # The id tells a file's header from a later repeat of it. It covers the text too, so that a data line is
+    # never mistaken for the header, even if the two scans were to number their lines differently.
     lines = _scan_lines(spark, root, kind).withColumn("line_id", F.xxhash64("sequence", "line_text"))
     headers = (
         lines.where("block = 0")
@@ -159,7 +162,7 @@ def read_files(spark: SparkSession, root: str, kind: FileKind, ignore_case: bool
 
 
 def ingest(spark: SparkSession, root: str, kind: FileKind, table_path: str, ignore_case: bool = False) -> DataFrame:
-    """Load a kind's files in one pass, replacing the previous load, and return the saved lines.
+    """Load a kind's files with a single write, replacing the previous load, and return the saved lines.
 
     The typed table is the partition ``outcome=loaded`` of ``table_path``, and the quarantine is
     ``outcome=quarantined``.

@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 from courtform.session import configure, side_by_side
 from courtform.storage.files import Folder, Journal
 
+BUCKETS_SETTING = "spark.courtform.store.buckets"
+
 _PARTITION = "part"
 # A partition that has been appended to this often is rewritten as one folder.
 _MAX_FOLDERS = 32
@@ -39,16 +41,22 @@ def partitions_of(rows: DataFrame, partition: Column) -> list[int]:
     return sorted(value for (value,) in rows.select(partition).distinct().collect())
 
 
+def _default_buckets(spark: SparkSession) -> int:
+    """The session's setting, or else a number that grows with the cluster and with the size of its shuffles."""
+    by_size = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")) // 16)
+    return int(spark.conf.get(BUCKETS_SETTING, str(by_size)))
+
+
 class TableStore:
     """Named tables in one folder that change together. One job may write to it at a time.
 
-    ``buckets`` is fixed by the first update and defaults to the number of cores in the cluster.
+    The number of ``buckets`` is fixed by the first update.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark, self.path = configure(spark), str(path)
         self._journal = Journal(spark, f"{path}/journal")
-        self._empty = {"buckets": buckets or spark.sparkContext.defaultParallelism, "batch_id": -1, "tables": {}}
+        self._empty = {"buckets": buckets or _default_buckets(spark), "batch_id": -1, "tables": {}}
 
     @property
     def _state(self) -> dict:

@@ -51,12 +51,12 @@ def start(stream: DataFrame, store_path: str, handler: BatchHandler, every: str
 def replay(spark: SparkSession, data_dir: str, table: str, store_path: str, handler: BatchHandler) -> TableStore:
     """Backfill a store by streaming an input table through a handler in several batches.
 
-    A table of many files is streamed where it lies. One with too few is first copied into the store
-    in pieces. Running the backfill again carries on where it stopped.
+    A table that is a folder is streamed where it lies, so running the backfill again carries on with
+    the files not yet done. Spark cannot stream a single file; that is copied into the store once, in pieces.
     """
-    rows, folder = load(spark, data_dir, table), input_path(data_dir, table)
-    if Folder(spark, folder).count(_DATA_FILES) < REPLAY_BATCHES:
-        folder = f"{store_path}/backlog"
+    folder = input_path(data_dir, table)
+    if not Folder(spark, folder).count(_DATA_FILES):
+        rows, folder = load(spark, data_dir, table), f"{store_path}/backlog"
         if not is_complete(spark, folder):
             replace_output(rows, folder, "parquet", maxRecordsPerFile=math.ceil(rows.count() / REPLAY_BATCHES))
     files_per_batch = max(1, round(Folder(spark, folder).count(_DATA_FILES) / REPLAY_BATCHES))
