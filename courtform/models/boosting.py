@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from courtform.operators.cleaning import coerce_numeric
 from courtform.operators.sides import SEED
-from courtform.storage.scratch import LatestState, checkpoint_root
+from courtform.storage.scratch import LatestState, materialize
 
 # MLlib's trees take no nulls. A stand-in beyond all real values lets a tree split them off, or group
 # them with the extreme that they resemble: no rank or seed is worse than any, anything else is low.
@@ -102,9 +102,8 @@ def _tree_settings(params: BoostingParams) -> dict:
 
 
 def _boost_tree_by_tree(examples: DataFrame, vector: Column, params: BoostingParams) -> GBTClassificationModel:
-    checkpoint_root(examples.sparkSession)
     learner = GBTClassifier(maxIter=params.trees, stepSize=params.learning_rate, **_tree_settings(params))
-    return learner.setSeed(params.seed).fit(examples.select(vector, "label"))
+    return learner.setSeed(params.seed).fit(materialize(examples).select(vector, "label"))
 
 
 def _boost_in_steps(examples: DataFrame, vector: Column, params: BoostingParams) -> GBTClassificationModel:
@@ -147,8 +146,7 @@ def fit(
     """Fit trees with logistic loss. Rows with null inputs are used like any others.
 
     The trees see the numeric inputs, followed by ``derived``: named SQL expressions over the inputs,
-    which is how text and dates get in. They are part of the pipeline, and are saved with it. The rows
-    may be read several times, so they are best taken from a saved table.
+    which is how text and dates get in. They are part of the pipeline, and are saved with it.
     """
     types = dict(rows.dtypes)
     numeric = {name: f"`{name}`" for name in inputs if types[name] not in ("string", "date")}
