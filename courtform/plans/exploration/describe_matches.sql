@@ -6,5 +6,6 @@ FROM (
     SELECT (tourney_date - DATE '1970-01-01')::DOUBLE AS tourney_date,
            COLUMNS('^(draw_size|match_num|best_of|minutes|[wl]_.*|(winner|loser)_(id|seed|ht|age|rank.*))$')::DOUBLE
     FROM dated
+    UNION ALL BY NAME SELECT NULL AS tourney_date
 ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 GROUP BY column_name

@@ -1,10 +1,15 @@
-SELECT table_name, count(*) AS row_count, any_value(width)::INT AS column_count
-FROM (
-    SELECT 'tour_matches' AS table_name, len(json_keys(to_json(t))) AS width FROM tour_matches t
-    UNION ALL SELECT 'tour_rankings', len(json_keys(to_json(t))) FROM tour_rankings t
-    UNION ALL SELECT 'match_updates', len(json_keys(to_json(t))) FROM match_updates t
-    UNION ALL SELECT 'upcoming_matches', len(json_keys(to_json(t))) FROM upcoming_matches t
-    UNION ALL SELECT 'feed_lines', len(json_keys(to_json(t))) FROM feed_lines t
-    UNION ALL SELECT 'record_requests', len(json_keys(to_json(t))) FROM record_requests t
-    UNION ALL SELECT 'split_requests', len(json_keys(to_json(t))) FROM split_requests t)
-GROUP BY ALL
+SELECT 'tour_matches' AS table_name, count(*) AS row_count,
+       (SELECT count(*)::INT FROM (DESCRIBE tour_matches)) AS column_count
+FROM tour_matches
+UNION ALL
+SELECT 'tour_rankings', count(*), (SELECT count(*)::INT FROM (DESCRIBE tour_rankings)) FROM tour_rankings
+UNION ALL
+SELECT 'match_updates', count(*), (SELECT count(*)::INT FROM (DESCRIBE match_updates)) FROM match_updates
+UNION ALL
+SELECT 'upcoming_matches', count(*), (SELECT count(*)::INT FROM (DESCRIBE upcoming_matches)) FROM upcoming_matches
+UNION ALL
+SELECT 'feed_lines', count(*), (SELECT count(*)::INT FROM (DESCRIBE feed_lines)) FROM feed_lines
+UNION ALL
+SELECT 'record_requests', count(*), (SELECT count(*)::INT FROM (DESCRIBE record_requests)) FROM record_requests
+UNION ALL
+SELECT 'split_requests', count(*), (SELECT count(*)::INT FROM (DESCRIBE split_requests)) FROM split_requests

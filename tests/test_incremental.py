@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from courtform.incremental.files import FILE_ROWS, load_new_deliveries
 from courtform.incremental.matches import HISTORY, MATCHES, merge_updates, store_history, store_matches
 from courtform.plans.streams import jobs as streams
+from courtform.plans.updates.jobs import incremental_file_load, refresh_player_history
 from courtform.storage.store import TableStore
 from courtform.streaming import runner, summaries
 from tests import samples
@@ -107,3 +108,11 @@ def test_a_live_stream_takes_in_a_late_list_without_moving_the_latest_rank(spark
         query.stop()
     standing = TableStore(spark, store_path).read(summaries.STANDINGS).first()
     assert (standing.weeks_ranked, standing.best_rank, standing.last_rank) == (2, 1, 3)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [incremental_file_load, refresh_player_history, streams.stream_latest_form, streams.stream_request_traffic],
+)
+def test_a_first_run_before_any_data_gives_an_empty_table(spark, tmp_path, job):
+    assert job(spark, samples.write_tables(tmp_path)).isEmpty()

@@ -17,6 +17,7 @@ from courtform.plans.streams.jobs import stream_score_requests
 from courtform.plans.training import jobs
 from courtform.plans.training.champion import load_champion, match_models
 from courtform.schemas import MODEL_INPUTS
+from courtform.storage.scratch import materialize
 from courtform.storage.store import TableStore
 from courtform.storage.tables import read_table
 from courtform.streaming import calls, runner
@@ -171,6 +172,12 @@ def test_champions_are_among_the_favourites(runs):
     assert fmean(rivals_ahead) <= 0.35
 
 
+def test_the_later_champions_have_no_say_in_their_own_chances(spark, data_dir):
+    earlier, later = forecasting.split_by_time(materialize(datasets.entrant_dataset(spark, data_dir)))
+    flipped = later.withColumn("is_winner", 1 - later.is_winner)
+    assert_same_rows(*(forecasting.title_chances(earlier, rows).drop("is_winner") for rows in (later, flipped)))
+
+
 def test_every_fixture_is_forecast_or_undecided(runs, data_dir):
     forecasts = {row["fixture_id"]: row for row in rows_of(runs[jobs.predict_upcoming_matches])}
     assert sorted(forecasts) == sorted(row["fixture_id"] for row in input_rows(data_dir, "upcoming_matches"))

@@ -6,12 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from courtform import cli
+from courtform.models.boosting import BoostingParams
 from courtform.operators.tournament_datasets import MEASURES
 from courtform.plans.catalog import all_jobs
 from courtform.plans.datasets.jobs import tournament_dataset
 from courtform.plans.exploration.jobs import exploration_report
 from courtform.plans.quality.jobs import clean_matches, drop_sparse_columns
 from courtform.plans.rankings.jobs import weeks_at_number_one
+from courtform.plans.training.jobs import train_match_model
 from tests import samples
 from tests.checks import assert_same_rows, input_rows, rows_of, sql_result
 
@@ -80,3 +82,17 @@ def test_imported_files_serve_as_input_tables(spark, tmp_path):
     (match,) = input_rows(data, "tour_matches")
     assert (match["tourney_date"], match["w_1stin"]) == (19950102, 40)
     assert [(row["player_name"], row["weeks"]) for row in rows_of(weeks_at_number_one(spark, data))] == [("Ana", 2)]
+
+
+def test_a_table_prepared_from_files_can_be_trained_on(spark, tmp_path):
+    files, stages = tmp_path / "files", str(tmp_path / "stages")
+    files.mkdir()
+    lines = ["tourney_id,tourney_level,tourney_date,match_num,winner_id,loser_id,winner_rank,loser_rank"]
+    lines += [f"T,A,19950102,{number},{number % 7},{number % 5},1,90" for number in range(200)]
+    (files / "atp_matches_1995.csv").write_text("\n".join(lines))
+    cli.main(["prepare", "--files", str(files), "--output", stages])
+
+    one_stump = BoostingParams(trees=1, depth=1, input_share=1.0)
+    scored = rows_of(train_match_model(spark, "unused", params=one_stump, dataset_path=f"{stages}/match_dataset"))
+    assert len(scored) == 200
+    assert all(row["prediction"] == row["winner"] for row in scored)
