@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 from courtform.llm.characters import LETTER, NUMBER, Characters, characters
 from courtform.llm.fuzzy_lexicon import LexiconTrie
-from courtform.llm.tasks import ArrayFunction, Memo, Words, lists, split_words
+from courtform.llm.tasks import ArrayFunction, Memo, Words, lists, pack, split_words, unpack
 
 WINDOW_WORDS = 4
 # What a mention's weight is multiplied by: per edit, inside quotation marks, and for each kind of nearby word.
@@ -23,7 +23,7 @@ RESULT_SCHEMA = """
     n_words long,
     mentions array<struct<start: long, length: long, term: string, edits: long, context: double, weight: double>>"""
 
-_LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
+_LOOKALIKES = bytes.maketrans(b"013457@$!", b"oieastasi")
 _MASKS = [ord(mark) for mark in "@$!*"]
 _QUOTES = [ord(mark) for mark in '"“”„«»']
 
@@ -38,9 +38,12 @@ def split(texts: pa.Array, classes: np.ndarray) -> tuple[Characters, Words]:
     return text, split_words(text.data, text.offsets[text.bounds], np.repeat(inside, np.diff(text.offsets)))
 
 
-def plain(word: str) -> str:
-    """The word with look-alike digits and signs read as letters. A number stays a number."""
-    return word if word.isalpha() or word.isdigit() else word.translate(_LOOKALIKES)
+def plain(words: pa.Array) -> pa.Array:
+    """The words with look-alike digits and signs read as letters. A number stays a number."""
+    words = words.cast(pa.large_string())
+    data, offsets = unpack(words)
+    lettered = pack(data.tobytes().translate(_LOOKALIKES), offsets).cast(pa.large_string())
+    return pc.if_else(pc.ascii_is_decimal(words), words, lettered)
 
 
 def _are_quoted(text: Characters, places: np.ndarray) -> np.ndarray:
@@ -56,14 +59,16 @@ def mention_finder(lexicon: Mapping[str, float], harmless: Collection[str], clas
     """A function from texts to ``RESULT_SCHEMA``. Places count characters from 0; ``harmless`` words never match."""
     terms = sorted(lexicon, key=lambda term: (-lexicon[term], term))
     trie, names, weights = LexiconTrie(terms), pa.array(terms, pa.string()), np.array([lexicon[term] for term in terms])
-    roles = {cue: role for role, (_, cues) in enumerate(CONTEXT_FACTORS.values()) for cue in cues.split()}
+    cues = [pa.array(listed.split(), pa.large_binary()) for _, listed in CONTEXT_FACTORS.values()]
+    cleared = pa.array(list(harmless), pa.large_string())
 
     def read_words(distinct: pa.Array) -> pa.Array:
-        spelled = distinct.cast(pa.large_string()).tolist()
-        term, edits = trie.nearest([plain(word) for word in spelled])
-        term[[place for place in np.flatnonzero(term >= 0) if spelled[place] in harmless]] = -1
-        role = np.array([roles.get(word, -1) for word in spelled], np.int8)
-        return pa.StructArray.from_arrays([term.astype(np.int32), edits.astype(np.int8), role], ["term", "edits", "role"])
+        spelled = plain(distinct)
+        term, edits = trie.nearest(spelled)
+        term[np.asarray(pc.is_in(spelled, cleared))] = -1
+        role = np.select([np.asarray(pc.is_in(distinct, own)) for own in cues], range(len(cues)), -1)
+        fields = [term.astype(np.int32), edits.astype(np.int8), role.astype(np.int8)]
+        return pa.StructArray.from_arrays(fields, ["term", "edits", "role"])
 
     readings = Memo(read_words)
 

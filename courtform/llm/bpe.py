@@ -4,46 +4,22 @@ Encoding and decoding are maps, so nothing is shuffled. The vocabulary is broadc
 """
 
 import hashlib
-import heapq
 from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtform.llm.merging import Merger, merge_table
 from courtform.llm.pretokenizer import Pretokenizer
 from courtform.llm.tasks import ArrayFunction, Memo, batch_function, lists, pack, unpack, whole_text
 
 
-def merge_pairs(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Join neighbouring parts, lowest rank and then leftmost first. A heap keeps long words at n log n."""
-    rank_of = ranks.get
-    if (whole := rank_of(word)) is not None:
-        return [whole]
-    size = len(word)
-    # A part is known by its first byte. The end of one that was merged away is 0.
-    ends, previous = [*range(1, size + 1), 0], list(range(-1, size))
-    pairs = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(word[at : at + 2])) is not None]
-    heapq.heapify(pairs)
-    while pairs:
-        _, start, end = heapq.heappop(pairs)
-        middle = ends[start]
-        if not middle or ends[middle] != end:
-            continue
-        ends[start], ends[middle], previous[end] = end, 0, start
-        if start and (rank := rank_of(word[previous[start] : end])) is not None:
-            heapq.heappush(pairs, (rank, previous[start], end))
-        if end < size and (rank := rank_of(word[start : ends[end]])) is not None:
-            heapq.heappush(pairs, (rank, start, ends[end]))
-    return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
-
-
-def _encoder(pieces: Sequence[bytes], pretokenizer: Pretokenizer) -> ArrayFunction:
-    ranks = {piece: rank for rank, piece in enumerate(pieces)}
-    lengths = np.array([len(piece) for piece in pieces])
-    merged = Memo(lambda words: pa.array([merge_pairs(word, ranks) for word in words.tolist()], pa.list_(pa.int32())))
+def _encoder(table: tuple[pa.Array, np.ndarray, np.ndarray], pretokenizer: Pretokenizer) -> ArrayFunction:
+    merged, lengths = Memo(Merger(*table)), pc.binary_length(table[0]).to_numpy()
 
     def encode_batch(texts: pa.Array) -> pa.Array:
         slices = pretokenizer.split(texts)
@@ -85,8 +61,8 @@ def encode(docs: DataFrame, pieces: Sequence[bytes]) -> DataFrame:
     and other columns pass through unless they have one of the two names.
     """
     spark = docs.sparkSession
-    shared, pretokenizer = spark.sparkContext.broadcast(pieces), Pretokenizer()
-    returns = "ids array<int>, offsets array<int>"
+    shared = spark.sparkContext.broadcast(merge_table(pieces))
+    pretokenizer, returns = Pretokenizer(), "ids array<int>, offsets array<int>"
     tokens = batch_function(spark, lambda: _encoder(shared.value, pretokenizer), returns)(whole_text())
     return docs.withColumns({"ids": tokens["ids"], "offsets": tokens["offsets"]})
 

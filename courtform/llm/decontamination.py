@@ -77,8 +77,8 @@ def _block_keys(prints: DataFrame) -> DataFrame:
 
 
 def _item_index(placements: DataFrame, shapes: str, counters: Counters, radius: int) -> DataFrame:
-    trimmed = placements.select("item", "phase", "stride", "size", once(F.expr("slice(words, phase + 1, size + 1)")))
-    counted = trimmed.select("*", once(counters.running_counts(F.col("col"))).alias("counts"))
+    trimmed = placements.withColumn("trimmed", once(F.expr("slice(words, phase + 1, size + 1)")))
+    counted = trimmed.withColumn("counts", once(F.expr(counters.running_counts("trimmed"))))
     prints = counted.selectExpr(
         "item",
         "phase",
@@ -99,7 +99,7 @@ def _window_prints(docs: DataFrame, shapes: str, counters: Counters, longest: in
         .where(F.size("words") > counters.cell)
     )
     return (
-        segments.select("*", once(counters.running_counts(F.col("words"))).alias("counts"))
+        segments.withColumn("counts", once(F.expr(counters.running_counts("words"))))
         .selectExpr("*", f"posexplode({shapes}) AS (shape, window)")
         .where("window.size < size(words)")
         .selectExpr("*", f"{counters.place('window.size')} AS span", f"{counters.tipping('window.size')} AS tipping")

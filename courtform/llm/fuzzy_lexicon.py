@@ -5,16 +5,20 @@ characters can be made into the trie path so far (Wu and Manber, 1992). Many wor
 together, and a branch is left as soon as an automaton has no state left in it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from courtform.llm.characters import Characters, characters
 
 MAX_EDITS = 2
 MAX_TERM_LENGTH = 48
 # A term that ends in this mark matches every word that starts with the rest.
 STEM_MARK = "-"
 
-_FRONTIER_ROWS = 1 << 20
+_FRONTIER_ROWS = 1 << 19
 
 
 def allowed_edits(term: str) -> int:
@@ -43,7 +47,7 @@ class LexiconTrie:
             above = [node[path[:end]] for end in range(len(path) + 1)]
             self._edits_below[above] = np.maximum(self._edits_below[above], self._allowed[number])
 
-    def nearest(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the number of the nearest term that is within its allowed edits (or -1), and the edits.
 
         An edit inserts, deletes or replaces a character, or swaps two. Among equals the first term counts.
@@ -57,20 +61,20 @@ class LexiconTrie:
         edits, term = np.divmod(best, terms)
         return np.where(edits <= MAX_EDITS, term, -1), edits
 
-    def _places(self, words: np.ndarray) -> np.ndarray:
+    def _places(self, words: Characters) -> np.ndarray:
         """Per word and symbol of the trie, a bit set with bit i + 1 for each place i at which the word has it."""
-        places = np.zeros((len(words), len(self._alphabet)), np.int64)
-        for place, codes in enumerate(words.view("u4").reshape(len(words), -1).T[: np.char.str_len(words).max()]):
-            symbols = np.searchsorted(self._alphabet, codes, "right") - 1
-            known = np.flatnonzero(self._alphabet[symbols] == codes)
-            places[known, symbols[known]] |= 2 << place
+        symbols = np.searchsorted(self._alphabet, words.codes, "right") - 1
+        known = np.flatnonzero(self._alphabet[symbols] == words.codes)
+        word = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))[known]
+        places = np.zeros((len(words.bounds) - 1, len(self._alphabet)), np.int64)
+        np.add.at(places.ravel(), word * len(self._alphabet) + symbols[known], 2 << known - words.bounds[word])
         return places
 
-    def _intersect(self, texts: Sequence[str]):
-        """Yield (words, terms, edits) for all matches, one trie level at a time."""
+    def _intersect(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | int]]:
+        """The numbers of the matching words and terms, and their edits, one trie level at a time."""
         # A word beyond this width is too long for any term, and stems see only its start.
-        words = np.array(texts, f"U{MAX_TERM_LENGTH + MAX_EDITS + 1}")
-        places, final = self._places(words), 1 << np.char.str_len(words)
+        spelled = characters(pc.utf8_slice_codeunits(words, 0, MAX_TERM_LENGTH + MAX_EDITS + 1))
+        places, final = self._places(spelled), 1 << np.diff(spelled.bounds)
         word, node = np.arange(len(words)), np.zeros(len(words), int)
         states = np.repeat((2 << np.arange(MAX_EDITS + 1))[:, None] - 1, len(words), axis=1)
         half_swapped = np.zeros_like(states[1:])

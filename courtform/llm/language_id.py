@@ -34,7 +34,7 @@ UNDETERMINED = "und"
 # The model is collected and broadcast: one number per piece and language.
 MAX_PARAMETERS = 1 << 24
 
-_LATTICE_CELLS = 1 << 19
+_LATTICE_CELLS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -48,8 +48,9 @@ class LanguageModel:
 
 
 def _words(texts: pa.Array) -> Words:
+    """In lower case, and split at ASCII digits, blanks and punctuation, which say little about the language."""
     data, offsets = unpack(pc.utf8_lower(texts))
-    return split_words(data, offsets, data > ord(" "))
+    return split_words(data, offsets, (data - ord("a") < 26) | (data >= 0x80))
 
 
 def _lattice_runs(words: pa.Array, columns: int) -> Iterator[slice]:
@@ -125,7 +126,7 @@ def _classifier(model: LanguageModel) -> ArrayFunction:
         sums = np.empty((len(words), columns))
         for rows in _lattice_runs(words, columns):
             lattice = Lattice.of(words[rows], edges, endings)
-            sums[rows] = lattice.log_likelihoods(model.log_pieces[lattice.piece])
+            sums[rows] = lattice.log_likelihoods(model.log_pieces.take(lattice.piece, axis=0))
         return pa.FixedSizeListArray.from_arrays(sums.ravel(), columns)
 
     likelihoods = Memo(word_likelihoods)

@@ -53,9 +53,9 @@ class Lattice(NamedTuple):
         while len(source):
             edge = edges.get_indexer(256 * node + byte_after[target])
             target = target + 1
-            ends_piece = (edge >= 0) & (endings[edge] >= 0)
+            ends_piece = np.flatnonzero((edge >= 0) & (endings[edge] >= 0))
             arcs.append((source[ends_piece], target[ends_piece], endings[edge[ends_piece]]))
-            alive = (edge >= 0) & goes_on[target]
+            alive = np.flatnonzero((edge >= 0) & goes_on[target])
             source, target, node = source[alive], target[alive], edge[alive] + 1
         return cls(first, last, np.repeat(np.arange(len(first)), np.diff(bounds)), *map(np.concatenate, zip(*arcs)))
 
@@ -63,13 +63,13 @@ class Lattice(NamedTuple):
         """Per node, the log of the summed weights of all paths from its word's origin. Words advance in step."""
         depth = np.abs(heads - origins[self.word[heads]])
         order = np.argsort(depth * len(self.word) + heads, kind="stable")
-        tails, heads, weights = tails[order], heads[order], weights[order]
+        tails, heads = tails[order], heads[order]
         groups = np.flatnonzero(np.diff(heads, prepend=-1, append=-1))
         nodes = heads[groups[:-1]]
         totals = np.zeros((len(self.word), *weights.shape[1:]))
         for low, high in pairwise(np.flatnonzero(np.diff(depth[order[groups[:-1]]], prepend=-1, append=-1))):
             arcs = slice(groups[low], groups[high])
-            arriving = totals[tails[arcs]] + weights[arcs]
+            arriving = totals.take(tails[arcs], axis=0) + weights.take(order[arcs], axis=0)
             totals[nodes[low:high]] = np.logaddexp.reduceat(arriving, groups[low:high] - groups[low])
         return totals
 

@@ -1,30 +1,19 @@
 """Running totals inside an array, in SQL functions alone."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _CHUNK = 24
 
 
-def running(count: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """An array of ``start`` and the result of ``step(total, index)`` for each index below ``count``, at least 1.
+def running(count: str, start: str, step: str) -> str:
+    """SQL for an array of ``start`` and then ``count`` results of ``step``. The count must be at least 1.
 
-    Appending to an array copies it, so totals are gathered in short chunks that are joined at the end.
+    ``step`` can name the previous result as ``total`` and its own number, from 0, as ``turn``. Appending
+    to an array copies it, so results are gathered in short chunks that are joined at the end.
     """
-
-    def add_one(totals: Column, index: Column) -> Column:
-        return F.concat(totals, F.transform(F.array(F.element_at(totals, -1)), lambda total: step(total, index)))
-
-    def add_chunk(chunks: Column, first: Column) -> Column:
-        carried = F.array(F.element_at(F.element_at(chunks, -1), -1))
-        totals = F.aggregate(F.sequence(first, F.least(first + _CHUNK, count) - 1), carried, add_one)
-        return F.concat(chunks, F.array(F.slice(totals, 2, _CHUNK)))
-
-    return F.flatten(F.aggregate(F.sequence(F.lit(0), count - 1, F.lit(_CHUNK)), F.array(F.array(start)), add_chunk))
-
-
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, which Spark does not see to inside a lambda."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    chunk = f"""aggregate(
+        sequence(opening, least(opening + {_CHUNK}, {count}) - 1),
+        array(element_at(element_at(chunks, -1), -1)),
+        (totals, turn) -> concat(totals, transform(array(element_at(totals, -1)), total -> {step})))"""
+    return f"""flatten(aggregate(
+        sequence(0, {count} - 1, {_CHUNK}),
+        array(array({start})),
+        (chunks, opening) -> concat(chunks, array(slice({chunk}, 2, {_CHUNK})))))"""

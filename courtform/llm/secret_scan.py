@@ -68,12 +68,9 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         once(F.regexp_extract_all("text", F.lit(_CANDIDATE), 0)).alias("matches"),
     )
     parted = matched.where("size(matches) > 0").withColumn("gaps", once(F.split("text", _CANDIDATE))).drop("text")
-
-    def past_match(end: Column, index: Column) -> Column:
-        return end + F.length(F.col("gaps")[index]) + F.length(F.col("matches")[index])
-
+    ends = running("size(matches)", "0", "total + length(gaps[turn]) + length(matches[turn])")
     return (
-        parted.withColumn("ends", once(running(F.size("matches"), F.lit(0), past_match)))
+        parted.withColumn("ends", once(F.expr(ends)))
         .select("*", F.posexplode("matches").alias("number", "match"))
         .withColumn("lead", F.regexp_extract("match", _LEAD, 0))
         .selectExpr(

@@ -73,7 +73,7 @@ def _word_uses(examples: DataFrame) -> DataFrame:
 
     def words_of(texts):
         _, words = abuse_mentions.split(texts, classes)
-        return lists(words.values.cast("string"), words.bounds)
+        return lists(abuse_mentions.plain(words.values).cast("string"), words.bounds)
 
     words = batch_function(examples.sparkSession, lambda: words_of, "array<string>")(F.col("text"))
     stems = f"transform(filter(words, w -> length(w) > {_STEM_LENGTH}), w -> left(w, {_STEM_LENGTH}) || '{STEM_MARK}')"
@@ -103,7 +103,7 @@ def _learn_terms(examples: DataFrame, counts: DataFrame, base_rate: float) -> di
         .limit(MAX_TERMS)
         .selectExpr("word", f"(toxic - uses * {base_rate}D) / (uses + 2) / {1 - base_rate}D")
     )
-    return {abuse_mentions.plain(word): weight for word, weight in elected.collect()}
+    return dict(elected.collect())
 
 
 def _learn_harmless(counts: DataFrame, model: ToxicityModel, base_rate: float) -> frozenset[str]:

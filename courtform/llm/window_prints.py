@@ -5,14 +5,9 @@ per bit, so a window of any size costs one subtraction. Several counters share a
 counters of ``width`` bits, sum number s counts the hash bits s, s + width, s + 2 * width and so on.
 """
 
-from functools import reduce
-from operator import add
 from typing import NamedTuple
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from courtform.llm.scans import let, running
+from courtform.llm.scans import running
 
 BITS = 60
 
@@ -39,23 +34,18 @@ class Counters(NamedTuple):
     def _tops(self) -> int:
         return self._ones << self.width - 1
 
-    def running_counts(self, words: Column) -> Column:
-        """The counts before the first cell and after each. ``words`` must be longer than a cell."""
-
-        def cell_hashes(index: Column) -> Column:
-            cell = [F.get(words, index * self.cell + ahead) for ahead in range(self.cell + 1)]
-            return F.struct(*(F.xxhash64(cell[at], cell[at + 1]).alias(f"hash{at}") for at in range(self.cell)))
-
-        def advanced(counts: Column, hashes: Column, shift: int) -> Column:
-            votes = (F.shiftright(hashes[f"hash{at}"], shift).bitwiseAND(self._ones) for at in range(self.cell))
-            return reduce(add, votes, counts[shift]).bitwiseAND(self._tops - self._ones)
+    def running_counts(self, words: str) -> str:
+        """SQL for the counts before the first cell and after each. The words must be more than a cell."""
+        cell = [f"get({words}, turn * {self.cell} + {ahead})" for ahead in range(self.cell + 1)]
+        hashes = ", ".join(f"xxhash64({cell[at]}, {cell[at + 1]}) AS hash{at}" for at in range(self.cell))
 
-        def step(counts: Column, index: Column) -> Column:
-            shifts = range(self.width)
-            return let(cell_hashes(index), lambda hashes: F.array(*(advanced(counts, hashes, by) for by in shifts)))
+        def advanced(shift: int) -> str:
+            votes = " + ".join(f"(shiftright(cell.hash{at}, {shift}) & {self._ones}L)" for at in range(self.cell))
+            return f"(get(total, {shift}) + {votes}) & {self._tops - self._ones}L"
 
-        cells = ((F.size(words) - 1) / self.cell).cast("int")
-        return F.flatten(running(cells, F.array_repeat(F.lit(0).cast("long"), self.width), step))
+        # The transform only names the cell's hashes, so that each is computed once.
+        step = f"transform(array(struct({hashes})), cell -> array({', '.join(map(advanced, range(self.width)))}))[0]"
+        return f"flatten({running(f'int((size({words}) - 1) DIV {self.cell})', f'array_repeat(0L, {self.width})', step)})"
 
     def place(self, features: str) -> str:
         """SQL for where the running counts hold the state after so many features, a multiple of the cell."""
