@@ -40,8 +40,8 @@ def load_new_deliveries(store: TableStore, lines: DataFrame) -> None:
     store.commit(
         {
             FILE_ROWS: Change(rows, bucket, replacing=buckets),
-            QUARANTINE: Change(feed_archive.rejected_lines(parsed), F.lit(0)),
-            DELIVERIES: Change(unseen, F.lit(0)),
+            QUARANTINE: Change(feed_archive.rejected_lines(parsed), store.bucket("file_id")),
+            DELIVERIES: Change(unseen, bucket),
         }
     )
 

@@ -25,6 +25,10 @@ class Folder:
         """The number of entries that match a glob pattern. Unlike ``names``, this suits large folders."""
         return len(self._files.globStatus(self._child(pattern)) or ())
 
+    def size(self) -> int:
+        """The bytes of all files in or below it."""
+        return self._files.getContentSummary(self._path_of(self.path)).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the entries that Spark does not treat as hidden."""
         if not self._files.exists(self._path_of(self.path)):
@@ -40,7 +44,11 @@ class Folder:
             stream.close()
 
     def publish_json(self, name: str, content: Any) -> None:
-        """Create a file that readers see either whole or not at all. An existing one is never replaced."""
+        """Create a file that readers see either whole or not at all, and fail if it exists already.
+
+        Of two jobs that publish the same name at the same moment, one fails on HDFS. Where a rename
+        overwrites, as on local disks and most object stores, both can succeed and the later one stands.
+        """
         draft = self._child(f".{uuid.uuid4().hex}")
         stream = self._files.create(draft)
         try:
@@ -51,7 +59,7 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def remove(self, name: str) -> None:
-        """Delete a subfolder. This is only for scratch data that the caller wrote itself."""
+        """Delete a subfolder. This is only for data that the caller wrote itself in this run."""
         self._files.delete(self._child(name), True)
 
     def create_temporary(self, prefix: str) -> str:
@@ -66,7 +74,7 @@ class Journal:
     """Numbered JSON entries in a folder, of which the last one counts.
 
     Appending is the single step that makes a change visible. It fails if another job has appended
-    since this journal was opened.
+    since this journal was opened. That is a safeguard and not a lock; see ``Folder.publish_json``.
     """
 
     def __init__(self, spark: SparkSession, path: str):

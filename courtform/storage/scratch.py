@@ -69,18 +69,19 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir) if output_dir else scratch_path(spark, "output")
 
 
-def _written(rows: DataFrame, new_path: str) -> DataFrame:
-    rows.write.parquet(new_path)
+def _written(rows: DataFrame, new_path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(new_path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(new_path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows now and go on from a written copy.
 
     This cuts the lineage like ``checkpoint()``. Being Parquet, the copy can also be pruned by column,
     and its true size is known when Spark decides whether it is small enough to broadcast.
+    With ``partition_by``, that column comes last, and a filter on it opens only the files concerned.
     """
-    return _written(rows, scratch_path(rows.sparkSession, "table"))
+    return _written(rows, scratch_path(rows.sparkSession, "table"), partition_by)
 
 
 class LatestState:

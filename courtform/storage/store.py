@@ -2,8 +2,8 @@
 
 Overwriting a partition is not safe when the job also reads it, or may stop halfway. So new rows go
 to a new folder, and one journal entry then says which folders make up each table. Readers see all
-of an update or none of it, and a stopped job can simply be run again. Nothing is ever deleted here:
-``unused_folders`` tells a retention job what it may remove.
+of an update or none of it, and a stopped job can simply be run again. Nothing is deleted unless the job
+asks for a ``Retention``, and then only what it wrote itself. ``unused_folders`` lists all the rest.
 """
 
 import uuid
@@ -36,6 +36,27 @@ class Change:
     replacing: Collection[int] = ()
 
 
+class Retention:
+    """Removes the partitions that one running job wrote, once ``keep_versions`` further updates have not used them.
+
+    Readers of an older version than that will fail. Data of earlier runs is never touched.
+    """
+
+    def __init__(self, keep_versions: int = 2):
+        self._keep_versions = keep_versions
+        self._last_used: dict[tuple[str, str], int] = {}
+
+    def after_commit(self, home: Folder, version: int, written: Collection[str], used: Collection[str]) -> None:
+        """Note the folders that an update wrote and those that it uses, and remove own ones that have expired."""
+        own = {name for path, name in self._last_used if path == home.path} | set(written)
+        for name in own:
+            if name in used:
+                self._last_used[home.path, name] = version
+            elif version - self._last_used[home.path, name] > self._keep_versions:
+                home.remove(name)
+                del self._last_used[home.path, name]
+
+
 def partitions_of(rows: DataFrame, partition: Column) -> list[int]:
     """The partitions that the rows fall into."""
     return sorted(value for (value,) in rows.select(partition).distinct().collect())
@@ -53,8 +74,8 @@ class TableStore:
     The number of ``buckets`` is fixed by the first update.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self.spark, self.path = configure(spark), str(path)
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None, retention: Retention | None = None):
+        self.spark, self.path, self._retention = configure(spark), str(path), retention
         self._journal = Journal(spark, f"{path}/journal")
         self._empty = {"buckets": buckets or _default_buckets(spark), "batch_id": -1, "tables": {}}
 
@@ -74,7 +95,7 @@ class TableStore:
         """Whether a stream's batch is already part of the tables."""
         return batch_id <= self._state["batch_id"]
 
-    def bucket(self, *keys: str) -> Column:
+    def bucket(self, *keys: str | Column) -> Column:
         """A partition expression that spreads keys evenly over the store's buckets."""
         return F.pmod(F.xxhash64(*keys), F.lit(self._state["buckets"])).cast("int")
 
@@ -93,16 +114,31 @@ class TableStore:
         """Apply changes to several tables as one update, optionally noting a stream's batch as done."""
         entries = side_by_side(self.spark, lambda table: self._write(table, changes[table]), changes)
         state = {**self._state, "tables": {**self._state["tables"], **dict(zip(changes, entries))}}
+        used_before = self._used_folders()
         self._journal.append(state if batch_id is None else {**state, "batch_id": batch_id})
+        if self._retention:
+            used = self._used_folders()
+            self._retention.after_commit(Folder(self.spark, self.path), self.version, used - used_before, used)
+
+    def _used_folders(self) -> set[str]:
+        return {
+            f"{table}/{folder}/{_PARTITION}={value}"
+            for table, entry in self._state["tables"].items()
+            for value, folders in entry["partitions"].items()
+            for folder in folders
+        }
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the current tables no longer need: replaced ones, or those of stopped jobs."""
-        unused = []
-        for table, entry in self._state["tables"].items():
-            used = {folder for folders in entry["partitions"].values() for folder in folders}
-            home = Folder(self.spark, f"{self.path}/{table}")
-            unused += [f"{home.path}/{name}" for name in home.names() if name not in used]
-        return unused
+        """Data that the current tables no longer need: replaced partitions, and what stopped jobs left.
+
+        A folder is listed whole if none of its partitions is in use.
+        """
+        used, unused = self._used_folders(), []
+        for table in self._state["tables"]:
+            for folder in (f"{table}/{name}" for name in Folder(self.spark, f"{self.path}/{table}").names()):
+                parts = {f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/{folder}").names()}
+                unused += sorted(parts - used) if parts & used else [folder]
+        return [f"{self.path}/{name}" for name in unused]
 
     def _write(self, table: str, change: Change) -> dict:
         """Write the changed rows to a new folder and return the table's next journal entry."""

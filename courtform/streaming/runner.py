@@ -16,30 +16,41 @@ from courtform.session import configure
 from courtform.sources.input_tables import input_path, load
 from courtform.storage.files import Folder
 from courtform.storage.scratch import scratch_scope
-from courtform.storage.store import TableStore
+from courtform.storage.store import Retention, TableStore
 from courtform.storage.tables import is_complete, replace_output
 
 BatchHandler = Callable[[TableStore, DataFrame, int], None]
 
-REPLAY_BATCHES = 3
+BATCH_BYTES = 16 << 30
+# A backfill of a smaller table still takes this many batches, so that a stop loses only part of it.
+MIN_REPLAY_BATCHES = 3
 
 _DATA_FILES = "[^_.]*"
+# Spark silently skips files that are older than the newest one by more than this, by default a week.
+_ANY_AGE = "3650000d"
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in a folder, with the declared schema of one of the input tables."""
+def read_stream(spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet files that arrive in a folder, however old, with the declared schema of an input table.
+
+    A batch holds ``batch_bytes`` at most, or else a single file.
+    """
     reader = spark.readStream.schema(INPUT_TABLES[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    return reader.options(maxFileAge=_ANY_AGE, maxBytesPerTrigger=batch_bytes).parquet(str(folder))
 
 
-def start(stream: DataFrame, store_path: str, handler: BatchHandler, every: str | None = None) -> StreamingQuery:
+def start(
+    stream: DataFrame,
+    store_path: str,
+    handler: BatchHandler,
+    every: str | None = None,
+    retention: Retention | None = None,
+) -> StreamingQuery:
     """Apply a handler to each batch, at an interval such as "1 minute" or until the backlog is done."""
     configure(stream.sparkSession)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        store = TableStore(batch.sparkSession, store_path)
+        store = TableStore(batch.sparkSession, store_path, retention=retention)
         if not store.has_batch(batch_id):
             with scratch_scope(batch.sparkSession):
                 handler(store, batch, batch_id)
@@ -48,17 +59,28 @@ def start(stream: DataFrame, store_path: str, handler: BatchHandler, every: str
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, store_path: str, handler: BatchHandler) -> TableStore:
-    """Backfill a store by streaming an input table through a handler in several batches.
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    store_path: str,
+    handler: BatchHandler,
+    batch_bytes: int = BATCH_BYTES,
+) -> TableStore:
+    """Backfill a store by streaming an input table through a handler in several batches of bounded size.
 
-    A table that is a folder is streamed where it lies, so running the backfill again carries on with
-    the files not yet done. Spark cannot stream a single file; that is copied into the store once, in pieces.
+    A table of several files is streamed where it lies, so running the backfill again carries on with
+    the files not yet done. A stream cannot split a single file; that is copied into the store once, in pieces.
     """
-    folder = input_path(data_dir, table)
-    if not Folder(spark, folder).count(_DATA_FILES):
-        rows, folder = load(spark, data_dir, table), f"{store_path}/backlog"
-        if not is_complete(spark, folder):
-            replace_output(rows, folder, "parquet", maxRecordsPerFile=math.ceil(rows.count() / REPLAY_BATCHES))
-    files_per_batch = max(1, round(Folder(spark, folder).count(_DATA_FILES) / REPLAY_BATCHES))
-    start(read_stream(spark, folder, table, files_per_batch), store_path, handler).awaitTermination()
+    source = Folder(spark, input_path(data_dir, table))
+    is_one_file = source.count(_DATA_FILES) < 2
+    if not is_one_file and is_complete(spark, f"{store_path}/backlog"):
+        raise ValueError(f"{store_path} was filled from a copy of {table}, so its files would be counted twice")
+    if is_one_file:
+        rows, pieces = load(spark, data_dir, table), max(MIN_REPLAY_BATCHES, math.ceil(source.size() / batch_bytes))
+        source = Folder(spark, f"{store_path}/backlog")
+        if not is_complete(spark, source.path):
+            replace_output(rows, source.path, "parquet", maxRecordsPerFile=math.ceil(rows.count() / pieces))
+    batch_bytes = min(batch_bytes, math.ceil(source.size() / MIN_REPLAY_BATCHES))
+    start(read_stream(spark, source.path, table, batch_bytes), store_path, handler).awaitTermination()
     return TableStore(spark, store_path)

@@ -26,6 +26,9 @@ LIVE_FORM = (
     Rolling("opponent_rank_points", "mean", FORM_WINDOW),
 )
 
+# Enough to divide a large circuit, and few enough that one list leaves most of a large store alone.
+_BUCKETS_PER_CIRCUIT = 64
+
 
 def _fold(
     store: TableStore,
@@ -99,6 +102,5 @@ def update_standings(store: TableStore, rankings: DataFrame, batch_id: int) -> N
         F.col("ranking_date").alias("last_date"),
         F.col("rank").alias("last_rank"),
     )
-    # A list belongs to one circuit, so this bucket keeps a batch of a few lists to a few partitions.
-    bucket = store.bucket("circuit_id")
+    bucket = store.bucket("circuit_id", F.pmod(F.xxhash64("player"), F.lit(_BUCKETS_PER_CIRCUIT)))
     _fold(store, STANDINGS, each_row_alone, _merge_standings, bucket, partitions_of(rankings, bucket), batch_id)

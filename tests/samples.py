@@ -3,7 +3,9 @@
 import csv
 import io
 import json
+import os
 import random
+import time
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
@@ -58,6 +60,11 @@ def raw_matches(spark: SparkSession, *matches: dict) -> DataFrame:
     return frame(spark, "tour_matches", numbered(list(matches)))
 
 
+def backdate(path, days: int) -> None:
+    """Make a file look as old as one that was restored from a backup."""
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
 def write_tables(folder, **tables: list[dict]) -> str:
     """Write a complete data folder, in which the tables that are not given are empty."""
     for table in INPUT_TABLES:

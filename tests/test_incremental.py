@@ -9,7 +9,7 @@ from courtform.incremental.matches import HISTORY, MATCHES, merge_updates, store
 from courtform.plans.streams import jobs as streams
 from courtform.plans.updates.jobs import incremental_file_load, refresh_player_history
 from courtform.storage.store import TableStore
-from courtform.streaming import runner, summaries
+from courtform.streaming import calls, runner, summaries
 from tests import samples
 from tests.checks import assert_same_rows, column_of, input_rows, sql_result
 from tests.samples import NOON, delivery, match
@@ -59,9 +59,10 @@ def test_a_new_delivery_replaces_only_its_own_file(spark, tmp_path):
         (streams.stream_merge_updates, "match_updates", merge_updates, MATCHES),
         (streams.stream_latest_form, "tour_matches", summaries.update_form, summaries.FORM),
         (streams.stream_ranking_standings, "tour_rankings", summaries.update_standings, summaries.STANDINGS),
+        (streams.stream_request_traffic, "record_requests", calls.count_calls, calls.TRAFFIC),
     ],
 )
-def test_a_stream_that_stops_right_after_a_commit_ends_with_the_same_table(
+def test_a_stream_that_stops_right_after_a_commit_and_then_gets_an_old_file_ends_with_the_same_table(
     spark, awkward_dir, tmp_path, job, source, handler, table
 ):
     rows, inbox, store_path = input_rows(awkward_dir, source), tmp_path / "inbox", str(tmp_path / "store")
@@ -69,6 +70,7 @@ def test_a_stream_that_stops_right_after_a_commit_ends_with_the_same_table(
 
     def deliver_and_run(number: int, handle) -> None:
         pq.write_table(samples.arrow_table(source, rows[number::2]), inbox / f"{number}.parquet")
+        samples.backdate(inbox / f"{number}.parquet", days=0 if number else 30)
         runner.start(runner.read_stream(spark, str(inbox), source, 1), store_path, handle).awaitTermination()
 
     def commit_and_stop(*batch):
@@ -93,6 +95,20 @@ def test_a_table_of_many_files_is_streamed_in_place_and_only_once(spark, awkward
     assert_same_rows(store.read(summaries.STANDINGS), sql_result(streams.stream_ranking_standings, awkward_dir))
 
 
+@pytest.mark.parametrize(("files", "batch_bytes", "batches"), [(1, runner.BATCH_BYTES, 3), (6, 1, 6)])
+def test_a_single_file_gives_several_batches_and_none_exceeds_its_bytes(
+    spark, awkward_dir, tmp_path, files, batch_bytes, batches
+):
+    rankings, sizes = spark.read.parquet(f"{awkward_dir}/tour_rankings.parquet"), []
+    rankings.repartition(files).write.parquet(f"{tmp_path}/tour_rankings.parquet")
+
+    def count(store, batch, batch_id) -> None:
+        sizes.append(batch.count())
+
+    runner.replay(spark, str(tmp_path), "tour_rankings", f"{tmp_path}/store", count, batch_bytes)
+    assert (len(sizes), sum(sizes)) == (batches, rankings.count())
+
+
 def test_a_live_stream_takes_in_a_late_list_without_moving_the_latest_rank(spark, tmp_path):
     inbox, store_path = tmp_path / "inbox", str(tmp_path / "store")
     inbox.mkdir()
@@ -102,6 +118,7 @@ def test_a_live_stream_takes_in_a_late_list_without_moving_the_latest_rank(spark
         for day, rank in ((19950109, 3), (19950102, 1)):
             entry = {"circuit_id": 1, "player": 7, "ranking_date": day, "rank": rank}
             pq.write_table(samples.arrow_table("tour_rankings", [entry]), tmp_path / "draft")
+            samples.backdate(tmp_path / "draft", days=30 * (rank == 1))
             (tmp_path / "draft").rename(inbox / f"{day}.parquet")
             query.processAllAvailable()
     finally:

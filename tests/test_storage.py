@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtform.storage import scratch, tables
-from courtform.storage.store import Change, TableStore
+from courtform.storage.store import Change, Retention, TableStore
 from tests.checks import assert_same_rows, column_of
 
 
@@ -90,7 +90,17 @@ def _numbers(store: TableStore, partitions=None) -> list[int]:
 def test_partitions_are_replaced_emptied_or_appended_to(spark, store):
     store.commit({"numbers": Change(spark.range(8, 10), F.col("id") % 3, replacing=[0, 1])})
     assert (_numbers(store), _numbers(store, [2]), _numbers(store, [1])) == ([2, 5, 8, 9], [2, 5, 8], [])
-    assert store.unused_folders() == []
+    assert [Path(folder).name for folder in store.unused_folders()] == ["part=0", "part=1"]
+
+
+def test_retention_removes_only_superseded_partitions_that_the_same_job_wrote(spark, store):
+    earlier_files, retention = store.read("numbers").inputFiles(), Retention(keep_versions=1)
+    for number in (9, 12, 15, 18):
+        change = Change(spark.range(number, number + 1), F.col("id") % 3, replacing=[0])
+        TableStore(spark, store.path, retention=retention).commit({"numbers": change})
+    assert _numbers(store) == [1, 2, 4, 5, 18]
+    assert spark.read.parquet(*earlier_files).count() == 6
+    assert len(list(Path(store.path).glob("numbers/*/part=0"))) == 3
 
 
 def test_a_partition_that_is_often_appended_to_is_gathered_into_one_folder(spark, store, monkeypatch):
