@@ -7,7 +7,8 @@ from collections.abc import Sequence
 
 from courtform.plans.catalog import all_jobs, jobs_by_subject
 from courtform.plans.feed.importing import import_files
-from courtform.plans.feed.preparation import prepare_match_dataset
+from courtform.plans.feed.preparation import prepare_match_dataset, prepare_tournament_dataset
+from courtform.plans.inputs import WithStages
 from courtform.session import create_session
 from courtform.storage.tables import export_csv, read_csv, write_table
 
@@ -21,11 +22,8 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 def _run_job(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
-    accepted = inspect.signature(job).parameters
-    if options.dataset and "dataset_path" not in accepted:
-        raise SystemExit(f"{options.job} does not take --dataset")
-    paths = {"output_dir": options.output, "dataset_path": options.dataset}
-    result = job(create_session(options.master), options.data, **{key: paths[key] for key in paths if key in accepted})
+    output = {"output_dir": options.output} if "output_dir" in inspect.signature(job).parameters else {}
+    result = job(create_session(options.master), WithStages(options.data, options.clean, options.dataset), **output)
 
     result_path = f"{options.output}/results/{options.job}"
     if options.output and options.result == "parquet":
@@ -42,8 +40,13 @@ def _import(options: argparse.Namespace) -> None:
 
 
 def _prepare(options: argparse.Namespace) -> None:
-    counts = prepare_match_dataset(create_session(options.master), options.files, options.output, options.ignore_case)
-    counts.orderBy("tourney_year", "stage").show(options.show)
+    spark = create_session(options.master)
+    if options.level == "tournament":
+        summary = prepare_tournament_dataset(spark, options.files, options.output).orderBy("stage", "column_name")
+    else:
+        counts = prepare_match_dataset(spark, options.files, options.output, options.ignore_case)
+        summary = counts.orderBy("tourney_year", "stage")
+    summary.show(options.show)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -68,7 +71,8 @@ def _parser() -> argparse.ArgumentParser:
         default="parquet",
         help="how to save the returned table under OUTPUT/results; none suits jobs that save it themselves",
     )
-    run.add_argument("--dataset", help="for train_match_model, a saved match-level table to train on")
+    run.add_argument("--clean", help="a saved table of clean matches to start from")
+    run.add_argument("--dataset", help="a saved match-level table to start from")
     run.set_defaults(command=_run_job)
 
     load = commands.add_parser("import", parents=[on_files], help="turn CSV files into input tables")
@@ -77,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
 
     prepare = commands.add_parser("prepare", parents=[on_files], help="build the training table from CSV files")
     prepare.add_argument("--output", required=True, help="the folder for the stages; a stopped run resumes here")
+    prepare.add_argument("--level", choices=["match", "tournament"], default="match", help="which table to build")
     prepare.set_defaults(command=_prepare)
     return parser
 

@@ -15,11 +15,13 @@ from courtform.operators.sides import (
     assign_sides,
     mirrored,
     orient,
+    winning_side,
     with_other_side,
 )
 from courtform.operators.tournaments import first_descriptions
 from courtform.operators.versions import last_loaded
 from courtform.schemas import MATCH_KEY, MODEL_INPUTS, NUMERIC_DETAILS, SIDE_INPUTS, TOURNAMENT_DETAILS
+from courtform.storage.scratch import materialize
 
 _DAYS_PER_YEAR = 365.25
 _BOTH_PLAYERS = tuple(f"{role}_{detail}" for role in ("player", "opponent") for detail in NUMERIC_DETAILS)
@@ -52,20 +54,16 @@ def labelled_matches(
 
     side_columns = [name for name in form.HISTORY_COLUMNS if name not in MATCH_KEY]
     # Spark judges the forms' size by the few scanned bytes behind them, and would broadcast them too readily.
-    both_forms = both_forms.withColumnRenamed("results", "form_side").hint("merge")
-    return (
-        first_side.join(both_forms, "row_id")
-        .where("form_side + winner = 1")
-        .selectExpr(
-            "row_id",
-            *MATCH_KEY,
-            "player_1",
-            "player_2",
-            "winner",
-            *side_columns,
-            *map(seen_by_second, side_columns),
-            *tournament_columns,
-        )
+    forms = both_forms.where(F.col("results") + winning_side(seed) == 1).drop("results").hint("merge")
+    return first_side.join(forms, "row_id").selectExpr(
+        "row_id",
+        *MATCH_KEY,
+        "player_1",
+        "player_2",
+        "winner",
+        *side_columns,
+        *map(seen_by_second, side_columns),
+        *tournament_columns,
     )
 
 
@@ -88,9 +86,12 @@ def _player_states(drawn: DataFrame, matches: DataFrame) -> DataFrame:
     slots = drawn.select(
         "fixture_id", "tourney_date", F.posexplode(F.array("player_1", "player_2")).alias("slot", "player_id")
     )
+    measured = dict.fromkeys(statistic.column for statistic in _MODEL_FORM)
+    views = appearances(matches).select("player_id", "row_id", *MATCH_KEY, "results", *_LASTING_DETAILS, *measured)
+    theirs = materialize(attach(views, slots.select("player_id").distinct(), "player_id", "left_semi"))
     known = as_of(
         slots,
-        along(appearances(matches), ["player_id"], APPEARANCE_ORDER, outlook),
+        along(theirs, ["player_id"], APPEARANCE_ORDER, outlook),
         by=["player_id"],
         time="tourney_date",
         state=F.struct(*map(F.expr, APPEARANCE_ORDER), *_LASTING_DETAILS, *outlook),

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from courtform.functions.numbers import flag, round_even, win_ratio
 from courtform.operators.joins import attach
-from courtform.operators.series import first_rows
 from courtform.operators.sides import appearances
 from courtform.schemas import SIDES
+from courtform.storage.scratch import materialize
 
 PROFILE_COLUMNS = ("player_id", "player_name", "hand", "height", "country")
 
@@ -76,24 +76,24 @@ def backfill(matches: DataFrame, attribute: str = "ht") -> DataFrame:
     return matches.where(~has_gap).unionByName(gaps)
 
 
-def profiles(matches: DataFrame, one_per: str | None = None) -> DataFrame:
+def profiles(matches: DataFrame) -> DataFrame:
     """The distinct descriptions of players, with heights filled as by ``backfill``.
 
-    A player whose description changed has several rows, unless ``one_per`` names the column
-    (``player_id`` or ``player_name``) that must be unique; the first in sorted order then stands.
+    A player whose description changed has several rows. The matches are scanned once.
     """
-    described = (
+    described = materialize(
         _own_details(matches, "id", "name", "hand", "ht", "ioc")
         .select("player_id", "player_name", "player_hand", "player_ht", "player_ioc")
         .toDF(*PROFILE_COLUMNS)
         .distinct()
     )
+    tallest = described.groupBy("player_name").agg(F.max("height").alias("fill_value"))
     filled = (
-        attach(described, _fill_values(matches, "ht"), "player_name")
+        attach(described, tallest, "player_name")
         .withColumn("height", F.coalesce("height", "fill_value"))
         .select(*PROFILE_COLUMNS)
     )
-    return first_rows(filled, [one_per], PROFILE_COLUMNS) if one_per else filled.distinct()
+    return filled.distinct()
 
 
 def season_summary(matches: DataFrame) -> DataFrame:

@@ -49,12 +49,17 @@ def appearances(matches: DataFrame) -> DataFrame:
     return orient(matches, F.expr("explode(array(1, 0))"))
 
 
+def winning_side(seed: int = SEED) -> Column:
+    """0 if a match's winner is to be player 1, and else 1."""
+    return coin(["row_id"], "sides", seed)
+
+
 def assign_sides(matches: DataFrame, seed: int = SEED) -> DataFrame:
     """Add ``player_1``, ``player_2`` and the label ``winner``, which is 0 if player 1 won and else 1.
 
     A coin that depends only on ``row_id`` and the seed decides, so every run gives the same sides.
     """
-    return matches.withColumn("winner", coin(["row_id"], "sides", seed)).withColumns(
+    return matches.withColumn("winner", winning_side(seed)).withColumns(
         {
             "player_1": F.expr("IF(winner = 0, winner_id, loser_id)"),
             "player_2": F.expr("IF(winner = 0, loser_id, winner_id)"),

@@ -22,22 +22,51 @@ WARM_UP_END = date(1991, 3, 1)
 MEASURES = (*DAILY_MEASURES, "win_percentage", *TRAILING_MEASURES)
 
 _FORMAT = ("surface", "draw_size", "tourney_level", "best_of")
+_PROFILES_PER_SALT = 8
+
+
+def _with_salts(entrants: DataFrame, profiles: DataFrame, player_key: str) -> tuple[DataFrame, DataFrame]:
+    """Deal the entries of a player with many profiles over several ``salt`` values, and give each all profiles.
+
+    Spark splits a join by the bytes that go in, and so cannot see that such a player multiplies them.
+    """
+    most = int(entrants.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.least(F.ceil(F.count("*") / _PROFILES_PER_SALT), F.lit(most)).alias("salts")
+    crowded = profiles.groupBy(player_key).agg(salts).where("salts > 1")
+    one = F.pmod(F.xxhash64(*tournaments.EDITION), F.expr("coalesce(salts, 1)"))
+    every = F.expr("explode(sequence(0, coalesce(salts, 1) - 1))")
+    return (
+        attach(entrants, crowded, player_key).withColumn("salt", one).drop("salts"),
+        attach(profiles, crowded, player_key).withColumn("salt", every).drop("salts"),
+    )
 
 
 def entrants_with_form(
-    matches: DataFrame, first_day: date = WARM_UP_END, player_key: str = "player_name", unique: bool = False
+    matches: DataFrame,
+    first_day: date = WARM_UP_END,
+    player_key: str = "player_name",
+    unique: bool = False,
+    *,
+    formats: DataFrame | None = None,
+    profiles: DataFrame | None = None,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Every entrant with ``is_winner`` and their snapshot from their previous tournament date.
 
     By default players are told apart by name, and an entrant is repeated for each final, format and
     profile that applies. ``player_key="player_id"`` keeps namesakes apart, and ``unique`` takes one
-    of each so that every entrant has one row.
+    of each so that every entrant has one row. Saved ``tournaments.formats``, ``players.profiles`` and
+    ``snapshots`` of the same matches can be passed in. The joins that multiply rows come last.
     """
-    edition = tournaments.EDITION
-    formats = tournaments.formats(matches).select(*edition, *_FORMAT, "tourney_year")
-    profiles = players.profiles(matches, one_per=player_key if unique else None)
+    edition, champion = tournaments.EDITION, player_key.replace("player_", "winner_")
+    formats = (tournaments.formats(matches) if formats is None else formats).select(*edition, *_FORMAT, "tourney_year")
+    profiles = materialize(players.profiles(matches)) if profiles is None else profiles
+    if unique:
+        formats = first_rows(formats, edition, _FORMAT)
+        profiles = first_rows(profiles, [player_key], players.PROFILE_COLUMNS)
+    editions = attach(formats, tournaments.champions(matches, champion, last_final_only=unique), edition)
     # A snapshot names the player's next date, which turns "latest before" into a plain equi-join.
-    prior = snapshots(matches, player_key).select(
+    prior = (snapshots(matches, player_key) if history is None else history).select(
         player_key,
         F.col("tourney_date_next").alias("tourney_date"),
         *COUNTERS,
@@ -47,14 +76,18 @@ def entrants_with_form(
         *TRAILING_MEASURES,
     )
 
-    rows = tournaments.participants(since_date(matches, first_day), player_key)
-    rows = tournaments.label_champions(rows, matches, player_key, last_final_only=unique)
-    rows = attach(rows, first_rows(formats, edition, _FORMAT) if unique else formats, edition)
-    rows = attach(rows, profiles, player_key)
-    rows = attach(rows, prior, [player_key, "tourney_date"])
-    keys = [*edition, player_key]
-    rows = rows.select(*keys, *(name for name in rows.columns if name not in keys))
-    return conform_types(rows, ints=["draw_size", "height", "rank"])
+    entrants = tournaments.participants(since_date(matches, first_day), player_key)
+    rows, salted_profiles = _with_salts(entrants, profiles, player_key)
+    rows = attach(attach(rows, prior, [player_key, "tourney_date"]), editions, edition)
+    rows = attach(rows, salted_profiles, [player_key, "salt"])
+    rows = rows.withColumn("is_winner", flag(F.col(player_key) == F.col(champion)))
+    columns = [*edition, player_key, champion, "is_winner", *formats.columns, *profiles.columns, *prior.columns]
+    return conform_types(rows.select(*dict.fromkeys(columns)), ints=["draw_size", "height", "rank"])
+
+
+def rounded(dataset: DataFrame) -> DataFrame:
+    """The result of ``entrants_with_form`` as it is exported, with its measures to two decimals."""
+    return conform_types(dataset, rounded=MEASURES)
 
 
 def entrants_with_record(matches: DataFrame, first_day: date = WARM_UP_END) -> DataFrame:

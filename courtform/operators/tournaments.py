@@ -66,14 +66,17 @@ def participants(matches: DataFrame, player_key: str = "player_name") -> DataFra
     return appearances(matches).select(*EDITION, player_key).distinct()
 
 
-def label_champions(
-    entrants: DataFrame, matches: DataFrame, player_key: str = "player_name", last_final_only: bool = False
-) -> DataFrame:
+def champions(matches: DataFrame, champion: str = "winner_name", last_final_only: bool = False) -> DataFrame:
+    """The edition and the winner's name or id for every final, or for each edition's last."""
+    deciders = last_rows(finals(matches), EDITION, MATCH_ORDER) if last_final_only else finals(matches)
+    return deciders.select(*EDITION, champion)
+
+
+def label_champions(entrants: DataFrame, matches: DataFrame, player_key: str = "player_name") -> DataFrame:
     """Add each edition's champion and ``is_winner``, which is 0 for everyone if there was no final.
 
-    An edition with several finals repeats its entrants for each, unless ``last_final_only``.
+    An edition with several finals repeats its entrants for each.
     """
     champion = player_key.replace("player_", "winner_")
-    deciders = last_rows(finals(matches), EDITION, MATCH_ORDER) if last_final_only else finals(matches)
-    labelled = attach(entrants, deciders.select(*EDITION, champion), EDITION)
+    labelled = attach(entrants, champions(matches, champion), EDITION)
     return labelled.withColumn("is_winner", flag(F.col(player_key) == F.col(champion)))

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtform.models import features
 from courtform.models.evaluation import label_balance
 from courtform.operators import match_datasets, sides, tournament_datasets
-from courtform.operators.cleaning import conform_types
-from courtform.plans.inputs import clean_results
+from courtform.plans.inputs import clean_results, saved_stage
 from courtform.plans.reports import report_nulls
 from courtform.schemas import MATCH_KEY
 from courtform.sources.input_tables import load
@@ -30,7 +29,8 @@ def holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def match_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the match-level training table: random sides, the label, and both players' history and form."""
-    return match_datasets.labelled_matches(clean_results(spark, data_dir))
+    saved = saved_stage(spark, data_dir, "match_dataset")
+    return match_datasets.labelled_matches(clean_results(spark, data_dir)) if saved is None else saved
 
 
 def model_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def tournament_dataset(spark: SparkSession, data_dir: str, output_dir: str | Non
     path = f"{output_folder(spark, output_dir)}/tournament_dataset"
     saved = write_table(tournament_datasets.entrants_with_form(clean_results(spark, data_dir)), path)
     report_nulls(saved, path)
-    export_csv(conform_types(saved, rounded=tournament_datasets.MEASURES), f"{path}_csv")
+    export_csv(tournament_datasets.rounded(saved), f"{path}_csv")
     return saved
 
 

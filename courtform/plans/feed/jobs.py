@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtform.plans.feed.preparation import prepare_match_dataset
+from courtform.plans.feed.preparation import prepare_match_dataset, prepare_tournament_dataset
 from courtform.sources import csv_feed, feed_archive
 from courtform.sources.csv_feed import MATCH_FILES, RANKING_FILES, FileKind
 from courtform.sources.input_tables import load
@@ -31,14 +31,25 @@ def ingest_ranking_files(spark: SparkSession, data_dir: str, output_dir: str | N
     return _ingest(spark, data_dir, RANKING_FILES, output_dir)
 
 
-def files_to_match_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Go from the archived match files to the saved training table, and count what each stage holds."""
-    output_dir = f"{output_folder(spark, output_dir)}/from_files"
+def _match_files(spark: SparkSession, data_dir: str, output_dir: str) -> str:
+    """A folder with the newest version of every archived match file, written once for each state of the archive."""
     lines = _archive(spark, data_dir).where(MATCH_FILES.has_name())
     files_dir = f"{output_dir}/match_files/{feed_archive.digest(lines)}"
     if not is_complete(spark, files_dir):
         feed_archive.restore_files(lines, files_dir)
-    return prepare_match_dataset(spark, files_dir, output_dir)
+    return files_dir
+
+
+def files_to_match_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Go from the archived match files to the saved training table, and count what each stage holds."""
+    output_dir = f"{output_folder(spark, output_dir)}/from_files"
+    return prepare_match_dataset(spark, _match_files(spark, data_dir, output_dir), output_dir)
+
+
+def files_to_tournament_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Go from the archived match files to the exported tournament table, and profile every saved stage."""
+    output_dir = f"{output_folder(spark, output_dir)}/tournaments_from_files"
+    return prepare_tournament_dataset(spark, _match_files(spark, data_dir, output_dir), output_dir)
 
 
 def feed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,36 +1,44 @@
-"""The whole way from a folder of match files to the saved match-level training table."""
+"""The whole way from a folder of match files to a saved training table, in stages that survive a stop."""
 
 import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
-from courtform.operators import cleaning, form, match_datasets, tournaments
+from courtform.operators import cleaning, form, match_datasets, players, profiling, tournament_datasets, tournaments
 from courtform.operators.sets import union_all
+from courtform.operators.snapshots import snapshots
 from courtform.plans.reports import report_ambiguous_ids
 from courtform.sources import csv_feed
-from courtform.storage.files import Journal
-from courtform.storage.tables import read_table, write_table
+from courtform.storage.files import Folder, Journal
+from courtform.storage.tables import export_csv, is_complete, read_table, write_table
 
 _log = logging.getLogger(__name__)
 
 
 class _Stages:
-    """Tables that are saved in turn, with a journal of those finished for the present input files."""
+    """Tables that are saved in turn, with a journal of those finished for the present input files.
 
-    def __init__(self, spark: SparkSession, output_dir: str, inputs: dict):
+    Without ``inputs``, whatever an earlier run finished is trusted.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, inputs: dict | None):
         self._spark, self._output_dir = spark, output_dir
         self._journal = Journal(spark, f"{output_dir}/progress")
-        if not self._journal.latest or self._journal.latest["inputs"] != inputs:
+        if not self._journal.latest or inputs not in (None, self._journal.latest["inputs"]):
             self._journal.append({"inputs": inputs, "finished": {}})
         self.tables: dict[str, DataFrame] = {}
 
+    def is_saved(self, name: str) -> bool:
+        """Whether the stage was finished and its table is still whole."""
+        return name in self._journal.latest["finished"] and is_complete(self._spark, f"{self._output_dir}/{name}")
+
     def run(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stage's saved table, which is built first unless an earlier run finished it."""
         path, progress = f"{self._output_dir}/{name}", self._journal.latest
-        if name in progress["finished"]:
+        if self.is_saved(name):
             _log.info("Resuming after %s", name)
             table = read_table(self._spark, path, StructType.fromJson(progress["finished"][name]))
         else:
@@ -69,3 +77,48 @@ def prepare_match_dataset(spark: SparkSession, files_dir: str, output_dir: str,
         .groupBy("stage", "tourney_year")
         .agg(F.count("*").alias("row_count"), F.count_distinct("tourney_id").alias("tournaments"))
     )
+
+
+def _column_summary(stage: str, table: DataFrame) -> DataFrame:
+    """Rows, nulls and the mean of every column but ``row_id``. Text and dates have no mean."""
+    fields = [field for field in table.schema if field.name != "row_id"]
+    numbers = [field.name for field in fields if isinstance(field.dataType, NumericType)]
+    stand_ins = {field.name: F.expr(f"nvl2(`{field.name}`, 0, NULL)") for field in fields if field.name not in numbers}
+    measures = {"row_count": "count(*)", "null_count": "count(*) - count({})", "mean": "avg({})"}
+    summary = profiling.per_column(table.withColumns(stand_ins), [field.name for field in fields], measures)
+    mean = F.when(F.col("column_name").isin(numbers), F.col("mean")).alias("mean")
+    return summary.select(F.lit(stage).alias("stage"), "column_name", "row_count", "null_count", mean)
+
+
+def prepare_tournament_dataset(spark: SparkSession, files_dir: str | None, output_dir: str) -> DataFrame:
+    """Build and save six stages, export the last as CSV, and summarise every column of what was saved.
+
+    Header names may be in any case. Each stage reads only saved ones, and a stopped run goes on after
+    its last finished stage. Once the clean table is saved, the files need not be there any more.
+    """
+    kind = csv_feed.MATCH_FILES
+    has_files = files_dir is not None and Folder(spark, files_dir).count("*") > 0
+    inputs = {"files": csv_feed.listing_digest(spark, files_dir, kind), "level": "tournament"} if has_files else None
+    stages = _Stages(spark, output_dir, inputs)
+
+    def ingest() -> DataFrame:
+        if not has_files:
+            raise FileNotFoundError(f"There are no files in {files_dir} and no saved matches in {output_dir}")
+        lines = csv_feed.ingest(spark, files_dir, kind, f"{output_dir}/match_file_lines", ignore_case=True)
+        return csv_feed.loaded_rows(lines).drop("place")
+
+    def clean() -> DataFrame:
+        ingested = stages.tables["ingest_match_files"].drop(*csv_feed.FILE)
+        return cleaning.clean(ingested).select(F.monotonically_increasing_id().alias("row_id"), "*")
+
+    if has_files or stages.is_saved("ingest_match_files") or not stages.is_saved("clean_matches"):
+        stages.run("ingest_match_files", ingest)
+    matches = stages.run("clean_matches", clean)
+    saved = {
+        "formats": stages.run("tournament_formats", lambda: tournaments.formats(matches)),
+        "profiles": stages.run("player_profiles", lambda: players.profiles(matches)),
+        "history": stages.run("player_snapshots", lambda: snapshots(matches)),
+    }
+    dataset = stages.run("tournament_dataset", lambda: tournament_datasets.entrants_with_form(matches, **saved))
+    export_csv(tournament_datasets.rounded(dataset), f"{output_dir}/tournament_dataset_csv")
+    return union_all(_column_summary(stage, table) for stage, table in stages.tables.items())

@@ -1,10 +1,37 @@
 """The input tables in the forms that most jobs start from."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from courtform.operators import cleaning
 from courtform.schemas import RANKING_SCHEMA
+from courtform.session import configure
 from courtform.sources.input_tables import load
+from courtform.storage.tables import is_complete, read_table
+
+
+@dataclass(frozen=True)
+class WithStages:
+    """A data folder together with the paths of tables that were saved from it.
+
+    Pass it to any job as its ``data_dir``, and the job starts from these instead of building them again.
+    """
+
+    data_dir: str
+    clean_matches: str | None = None
+    match_dataset: str | None = None
+
+    def __str__(self) -> str:
+        return str(self.data_dir)
+
+
+def saved_stage(spark: SparkSession, data_dir: str | WithStages, stage: str) -> DataFrame | None:
+    """The saved table that ``data_dir`` names for a stage, if any. One that is not fully written is an error."""
+    path = getattr(data_dir, stage) if isinstance(data_dir, WithStages) else None
+    if path and not is_complete(spark, path):
+        raise FileNotFoundError(f"{path} does not hold a completely written {stage} table")
+    return read_table(configure(spark), str(path)) if path else None
 
 
 def raw_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +46,8 @@ def all_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tour-level matches from 1991 on."""
-    return cleaning.clean(raw_results(spark, data_dir))
+    saved = saved_stage(spark, data_dir, "clean_matches")
+    return cleaning.clean(raw_results(spark, data_dir)) if saved is None else saved
 
 
 def ranking_lists(spark: SparkSession, data_dir: str) -> DataFrame:

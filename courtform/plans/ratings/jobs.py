@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtform.operators import ratings
+from courtform.operators import draws, ratings
 from courtform.plans.inputs import clean_results
+from courtform.sources.input_tables import load
 
 
 def elo_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +21,12 @@ def surface_elo_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each player a strength per season that, unlike a win rate, allows for whom they played."""
     return ratings.strengths(clean_results(spark, data_dir))
+
+
+def draw_title_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every entrant of a drawn tournament their chances of the final and the title, by Elo and the draw.
+
+    Fixtures are paired off in order of their match numbers, and an odd last one advances unplayed.
+    """
+    drawn = draws.entrants(load(spark, data_dir, "upcoming_matches"), elo_by_season(spark, data_dir))
+    return draws.title_odds(drawn)

@@ -6,7 +6,9 @@ file's header, and the fields are bound by name to a declared schema. The cost d
 number of layouts, and large files are split as usual.
 """
 
+import logging
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ FILE = ("folder", "file_name")
 LOADED, QUARANTINED = "loaded", "quarantined"
 
 _ROW_IDS_PER_SEASON = 10**14
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -48,11 +51,15 @@ RANKING_FILES = FileKind("rankings", r"atp_rankings.*\.csv", RANKING_SCHEMA, ("r
 FILE_KINDS = (MATCH_FILES, RANKING_FILES)
 
 
+def _lower_case(column: str) -> Column:
+    return F.translate(column, ascii_uppercase, ascii_lowercase)
+
+
 def with_layout(headers: DataFrame, kind: FileKind, ignore_case: bool = False) -> DataFrame:
     """Replace the text in ``header`` by its ``width`` and the ``positions`` of the kind's columns (-1 if absent)."""
     wanted = text_array(kind.schema.names)
     return (
-        headers.withColumn("header", header_names(F.lower("header") if ignore_case else F.col("header")))
+        headers.withColumn("header", header_names(_lower_case("header") if ignore_case else F.col("header")))
         .withColumn("width", F.size("header"))
         .withColumn("positions", F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1))
         .drop("header")
@@ -133,6 +140,19 @@ def _scan_lines(spark: SparkSession, root: str, kind: FileKind) -> DataFrame:
     )
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's ``header`` among the saved lines. The parts that hold later blocks of a file are skipped unread."""
+    first_blocks = lines.where("block = 0").groupBy("path")
+    return first_blocks.agg(F.expr("min_by(line_text, sequence) AS header"), F.min("sequence").alias("header_sequence"))
+
+
+def _warn_of_other_case(headers: DataFrame, kind: FileKind) -> None:
+    in_any_case = F.array_intersect(text_array(kind.schema.names), header_names(_lower_case("header")))
+    unbound = F.explode(F.array_except(in_any_case, header_names(F.col("header"))))
+    if names := sorted(name for (name,) in headers.select(unbound).distinct().collect()):
+        _log.warning("Some files spell %s in another case; these load as null without ignore-case", ", ".join(names))
+
+
 def read_files(spark: SparkSession, root: str, kind: FileKind, ignore_case: bool = False) -> DataFrame:
     """Parse all files of a kind under ``root``; files with other names are never opened.
 
@@ -140,16 +160,12 @@ def read_files(spark: SparkSession, root: str, kind: FileKind, ignore_case: bool
     and a ``place`` that sorts in reading order. Quarantined lines keep their ``reason`` and ``line_text``.
     Header names must be in lower case like the schema's, unless ``ignore_case``.
     """
-    # The id tells a file's header from a later repeat of it. It covers the text too, so that a data line is
-    # never mistaken for the header, even if the two scans were to number their lines differently.
-    lines = _scan_lines(spark, root, kind).withColumn("line_id", F.xxhash64("sequence", "line_text"))
-    headers = (
-        lines.where("block = 0")
-        .groupBy("path")
-        .agg(F.min_by("line_text", "sequence").alias("header"), F.min_by("line_id", "sequence").alias("header_id"))
-    )
-    layouts = materialize(with_layout(headers, kind, ignore_case))
-    body = attach(lines, layouts, "path", "inner").where("line_id != header_id")
+    # The files are scanned once, so the line numbers that tell a header from a later repeat of it cannot change.
+    lines = materialize(_scan_lines(spark, root, kind))
+    headers = materialize(first_lines(lines))
+    if not ignore_case:
+        _warn_of_other_case(headers, kind)
+    body = attach(lines, with_layout(headers, kind, ignore_case), "path", "inner").where("sequence != header_sequence")
     is_bad = F.col("reason").isNotNull()
     return parse_lines(body, kind).select(
         *FILE,

@@ -8,7 +8,7 @@ import pytest
 
 from courtform.operators import form
 from courtform.plans.feed import jobs
-from courtform.plans.feed.preparation import prepare_match_dataset
+from courtform.plans.feed.preparation import prepare_match_dataset, prepare_tournament_dataset
 from courtform.plans.updates.jobs import incremental_file_load
 from courtform.schemas import MATCH_KEY
 from courtform.sources import csv_feed, feed_archive
@@ -190,6 +190,42 @@ def test_plain_files_keep_their_reading_order_when_split_between_tasks(spark, fi
     assert column_of(csv_feed.quarantined_lines(lines), "reason", "line_text") == ["bad_number"]
 
 
+def test_no_header_is_quarantined_when_the_split_plan_changes(spark, files_dir):
+    session = spark.newSession()
+    lines = csv_feed.read_files(session, str(files_dir), MATCH_FILES)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    assert Counter(row["outcome"] for row in rows_of(lines)) == {"loaded": 41, "quarantined": 1}
+
+
+def test_the_tournament_table_is_built_from_files_in_any_case_and_resumed_without_them(spark, tmp_path):
+    files, output = tmp_path / "files", tmp_path / "stages"
+    files.mkdir()
+    lines = [
+        "TOURNEY_ID,tourney_name,tourney_level,tourney_date,match_num,round,winner_id,winner_name,loser_id,w_1stIn,w_1stin",
+        "T,Open,A,19950102,1,SF,1,Ana,2,10,99",
+        "T,Open,A,19950102,2,SF,1,Ana,2,10,99",
+        "T,Open,A,19950102,3,F,1,Ana,2,11,99",
+        "U,Cup,A,19950109,1,F,1,Ana,2,50,99",
+        "V,Low,C,19950116,1,F,1,Ana,2,19,99",
+        "cut,short",
+    ]
+    (files / "atp_matches_1995.csv").write_text("\n".join(lines))
+    summary = rows_of(prepare_tournament_dataset(spark, str(files), str(output)))
+    found = {(row["stage"], row["column_name"]): (row["row_count"], row["null_count"], row["mean"]) for row in summary}
+    assert len(found) == len(summary) == 192
+    assert found["ingest_match_files", "w_1stin"] == (5, 0, 20)
+    assert found["clean_matches", "loser_name"] == (4, 4, None)
+    assert found["player_snapshots", "tourney_date"] == (2, 0, None)
+    assert found["tournament_dataset", "1stin_mean"] == (4, 3, pytest.approx(31 / 3))
+    assert any(",10.33," in part.read_text() for part in (output / "tournament_dataset_csv").glob("*.csv"))
+
+    (output / "player_profiles" / "_SUCCESS").unlink()
+    (output / "player_profiles" / "part-99999.parquet").write_text("cut short")
+    assert_same_rows(prepare_tournament_dataset(spark, str(tmp_path / "gone"), str(output)), summary)
+    with pytest.raises(FileNotFoundError):
+        prepare_tournament_dataset(spark, None, str(tmp_path / "new"))
+
+
 def test_a_long_delivery_is_restored_in_parts_that_read_as_one_file(spark, tmp_path):
     season = [f"T,A,19950102,{number},1,2," for number in range(1, 26)]
     archive = samples.frame(spark, "feed_lines", samples.delivery(1, [HEADER, *season]))

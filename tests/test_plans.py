@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from courtform.operators import cleaning
 from courtform.operators.joins import attach
+from courtform.operators.tournament_datasets import entrants_with_form
 from courtform.plans.calls import jobs as calls
 from courtform.plans.datasets import jobs as datasets
 from courtform.plans.exploration import jobs as exploration
@@ -13,6 +15,9 @@ from courtform.plans.feed import jobs as feed
 from courtform.plans.form import jobs as form
 from courtform.plans.players import jobs as players
 from courtform.plans.rankings import jobs as rankings
+from courtform.sources import csv_feed
+from courtform.storage.scratch import materialize
+from tests import samples
 
 
 def _plan(rows: DataFrame) -> str:
@@ -71,6 +76,29 @@ def test_each_body_is_parsed_once(large_spark, awkward_dir, job):
     assert _plan(job(large_spark, awkward_dir)).count("parseJson") == 1
 
 
+def test_headers_are_looked_for_in_first_blocks_only(large_spark):
+    lines = materialize(large_spark.sql("SELECT 'f' AS path, 0L AS block, 0L AS sequence, 'a,b' AS line_text"))
+    assert "EqualTo(block,0)" in _plan(csv_feed.first_lines(lines))
+
+
+def test_a_name_with_thousands_of_profiles_is_multiplied_last_and_in_many_tasks(large_spark):
+    profiles = [samples.match(winner_name="Ana", winner_id=number, tourney_date=19910107) for number in range(2000)]
+    entries = [samples.match(winner_name="Ana", tourney_id=f"T{number}") for number in range(80)]
+    matches = materialize(cleaning.clean(samples.raw_matches(large_spark, *profiles, *entries)))
+    session = large_spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    folder = matches.inputFiles()[0].rpartition("/")[0]
+    dataset = entrants_with_form(session.read.parquet(folder))
+
+    plan = _plan(dataset)
+    assert plan.count(folder.rpartition("/")[2]) == 4
+    assert re.search(r"Join \[player_name#\d+, salt#", plan[: plan.index("Exchange")])
+    per_task = dataset.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(size for _, size in per_task) == 80 * 2000 + 80 > 2 * max(size for _, size in per_task)
+
+
 def test_a_lookup_splits_the_partition_of_a_very_frequent_key(large_spark):
     ids = large_spark.range(60_000, numPartitions=8)
     rows = ids.selectExpr("IF(id % 3 > 0, 0, id % 500) AS key", "hash(id) AS value")
