@@ -7,18 +7,19 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtform.operators.cleaning import coerce_numeric
 from courtform.operators.sides import SEED
-from courtform.storage.scratch import LatestState, materialize
+from courtform.storage.scratch import checkpoint_root
 
 # MLlib's trees take no nulls. A stand-in beyond all real values lets a tree split them off, or group
 # them with the extreme that they resemble: no rank or seed is worse than any, anything else is low.
 _BEYOND_ALL_VALUES = "1e15D"
 _WORST_WHEN_MISSING = ("_rank", "_seed")
+# MLlib does not shrink the values of small leaves, so it is kept from making very small ones.
+_MIN_LEAF_SHARE = 0.01
 _FEATURES = "_features"
 # Names for MLlib's working columns that cannot clash with a scored table's own.
 _MLLIB_COLUMNS = {
@@ -33,9 +34,7 @@ _MLLIB_COLUMNS = {
 class BoostingParams:
     """``input_share`` is the share of the inputs that each split may choose from.
 
-    Every level of a tree costs one pass over the data. With ``trees_per_step`` above 1, that many
-    trees are grown in the same passes, from the same gradient. This changes little as long as one
-    step stays small, that is while ``trees_per_step * learning_rate`` is at most about 0.25.
+    Every level of every tree costs one pass over the binned rows.
     """
 
     trees: int = 1000
@@ -43,12 +42,11 @@ class BoostingParams:
     learning_rate: float = 0.01
     input_share: float = 0.5
     seed: int = SEED
-    trees_per_step: int = 1
 
 
-FULL = BoostingParams(trees_per_step=25)
+FULL = BoostingParams()
 # For jobs that need a good model rather than the best one.
-COMPACT = BoostingParams(trees=30, learning_rate=0.025, trees_per_step=10)
+COMPACT = BoostingParams(trees=10, learning_rate=0.1)
 
 
 @dataclass(frozen=True)
@@ -97,43 +95,18 @@ def _preparation(features: Mapping[str, str]) -> tuple[SQLTransformer, VectorAss
     )
 
 
-def _tree_settings(params: BoostingParams) -> dict:
-    return {"featuresCol": _FEATURES, "maxDepth": params.depth, "featureSubsetStrategy": str(float(params.input_share))}
-
-
-def _boost_tree_by_tree(examples: DataFrame, vector: Column, params: BoostingParams) -> GBTClassificationModel:
-    learner = GBTClassifier(maxIter=params.trees, stepSize=params.learning_rate, **_tree_settings(params))
-    return learner.setSeed(params.seed).fit(materialize(examples).select(vector, "label"))
-
-
-def _boost_in_steps(examples: DataFrame, vector: Column, params: BoostingParams) -> GBTClassificationModel:
-    """Boost with ``GBTClassifier``'s loss, each step adding an unbagged forest instead of a single tree."""
-    learner = RandomForestRegressor(bootstrap=False, **_tree_settings(params))
-    descent = F.expr("4 * (label - 1 / (1 + exp(-2 * margin))) AS label")
-    state, forests = LatestState(examples.sparkSession), []
-    examples = examples.withColumn("margin", F.lit(0.0))
-    for grown in range(0, params.trees, params.trees_per_step):
-        size = min(params.trees_per_step, params.trees - grown)
-        examples = state.save(examples).select("*", vector)
-        forest = learner.setNumTrees(size).setSeed(params.seed + grown).fit(examples.select(_FEATURES, descent))
-        margin = F.col("margin") + F.col("prediction") * (size * params.learning_rate)
-        examples = forest.transform(examples).withColumn("margin", margin).drop(_FEATURES, "prediction")
-        forests.append(forest)
-    return _as_one_model(examples.sparkSession, forests, params)
-
-
-def _as_one_model(
-    spark: SparkSession, forests: Sequence[RandomForestRegressionModel], params: BoostingParams
-) -> GBTClassificationModel:
-    """Put all trees into a standard MLlib model, through a public constructor that Python does not wrap."""
-    jvm, new_array = spark._jvm, spark.sparkContext._gateway.new_array
-    trees = new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, params.trees)
-    for step, forest in enumerate(forests):
-        jvm.System.arraycopy(forest._java_obj.trees(), 0, trees, step * params.trees_per_step, forest.getNumTrees)
-    weights = new_array(jvm.double, params.trees)
-    jvm.java.util.Arrays.fill(weights, float(params.learning_rate))
-    constructor = jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    return GBTClassificationModel(constructor(f"boosted_{forests[0].uid}", trees, weights))
+def learner(params: BoostingParams, label: str) -> GBTClassifier:
+    """MLlib's boosting, set up for these parameters."""
+    trees = GBTClassifier(
+        labelCol=label,
+        maxIter=params.trees,
+        maxDepth=params.depth,
+        stepSize=params.learning_rate,
+        featureSubsetStrategy=str(float(params.input_share)),
+        seed=params.seed,
+        minWeightFractionPerNode=_MIN_LEAF_SHARE,
+    )
+    return trees.copy({trees.getParam(name): column for name, column in _MLLIB_COLUMNS.items()})
 
 
 def fit(
@@ -151,10 +124,10 @@ def fit(
     types = dict(rows.dtypes)
     numeric = {name: f"`{name}`" for name in inputs if types[name] not in ("string", "date")}
     filler, assembler = _preparation(numeric | dict(derived or {}))
-    examples = filler.transform(rows).select(*assembler.getInputCols(), F.col(label).alias("label"))
     vector = array_to_vector(F.array(*assembler.getInputCols())).alias(_FEATURES)
-
-    boost = _boost_in_steps if params.trees_per_step > 1 else _boost_tree_by_tree
-    trees = boost(examples, vector, params)
-    trees = trees.copy({trees.getParam(name): column for name, column in {**_MLLIB_COLUMNS, "labelCol": label}.items()})
+    # Thousands of passes follow, so the partitions are first evened out and sized by their bytes.
+    examples = filler.transform(rows).select(vector, label).hint("rebalance")
+    # MLlib checkpoints the margins there every few trees.
+    checkpoint_root(rows.sparkSession)
+    trees = learner(params, label).fit(examples)
     return BoostedModel(PipelineModel([filler, assembler, trees]), {name: types[name] for name in inputs}, params)

@@ -1,7 +1,7 @@
 """Choosing the match model's size on a validation split."""
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -12,33 +12,38 @@ from courtform.models.boosting import BoostingParams
 from courtform.models.features import LABEL, TRAIN, VALIDATION
 from courtform.session import side_by_side
 
-DEPTHS = (3, 5)
-LEARNING_RATES = (0.01, 0.025)
-TREE_COUNTS = (10, 20, 30)
 
+@dataclass(frozen=True)
+class Grid:
+    """The depths and learning rates to combine. Every tree count up to ``max_trees`` is tried with each pair."""
 
-def validation_losses(
-    rows: DataFrame,
-    inputs: Sequence[str],
-    depths: Sequence[int] = DEPTHS,
-    learning_rates: Sequence[float] = LEARNING_RATES,
-    tree_counts: Sequence[int] = TREE_COUNTS,
-) -> dict[BoostingParams, float]:
-    """The validation log loss of every combination, fitted on the train split. Test rows are never read.
+    depths: Sequence[int] = (2, 3, 5)
+    learning_rates: Sequence[float] = (0.05, 0.1, 0.3)
+    max_trees: int = 40
 
-    A boosted model contains all its shorter versions, so one fit per depth and rate serves every tree
-    count. The fits run side by side.
+    def edges(self, params: BoostingParams) -> list[str]:
+        """The settings in which a candidate lies at an end of the grid, so that a better one may lie beyond."""
+        at_edge = {
+            "depth": params.depth in (min(self.depths), max(self.depths)),
+            "learning_rate": params.learning_rate in (min(self.learning_rates), max(self.learning_rates)),
+            "trees": params.trees == self.max_trees,
+        }
+        return [name for name, reached in at_edge.items() if reached]
+
+
+def validation_losses(rows: DataFrame, inputs: Sequence[str], grid: Grid) -> dict[BoostingParams, float]:
+    """For each depth and rate, the tree count at which the validation log loss is lowest, and that loss.
+
+    Models are fitted on the train split, side by side; test rows are never read. A boosted model
+    contains all its shorter versions, so one fit gives the whole curve.
     """
     train, validation = (rows.where(F.col("split") == split) for split in (TRAIN, VALIDATION))
 
-    def losses(longest: BoostingParams) -> dict[BoostingParams, float]:
+    def lowest(longest: BoostingParams) -> tuple[BoostingParams, float]:
         model = boosting.fit(train, inputs, LABEL, longest)
+        curve = list(model.trees.evaluateEachIteration(model.vectorize(validation)))
         # MLlib reports twice the usual log loss.
-        after_each_tree = [loss / 2 for loss in model.trees.evaluateEachIteration(model.vectorize(validation))]
-        return {replace(longest, trees=count): after_each_tree[count - 1] for count in tree_counts}
-
-    grid = [
-        replace(boosting.COMPACT, trees=max(tree_counts), depth=depth, learning_rate=rate)
-        for depth, rate in product(depths, learning_rates)
-    ]
-    return {params: loss for found in side_by_side(rows.sparkSession, losses, grid) for params, loss in found.items()}
+        return replace(longest, trees=curve.index(min(curve)) + 1), min(curve) / 2
+
+    pairs = product(grid.depths, grid.learning_rates)
+    return dict(side_by_side(rows.sparkSession, lowest, [BoostingParams(grid.max_trees, *pair) for pair in pairs]))

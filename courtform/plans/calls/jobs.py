@@ -1,4 +1,8 @@
-"""Jobs over the logged calls to the scoring service. A call that was logged twice counts once."""
+"""Jobs over the logged calls to the scoring service. A call that was logged twice counts once.
+
+Scoring loads the champion from ``output_dir``, and fails if it has none. Called without an
+``output_dir``, a job first publishes a trial model in scratch space.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,10 +10,10 @@ from courtform.models import scoring
 from courtform.models.features import LABEL
 from courtform.plans.datasets.jobs import model_feature_table
 from courtform.plans.inputs import clean_results
-from courtform.plans.training.champion import load_champion
+from courtform.plans.training.champion import load_champion, publish_trial_model
 from courtform.sources import payloads
 from courtform.sources.input_tables import load
-from courtform.storage.scratch import materialize, output_folder
+from courtform.storage.scratch import materialize
 from courtform.storage.tables import replace_output, write_table
 
 
@@ -24,8 +28,8 @@ def _split_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def _answer_backlog(
     spark: SparkSession, data_dir: str, calls: DataFrame, output_dir: str | None, form: str
 ) -> DataFrame:
-    output_dir = output_folder(spark, output_dir)
-    answers = materialize(scoring.answer(calls, load_champion(spark, data_dir, output_dir)))
+    output_dir = output_dir or publish_trial_model(spark, data_dir)
+    answers = materialize(scoring.answer(calls, load_champion(spark, output_dir)))
     replace_output(scoring.responses(answers), f"{output_dir}/{form}_responses", "json")
     write_table(scoring.rejected_calls(answers), f"{output_dir}/{form}_quarantine")
     return answers.select("request_id", "status", "records", "predictions")

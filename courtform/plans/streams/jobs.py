@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from courtform.incremental.matches import MATCHES, merge_updates
-from courtform.plans.training.champion import load_champion
+from courtform.plans.training.champion import load_champion, publish_trial_model
 from courtform.schemas import MATCH_COLUMNS
 from courtform.storage.scratch import output_folder
 from courtform.streaming import calls, summaries
@@ -42,7 +42,7 @@ def stream_request_traffic(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score calls with the champion as they arrive, without losing or repeating an answer across restarts."""
-    output_dir = output_folder(spark, output_dir)
-    score = partial(calls.score_calls, load_champion(spark, data_dir, output_dir))
+    output_dir = output_dir or publish_trial_model(spark, data_dir)
+    score = partial(calls.score_calls, load_champion(spark, output_dir))
     store = replay(spark, data_dir, "record_requests", f"{output_dir}/live_predictions", score)
     return store.read(calls.PREDICTIONS).drop("sent_at")

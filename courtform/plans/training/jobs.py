@@ -1,20 +1,30 @@
-"""Jobs that train models, measure them and forecast with them."""
+"""Jobs that train models, measure them and forecast with them.
 
-from dataclasses import asdict
+Those that use the champion load it from ``output_dir``, and fail if it has none. Called without an
+``output_dir``, they first publish a trial model in scratch space.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtform.models import boosting, evaluation, features, forecasting, scoring, tuning
-from courtform.models.boosting import COMPACT, BoostedModel, BoostingParams
-from courtform.models.features import LABEL, TEST, TRAIN
+from courtform.models import evaluation, features, forecasting, scoring, tuning
+from courtform.models.boosting import COMPACT, FULL, BoostingParams
+from courtform.models.features import LABEL, TEST
 from courtform.models.registry import ModelRegistry
 from courtform.plans.datasets import jobs as datasets
 from courtform.plans.inputs import clean_results
-from courtform.plans.training.champion import load_champion, match_models
+from courtform.plans.training import retraining
+from courtform.plans.training.champion import (
+    fit_on_train_rows,
+    load_champion,
+    publish,
+    publish_trial_model,
+    save_metrics,
+)
+from courtform.schemas import MATCH_KEY
 from courtform.sources.input_tables import load
 from courtform.storage.scratch import materialize, output_folder
-from courtform.storage.tables import read_table, write_table
+from courtform.storage.tables import write_table
 
 
 def _split_features(spark: SparkSession, data_dir: str, validation_share: float = 0.0) -> DataFrame:
@@ -22,46 +32,32 @@ def _split_features(spark: SparkSession, data_dir: str, validation_share: float
     return materialize(features.with_split(table, validation_share=validation_share))
 
 
-def _fit(table: DataFrame, params: BoostingParams) -> BoostedModel:
-    return boosting.fit(table.where(F.col("split") == TRAIN), features.select_inputs(table), LABEL, params)
-
-
-def _save_metrics(scored: DataFrame, params: BoostingParams, path: str) -> DataFrame:
-    settings = {name: F.lit(value) for name, value in asdict(params).items()}
-    return write_table(evaluation.accuracy_report(scored).withColumns(settings), path).drop(*settings)
-
-
 def rank_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often the better-ranked player wins per season and level: the yardstick for any model."""
     return evaluation.rank_baseline(clean_results(spark, data_dir), ["tourney_year", "tourney_level"])
 
 
 def train_match_model(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    params: BoostingParams = boosting.FULL,
-    dataset_path: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: BoostingParams = FULL
 ) -> DataFrame:
-    """Train the full match model, record its balance and accuracy, and publish it as the new champion.
+    """Train the full match model, record its balance and accuracy, and publish it as the new champion."""
+    return publish(spark, data_dir, output_folder(spark, output_dir), params)
+
 
-    It reads the saved match-level table at ``dataset_path``, or else first saves one from the results.
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: BoostingParams | None = None
+) -> DataFrame:
+    """Retrain with the updates, promote the new version only if it beats the champion, and score the new matches.
+
+    A fifth of the matches that the updates add is held out to compare the log loss of both. For every
+    added match, ``chance_v1`` is the old version's probability for the winner and ``chance_v2`` the new
+    one's. The parameters default to the champion's, or to compact ones if there is none yet.
     """
     output_dir = output_folder(spark, output_dir)
-    if dataset_path:
-        dataset = read_table(spark, dataset_path)
-    else:
-        dataset = write_table(datasets.match_dataset(spark, data_dir), f"{output_dir}/match_dataset")
-    table = features.with_split(features.feature_table(dataset))
-    model = _fit(table, params)
-
-    shown = ["row_id", "player_1", "player_2", LABEL, "split", "probability", "prediction"]
-    scored = model.predict(table).select(*shown, "player_rank", "opponent_rank")
-    scored = write_table(scored, f"{output_dir}/training_predictions")
-    report = _save_metrics(scored, params, f"{output_dir}/training_metrics")
-    registry = match_models(spark, output_dir)
-    registry.promote(registry.save(model, {f"{row.split}_accuracy": row.accuracy for row in report.collect()}))
-    return scored.select(*shown)
+    served = retraining.serve(retraining.challenge(spark, data_dir, output_dir, params), output_dir)
+    return served.select(
+        *MATCH_KEY, "winner_id", "loser_id", "split", "chance_v1", "chance_v2", "champion_version", "served_chance"
+    )
 
 
 def evaluate_match_model(
@@ -69,30 +65,38 @@ def evaluate_match_model(
 ) -> DataFrame:
     """Fit a match model without publishing it, and save its balance and accuracy on train and test rows."""
     table = _split_features(spark, data_dir)
-    scored = _fit(table, params).predict(table)
-    return _save_metrics(scored, params, f"{output_folder(spark, output_dir)}/evaluation_metrics")
+    scored = fit_on_train_rows(table, params).predict(table)
+    return save_metrics(scored, params, f"{output_folder(spark, output_dir)}/evaluation_metrics")
+
 
+def tune_match_model(spark: SparkSession, data_dir: str, grid: tuning.Grid = tuning.Grid()) -> DataFrame:
+    """Compare depths and rates, each at its best tree count, on a validation split; then test the chosen one.
 
-def tune_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare depths, rates and tree counts on a validation split; only the chosen one gets a test accuracy."""
+    ``at_grid_edge`` names the settings in which a candidate is at an end of the grid. If the chosen one
+    has any, run again with a grid that goes further that way.
+    """
     table = _split_features(spark, data_dir, validation_share=features.TEST_SHARE)
-    losses = tuning.validation_losses(table, features.select_inputs(table))
+    losses = tuning.validation_losses(table, features.select_inputs(table), grid)
     best = min(losses, key=losses.get)
-    scored = _fit(table, best).predict(table.where(F.col("split") == TEST))
+    scored = fit_on_train_rows(table, best).predict(table.where(F.col("split") == TEST))
     tested = evaluation.accuracy_report(scored).selectExpr(
         "true AS chosen", "accuracy AS test_accuracy", "baseline_accuracy AS test_baseline_accuracy"
     )
     candidates = spark.createDataFrame(
-        [(params.depth, params.learning_rate, params.trees, loss, params == best) for params, loss in losses.items()],
-        "depth int, learning_rate double, trees int, validation_log_loss double, chosen boolean",
+        [
+            (params.depth, params.learning_rate, params.trees, loss, ",".join(grid.edges(params)), params == best)
+            for params, loss in losses.items()
+        ],
+        "depth int, learning_rate double, trees int, validation_log_loss double, at_grid_edge string, chosen boolean",
     )
     return candidates.join(tested, "chosen", "left").select(*candidates.columns, *tested.columns[1:])
 
 
-def model_input_importance(spark: SparkSession, data_dir: str, params: BoostingParams = COMPACT) -> DataFrame:
-    """Show what each of the 39 inputs adds to the match model, and which could not be trusted in real use."""
-    table = _split_features(spark, data_dir)
-    return evaluation.input_importance(_fit(table, params), table.where(F.col("split") == TEST))
+def model_input_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show what each of the 39 inputs adds to the champion, and which could not be trusted in real use."""
+    champion = load_champion(spark, output_dir or publish_trial_model(spark, data_dir))
+    table = features.with_split(datasets.model_feature_table(spark, data_dir))
+    return evaluation.input_importance(champion, materialize(table.where(F.col("split") == TEST)))
 
 
 def score_with_saved_model(
@@ -104,7 +108,7 @@ def score_with_saved_model(
     """
     registry_path = f"{output_folder(spark, output_dir)}/reloaded_model"
     table = _split_features(spark, data_dir)
-    model = _fit(table, params)
+    model = fit_on_train_rows(table, params)
     registry = ModelRegistry(spark, registry_path)
     registry.promote(registry.save(model))
 
@@ -117,11 +121,10 @@ def score_with_saved_model(
 
 def predict_upcoming_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the champion's forecast for every drawn match whose two players are known."""
-    output_dir = output_folder(spark, output_dir)
+    output_dir = output_dir or publish_trial_model(spark, data_dir)
+    champion = load_champion(spark, output_dir)
     forecasts = scoring.forecast_fixtures(
-        load(spark, data_dir, "upcoming_matches"),
-        datasets.upcoming_match_features(spark, data_dir),
-        load_champion(spark, data_dir, output_dir),
+        load(spark, data_dir, "upcoming_matches"), datasets.upcoming_match_features(spark, data_dir), champion
     )
     return write_table(forecasts, f"{output_dir}/forecasts")
 

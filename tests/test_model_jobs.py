@@ -3,6 +3,7 @@
 import json
 import math
 from collections import defaultdict
+from dataclasses import asdict
 from functools import partial
 from statistics import fmean
 
@@ -10,13 +11,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from courtform.models import boosting, forecasting
+from courtform.models import boosting, forecasting, tuning
+from courtform.models.registry import ModelRegistry
 from courtform.plans.calls import jobs as call_jobs
 from courtform.plans.datasets import jobs as datasets
+from courtform.plans.inputs import WithStages
 from courtform.plans.streams.jobs import stream_score_requests
-from courtform.plans.training import jobs
+from courtform.plans.training import jobs, retraining
 from courtform.plans.training.champion import load_champion, match_models
-from courtform.schemas import MODEL_INPUTS
+from courtform.plans.updates.jobs import merge_match_updates
+from courtform.schemas import MATCH_KEY, MODEL_INPUTS
 from courtform.storage.scratch import materialize
 from courtform.storage.store import TableStore
 from courtform.storage.tables import read_table
@@ -24,6 +28,8 @@ from courtform.streaming import calls, runner
 from tests import by_hand, samples
 from tests.checks import JobRuns, assert_same_rows, input_rows, rows_of, sql_result
 
+GRID = tuning.Grid(depths=(2, 3), learning_rates=(0.1, 0.3), max_trees=6)
+
 
 @pytest.fixture(scope="module")
 def published(tmp_path_factory):
@@ -31,30 +37,34 @@ def published(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def trained(tmp_path_factory):
-    return str(tmp_path_factory.mktemp("trained"))
+def training(spark, data_dir, published):
+    return jobs.train_match_model(spark, data_dir, str(published), boosting.COMPACT).toArrow()
+
+
+@pytest.fixture(scope="module")
+def champion(spark, published, training):
+    return load_champion(spark, str(published))
 
 
 @pytest.fixture(scope="module")
-def champion(spark, data_dir, published):
-    return load_champion(spark, data_dir, str(published))
+def saved(tmp_path_factory):
+    return tmp_path_factory.mktemp("saved")
 
 
 @pytest.fixture(scope="module")
-def runs(spark, data_dir, published, trained, champion):
+def runs(spark, data_dir, published, saved, training):
+    with_dataset = WithStages(data_dir, match_dataset=str(published / "match_dataset"))
     with JobRuns() as started:
-        started.start(jobs.train_match_model, jobs.train_match_model, spark, data_dir, trained, boosting.COMPACT)
+        for job in (jobs.retrain_and_promote, jobs.evaluate_match_model, jobs.train_pre_match_model):
+            started.start(job, job, spark, data_dir, str(saved))
+        started.start(jobs.tune_match_model, jobs.tune_match_model, spark, with_dataset, GRID)
+        for job in (jobs.score_with_saved_model, jobs.walk_forward_backtest, jobs.tournament_favourites):
+            started.start(job, job, spark, with_dataset)
         for job in (
-            *(jobs.tune_match_model, jobs.evaluate_match_model, jobs.score_with_saved_model),
-            jobs.model_input_importance,
-            *(jobs.train_pre_match_model, jobs.walk_forward_backtest, jobs.tournament_favourites),
-        ):
-            started.start(job, job, spark, data_dir)
-        for job in (
-            *(stream_score_requests, jobs.predict_upcoming_matches),
+            *(stream_score_requests, jobs.predict_upcoming_matches, jobs.model_input_importance),
             *(call_jobs.score_record_requests, call_jobs.score_split_requests),
         ):
-            started.start(job, job, spark, data_dir, str(published))
+            started.start(job, job, spark, with_dataset, str(published))
         yield started
 
 
@@ -88,19 +98,55 @@ def _assert_keeps_up_with_the_ranking(scored: list[dict], labelled: dict) -> flo
     return accuracy
 
 
-def test_training_publishes_a_champion_with_its_accuracy(spark, runs, labelled, trained):
-    scored = rows_of(runs[jobs.train_match_model])
+def test_training_publishes_a_champion_with_its_accuracy(spark, training, labelled, published, champion):
+    scored = rows_of(training)
     assert {row["row_id"]: row["split"] for row in scored} == {key: row["split"] for key, row in labelled.items()}
     assert all(row["prediction"] == (row["probability"] > 0.5) for row in scored)
     accuracy = _assert_keeps_up_with_the_ranking([row for row in scored if row["split"] == "test"], labelled)
 
-    registry = match_models(spark, trained)
+    registry = match_models(spark, str(published))
     card = registry.card(registry.champion_version)
     assert (list(card["inputs"]), card["metrics"]["test_accuracy"]) == (list(MODEL_INPUTS), pytest.approx(accuracy))
+    assert champion.trees.numFeatures == 39
+
+
+@pytest.mark.parametrize(
+    "job",
+    [call_jobs.score_record_requests, stream_score_requests, jobs.predict_upcoming_matches, jobs.model_input_importance],
+)
+def test_a_folder_without_a_champion_is_an_error_and_trains_nothing(spark, data_dir, tmp_path, job):
+    with pytest.raises(LookupError, match="No model has been promoted"):
+        job(spark, data_dir, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+def test_retraining_serves_the_version_with_the_lower_test_loss(spark, runs, data_dir, saved):
+    scored = runs[jobs.retrain_and_promote]
+    added = [
+        {name: row[name] for name in (*MATCH_KEY, "winner_id", "loser_id")}
+        for row in rows_of(sql_result(merge_match_updates, data_dir))
+        if row["origin"] == "new" and row["tourney_date"].year >= 1991 and row["tourney_level"] in tuple("GFMA")
+        if "Laver Cup" not in (row["tourney_name"] or "")
+    ]
+    assert_same_rows(scored.select(list(added[0])), added)
+
+    tested = [row for row in rows_of(scored) if row["split"] == "test"]
+    assert len(tested) / len(added) == pytest.approx(0.2, abs=1.6 / math.sqrt(len(added)))
+    losses = [fmean(-math.log(row[f"chance_v{version}"]) for row in tested) for version in (1, 2)]
+    better = 2 if losses[1] < losses[0] else 1
+    assert all((row["champion_version"], row["served_chance"]) == (better, row[f"chance_v{better}"]) for row in tested)
+    registry = match_models(spark, str(saved))
+    assert [registry.card(version)["metrics"]["test_log_loss"] for version in (1, 2)] == pytest.approx(losses)
+
+
+@pytest.mark.parametrize(("new", "old", "promoted"), [(0.5, 0.6, True), (0.6, 0.6, False), (None, None, False)])
+def test_only_a_lower_loss_wins_promotion(new, old, promoted):
+    assert retraining.is_better({"test_log_loss": new}, {"test_log_loss": old}) == promoted
 
 
-def test_evaluation(runs, labelled):
+def test_evaluation(runs, labelled, saved):
     report = rows_of(runs[jobs.evaluate_match_model])
+    assert_same_rows(pq.read_table(saved / "evaluation_metrics"), [row | asdict(boosting.COMPACT) for row in report])
     assert sorted(row["split"] for row in report) == ["test", "train"]
     for row in report:
         rows = [match for match in labelled.values() if match["split"] == row["split"]]
@@ -122,7 +168,8 @@ def test_tuning_tests_only_the_best_candidate(runs):
     best, *others = sorted(rows_of(runs[jobs.tune_match_model]), key=lambda row: row["validation_log_loss"])
     assert best["chosen"] and best["validation_log_loss"] < math.log(2)
     assert best["test_accuracy"] >= best["test_baseline_accuracy"] - 0.03
-    assert [(row["chosen"], row["test_accuracy"]) for row in others] == [(False, None)] * 11
+    assert [(row["chosen"], row["test_accuracy"]) for row in others] == [(False, None)] * 3
+    assert ("trees" in best["at_grid_edge"]) == (best["trees"] == GRID.max_trees)
 
 
 def test_importance_covers_every_input_and_flags_hindsight(runs):
@@ -133,13 +180,14 @@ def test_importance_covers_every_input_and_flags_hindsight(runs):
     assert {row["input_name"] for row in report if row["is_identifier"]} == {"player_1", "player_2"}
 
 
-def test_pre_match_forecasts_of_the_latest_two_seasons(runs, winners_by_season):
+def test_pre_match_forecasts_of_the_latest_two_seasons(spark, runs, winners_by_season, saved):
     credits = {key: credit for season in list(winners_by_season.values())[-2:] for key, credit in season.items()}
     chances = {row["row_id"]: row["winner_chance"] for row in rows_of(runs[jobs.train_pre_match_model])}
     assert chances.keys() == credits.keys()
     assert all(0 < chance < 1 for chance in chances.values())
     assert fmean(-math.log(chance) for chance in chances.values()) < 0.69
     assert fmean(chance > 0.5 for chance in chances.values()) >= fmean(credits.values()) - 0.03
+    assert ModelRegistry(spark, str(saved / "pre_match_model")).load(1).params == forecasting.PRE_MATCH_PARAMS
 
 
 def test_backtest(runs, winners_by_season):
@@ -238,13 +286,14 @@ def test_the_stream_agrees_with_scoring_everything_at_once(spark, runs, data_dir
     assert match_models(spark, str(published)).champion_version == 1
 
 
-def test_the_stream_answers_once_despite_a_stop_and_repeated_calls(spark, champion, awkward_dir, tmp_path):
+def test_the_stream_answers_once_despite_a_stop_repeats_and_an_old_file(spark, champion, awkward_dir, tmp_path):
     rows, inbox, store_path = input_rows(awkward_dir, "record_requests"), tmp_path / "inbox", str(tmp_path / "store")
     inbox.mkdir()
     score = partial(calls.score_calls, champion)
 
     def deliver_and_run(name: str, delivered: list[dict], handler) -> None:
         pq.write_table(samples.arrow_table("record_requests", delivered), inbox / f"{name}.parquet")
+        samples.backdate(inbox / f"{name}.parquet", days=30 * (name == "all"))
         runner.start(runner.read_stream(spark, str(inbox), "record_requests"), store_path, handler).awaitTermination()
 
     def score_and_stop(*batch):

@@ -1,17 +1,18 @@
 """Fitting, saving and applying boosted trees, on a table with a planted rule."""
 
-from dataclasses import replace
+import inspect
 
 import pytest
 from pyspark.sql import functions as F
 
-from courtform.models import boosting, evaluation
+from courtform.models import boosting, evaluation, tuning
 from courtform.models.boosting import BoostingParams
 from courtform.models.registry import ModelRegistry
+from courtform.plans.training.jobs import train_match_model
 from tests.checks import assert_same_rows, rows_of
 
 INPUTS = ["player_rank", "opponent_rank", "noise", "never_known"]
-SMALL = BoostingParams(trees=12, depth=4, learning_rate=0.05, trees_per_step=5)
+SMALL = BoostingParams(trees=12, depth=4, learning_rate=0.05)
 
 
 @pytest.fixture(scope="module")
@@ -36,19 +37,33 @@ def _held_out_accuracy(model, planted) -> float:
     return model.predict(planted.where("id >= 2000")).agg(F.expr("avg(int(prediction = winner))")).first()[0]
 
 
-def test_the_full_model_has_the_standard_size():
-    assert replace(boosting.FULL, trees_per_step=1) == BoostingParams(1000, 5, 0.01, 0.5, 42)
+def test_the_training_job_boosts_a_thousand_rounds_by_default():
+    learner = boosting.learner(inspect.signature(train_match_model).parameters["params"].default, "winner")
+    settings = [learner.getOrDefault(name) for name in ("maxIter", "maxDepth", "stepSize", "featureSubsetStrategy", "seed")]
+    assert (settings, learner.getLossType()) == ([1000, 5, 0.01, "0.5", 42], "logistic")
 
 
-def test_boosting_in_steps_learns_the_rule_with_the_stated_trees(model, planted):
-    assert model.trees.treeWeights == [SMALL.learning_rate] * SMALL.trees
-    assert max(tree.depth for tree in model.trees.trees) == SMALL.depth
+def test_boosting_learns_the_rule_with_the_stated_trees(model, planted):
+    trees = model.trees
+    assert (trees.getMaxIter(), trees.getStepSize(), trees.numFeatures) == (SMALL.trees, SMALL.learning_rate, len(INPUTS))
+    assert trees.treeWeights[1:] == [SMALL.learning_rate] * (SMALL.trees - 1)
+    assert max(tree.depth for tree in trees.trees) == SMALL.depth
     assert _held_out_accuracy(model, planted) > 0.9
 
 
-def test_boosting_tree_by_tree_learns_the_rule(planted):
-    model = boosting.fit(planted.where("id < 2000"), INPUTS, "winner", replace(SMALL, trees_per_step=1))
-    assert _held_out_accuracy(model, planted) > 0.9
+def test_tuning_prefers_a_small_model_for_a_simple_noisy_rule(spark):
+    rows = spark.range(1200, numPartitions=2).selectExpr(
+        "id % 2 AS signal",
+        *(f"hash(id, {number}) AS noise{number}" for number in range(4)),
+        "int(IF(pmod(hash(id), 4) = 0, 1 - id % 2, id % 2)) AS winner",
+        "IF(id < 400, 'train', 'validation') AS split",
+    )
+    grid = tuning.Grid(depths=(1, 5), learning_rates=(0.3,), max_trees=6)
+    losses = tuning.validation_losses(rows, rows.columns[:5], grid)
+    best = min(losses, key=losses.get)
+    assert (best.depth, len(losses)) == (1, 2)
+    assert all(params.trees < grid.max_trees for params in losses if params.depth == 5)
+    assert tuning.Grid().edges(BoostingParams(40, 3, 0.3)) == ["learning_rate", "trees"]
 
 
 def test_inputs_bind_by_name_and_may_come_as_text(model, planted):
@@ -63,8 +78,17 @@ def test_importance_finds_the_inputs_that_matter(model, planted):
     report = {row["input_name"]: row for row in rows_of(importance)}
     assert {report[name]["place"] for name in ("player_rank", "opponent_rank")} == {1, 2}
     assert sum(row["importance"] for row in report.values()) == pytest.approx(1)
-    assert report["player_rank"]["accuracy_change_if_withheld"] < -0.2
-    assert report["never_known"]["accuracy_change_if_withheld"] == 0
+    assert report["player_rank"]["accuracy_change_if_shuffled"] < -0.2
+    assert abs(report["noise"]["accuracy_change_if_shuffled"]) < 0.01
+    assert report["never_known"]["accuracy_change_if_shuffled"] == 0
+
+
+def test_importance_puts_a_planted_leak_first(planted):
+    leaking = planted.withColumn("minutes", 60 + 30 * F.col("winner"))
+    model = boosting.fit(leaking.where("id < 2000"), [*INPUTS, "minutes"], "winner", BoostingParams(2, 2, 0.1, 1.0))
+    first = evaluation.input_importance(model, leaking.where("id >= 2000")).where("place = 1").first()
+    assert (first.input_name, first.known_before_play) == ("minutes", False)
+    assert first.accuracy_change_if_shuffled == pytest.approx(-0.5, abs=0.06)
 
 
 def test_the_champion_is_whichever_version_was_promoted_last(spark, model, planted, tmp_path):

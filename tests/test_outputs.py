@@ -11,6 +11,7 @@ from courtform.operators.tournament_datasets import MEASURES
 from courtform.plans.catalog import all_jobs
 from courtform.plans.datasets.jobs import tournament_dataset
 from courtform.plans.exploration.jobs import exploration_report
+from courtform.plans.inputs import WithStages
 from courtform.plans.quality.jobs import clean_matches, drop_sparse_columns
 from courtform.plans.rankings.jobs import weeks_at_number_one
 from courtform.plans.training.jobs import train_match_model
@@ -40,6 +41,18 @@ def test_an_impossible_date_stops_cleaning_even_in_a_row_that_would_be_dropped(s
     assert not (tmp_path / "output").exists()
 
 
+def test_feature_jobs_give_the_same_rows_from_the_saved_clean_table(spark, awkward_dir, tmp_path):
+    clean = clean_matches(spark, awkward_dir, str(tmp_path)).toArrow()
+    nulls = {row["column_name"]: row["null_count"] for row in rows_of(pq.read_table(tmp_path / "clean_matches_nulls"))}
+    assert nulls == {name: clean[name].null_count for name in clean.column_names}
+
+    saved = WithStages("unused", clean_matches=str(tmp_path / "clean_matches"))
+    for job in map(all_jobs().get, ("match_dataset", "player_snapshots")):
+        assert_same_rows(job(spark, saved), sql_result(job, awkward_dir))
+    with pytest.raises(FileNotFoundError, match="completely written"):
+        tournament_dataset(spark, WithStages(awkward_dir, clean_matches=str(tmp_path)))
+
+
 def test_the_dense_table_has_every_clean_row_and_just_the_kept_columns(spark, awkward_dir, tmp_path):
     report = drop_sparse_columns(spark, awkward_dir, str(tmp_path))
     kept = {row["column_name"] for row in rows_of(report) if row["kept"]}
@@ -71,12 +84,14 @@ def test_the_command_line_runs_a_job_and_saves_its_tables(spark, awkward_dir, tm
     assert ambiguous == set(pq.read_table(tmp_path / "ambiguous_tournament_ids")["tourney_id"].to_pylist())
 
 
-def test_imported_files_serve_as_input_tables(spark, tmp_path):
+def test_imported_files_serve_as_input_tables(spark, tmp_path, caplog):
     files, data = tmp_path / "files", str(tmp_path / "data")
     files.mkdir()
     header = "tourney_id,tourney_date,match_num,winner_id,winner_name,loser_id,w_1stIn"
     (files / "atp_matches_1995.csv").write_text(f"{header}\nT,19950102,1,7,Ana,8,40\n")
     (files / "atp_rankings_90s.csv").write_text("ranking_date,rank,player\n19950102,1,7\n19950109,1,7\n")
+    cli.main(["import", "--files", str(files), "--data", data])
+    assert "spell w_1stin in another case" in caplog.text
     cli.main(["import", "--files", str(files), "--data", data, "--ignore-case"])
 
     (match,) = input_rows(data, "tour_matches")
@@ -93,6 +108,7 @@ def test_a_table_prepared_from_files_can_be_trained_on(spark, tmp_path):
     cli.main(["prepare", "--files", str(files), "--output", stages])
 
     one_stump = BoostingParams(trees=1, depth=1, input_share=1.0)
-    scored = rows_of(train_match_model(spark, "unused", params=one_stump, dataset_path=f"{stages}/match_dataset"))
+    prepared = WithStages("unused", match_dataset=f"{stages}/match_dataset")
+    scored = rows_of(train_match_model(spark, prepared, params=one_stump))
     assert len(scored) == 200
     assert all(row["prediction"] == row["winner"] for row in scored)
