@@ -1,11 +1,11 @@
 """Finding benchmark items inside documents, in SQL functions alone and without shuffling any text.
 
-1. Windows. Every item is tried at every word position of every document. To share work between
-   positions and between items of similar length, a placement is fingerprinted on the item-sized window
-   that remains when its ends are trimmed to a grid, about 85% of it. An item has one fingerprint for
-   each way that it can lie on the grid, so a verbatim copy always meets one at distance 0.
+1. Windows. Every item is tried at every word position of every document. Placements share their work:
+   each is fingerprinted on the item-sized window that remains when it is trimmed to start at a multiple
+   of four words and to have one of 14 standard sizes. An item has a fingerprint for every such trimming,
+   so a verbatim copy always meets one at distance 0. An item beyond 64 words is covered by several windows.
 2. Multi-index hashing (Norouzi et al., 2012). Fingerprints are cut into four blocks. Two within the
-   radius agree within a quarter of it on some block, so the index lists each item fingerprint under
+   radius are within about a quarter of it on some block, so the index lists each item fingerprint under
    all such block values, and no window within the radius is missed.
 3. Verification. The similarity is the share of the item's shingles that its untrimmed placement holds.
    Shingles weigh less the more items have them, so shared instructions do not make a match.
@@ -17,32 +17,36 @@ from pyspark.sql import functions as F
 from courtform.functions.arrays import once
 from courtform.llm.documents import document_key, unused_name, with_result
 from courtform.llm.hamming import ball_size, flips
-from courtform.llm.window_prints import BITS, Counters
+from courtform.llm.window_prints import BITS, SIZES, with_features, with_fingerprints
 from courtform.operators.joins import attach
 from courtform.operators.sets import union_all
 from courtform.storage.scratch import materialize
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-RADIUS = 11
+RADIUS = 9
 # The index entries and shingles that are broadcast at once. A larger benchmark takes several passes.
 MAX_BROADCAST_ROWS = 4_000_000
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _BLOCKS = 4
 _BLOCK_BITS = BITS // _BLOCKS
-_GRID_STEPS_PER_ITEM = 6
-_MAX_STRIDE = 8
-_SEGMENT_WORDS = 8192
+_STRIDE = 4
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+    return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
+
+
+def block_radii(radius: int) -> list[int]:
+    """How far each block is searched. To exceed all of these, two fingerprints must exceed the radius."""
+    return [(radius - block) // _BLOCKS for block in range(_BLOCKS)]
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each distinct item with its words, its weighted shingles and the grid that suits its length."""
-    items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") >= max(shingle_words, 2))
+    """Each distinct item with its words and its weighted shingles."""
+    items = benchmark.select("item_id", _words().alias("words"))
+    items = items.where(F.size("words") >= max(shingle_words, _STRIDE + 1))
     items = items.distinct().withColumn("item", F.xxhash64("item_id", "words"))
     shingles = (
         items.selectExpr("item", "words", f"explode(sequence(1, size(words) - {shingle_words - 1})) AS start")
@@ -53,13 +57,13 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     weights = shingles.groupBy("shingle").agg(F.expr("ceil(1000000 / count(*)) AS weight"))
     weighted = attach(shingles, weights, "shingle").groupBy("item")
     profiles = weighted.agg(F.expr("collect_list(struct(shingle, weight)) AS shingles"), F.expr("sum(weight) AS total"))
-    grid = f"shiftleft(1, length(bin((size(words) - 1) DIV {_GRID_STEPS_PER_ITEM})) - 1)"
-    return items.join(profiles, "item").selectExpr("*", f"{grid} AS grid", f"least({grid}, {_MAX_STRIDE}) AS stride")
+    return items.join(profiles, "item")
 
 
 def _batches(items: DataFrame, radius: int, max_rows: int) -> list[DataFrame]:
     """The items in batches, each checked to need ``max_rows`` at most, or else to be a single item."""
-    rows = F.expr(f"sum(stride * {_BLOCKS * ball_size(_BLOCK_BITS, radius // _BLOCKS)}L + size(words)) AS rows")
+    keys = sum(ball_size(_BLOCK_BITS, own) for own in block_radii(radius))
+    rows = F.expr(f"sum({_STRIDE * keys} * (size(words) DIV {SIZES[-1]} + 2) + size(words)) AS rows")
     count = 1
     while True:
         sizes = items.groupBy(F.pmod("item", F.lit(count))).agg(rows, F.count("*").alias("items"))
@@ -70,69 +74,49 @@ def _batches(items: DataFrame, radius: int, max_rows: int) -> list[DataFrame]:
 
 
 def _block_keys(prints: DataFrame) -> DataFrame:
-    """A row for each block of a fingerprint. The key holds the window's shape, the block's number and its bits."""
+    """A row for each block of a fingerprint. The key holds the window's size, the block's number and its bits."""
     blocks = prints.withColumn("block", F.explode(F.lit(list(range(_BLOCKS)))))
     value = f"shiftright(fingerprint, block * {_BLOCK_BITS}) & {(1 << _BLOCK_BITS) - 1}"
-    return blocks.withColumn("key", F.expr(f"shiftleft(shape * {_BLOCKS}L + block, {_BLOCK_BITS}) | ({value})"))
+    return blocks.withColumn("key", F.expr(f"shiftleft(size * {_BLOCKS}L + block, {_BLOCK_BITS}) | ({value})"))
 
 
-def _item_index(placements: DataFrame, shapes: str, counters: Counters, radius: int) -> DataFrame:
-    trimmed = placements.withColumn("trimmed", once(F.expr("slice(words, phase + 1, size + 1)")))
-    counted = trimmed.withColumn("counts", once(F.expr(counters.running_counts("trimmed"))))
-    prints = counted.selectExpr(
-        "item",
-        "phase",
-        f"array_position({shapes}, struct(stride, size)) - 1 AS shape",
-        f"{counters.fingerprint('counts', '0', counters.place('size'), counters.tipping('size'))} AS fingerprint",
-    )
-    keys = _block_keys(prints).withColumn("flip", F.explode(flips(range(_BLOCK_BITS), radius // _BLOCKS)))
-    return keys.selectExpr("key ^ flip AS key", "fingerprint AS item_print", "item", "phase")
-
-
-def _window_prints(docs: DataFrame, shapes: str, counters: Counters, longest: int) -> DataFrame:
-    """Every window of every shape. Long texts are worked on in segments that overlap by the longest item."""
-    segments = (
-        docs.select(document_key().alias("document"), once(_words()).alias("words"))
-        .where("size(words) > 0")
-        .selectExpr("*", f"explode(sequence(0, size(words) - 1, {_SEGMENT_WORDS})) AS base")
-        .select("document", "base", once(F.expr(f"slice(words, base + 1, {_SEGMENT_WORDS + longest})")).alias("words"))
-        .where(F.size("words") > counters.cell)
-    )
+def _item_windows(items: DataFrame) -> DataFrame:
+    """For each way in which an item can lie between window starts, the windows that cover it from end to end."""
     return (
-        segments.withColumn("counts", once(F.expr(counters.running_counts("words"))))
-        .selectExpr("*", f"posexplode({shapes}) AS (shape, window)")
-        .where("window.size < size(words)")
-        .selectExpr("*", f"{counters.place('window.size')} AS span", f"{counters.tipping('window.size')} AS tipping")
-        .selectExpr("*", "explode(sequence(0, size(words) - 1 - window.size, window.stride)) AS start")
-        .selectExpr("*", f"{counters.place('start')} AS place")
-        .selectExpr("*", f"{counters.fingerprint('counts', 'place', 'place + span', 'tipping')} AS fingerprint")
+        items.selectExpr("item", "words", f"explode(sequence(0, {_STRIDE - 1})) AS phase")
+        .selectExpr("*", f"array_max(filter(array{SIZES}, fits -> phase + fits < size(words))) AS own_size")
+        .selectExpr("*", f"size(words) - 1 - own_size - (size(words) - 1 - own_size - phase) % {_STRIDE} AS last")
+        .selectExpr("*", f"explode(array_union(sequence(phase, last, {SIZES[-1] + 1}), array(last))) AS start")
     )
 
 
+def _item_index(windows: DataFrame, sizes: list[int], radius: int) -> DataFrame:
+    prints = with_fingerprints(with_features(windows), sizes).where("size = own_size")
+    flip = F.explode(F.array(*(flips(range(_BLOCK_BITS), own) for own in block_radii(radius)))[F.col("block")])
+    keys = _block_keys(prints).withColumn("flip", flip)
+    return keys.selectExpr("key ^ flip AS key", "fingerprint AS item_print", "item", "start AS skipped")
+
+
 def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     """The placements of a batch of items that lie within the radius, each with its exact similarity."""
-    placements = items.selectExpr("*", "explode(sequence(0, stride - 1)) AS phase")
-    placements = placements.selectExpr("*", "int((size(words) - 1 - phase) DIV grid * grid) AS size")
-    # There are at most eight shapes for each doubling of the item length.
-    found = sorted(placements.groupBy("stride", "size").agg(F.max(F.size("words"))).collect()) or [(1, 1, 2)]
-    strides, sizes, lengths = zip(*found)
-    shapes = f"array({', '.join(f'struct({stride} AS stride, {size} AS size)' for stride, size, _ in found)})"
-    counters = Counters.for_windows(max(sizes), min(strides))
-
-    probes = _block_keys(_window_prints(docs, shapes, counters, max(lengths)))
+    windows = _item_windows(items)
+    sizes = sorted(size for (size,) in windows.select("own_size").distinct().collect()) or [SIZES[0]]
+    texts = with_features(docs.select(document_key().alias("document"), once(_words()).alias("words")))
+    starts = texts.selectExpr("*", f"explode(sequence(0, size(features), {_STRIDE})) AS start")
     near = (
-        probes.join(F.broadcast(_item_index(placements, shapes, counters, radius)), "key")
+        _block_keys(with_fingerprints(starts, sizes))
+        .join(F.broadcast(_item_index(windows, sizes, radius)), "key")
         .withColumn("distance", F.expr("bit_count(fingerprint ^ item_print)"))
         .where(F.col("distance") <= radius)
         .join(F.broadcast(items.selectExpr("item", "item_id", "size(words) AS length", "shingles", "total")), "item")
-        .selectExpr("*", "greatest(start - phase, 0) AS first", "least(start - phase + length, size(words)) AS end")
+        .selectExpr("*", "greatest(start - skipped, 0) AS first", "least(start - skipped + length, size(words)) AS end")
         .withColumn("passage", once(F.expr("concat(' ', array_join(slice(words, first + 1, end - first), ' '), ' ')")))
     )
     return near.selectExpr(
         "document",
         "item_id",
         "aggregate(shingles, 0L, (held, s) -> held + IF(contains(passage, s.shingle), s.weight, 0L)) / total AS share",
-        "bigint(base + first) AS first_word",
+        "bigint(first) AS first_word",
         "bigint(end - first) AS n_words",
         "distance",
     )
@@ -162,7 +146,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **settings) -> Dat
     settings are ``min_similarity``, ``shingle_words``, ``radius`` and ``max_broadcast_rows``.
 
     Words are runs of letters and digits, so case, punctuation and line breaks hide nothing. Null and
-    empty texts match nothing, nor does an item shorter than one shingle. Repeated rows count once, a
+    empty texts match nothing, nor does an item under five words or one shingle. Repeated rows count once, a
     null id is reported as null, and an empty table on either side gives no rows.
     """
     best = F.expr("min(struct(-share AS loss, first_word, n_words, distance)) AS best")

@@ -1,6 +1,6 @@
 """Running totals inside an array, in SQL functions alone."""
 
-_CHUNK = 24
+_CHUNK = 12
 
 
 def running(count: str, start: str, step: str) -> str:

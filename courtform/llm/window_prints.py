@@ -1,65 +1,57 @@
-"""SimHash fingerprints of many windows of one word sequence, in SQL functions alone.
+"""SimHash fingerprints of all the windows that start at one word, in generated code alone.
 
-The features are the pairs of neighbouring words. Their hashes are added up once into running counts
-per bit, so a window of any size costs one subtraction. Several counters share a 64-bit number: with
-counters of ``width`` bits, sum number s counts the hash bits s, s + width, s + 2 * width and so on.
+The features of a window are its pairs of neighbouring words. Each window extends the next shorter one,
+so one pass over the longest gives them all. Nine counters share a 64-bit number: sum number s counts
+the hash bits s, s + 7, s + 14 and so on.
 """
 
-from typing import NamedTuple
+from collections.abc import Sequence
+from itertools import pairwise
 
-from courtform.llm.scans import running
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-BITS = 60
-
-# The counter widths that fit all the fingerprint's bits below the sign bit.
-_WIDTHS = (7, 9, 10, 12, 15, 20, 30)
-
-
-class Counters(NamedTuple):
-    """Running counts at every ``cell`` features. They wrap around below the top bit of each counter."""
-
-    width: int
-    cell: int
-
-    @classmethod
-    def for_windows(cls, longest: int, cell: int) -> "Counters":
-        """The narrowest counters that tell apart all counts in windows of up to ``longest`` features."""
-        return cls(next(width for width in _WIDTHS if longest < 1 << width - 1), cell)
-
-    @property
-    def _ones(self) -> int:
-        return sum(1 << bit for bit in range(0, BITS, self.width))
+from courtform.functions.arrays import once
 
-    @property
-    def _tops(self) -> int:
-        return self._ones << self.width - 1
-
-    def running_counts(self, words: str) -> str:
-        """SQL for the counts before the first cell and after each. The words must be more than a cell."""
-        cell = [f"get({words}, turn * {self.cell} + {ahead})" for ahead in range(self.cell + 1)]
-        hashes = ", ".join(f"xxhash64({cell[at]}, {cell[at + 1]}) AS hash{at}" for at in range(self.cell))
-
-        def advanced(shift: int) -> str:
-            votes = " + ".join(f"(shiftright(cell.hash{at}, {shift}) & {self._ones}L)" for at in range(self.cell))
-            return f"(get(total, {shift}) + {votes}) & {self._tops - self._ones}L"
-
-        # The transform only names the cell's hashes, so that each is computed once.
-        step = f"transform(array(struct({hashes})), cell -> array({', '.join(map(advanced, range(self.width)))}))[0]"
-        return f"flatten({running(f'int((size({words}) - 1) DIV {self.cell})', f'array_repeat(0L, {self.width})', step)})"
-
-    def place(self, features: str) -> str:
-        """SQL for where the running counts hold the state after so many features, a multiple of the cell."""
-        return f"shiftright({features}, {self.cell.bit_length() - 1}) * {self.width}"
-
-    def tipping(self, size: str) -> str:
-        """SQL for what, added to the counts of a window, sets the top bit of those that exceed half its size."""
-        return f"({(1 << self.width - 1) - 1} - shiftright({size}, 1)) * {self._ones}L"
-
-    def fingerprint(self, counts: str, first: str, last: str, tipping: str) -> str:
-        """SQL for the SimHash of the window between two places of the running counts."""
-        majorities = " | ".join(
-            f"shiftright((((get({counts}, {last} + {shift}) | {self._tops}L) - get({counts}, {first} + {shift})"
-            f" & {self._tops - self._ones}L) + {tipping}) & {self._tops}L, {self.width - 1 - shift})"
-            for shift in range(self.width)
-        )
-        return f"coalesce({majorities}, 0L) & {(1 << BITS) - 1}L"
+BITS = 60
+# The window sizes in features. They are odd, so that no bit is ever tied, and fit a counter.
+SIZES = (1, 3, 5, 7, 9, 11, 15, 19, 23, 31, 39, 47, 55, 63)
+
+_WIDTH = 7
+_ONES = sum(1 << bit for bit in range(0, BITS, _WIDTH))
+_TOPS = _ONES << _WIDTH - 1
+_FEATURES_PER_STEP = 8
+
+
+def with_features(rows: DataFrame) -> DataFrame:
+    """Add ``features``, the hash of each of the ``words`` together with the next."""
+    return rows.withColumn("features", once(F.expr("transform(words, (word, at) -> xxhash64(word, get(words, at + 1)))")))
+
+
+def _majorities(size: int) -> str:
+    """SQL for the fingerprint. What is added to each counter reaches its top bit just if it is over half the size."""
+    tipping = ((1 << _WIDTH - 1) - 1 - size // 2) * _ONES
+    bits = (f"shiftright((votes{shift} + {tipping}L) & {_TOPS}L, {_WIDTH - 1 - shift})" for shift in range(_WIDTH))
+    return f"({' | '.join(bits)}) & {(1 << BITS) - 1}L"
+
+
+def with_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Repeat each row for every window ``size`` that fits from its ``start`` on, with the ``fingerprint``.
+
+    The rows come from ``with_features``, and the sizes are ascending ones of ``SIZES``.
+    """
+    kept, prints, shifts = rows.columns, [], range(_WIDTH)
+    rows = rows.selectExpr("*", *(f"0L AS votes{shift}" for shift in shifts))
+    for first, end in pairwise(sorted({0, *sizes, *range(_FEATURES_PER_STEP - 1, sizes[-1], _FEATURES_PER_STEP)})):
+        added = range(first, end)
+        rows = rows.selectExpr("*", *(f"coalesce(get(features, start + {at}), 0L) AS hash{at}" for at in added))
+        votes = (" + ".join(f"(shiftright(hash{at}, {shift}) & {_ONES}L)" for at in added) for shift in shifts)
+        rows = rows.selectExpr(*kept, *prints, *(f"votes{by} + {more} AS votes{by}" for by, more in enumerate(votes)))
+        # The generator also ends a method of the generated code, which keeps each small enough for the JVM to compile.
+        rows = rows.withColumn(f"print{end}", once(F.expr(_majorities(end))))
+        prints.append(f"print{end}")
+    return (
+        rows.selectExpr(*kept, f"posexplode(array({', '.join(f'print{size}' for size in sizes)})) AS (size, fingerprint)")
+        .withColumn("size", F.get(F.lit(list(sizes)), F.col("size")))
+        .where("start + size < size(words)")
+    )
