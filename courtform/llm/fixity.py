@@ -32,7 +32,7 @@ def merkle_trees(records: DataFrame, range_bytes: Sequence[int] = RANGE_BYTES) -
     nodes, levels = records.select(columns).dropna(subset=[*_FILE, "offset"]).distinct(), []
     for level, span in enumerate([*range_bytes, None, None]):
         parent = F.expr(f"offset - offset % {span}" if span else "0L")
-        levels.append(materialize(nodes.withColumns({"level": F.lit(level), "parent": parent})))
+        levels.append(materialize(nodes.withColumn("parent", parent)).withColumn("level", F.lit(level)))
         children = "transform(sort_array(collect_list(struct(offset, digest))), c -> c.offset || ':' || c.digest)"
         nodes = levels[-1].groupBy(*_FILE, F.col("parent").alias("offset")).agg(
             F.sum("length").alias("length"),
@@ -59,7 +59,9 @@ def compare_roots(trees: DataFrame, replicas: Sequence[str], height: int = len(R
 def _mismatched_records(trees: DataFrame, replicas: Sequence[str], height: int) -> DataFrame:
     suspects = _compared(trees.where(F.col("level") == height), replicas).where("NOT agree")
     for level in reversed(range(height)):
-        parents = suspects.selectExpr("archive", "offset AS parent")
+        parents = materialize(suspects.selectExpr("archive", "offset AS parent"))
+        if parents.isEmpty():
+            return suspects.limit(0)
         children = attach(trees.where(F.col("level") == level), parents, ["archive", "parent"], "left_semi")
         suspects = _compared(children, replicas).where("NOT agree")
     return suspects
@@ -76,7 +78,8 @@ def locate_damage(
     ``found_digest`` follow. A lost archive has all its records missing; equal replicas give no rows.
     ``height`` is the level of the roots.
     """
-    majority = f"get(filter(sequence(0, {len(replicas) - 1}), r -> 2 * size(filter(held, h -> h <=> held[r])) > size(held)), 0)"
+    has_majority = "2 * size(filter(held, other -> other <=> held[own])) > size(held)"
+    majority = f"get(filter(sequence(0, size(held) - 1), own -> {has_majority}), 0)"
     judge = F.coalesce(F.expr(majority), F.lit(replicas.index(trusted) if trusted else None).cast("int"))
     differences = materialize(
         _mismatched_records(trees, replicas, height)
