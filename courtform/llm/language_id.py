@@ -35,6 +35,8 @@ UNDETERMINED = "und"
 MAX_PARAMETERS = 1 << 24
 
 _LATTICE_CELLS = 1 << 17
+# A longer run of letters counts as several words, which bounds the depth of a lattice.
+_MAX_WORD_BYTES = 4096
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class LanguageModel:
 def _words(texts: pa.Array) -> Words:
     """In lower case, and split at ASCII digits, blanks and punctuation, which say little about the language."""
     data, offsets = unpack(pc.utf8_lower(texts))
-    return split_words(data, offsets, (data - ord("a") < 26) | (data >= 0x80))
+    return split_words(data, offsets, (data - ord("a") < 26) | (data >= 0x80), _MAX_WORD_BYTES)
 
 
 def _lattice_runs(words: pa.Array, columns: int) -> Iterator[slice]:

@@ -76,7 +76,8 @@ def _join(docs: DataFrame, templates: Sequence[Template], threshold: float) -> t
     coded = docs.select(document_key().alias("document"), tokens.alias("tokens"))
     coded = materialize(coded.withColumn("n_words", F.size("tokens").cast("long")))
 
-    counts = dict(coded.select(F.explode("tokens").alias("token")).where("token >= 0").groupBy("token").count().collect())
+    uses = coded.select(F.explode("tokens").alias("token")).where("token >= 0")
+    counts = dict(uses.groupBy("token").count().collect())
     order = sorted(range(len(vocabulary)), key=lambda token: (counts.get(token, 0), token))
     index = _prefix_index(spark, templates, _tokens(texts, vocabulary).tolist(), order, threshold)
 

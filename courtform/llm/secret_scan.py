@@ -1,6 +1,6 @@
 """Finding credentials in texts, with a random forest to remove false positives. No Python runs on the executors.
 
-Generous patterns propose candidates. A forest that was trained on reviewed findings then judges each
+Generous patterns propose candidates. A forest that was trained on labelled findings then judges each
 by its length, its character transitions, how much of it is made of dictionary words, the path of
 its document and the words around it.
 """
@@ -20,7 +20,7 @@ from courtform.llm.scans import running
 from courtform.operators.joins import attach
 from courtform.storage.scratch import materialize
 
-# These bound the reviewed findings that are learned from, and the dictionary that is broadcast.
+# These bound the labelled findings that are learned from, and the dictionary that is broadcast.
 MAX_EXAMPLES = 20_000
 DICTIONARY_WORDS = 50_000
 
@@ -147,16 +147,18 @@ def with_features(found: DataFrame, dictionary: DataFrame) -> DataFrame:
     return coded.withColumns(measures).drop("value_hash", "covered", "codes")
 
 
-def fit(findings: DataFrame, dictionary: DataFrame, max_examples: int = MAX_EXAMPLES, trees: int = 40) -> SecretClassifier:
-    """Train on up to ``max_examples`` distinct ``candidates`` to which a review has added a boolean ``is_secret``.
+def fit(
+    findings: DataFrame, dictionary: DataFrame, max_examples: int = MAX_EXAMPLES, trees: int = 40
+) -> SecretClassifier:
+    """Train on up to ``max_examples`` distinct ``candidates`` that are labelled with a boolean ``is_secret``.
 
     Rows without a verdict or a value teach nothing; both verdicts must occur. ``dictionary`` has a
     lower-case ``word`` column, with ``DICTIONARY_WORDS`` rows at most.
     """
     if dictionary.count() > DICTIONARY_WORDS:
         raise ValueError(f"The dictionary may hold {DICTIONARY_WORDS} words at most")
-    reviewed = findings.selectExpr("value", "before", "after", "path", "int(is_secret) AS label")
-    usable, order = reviewed.where("label IS NOT NULL AND value != ''").distinct(), F.xxhash64(*reviewed.columns)
+    labelled = findings.selectExpr("value", "before", "after", "path", "int(is_secret) AS label")
+    usable, order = labelled.where("label IS NOT NULL AND value != ''").distinct(), F.xxhash64(*labelled.columns)
     sample = materialize(usable.orderBy(order).limit(max_examples))
     # A fixed layout makes the forest the same on any cluster.
     examples = with_features(sample, dictionary).withColumn("order", order).select("order", "label", "cues", *_MEASURES)
@@ -180,7 +182,9 @@ def _judged(docs: DataFrame, classifier: SecretClassifier, path: str) -> DataFra
     return scored.select("document", "start", "value", vector_to_array("probability")[1].alias("score"))
 
 
-def scan_secrets(docs: DataFrame, classifier: SecretClassifier, path: str = "source", threshold: float = 0.5) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, classifier: SecretClassifier, path: str = "source", threshold: float = 0.5
+) -> DataFrame:
     """The candidates that score at least ``threshold``: ``doc_id``, ``start``, ``end``, ``value_sha256`` and ``score``.
 
     Places count characters from 0, and the end is not included. The credentials themselves are not
@@ -193,7 +197,9 @@ def scan_secrets(docs: DataFrame, classifier: SecretClassifier, path: str = "sou
     )
 
 
-def redact_secrets(docs: DataFrame, classifier: SecretClassifier, path: str = "source", threshold: float = 0.5) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, classifier: SecretClassifier, path: str = "source", threshold: float = 0.5
+) -> DataFrame:
     """Every row, with all its columns, and ``[SECRET]`` in its text in place of what ``scan_secrets`` finds."""
     secrets = _judged(docs, classifier, path).where(F.col("score") >= threshold)
     ordered = F.expr("sort_array(collect_set(struct(start, start + length(value) AS end)))")

@@ -61,8 +61,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     that links reach. Equal fingerprints are searched as one, so copies are never paired up.
 
     Null and blank texts have fingerprint 0 and link like any other. Rows with the same id and text
-    give one row; rows that share only an id share a component. A row without an id joins the
-    component of an equal fingerprint if there is one, and links nothing else.
+    give one row. Different texts under one id get a row each, and their groups merge if that id is
+    the lowest for both fingerprints. A row without an id joins the component of an equal fingerprint
+    if there is one, and links nothing else.
     """
     return _components(docs, shingle_words, max_distance).selectExpr(
         "document.doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id", "kept"

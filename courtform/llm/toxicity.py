@@ -52,7 +52,8 @@ class ToxicityModel:
 
 def _find(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     shared = spark.sparkContext.broadcast((dict(model.lexicon), model.harmless, class_table()))
-    return batch_function(spark, lambda: abuse_mentions.mention_finder(*shared.value), abuse_mentions.RESULT_SCHEMA)(text)
+    find = batch_function(spark, lambda: abuse_mentions.mention_finder(*shared.value), abuse_mentions.RESULT_SCHEMA)
+    return find(text)
 
 
 def _features(found: Column) -> list[Column]:

@@ -25,7 +25,8 @@ _FEATURES_PER_STEP = 8
 
 def with_features(rows: DataFrame) -> DataFrame:
     """Add ``features``, the hash of each of the ``words`` together with the next."""
-    return rows.withColumn("features", once(F.expr("transform(words, (word, at) -> xxhash64(word, get(words, at + 1)))")))
+    pairs = F.expr("transform(words, (word, at) -> xxhash64(word, get(words, at + 1)))")
+    return rows.withColumn("features", once(pairs))
 
 
 def _majorities(size: int) -> str:
@@ -50,8 +51,9 @@ def with_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
         # The generator also ends a method of the generated code, which keeps each small enough for the JVM to compile.
         rows = rows.withColumn(f"print{end}", once(F.expr(_majorities(end))))
         prints.append(f"print{end}")
+    wanted = ", ".join(f"print{size}" for size in sizes)
     return (
-        rows.selectExpr(*kept, f"posexplode(array({', '.join(f'print{size}' for size in sizes)})) AS (size, fingerprint)")
+        rows.selectExpr(*kept, f"posexplode(array({wanted})) AS (size, fingerprint)")
         .withColumn("size", F.get(F.lit(list(sizes)), F.col("size")))
         .where("start + size < size(words)")
     )

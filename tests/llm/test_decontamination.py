@@ -78,20 +78,23 @@ def test_no_way_to_spread_the_radius_escapes_all_blocks(radius):
 def test_odd_rows_and_a_benchmark_that_takes_several_passes(spark, written_plans):
     one, other = prose(1, 12), prose(2, 12)
     benchmark = _benchmark(spark, [(1, one), (1, one), (2, other), (3, None), (4, ""), (5, "too short to count")])
-    texts = [f"{one} {one}", f"{prose(3, 60_000)}\n{other.upper().replace(' ', ',  ')}", "too short to count", *ODD_TEXTS]
+    disguised = other.upper().replace(" ", ",  ")
+    texts = [f"{one} {one}", f"{prose(3, 60_000)}\n{disguised}", "too short to count", *ODD_TEXTS]
     rows = rows_for(texts) + rows_for(texts[:1]) + [{"doc_id": None, "text": other}]
     found = rows_of(find_contamination(documents(spark, rows), benchmark, max_broadcast_rows=3000))
-    assert sorted((row["item_id"], row["first_word"], row["doc_id"]) for row in found) == [(1, 0, 0), (2, 0, None), (2, 60_000, 1)]
+    places = sorted((row["item_id"], row["first_word"], row["doc_id"]) for row in found)
+    assert places == [(1, 0, 0), (2, 0, None), (2, 60_000, 1)]
     assert len(written_plans) > 2
 
 
 def test_an_empty_benchmark_matches_nothing(spark):
-    assert rows_of(find_contamination(documents(spark, rows_for(["a b"])), _benchmark(spark, [(1, None)]).limit(0))) == []
+    no_items = _benchmark(spark, [(1, None)]).limit(0)
+    assert rows_of(find_contamination(documents(spark, rows_for(["a b"])), no_items)) == []
 
 
 def test_all_verbatim_leaks_in_the_corpus_are_found_and_nothing_else(spark, data_dir):
     def plain(row: dict) -> str:
-        return f" {' '.join(re.findall(r'[^\W_]+', (row['text'] or '').lower()))} "
+        return " ".join(["", *re.findall(r"[^\W_]+", (row["text"] or "").lower()), ""])
 
     texts = {row["doc_id"]: plain(row) for row in input_rows(data_dir, "documents")}
     items = {row["item_id"]: plain(row) for row in input_rows(data_dir, "benchmark")}

@@ -67,9 +67,8 @@ def test_odd_vectors_and_ids(spark):
     found = near_duplicate_vectors(_table(spark, [*vectors, [5.0], [2.0]], [*range(len(vectors)), 14, None]))
     expected = {one: (0, one) for one in [*range(8), 10, None]} | {8: (1, 8), 9: (1, 8), 11: (1, 11), 12: (1, 11)}
     expected |= {13: (1, 13), 14: (1, 13)}
-    assert_same_rows(
-        found, [{"vec_id": one, "n_links": n, "component_id": root, "kept": one == root} for one, (n, root) in expected.items()]
-    )
+    rows = [(one, links, root, one == root) for one, (links, root) in expected.items()]
+    assert_same_rows(found, [dict(zip(found.columns, row)) for row in rows])
 
 
 def test_an_empty_table(spark):

@@ -22,7 +22,8 @@ def _fingerprint(text: str | None) -> int:
 
 
 def _groups(prints: dict[int, int], radius: int) -> dict[int, int]:
-    return components(prints, ((a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= radius))
+    pairs = combinations(prints, 2)
+    return components(prints, ((a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= radius))
 
 
 def _by_hand(rows: list[dict]) -> list[dict]:

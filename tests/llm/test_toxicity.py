@@ -19,7 +19,8 @@ from tests.llm.samples import ODD_TEXTS, documents, prose, rows_for
 def _edits(left: str, right: str) -> int:
     if not left or not right:
         return len(left + right)
-    ways = [_edits(left[1:], right) + 1, _edits(left, right[1:]) + 1, _edits(left[1:], right[1:]) + (left[0] != right[0])]
+    replaced = _edits(left[1:], right[1:]) + (left[0] != right[0])
+    ways = [replaced, _edits(left[1:], right) + 1, _edits(left, right[1:]) + 1]
     if len(left) > 1 and left[:2] == right[1::-1]:
         ways.append(_edits(left[2:], right[2:]) + 1)
     return min(ways)
@@ -64,7 +65,8 @@ def test_new_terms_are_learned_but_not_their_harmless_neighbours_or_the_words_of
     toxic += [f"grunk grunk {prose(0, 300, ['wy', 'xo', 'qi', 'ju'])} {copy}" for copy in range(8)]
     clean = [f"{prose(seed, 70)} {'trunk ' * (seed % 3)}" for seed in range(100, 400)]
     docs = documents(spark, rows_for([*toxic, *clean, None]))
-    labels = spark.range(400).selectExpr("nullif(id, 399) AS doc_id", f"IF(id = 99, NULL, int(id < {len(toxic)})) AS toxic")
+    verdict = f"IF(id = 99, NULL, int(id < {len(toxic)})) AS toxic"
+    labels = spark.range(400).selectExpr("nullif(id, 399) AS doc_id", verdict)
 
     model = toxicity.fit(docs, labels.union(labels))
     assert len(model.lexicon.keys() - ToxicityModel().lexicon.keys()) <= 3
