@@ -14,15 +14,16 @@ def _play_out(ratings: list[float]) -> list[tuple[float, float]]:
     """Each slot's chances of the final and the title."""
     parts = [{slot: 1.0} for slot in range(len(ratings))]
 
-    def survivors(own: dict, rivals: dict) -> dict:
-        return {
-            slot: chance * sum(share / (1 + 10 ** ((ratings[rival] - ratings[slot]) / 400)) for rival, share in rivals.items())
-            for slot, chance in own.items()
-        }
+    def beats(slot: int, rivals: dict) -> float:
+        return sum(share / (1 + 10 ** ((ratings[rival] - ratings[slot]) / 400)) for rival, share in rivals.items())
+
+    def meet(upper: dict, lower: dict) -> dict:
+        sides = ((upper, lower), (lower, upper))
+        return {slot: chance * beats(slot, rivals) for own, rivals in sides for slot, chance in own.items()}
 
     while len(parts) > 1:
         finalists, bye = parts[0] | parts[1], parts[len(parts) // 2 * 2 :]
-        parts = [survivors(upper, lower) | survivors(lower, upper) for upper, lower in zip(parts[::2], parts[1::2])] + bye
+        parts = [*map(meet, parts[::2], parts[1::2]), *bye]
     return [(finalists[slot], parts[0][slot]) for slot in range(len(ratings))]
 
 

@@ -201,7 +201,8 @@ def test_the_tournament_table_is_built_from_files_in_any_case_and_resumed_withou
     files, output = tmp_path / "files", tmp_path / "stages"
     files.mkdir()
     lines = [
-        "TOURNEY_ID,tourney_name,tourney_level,tourney_date,match_num,round,winner_id,winner_name,loser_id,w_1stIn,w_1stin",
+        "TOURNEY_ID,tourney_name,tourney_level,tourney_date,match_num,round,"
+        "winner_id,winner_name,loser_id,w_1stIn,w_1stin",
         "T,Open,A,19950102,1,SF,1,Ana,2,10,99",
         "T,Open,A,19950102,2,SF,1,Ana,2,10,99",
         "T,Open,A,19950102,3,F,1,Ana,2,11,99",

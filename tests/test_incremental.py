@@ -59,7 +59,6 @@ def test_a_new_delivery_replaces_only_its_own_file(spark, tmp_path):
         (streams.stream_merge_updates, "match_updates", merge_updates, MATCHES),
         (streams.stream_latest_form, "tour_matches", summaries.update_form, summaries.FORM),
         (streams.stream_ranking_standings, "tour_rankings", summaries.update_standings, summaries.STANDINGS),
-        (streams.stream_request_traffic, "record_requests", calls.count_calls, calls.TRAFFIC),
     ],
 )
 def test_a_stream_that_stops_right_after_a_commit_and_then_gets_an_old_file_ends_with_the_same_table(
@@ -85,6 +84,18 @@ def test_a_stream_that_stops_right_after_a_commit_and_then_gets_an_old_file_ends
     assert_same_rows(TableStore(spark, store_path).read(table).select(*expected.column_names), expected)
 
 
+def test_calls_in_a_file_that_is_a_month_old_are_counted(spark, tmp_path):
+    inbox, store_path = tmp_path / "inbox", str(tmp_path / "store")
+    inbox.mkdir()
+    for days, call in zip((0, 30), samples.calls(['{"data": [{}, {}]}', "broken"], minutes_apart=1)):
+        pq.write_table(samples.arrow_table("record_requests", [call]), inbox / f"{days}.parquet")
+        samples.backdate(inbox / f"{days}.parquet", days)
+        stream = runner.read_stream(spark, str(inbox), "record_requests")
+        runner.start(stream, store_path, calls.count_calls).awaitTermination()
+    (hour,) = TableStore(spark, store_path).read(calls.TRAFFIC).collect()
+    assert (hour.requests, hour.rejected, hour.records) == (2, 1, 2)
+
+
 def test_a_table_of_many_files_is_streamed_in_place_and_only_once(spark, awkward_dir, tmp_path):
     folder = tmp_path / "tour_rankings.parquet"
     spark.read.parquet(f"{awkward_dir}/tour_rankings.parquet").repartition(3).write.parquet(str(folder))

@@ -112,7 +112,10 @@ def test_training_publishes_a_champion_with_its_accuracy(spark, training, labell
 
 @pytest.mark.parametrize(
     "job",
-    [call_jobs.score_record_requests, stream_score_requests, jobs.predict_upcoming_matches, jobs.model_input_importance],
+    [
+        *(call_jobs.score_record_requests, stream_score_requests),
+        *(jobs.predict_upcoming_matches, jobs.model_input_importance),
+    ],
 )
 def test_a_folder_without_a_champion_is_an_error_and_trains_nothing(spark, data_dir, tmp_path, job):
     with pytest.raises(LookupError, match="No model has been promoted"):

@@ -39,13 +39,13 @@ def _held_out_accuracy(model, planted) -> float:
 
 def test_the_training_job_boosts_a_thousand_rounds_by_default():
     learner = boosting.learner(inspect.signature(train_match_model).parameters["params"].default, "winner")
-    settings = [learner.getOrDefault(name) for name in ("maxIter", "maxDepth", "stepSize", "featureSubsetStrategy", "seed")]
-    assert (settings, learner.getLossType()) == ([1000, 5, 0.01, "0.5", 42], "logistic")
+    names = ("maxIter", "maxDepth", "stepSize", "featureSubsetStrategy", "seed", "lossType")
+    assert [learner.getOrDefault(name) for name in names] == [1000, 5, 0.01, "0.5", 42, "logistic"]
 
 
 def test_boosting_learns_the_rule_with_the_stated_trees(model, planted):
     trees = model.trees
-    assert (trees.getMaxIter(), trees.getStepSize(), trees.numFeatures) == (SMALL.trees, SMALL.learning_rate, len(INPUTS))
+    assert (trees.getMaxIter(), trees.getStepSize(), trees.numFeatures) == (12, 0.05, len(INPUTS))
     assert trees.treeWeights[1:] == [SMALL.learning_rate] * (SMALL.trees - 1)
     assert max(tree.depth for tree in trees.trees) == SMALL.depth
     assert _held_out_accuracy(model, planted) > 0.9
