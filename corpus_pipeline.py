@@ -44,9 +44,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ``ids``, with digests of them and of what they decode to. A null text has none."""
-    pieces = read_pieces()
-    decoded = bpe.decode(bpe.encode(docs, pieces), pieces)
-    return bpe.with_digests(decoded).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids")
+    return bpe.round_trip(docs, read_pieces()).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids")
 
 
 STAGES = [

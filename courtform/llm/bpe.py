@@ -13,12 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtform.llm.merging import Merger, merge_table
+from courtform.llm.merging import Merger, MergeTable, merge_table
 from courtform.llm.pretokenizer import Pretokenizer
 from courtform.llm.tasks import ArrayFunction, Memo, batch_function, lists, pack, unpack, whole_text
 
+_ROUND_TRIP = {"ids": "array<int>", "n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}
 
-def _encoder(table: tuple[pa.Array, np.ndarray, np.ndarray], pretokenizer: Pretokenizer) -> ArrayFunction:
+
+def _encoder(table: MergeTable, pretokenizer: Pretokenizer) -> ArrayFunction:
     merged, lengths = Memo(Merger(*table)), pc.binary_length(table[0]).to_numpy()
 
     def encode_batch(texts: pa.Array) -> pa.Array:
@@ -37,21 +39,29 @@ def _flat(ids: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return ids.flatten(), np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy()))
 
 
-def _decoder(pieces: Sequence[bytes]) -> ArrayFunction:
-    table = pa.array(pieces, pa.large_binary())
-
+def _decoder(pieces: pa.Array) -> ArrayFunction:
     def decode_batch(ids: pa.Array) -> pa.Array:
         flat, bounds = _flat(ids)
-        data, offsets = unpack(table.take(flat))
+        data, offsets = unpack(pieces.take(flat))
         return pack(data, offsets[bounds]).cast(pa.binary())
 
     return decode_batch
 
 
-def _digest_ids(ids: pa.Array) -> pa.Array:
-    flat, bounds = _flat(ids)
-    words = flat.to_numpy().astype("<u4")
-    return pa.array([hashlib.sha256(words[start:end]).hexdigest() for start, end in pairwise(bounds)], pa.string())
+def _digests(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.array([hashlib.sha256(values[start:end]).hexdigest() for start, end in pairwise(bounds)], pa.string())
+
+
+def _round_tripper(table: MergeTable, pretokenizer: Pretokenizer) -> ArrayFunction:
+    encode_batch, decode_batch = _encoder(table, pretokenizer), _decoder(table[0])
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encode_batch(texts).field("ids")
+        flat, bounds = _flat(ids)
+        digests = [_digests(flat.to_numpy().astype("<u4"), bounds), _digests(*unpack(decode_batch(ids)))]
+        return pa.StructArray.from_arrays([ids, np.diff(bounds), *digests], list(_ROUND_TRIP))
+
+    return there_and_back
 
 
 def encode(docs: DataFrame, pieces: Sequence[bytes]) -> DataFrame:
@@ -73,18 +83,19 @@ def decode(encoded: DataFrame, pieces: Sequence[bytes]) -> DataFrame:
     They are bytes because a range of tokens can end inside a character; tokens i to j of a text give
     its bytes from ``offsets[i]`` up to ``offsets[j + 1]``. Nulls stand for no bytes; an unknown id is an error.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(pieces)
+    shared = encoded.sparkSession.sparkContext.broadcast(pa.array(pieces, pa.large_binary()))
     decoded = batch_function(encoded.sparkSession, lambda: _decoder(shared.value), "binary")
     return encoded.withColumn("decoded", decoded(F.col("ids")))
 
 
-def with_digests(decoded: DataFrame) -> DataFrame:
-    """Add ``n_tokens``, and the SHA-256 of ``ids`` (as little-endian 32-bit integers) and of ``decoded``."""
-    digest = batch_function(decoded.sparkSession, lambda: _digest_ids, "string")
-    return decoded.withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": digest(F.col("ids")),
-            "decoded_sha256": F.sha2("decoded", 256),
-        }
-    )
+def round_trip(docs: DataFrame, pieces: Sequence[bytes]) -> DataFrame:
+    """Encode and decode in one step, which needs one Python worker per task instead of two.
+
+    Adds ``ids`` as ``encode`` does, ``n_tokens``, and the SHA-256 of the ids (as little-endian 32-bit
+    integers) and of the bytes that they decode to: ``ids_sha256`` and ``decoded_sha256``.
+    """
+    spark = docs.sparkSession
+    shared, pretokenizer = spark.sparkContext.broadcast(merge_table(pieces)), Pretokenizer()
+    returns = ", ".join(f"{name} {kind}" for name, kind in _ROUND_TRIP.items())
+    result = batch_function(spark, lambda: _round_tripper(shared.value, pretokenizer), returns)(whole_text())
+    return docs.withColumns({name: result[name] for name in _ROUND_TRIP})

@@ -14,8 +14,10 @@ from courtform.llm.tasks import lists, pack, unpack
 _SHORT_BYTES = 96
 _NO_MERGE = 1 << 30
 
+MergeTable = tuple[pa.Array, np.ndarray, np.ndarray]
 
-def merge_table(pieces: Sequence[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+
+def merge_table(pieces: Sequence[bytes]) -> MergeTable:
     """The pieces, every pair of ids that spells one of them (as ``left << 32 | right``), and that one's id."""
     ranks = {piece: rank for rank, piece in enumerate(pieces)}
     merges = {

@@ -76,9 +76,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of their ids and of the bytes that these decode to."""
-    pieces = read_pieces(vocabulary)
-    decoded = bpe.decode(bpe.encode(load(spark, data_dir, "documents"), pieces), pieces)
-    return bpe.with_digests(decoded).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    encoded = bpe.round_trip(load(spark, data_dir, "documents"), read_pieces(vocabulary))
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
