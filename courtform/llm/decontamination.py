@@ -24,7 +24,7 @@ from courtform.storage.scratch import materialize
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-RADIUS = 9
+RADIUS = 11
 # The index entries and shingles that are broadcast at once. A larger benchmark takes several passes.
 MAX_BROADCAST_ROWS = 4_000_000
 
