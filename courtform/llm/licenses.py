@@ -13,7 +13,6 @@ Duplicate Detection", 2008. The filters lose no match, and only matches are shuf
 import math
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession

@@ -102,9 +102,12 @@ def _learn_terms(examples: DataFrame, counts: DataFrame, base_rate: float) -> di
         .where(f"count >= greatest(2, {_MIN_VOTE_SHARE} * toxic)")
         .orderBy(F.desc("gain"), "word")
         .limit(MAX_TERMS)
-        .selectExpr("word", f"(toxic - uses * {base_rate}D) / (uses + 2) / {1 - base_rate}D")
+        .selectExpr("word", "gain", f"(toxic - uses * {base_rate}D) / (uses + 2) / {1 - base_rate}D")
+        .collect()
     )
-    return dict(elected.collect())
+    # A stem that explains no more than one of its words would only add false matches.
+    alone = {word[:_STEM_LENGTH] + STEM_MARK: gain for word, gain, _ in elected[::-1] if not word.endswith(STEM_MARK)}
+    return {word: weight for word, gain, weight in elected if gain > alone.get(word, 0)}
 
 
 def _learn_harmless(counts: DataFrame, model: ToxicityModel, base_rate: float) -> frozenset[str]:

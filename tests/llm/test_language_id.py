@@ -53,7 +53,8 @@ def test_odd_long_and_repeated_texts(spark):
     assert np.exp(model.log_pieces).sum(axis=0) == pytest.approx([1, 1, 1])
 
     mostly_north = f"{prose(2, 20_000, SOUNDS['south'])} {prose(3, 80_000, SOUNDS['north'])}"
-    rows = rows_for([None, "", "12 !? €", "ABBA", mostly_north, "ko" * 3000 + "ab" * 100_000, "KÖOK", "KÖOK"], lang="south")
+    unbroken = "ko" * 3000 + "ab" * 100_000
+    rows = rows_for([None, "", "12 !? €", "ABBA", mostly_north, unbroken, "KÖOK", "KÖOK"], lang="south")
     found = sorted(rows_of(language_id.identify(documents(spark, rows), model)), key=lambda row: row["doc_id"])
     assert [row["lang_pred"] for row in found] == ["und"] * 3 + ["north"] * 3 + ["south"] * 2
     assert [row["score"] for row in found] == pytest.approx([0, 0, 0, 1, 1, 1, 0.5, 0.5], abs=1e-3)
