@@ -21,7 +21,8 @@ _log = logging.getLogger(__name__)
 class _Stages:
     """Tables that are saved in turn, with a journal of those finished for the present input files.
 
-    Without ``inputs``, whatever an earlier run finished is trusted.
+    Without ``inputs``, whatever an earlier run finished is trusted. So is, in a folder that has never
+    been built from files, a clean table that another job wrote completely.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, inputs: dict | None):
@@ -29,6 +30,10 @@ class _Stages:
         self._journal = Journal(spark, f"{output_dir}/progress")
         if not self._journal.latest or inputs not in (None, self._journal.latest["inputs"]):
             self._journal.append({"inputs": inputs, "finished": {}})
+        clean = f"{output_dir}/clean_matches"
+        if self._journal.latest == {"inputs": None, "finished": {}} and is_complete(spark, clean):
+            finished = {"clean_matches": read_table(spark, clean).schema.jsonValue()}
+            self._journal.append({"inputs": None, "finished": finished})
         self.tables: dict[str, DataFrame] = {}
 
     def is_saved(self, name: str) -> bool:

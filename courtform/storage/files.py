@@ -25,6 +25,10 @@ class Folder:
         """The number of entries that match a glob pattern. Unlike ``names``, this suits large folders."""
         return len(self._files.globStatus(self._child(pattern)) or ())
 
+    def is_folder(self) -> bool:
+        """False if the path names a single file."""
+        return self._files.getFileStatus(self._path_of(self.path)).isDirectory()
+
     def size(self) -> int:
         """The bytes of all files in or below it."""
         return self._files.getContentSummary(self._path_of(self.path)).getLength()

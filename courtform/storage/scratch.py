@@ -31,7 +31,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="courtform-"))
+        context.setCheckpointDir(Folder(spark, f"file://{tempfile.gettempdir()}").create_temporary("courtform"))
         return context.getCheckpointDir()
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)

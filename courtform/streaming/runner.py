@@ -9,15 +9,17 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from courtform.operators.sets import union_all
 from courtform.schemas import INPUT_TABLES
 from courtform.session import configure
 from courtform.sources.input_tables import input_path, load
-from courtform.storage.files import Folder
+from courtform.storage.files import Folder, Journal
 from courtform.storage.scratch import scratch_scope
 from courtform.storage.store import Retention, TableStore
-from courtform.storage.tables import is_complete, replace_output
+from courtform.storage.tables import replace_output
 
 BatchHandler = Callable[[TableStore, DataFrame, int], None]
 
@@ -59,6 +61,31 @@ def start(
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
+def _in_several_batches(spark: SparkSession, folder: str, table: str, batch_bytes: int) -> DataFrame:
+    share = Folder(spark, folder).size() // MIN_REPLAY_BATCHES + 1
+    return read_stream(spark, folder, table, min(batch_bytes, share))
+
+
+def _backfill_stream(spark: SparkSession, data_dir: str, table: str, store_path: str, batch_bytes: int) -> DataFrame:
+    """The table's files where they lie. A stream cannot split a file, so a lone one is copied in pieces first."""
+    source, backlog = Folder(spark, input_path(data_dir, table)), f"{store_path}/backlog"
+    copied = Journal(spark, f"{store_path}/copied_files")
+    if not copied.latest:
+        rows, names = load(spark, data_dir, table), None
+        if source.count(_DATA_FILES) < 2 and len(rows.inputFiles()) < 2:
+            pieces = max(MIN_REPLAY_BATCHES, math.ceil(source.size() / batch_bytes))
+            size, names = rows.agg(F.count("*"), F.collect_set("_metadata.file_name")).first()
+            replace_output(rows, backlog, "parquet", maxRecordsPerFile=math.ceil(size / pieces))
+        copied.append({"names": names})
+
+    names = copied.latest["names"]
+    streams = [] if names is None else [_in_several_batches(spark, backlog, table, batch_bytes)]
+    if source.is_folder():
+        others = _in_several_batches(spark, source.path, table, batch_bytes)
+        streams.append(others.where(~F.col("_metadata.file_name").isin(names)) if names else others)
+    return union_all(streams)
+
+
 def replay(
     spark: SparkSession,
     data_dir: str,
@@ -69,18 +96,7 @@ def replay(
 ) -> TableStore:
     """Backfill a store by streaming an input table through a handler in several batches of bounded size.
 
-    A table of several files is streamed where it lies, so running the backfill again carries on with
-    the files not yet done. A stream cannot split a single file; that is copied into the store once, in pieces.
+    Running it again carries on with the files not yet done, including any that have arrived since.
     """
-    source = Folder(spark, input_path(data_dir, table))
-    is_one_file = source.count(_DATA_FILES) < 2
-    if not is_one_file and is_complete(spark, f"{store_path}/backlog"):
-        raise ValueError(f"{store_path} was filled from a copy of {table}, so its files would be counted twice")
-    if is_one_file:
-        rows, pieces = load(spark, data_dir, table), max(MIN_REPLAY_BATCHES, math.ceil(source.size() / batch_bytes))
-        source = Folder(spark, f"{store_path}/backlog")
-        if not is_complete(spark, source.path):
-            replace_output(rows, source.path, "parquet", maxRecordsPerFile=math.ceil(rows.count() / pieces))
-    batch_bytes = min(batch_bytes, math.ceil(source.size() / MIN_REPLAY_BATCHES))
-    start(read_stream(spark, source.path, table, batch_bytes), store_path, handler).awaitTermination()
+    start(_backfill_stream(spark, data_dir, table, store_path, batch_bytes), store_path, handler).awaitTermination()
     return TableStore(spark, store_path)

@@ -107,7 +107,7 @@ def test_a_table_of_many_files_is_streamed_in_place_and_only_once(spark, awkward
 
 
 @pytest.mark.parametrize(("files", "batch_bytes", "batches"), [(1, runner.BATCH_BYTES, 3), (6, 1, 6)])
-def test_a_single_file_gives_several_batches_and_none_exceeds_its_bytes(
+def test_a_backfill_takes_several_bounded_batches_and_later_only_what_is_new(
     spark, awkward_dir, tmp_path, files, batch_bytes, batches
 ):
     rankings, sizes = spark.read.parquet(f"{awkward_dir}/tour_rankings.parquet"), []
@@ -119,6 +119,12 @@ def test_a_single_file_gives_several_batches_and_none_exceeds_its_bytes(
     runner.replay(spark, str(tmp_path), "tour_rankings", f"{tmp_path}/store", count, batch_bytes)
     assert (len(sizes), sum(sizes)) == (batches, rankings.count())
 
+    late = tmp_path / "tour_rankings.parquet" / "late.parquet"
+    pq.write_table(rankings.limit(7).toArrow(), late)
+    samples.backdate(late, days=30)
+    runner.replay(spark, str(tmp_path), "tour_rankings", f"{tmp_path}/store", count, batch_bytes)
+    assert sizes[batches:] == [7]
+
 
 def test_a_live_stream_takes_in_a_late_list_without_moving_the_latest_rank(spark, tmp_path):
     inbox, store_path = tmp_path / "inbox", str(tmp_path / "store")

@@ -11,6 +11,7 @@ from courtform.operators.tournament_datasets import MEASURES
 from courtform.plans.catalog import all_jobs
 from courtform.plans.datasets.jobs import tournament_dataset
 from courtform.plans.exploration.jobs import exploration_report
+from courtform.plans.feed.preparation import prepare_tournament_dataset
 from courtform.plans.inputs import WithStages
 from courtform.plans.quality.jobs import clean_matches, drop_sparse_columns
 from courtform.plans.rankings.jobs import weeks_at_number_one
@@ -49,6 +50,8 @@ def test_feature_jobs_give_the_same_rows_from_the_saved_clean_table(spark, awkwa
     saved = WithStages("unused", clean_matches=str(tmp_path / "clean_matches"))
     for job in map(all_jobs().get, ("match_dataset", "player_snapshots")):
         assert_same_rows(job(spark, saved), sql_result(job, awkward_dir))
+    prepare_tournament_dataset(spark, None, str(tmp_path))
+    assert_same_rows(pq.read_table(tmp_path / "tournament_dataset"), sql_result(tournament_dataset, awkward_dir))
     with pytest.raises(FileNotFoundError, match="completely written"):
         tournament_dataset(spark, WithStages(awkward_dir, clean_matches=str(tmp_path)))
 
