@@ -69,7 +69,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _word_uses(examples: DataFrame) -> DataFrame:
-    """One row for each distinct word, and each distinct stem, of each example."""
+    """Two rows for each distinct word of an example: the word, and its stem. Rare forms thus add up to evidence."""
     classes = class_table()
 
     def words_of(texts):
@@ -78,8 +78,8 @@ def _word_uses(examples: DataFrame) -> DataFrame:
 
     words = batch_function(examples.sparkSession, lambda: words_of, "array<string>")(F.col("text"))
     stems = f"transform(filter(words, w -> length(w) > {_STEM_LENGTH}), w -> left(w, {_STEM_LENGTH}) || '{STEM_MARK}')"
-    split = examples.select("doc_id", "toxic", words.alias("words"))
-    return split.selectExpr("doc_id", "toxic", f"explode(array_union(words, {stems})) AS word")
+    split = examples.select("doc_id", "toxic", F.array_distinct(words).alias("words"))
+    return split.selectExpr("doc_id", "toxic", f"explode(concat(words, {stems})) AS word")
 
 
 def _learn_terms(examples: DataFrame, counts: DataFrame, base_rate: float) -> dict[str, float]:

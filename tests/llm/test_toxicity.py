@@ -83,4 +83,4 @@ def test_held_out_accuracy(spark, data_dir):
     assert all(row["predicted"] == (row["score"] >= 0.5) for row in found)
     tested = [row for row in found if row["held_out"]]
     assert fmean(row["predicted"] for row in tested if labels.get(row["doc_id"]) == 0) < 0.03
-    assert fmean(row["predicted"] for row in tested if labels.get(row["doc_id"]) == 1) >= 0.6
+    assert fmean(row["predicted"] for row in tested if labels.get(row["doc_id"]) == 1) >= 0.8
