@@ -29,11 +29,11 @@ def merkle_trees(records: DataFrame, range_bytes: Sequence[int] = RANGE_BYTES) -
     a value like any other. Rows without a replica, archive or offset have no place in a tree.
     """
     columns = [*_FILE, "offset", "length", "record_id", F.coalesce("digest", F.lit("")).alias("digest")]
-    nodes, levels = records.select(columns).dropna(subset=[*_FILE, "offset"]).distinct(), []
+    nodes, levels = records.select(columns).dropna(subset=[*_FILE, "offset"]), []
     for level, span in enumerate([*range_bytes, None, None]):
         parent = F.expr(f"offset - offset % {span}" if span else "0L")
         levels.append(materialize(nodes.withColumn("parent", parent)).withColumn("level", F.lit(level)))
-        children = "transform(sort_array(collect_list(struct(offset, digest))), c -> c.offset || ':' || c.digest)"
+        children = "transform(sort_array(collect_set(struct(offset, digest))), c -> c.offset || ':' || c.digest)"
         nodes = levels[-1].groupBy(*_FILE, F.col("parent").alias("offset")).agg(
             F.sum("length").alias("length"),
             F.lit(None).cast("string").alias("record_id"),
@@ -50,13 +50,18 @@ def _compared(nodes: DataFrame, replicas: Sequence[str]) -> DataFrame:
     return compared.withColumn("agree", F.expr("size(array_distinct(held.digest)) = 1"))
 
 
-def compare_roots(trees: DataFrame, replicas: Sequence[str], height: int = len(RANGE_BYTES) + 1) -> DataFrame:
-    """Per ``archive``, the ``roots`` in the order of ``replicas`` (null where it is lost), and whether they ``agree``."""
-    roots = _compared(trees.where(F.col("level") == height), replicas)
+def _height(trees: DataFrame) -> int:
+    return trees.agg(F.max("level")).head()[0] or 0
+
+
+def compare_roots(trees: DataFrame, replicas: Sequence[str]) -> DataFrame:
+    """Per ``archive``, the ``roots`` in the order of ``replicas`` (null if lost), and whether they ``agree``."""
+    roots = _compared(trees.where(F.col("level") == _height(trees)), replicas)
     return roots.select("archive", F.col("held.digest").alias("roots"), "agree")
 
 
-def _mismatched_records(trees: DataFrame, replicas: Sequence[str], height: int) -> DataFrame:
+def _mismatched_records(trees: DataFrame, replicas: Sequence[str]) -> DataFrame:
+    height = _height(trees)
     suspects = _compared(trees.where(F.col("level") == height), replicas).where("NOT agree")
     for level in reversed(range(height)):
         parents = materialize(suspects.selectExpr("archive", "offset AS parent"))
@@ -67,22 +72,19 @@ def _mismatched_records(trees: DataFrame, replicas: Sequence[str], height: int)
     return suspects
 
 
-def locate_damage(
-    trees: DataFrame, replicas: Sequence[str], trusted: str | None = None, height: int = len(RANGE_BYTES) + 1
-) -> DataFrame:
+def locate_damage(trees: DataFrame, replicas: Sequence[str], trusted: str | None = None) -> DataFrame:
     """One row per damaged record: ``replica``, ``archive``, ``offset``, ``length``, ``record_id`` and ``fault``.
 
     Most replicas decide what belongs at an offset, and failing a majority the ``trusted`` one does.
     Against that a record is ``altered``, ``missing``, ``unexpected``, or intact but ``moved`` from this
     offset. If nothing decides, every replica's version is ``disputed``. ``expected_digest`` and
     ``found_digest`` follow. A lost archive has all its records missing; equal replicas give no rows.
-    ``height`` is the level of the roots.
     """
     has_majority = "2 * size(filter(held, other -> other <=> held[own])) > size(held)"
     majority = f"get(filter(sequence(0, size(held) - 1), own -> {has_majority}), 0)"
     judge = F.coalesce(F.expr(majority), F.lit(replicas.index(trusted) if trusted else None).cast("int"))
     differences = materialize(
-        _mismatched_records(trees, replicas, height)
+        _mismatched_records(trees, replicas)
         .withColumn("judge", judge)
         .select("*", F.inline(F.arrays_zip(F.lit(list(replicas)), "held")).alias("replica", "found"))
         .selectExpr(*_FILE, "offset", "judge IS NULL AS disputed", "get(held, judge) AS expected", "found")

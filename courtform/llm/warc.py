@@ -14,6 +14,8 @@ from courtform.storage.scratch import materialize
 _MAGIC = "WARC/1."
 _RECORD_END = "\r\n\r\n"
 _HEADER_BYTES = 4096
+# Higher levels save little more on web pages, and take twice the time.
+_GZIP_LEVEL = "FOUR"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
@@ -34,15 +36,16 @@ def response_records(pages: DataFrame, captured_at: str) -> DataFrame:
         "Content-Length": F.octet_length(block).cast("string"),
     }
     header = [F.concat(F.lit(f"{field}: "), value) for field, value in fields.items()]
-    return pages.withColumn("record", F.concat_ws("\r\n", F.lit(f"{_MAGIC}1"), *header, F.lit(""), block).cast("binary"))
+    record = F.concat_ws("\r\n", F.lit(f"{_MAGIC}1"), *header, F.lit(""), block)
+    return pages.withColumn("record", record.cast("binary"))
 
 
-def write_files(records: DataFrame, folder: str, by: str | None = None, gzip_level: str | None = "BEST_SPEED") -> None:
+def write_files(records: DataFrame, folder: str, by: str | None = None, gzip: bool = True) -> None:
     """Write the ``record`` column into a new folder, one WARC file per task, in a subfolder per value of ``by``."""
     columns = [F.col("record").cast("string"), *([by] if by else [])]
     writer = records.where(F.col("record").isNotNull()).select(columns).write
-    if gzip_level:
-        writer = writer.option("compression", "gzip").option("zlib.compress.level", gzip_level)
+    if gzip:
+        writer = writer.option("compression", "gzip").option("zlib.compress.level", _GZIP_LEVEL)
     writer.save(folder, "text", partitionBy=by, lineSep=_RECORD_END)
 
 
@@ -72,9 +75,9 @@ def record_digests(spark: SparkSession, replicas: dict[str, str]) -> DataFrame:
     """
     pieces = materialize(union_all([_pieces(spark, replica, folder) for replica, folder in replicas.items()]))
     block = ["replica", "archive", "block"]
-    earlier_blocks = Window.partitionBy("replica", "archive").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("replica", "archive").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = pieces.groupBy(block).agg(F.sum("length").alias("length"))
-    starts = starts.select(*block, F.coalesce(F.sum("length").over(earlier_blocks), F.lit(0)).alias("start"))
+    starts = starts.select(*block, F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("start"))
     counted = pieces.withColumn("so_far", F.sum("length").over(Window.partitionBy(block).orderBy("position")))
     # No mark comes before a file's first piece, which is empty in a sound file.
     return (
