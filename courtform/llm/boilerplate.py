@@ -22,11 +22,9 @@ _DOUBT = 6
 
 def line_occurrences(docs: DataFrame, site: str = "source") -> DataFrame:
     """A narrow row for every line that is not blank. Lines are compared without their surrounding blanks."""
-    lines = docs.select(
-        document_key().alias("document"),
-        F.col(site).cast("string").alias("site"),
-        F.posexplode(F.split("text", "\n")).alias("line_no", "line"),
-    )
+    # In the same select as the generator, the key would hash the whole text again for every line.
+    keyed = docs.select(document_key().alias("document"), F.col(site).cast("string").alias("site"), "text")
+    lines = keyed.select("document", "site", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     trimmed = F.btrim("line", F.lit(" \t\r\f\v"))
     return lines.where(trimmed != "").select("document", "site", "line_no", F.unhex(F.md5(trimmed)).alias("line_hash"))
 
