@@ -22,18 +22,40 @@ from courtform.functions.numbers import to_number
 from courtform.schemas import MODEL_INPUTS
 from courtform.session import configure
 
+# Spark's parser refuses numbers of over 1,000 digits. One of their three parts has at least this many.
+_LONG_DIGITS = "[0-9]{300}"
+_JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?\z"
+# A string, a run of the characters of numbers, or whatever lies between those.
+_JSON_PIECE = r'(?s)"(?:[^"\\]++|\\.?)*+"?|[-+.eE0-9]++|[^-+.eE0-9"]++'
+
+
+def _with_short_numbers(body: Column) -> Column:
+    """The body with each overlong number written as the nearest double. Strings stay as they are."""
+
+    def shortened(piece: Column) -> Column:
+        nearest = F.replace(piece.try_cast("double").cast("string"), F.lit("Infinity"), F.lit("1e999"))
+        return F.when(piece.rlike(_LONG_DIGITS) & piece.rlike(_JSON_NUMBER), nearest).otherwise(piece)
+
+    return F.array_join(F.transform(F.regexp_extract_all(body, F.lit(_JSON_PIECE), 0), shortened), "")
+
 
 def _parse(requests: DataFrame) -> DataFrame:
     """Add the variant ``parsed``, a list that starts with the body's value, and ``is_json``.
 
     Spark stops reading at the end of the first value. Inside a list whose second entry must be the
-    body's own hash, any text that follows the value is noticed.
+    body's own hash, any text that follows the value is noticed. A body that is refused and may hold
+    an overlong number gets a second try.
     """
     configure(requests.sparkSession)
-    seal = F.xxhash64("body").cast("string")
+    body, seal = F.col("body"), F.xxhash64("body").cast("string")
+
+    def parsed(text: Column) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+
+    second_try = F.when(body.rlike(_LONG_DIGITS), parsed(_with_short_numbers(body)))
     return (
         requests.dropDuplicates(["request_id"])
-        .withColumn("parsed", once(F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal, F.lit("]")))))
+        .withColumn("parsed", once(F.coalesce(parsed(body), second_try)))
         .withColumn("is_json", F.try_variant_get("parsed", "$[1]", "string").eqNullSafe(seal))
     )
 

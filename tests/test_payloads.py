@@ -117,3 +117,20 @@ def test_streamed_traffic_counts_each_call_once_in_its_hour(runs, any_dir):
         for hour, lists in hours.items()
     ]
     assert_same_rows(runs[stream_request_traffic], expected)
+
+
+def test_a_number_of_any_length_keeps_its_call_well_formed(spark):
+    digits = "7" * 1200
+    values = {
+        digits: None,
+        f"-{digits}": None,
+        f"0.{digits}": 7 / 9,
+        f"-{digits}e-1199": -70 / 9,
+        f"1e-{digits}": 0.0,
+        f'"0.{digits}", "c\\"": {digits}': 7 / 9,
+    }
+    malformed = [f"0{digits}", f"{digits}.", f'"{digits}']
+    bodies = [f'{{"data": [{{"a": {value}, "{digits}": true}}]}}' for value in [*values, *malformed]]
+    calls = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
+    found = payloads.input_rows(payloads.decode_records(calls), ["a", digits])
+    assert_same_rows(found, [{"request_id": n, "pos": 0, "a": a, digits: 1.0} for n, a in enumerate(values.values())])
