@@ -5,8 +5,9 @@
    of four words and to have one of 14 standard sizes. An item has a fingerprint for every such trimming,
    so a verbatim copy always meets one at distance 0. An item beyond 64 words is covered by several windows.
 2. Multi-index hashing (Norouzi et al., 2012). Fingerprints are cut into four blocks. Two within the
-   radius are within about a quarter of it on some block, so the index lists each item fingerprint under
-   all such block values, and no window within the radius is missed.
+   radius are within about a quarter of it on some block, so trying all such block values misses no window.
+   A small benchmark is indexed under all of them. For a large one the documents look them all up instead,
+   which finds the same candidates with an index of a hundredth the size.
 3. Verification. The similarity is the share of the item's shingles that its untrimmed placement holds.
    Shingles weigh less the more items have them, so shared instructions do not make a match.
 """
@@ -32,6 +33,8 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 _BLOCKS = 4
 _BLOCK_BITS = BITS // _BLOCKS
 _STRIDE = 4
+# Looking up all near block values makes a pass several times dearer, so it must save more than this many.
+_MAX_WIDE_BATCHES = 8
 
 
 def _words() -> Column:
@@ -60,9 +63,8 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     return items.join(profiles, "item")
 
 
-def _batches(items: DataFrame, radius: int, max_rows: int) -> list[DataFrame]:
-    """The items in batches, each checked to need ``max_rows`` at most, or else to be a single item."""
-    keys = sum(ball_size(_BLOCK_BITS, own) for own in block_radii(radius))
+def _batches(items: DataFrame, keys: int, max_rows: int) -> list[DataFrame]:
+    """The items in batches, each a single item or checked to need ``max_rows`` at most at ``keys`` per fingerprint."""
     rows = F.expr(f"sum({_STRIDE * keys} * (size(words) DIV {SIZES[-1]} + 2) + size(words)) AS rows")
     count = 1
     while True:
@@ -80,6 +82,13 @@ def _block_keys(prints: DataFrame) -> DataFrame:
     return blocks.withColumn("key", F.expr(f"shiftleft(size * {_BLOCKS}L + block, {_BLOCK_BITS}) | ({value})"))
 
 
+def _near_keys(prints: DataFrame, radius: int) -> DataFrame:
+    """A row for every key that is within its block's share of the radius from one of ``_block_keys``."""
+    masks = F.array(*(flips(range(_BLOCK_BITS), own) for own in block_radii(radius)))
+    flipped = _block_keys(prints).withColumn("flip", F.explode(masks[F.col("block")]))
+    return flipped.withColumn("key", F.expr("key ^ flip")).drop("flip")
+
+
 def _item_windows(items: DataFrame) -> DataFrame:
     """For each way in which an item can lie between window starts, the windows that cover it from end to end."""
     return (
@@ -90,24 +99,26 @@ def _item_windows(items: DataFrame) -> DataFrame:
     )
 
 
-def _item_index(windows: DataFrame, sizes: list[int], radius: int) -> DataFrame:
-    prints = with_fingerprints(with_features(windows), sizes).where("size = own_size")
-    flip = F.explode(F.array(*(flips(range(_BLOCK_BITS), own) for own in block_radii(radius)))[F.col("block")])
-    keys = _block_keys(prints).withColumn("flip", flip)
-    return keys.selectExpr("key ^ flip AS key", "fingerprint AS item_print", "item", "start AS skipped")
+def _within_radius(text_prints: DataFrame, item_prints: DataFrame, radius: int, wide_index: bool) -> DataFrame:
+    """Each text window with the item windows near it. ``wide_index`` says which side tries the near block values."""
+    if wide_index:
+        probes, entries = _block_keys(text_prints), _near_keys(item_prints, radius)
+    else:
+        probes, entries = _near_keys(text_prints, radius), _block_keys(item_prints)
+    index = entries.selectExpr("key", "fingerprint AS item_print", "item", "start AS skipped")
+    met = probes.join(F.broadcast(index), "key").withColumn("distance", F.expr("bit_count(fingerprint ^ item_print)"))
+    return met.where(F.col("distance") <= radius)
 
 
-def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
+def _candidates(docs: DataFrame, items: DataFrame, radius: int, wide_index: bool) -> DataFrame:
     """The placements of a batch of items that lie within the radius, each with its exact similarity."""
     windows = _item_windows(items)
     sizes = sorted(size for (size,) in windows.select("own_size").distinct().collect()) or [SIZES[0]]
     texts = with_features(docs.select(document_key().alias("document"), once(_words()).alias("words")))
     starts = texts.selectExpr("*", f"explode(sequence(0, size(features), {_STRIDE})) AS start")
+    item_prints = with_fingerprints(with_features(windows), sizes).where("size = own_size")
     near = (
-        _block_keys(with_fingerprints(starts, sizes))
-        .join(F.broadcast(_item_index(windows, sizes, radius)), "key")
-        .withColumn("distance", F.expr("bit_count(fingerprint ^ item_print)"))
-        .where(F.col("distance") <= radius)
+        _within_radius(with_fingerprints(starts, sizes), item_prints, radius, wide_index)
         .join(F.broadcast(items.selectExpr("item", "item_id", "size(words) AS length", "shingles", "total")), "item")
         .selectExpr("*", "greatest(start - skipped, 0) AS first", "least(start - skipped + length, size(words)) AS end")
         .withColumn("passage", once(F.expr("concat(' ', array_join(slice(words, first + 1, end - first), ' '), ' ')")))
@@ -131,9 +142,11 @@ def _matches(
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     items = materialize(_weighted_items(benchmark, shingle_words))
+    wide_batches = _batches(items, sum(ball_size(_BLOCK_BITS, own) for own in block_radii(radius)), max_broadcast_rows)
+    wide_index = len(wide_batches) <= _MAX_WIDE_BATCHES
     passes = [
-        materialize(_candidates(docs, batch, radius).where(F.col("share") >= min_similarity))
-        for batch in _batches(items, radius, max_broadcast_rows)
+        materialize(_candidates(docs, batch, radius, wide_index).where(F.col("share") >= min_similarity))
+        for batch in (wide_batches if wide_index else _batches(items, _BLOCKS, max_broadcast_rows))
     ]
     return union_all(passes)
 

@@ -41,7 +41,9 @@ def _distance(text: np.ndarray, item: np.ndarray, first: int) -> int:
     )
 
 
-def test_every_placement_within_the_radius_is_verified(spark, written_plans):
+@pytest.mark.parametrize("wide_batches", [1, 0], ids=["wide index", "wide lookups"])
+def test_every_placement_within_the_radius_is_verified(spark, written_plans, monkeypatch, wide_batches):
+    monkeypatch.setattr(decontamination, "_MAX_WIDE_BATCHES", wide_batches)
     draw, preamble = random.Random(1), prose(99, 12)
     items = [prose(size, size).split() for size in (5, 14, 30, 47, 64, 150)]
     items += [f"{preamble} {prose(-seed, 20)}".split() for seed in (1, 2, 3)]
@@ -87,6 +89,15 @@ def test_odd_rows_and_a_benchmark_that_takes_several_passes(spark, written_plans
     assert len(written_plans) > 2
 
 
+def test_a_large_benchmark_takes_one_pass(spark, written_plans):
+    items = [prose(seed, 20) for seed in range(30_000)]
+    benchmark = documents(spark, rows_for(items)).selectExpr("doc_id AS item_id", "text")
+    texts = [f"{prose(-1, 9)} {items[7]}", prose(-40_000, 200), f"{items[29_999]} {prose(-2, 9)}"]
+    found = rows_of(find_contamination(documents(spark, rows_for(texts)), benchmark))
+    assert sorted((row["doc_id"], row["item_id"], row["first_word"]) for row in found) == [(0, 7, 9), (2, 29_999, 0)]
+    assert sum("item_print" in plan for plan in written_plans) == 1
+
+
 def test_an_empty_benchmark_matches_nothing(spark):
     no_items = _benchmark(spark, [(1, None)]).limit(0)
     assert rows_of(find_contamination(documents(spark, rows_for(["a b"])), no_items)) == []
