@@ -63,9 +63,11 @@ def _features(found: Column) -> list[Column]:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """The labelled texts, written out so that all steps of learning share one scan of the corpus."""
     marked = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("int(max(toxic) > 0) AS toxic"))
     sample = materialize(marked.orderBy(F.xxhash64("doc_id")).limit(limit))
-    return docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    return materialize(labelled.withColumn("text", whole_text()))
 
 
 def _word_uses(examples: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from zlib import crc32
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from courtform.llm import queries, toxicity
 from courtform.llm.fuzzy_lexicon import LexiconTrie, allowed_edits
@@ -75,6 +76,21 @@ def test_new_terms_are_learned_but_not_their_harmless_neighbours_or_the_words_of
     assert toxicity.fit(docs, labels.where("toxic = 0")) == ToxicityModel()
 
 
+def test_learning_reads_the_corpus_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(doc_id):
+        reads.add(1)
+        return doc_id
+
+    docs = documents(spark, rows_for([f"{prose(seed, 30)} {'grunk' * (seed % 2)}" for seed in range(60)]))
+    labels = spark.range(60).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    model = toxicity.fit(docs.withColumn("doc_id", counted.asNondeterministic()("doc_id")), labels)
+    assert "grunk" in model.lexicon
+    assert reads.value == 60
+
+
 def test_held_out_accuracy(spark, data_dir):
     labels = {row["doc_id"]: row["toxic"] for row in input_rows(data_dir, "labels")}
     found = rows_of(queries.toxicity_scores(spark, data_dir))
