@@ -43,19 +43,14 @@ def _parse(requests: DataFrame) -> DataFrame:
     """Add the variant ``parsed``, a list that starts with the body's value, and ``is_json``.
 
     Spark stops reading at the end of the first value. Inside a list whose second entry must be the
-    body's own hash, any text that follows the value is noticed. A body that is refused and may hold
-    an overlong number gets a second try.
+    body's own hash, any text that follows the value is noticed.
     """
     configure(requests.sparkSession)
     body, seal = F.col("body"), F.xxhash64("body").cast("string")
-
-    def parsed(text: Column) -> Column:
-        return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-
-    second_try = F.when(body.rlike(_LONG_DIGITS), parsed(_with_short_numbers(body)))
+    text = F.when(body.rlike(_LONG_DIGITS), _with_short_numbers(body)).otherwise(body)
     return (
         requests.dropDuplicates(["request_id"])
-        .withColumn("parsed", once(F.coalesce(parsed(body), second_try)))
+        .withColumn("parsed", once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))))
         .withColumn("is_json", F.try_variant_get("parsed", "$[1]", "string").eqNullSafe(seal))
     )
 
