@@ -51,6 +51,16 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster that differs only in these settings. Jobs in the original are not affected."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
 ) -> list[Result]:

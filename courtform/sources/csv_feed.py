@@ -1,16 +1,16 @@
 """Reading the feed's CSV files, whose layouts differ and whose lines may be broken.
 
 Spark's CSV reader binds every file of a scan by position, and cannot return a line's own text along
-with the reason why it is bad. So files are scanned as lines of text, each line is joined to its
-file's header, and the fields are bound by name to a declared schema. The cost does not depend on the
-number of layouts, and large files are split as usual.
+with the reason why it is bad. So files are scanned as lines of text that know their file's
+header, and the fields are bound by name to a declared schema. The cost does not depend on the number
+of layouts, and large files are split as usual.
 """
 
 import logging
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
@@ -18,14 +18,11 @@ from courtform.functions.arrays import once, text_array
 from courtform.functions.csv_text import csv_fields, header_names, present
 from courtform.functions.hashing import set_digest
 from courtform.functions.numbers import fully_matches
-from courtform.operators.joins import attach
 from courtform.operators.series import along, position
 from courtform.schemas import MATCH_KEY, MATCH_SCHEMA, RANKING_SCHEMA
-from courtform.storage.files import Folder
-from courtform.storage.scratch import materialize
+from courtform.sources.text_files import FILE, TextFiles
 from courtform.storage.tables import write_table
 
-FILE = ("folder", "file_name")
 LOADED, QUARANTINED = "loaded", "quarantined"
 
 _ROW_IDS_PER_SEASON = 10**14
@@ -111,69 +108,40 @@ def parse_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
     )
 
 
-def _scan(spark: SparkSession, root: str, kind: FileKind, source: str, columns: str) -> DataFrame:
-    """The kind's files at ``root/<folder>/<file_name>``, or their parts in ``root/folder=../file_name=../``."""
-    reader = spark.read.format(source)
-    if any(name.startswith("folder=") for name in Folder(spark, root).names()):
-        files = reader.schema(f"{columns}, folder string, file_name string").load(str(root))
-    else:
-        steps = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/")
-        files = reader.schema(columns).load(str(root), recursiveFileLookup=True)
-        files = files.withColumns({"folder": F.element_at(steps, -2), "file_name": F.element_at(steps, -1)})
-    return files.where(kind.has_name())
-
-
 def listing_digest(spark: SparkSession, root: str, kind: FileKind) -> str:
     """Text that changes whenever one of the kind's files is added, removed or modified. No file is opened."""
-    columns = "path string, modificationTime timestamp, length long, content binary"
-    listing = _scan(spark, root, kind, "binaryFile", columns)
+    listing = TextFiles(spark, root, kind.has_name()).listing
     return listing.agg(set_digest(["path", "modificationTime", "length"])).first()[0]
 
 
-def _scan_lines(spark: SparkSession, root: str, kind: FileKind) -> DataFrame:
-    return _scan(spark, root, kind, "text", "line_text string").select(
-        *FILE,
-        "line_text",
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("sequence"),
-    )
-
-
-def first_lines(lines: DataFrame) -> DataFrame:
-    """Each file's ``header`` among the saved lines. The parts that hold later blocks of a file are skipped unread."""
-    first_blocks = lines.where("block = 0").groupBy("path")
-    return first_blocks.agg(F.expr("min_by(line_text, sequence) AS header"), F.min("sequence").alias("header_sequence"))
-
-
-def _warn_of_other_case(headers: DataFrame, kind: FileKind) -> None:
+def _in_other_case(kind: FileKind) -> Column:
+    """The kind's columns that a ``header`` has only in another case, joined by commas."""
     in_any_case = F.array_intersect(text_array(kind.schema.names), header_names(_lower_case("header")))
-    unbound = F.explode(F.array_except(in_any_case, header_names(F.col("header"))))
-    if names := sorted(name for (name,) in headers.select(unbound).distinct().collect()):
-        _log.warning("Some files spell %s in another case; these load as null without ignore-case", ", ".join(names))
+    return F.array_join(F.array_except(in_any_case, header_names(F.col("header"))), ",")
 
 
 def read_files(spark: SparkSession, root: str, kind: FileKind, ignore_case: bool = False) -> DataFrame:
-    """Parse all files of a kind under ``root``; files with other names are never opened.
+    """Parse all files of a kind under ``root`` in one scan; files with other names are never opened.
 
     Besides the typed columns, each line has its file, an ``outcome`` (``LOADED`` or ``QUARANTINED``)
     and a ``place`` that sorts in reading order. Quarantined lines keep their ``reason`` and ``line_text``.
-    Header names must be in lower case like the schema's, unless ``ignore_case``.
+    Unless ``ignore_case``, header names must be in lower case like the schema's, and ``unbound`` lists
+    the columns that a line's file loses by that.
     """
-    # The files are scanned once, so the line numbers that tell a header from a later repeat of it cannot change.
-    lines = materialize(_scan_lines(spark, root, kind))
-    headers = materialize(first_lines(lines))
-    if not ignore_case:
-        _warn_of_other_case(headers, kind)
-    body = attach(lines, with_layout(headers, kind, ignore_case), "path", "inner").where("sequence != header_sequence")
+
+    def read_header(headers: DataFrame) -> DataFrame:
+        unbound = F.lit("") if ignore_case else _in_other_case(kind)
+        return with_layout(headers.withColumn("unbound", unbound), kind, ignore_case)
+
     is_bad = F.col("reason").isNotNull()
-    return parse_lines(body, kind).select(
+    return parse_lines(TextFiles(spark, root, kind.has_name()).lines(read_header), kind).select(
         *FILE,
         *kind.schema.names,
-        F.struct("path", "block", "sequence").alias("place"),
+        "place",
         F.when(is_bad, QUARANTINED).otherwise(LOADED).alias("outcome"),
         "reason",
         F.when(is_bad, F.col("line_text")).alias("line_text"),
+        "unbound",
     )
 
 
@@ -183,12 +151,17 @@ def ingest(spark: SparkSession, root: str, kind: FileKind, table_path: str, igno
     The typed table is the partition ``outcome=loaded`` of ``table_path``, and the quarantine is
     ``outcome=quarantined``.
     """
-    return write_table(read_files(spark, root, kind, ignore_case), table_path, partition_by="outcome")
+    spellings = Observation()
+    lines = read_files(spark, root, kind, ignore_case).observe(spellings, F.collect_set("unbound").alias("unbound"))
+    saved = write_table(lines.drop("unbound"), table_path, partition_by="outcome")
+    if names := sorted({name for listed in spellings.get["unbound"] for name in listed.split(",") if name}):
+        _log.warning("Some files spell %s in another case; these load as null without ignore-case", ", ".join(names))
+    return saved
 
 
 def loaded_rows(ingested: DataFrame) -> DataFrame:
     """The typed rows of the good lines."""
-    return ingested.where(F.col("outcome") == LOADED).drop("outcome", "reason", "line_text")
+    return ingested.where(F.col("outcome") == LOADED).drop("outcome", "reason", "line_text", "unbound")
 
 
 def quarantined_lines(ingested: DataFrame) -> DataFrame:

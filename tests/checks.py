@@ -8,7 +8,7 @@ from datetime import datetime
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from courtform.plans.catalog import Job, equivalent_sql
 from courtform.schemas import INPUT_TABLES
@@ -21,6 +21,15 @@ def rows_of(result: DataFrame | pa.Table | Iterable[dict]) -> list[dict]:
     return result.to_pylist() if isinstance(result, pa.Table) else list(result)
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def bytes_read(spark: SparkSession) -> int:
+    """All that this JVM has read from files through Hadoop so far."""
+    return sum(counts.getBytesRead() for counts in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
 def column_of(result: DataFrame, column: str, order_by: str) -> list:
     return [row[column] for row in sorted(rows_of(result), key=lambda row: row[order_by])]
 

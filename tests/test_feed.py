@@ -13,6 +13,7 @@ from courtform.plans.updates.jobs import incremental_file_load
 from courtform.schemas import MATCH_KEY
 from courtform.sources import csv_feed, feed_archive
 from courtform.sources.csv_feed import FILE_KINDS, MATCH_FILES, RANKING_FILES
+from courtform.sources.text_files import WHOLE_FILE_SETTING
 from courtform.storage.tables import read_table
 from tests import by_hand, samples
 from tests.checks import JobRuns, assert_same_rows, column_of, rows_of
@@ -183,6 +184,7 @@ def files_dir(tmp_path):
 def test_plain_files_keep_their_reading_order_when_split_between_tasks(spark, files_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    session.conf.set(WHOLE_FILE_SETTING, "200")
     lines = csv_feed.read_files(session, str(files_dir), MATCH_FILES)
     rows = sorted(rows_of(csv_feed.with_row_ids(csv_feed.loaded_rows(lines))), key=lambda row: row["row_id"])
     assert [row["match_num"] for row in rows] == [*range(1, 41), 1]
@@ -192,6 +194,7 @@ def test_plain_files_keep_their_reading_order_when_split_between_tasks(spark, fi
 
 def test_no_header_is_quarantined_when_the_split_plan_changes(spark, files_dir):
     session = spark.newSession()
+    session.conf.set(WHOLE_FILE_SETTING, "0")
     lines = csv_feed.read_files(session, str(files_dir), MATCH_FILES)
     session.conf.set("spark.sql.files.maxPartitionBytes", "200")
     assert Counter(row["outcome"] for row in rows_of(lines)) == {"loaded": 41, "quarantined": 1}

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 
 from courtform.operators import cleaning
 from courtform.operators.joins import attach
@@ -15,13 +14,9 @@ from courtform.plans.feed import jobs as feed
 from courtform.plans.form import jobs as form
 from courtform.plans.players import jobs as players
 from courtform.plans.rankings import jobs as rankings
-from courtform.sources import csv_feed
 from courtform.storage.scratch import materialize
 from tests import samples
-
-
-def _plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.checks import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -48,37 +43,32 @@ def large_spark(spark):
     ],
 )
 def test_no_python_forced_broadcast_cross_join_or_single_task(large_spark, awkward_dir, job):
-    assert not re.search("Python|Pandas|Broadcast|Cartesian|SinglePartition", _plan(job(large_spark, awkward_dir)))
+    assert not re.search("Python|Pandas|Broadcast|Cartesian|SinglePartition", plan_of(job(large_spark, awkward_dir)))
 
 
 def test_history_is_one_filtered_scan_one_shuffle_and_one_window(large_spark, awkward_dir):
-    plan = _plan(form.player_history(large_spark, awkward_dir))
+    plan = plan_of(form.player_history(large_spark, awkward_dir))
     assert [plan.count(node) for node in ("FileScan", "Exchange", "Window ")] == [1, 1, 1]
     assert "GreaterThanOrEqual(tourney_date,19910101)" in plan and "In(tourney_level" in plan
 
 
 def test_the_feature_table_never_reads_serve_statistics_or_names(large_spark, awkward_dir):
-    read = re.findall(r"ReadSchema: (.*)", _plan(datasets.model_feature_table(large_spark, awkward_dir)))
+    read = re.findall(r"ReadSchema: (.*)", plan_of(datasets.model_feature_table(large_spark, awkward_dir)))
     assert read and not any("w_ace" in columns or "winner_name" in columns for columns in read)
 
 
 def test_a_players_last_matches_are_picked_before_the_shuffle(large_spark, awkward_dir):
-    assert re.search(r"WindowGroupLimit .* Partial", _plan(datasets.pre_match_dataset(large_spark, awkward_dir)))
+    assert re.search(r"WindowGroupLimit .* Partial", plan_of(datasets.pre_match_dataset(large_spark, awkward_dir)))
 
 
 def test_the_null_profile_reads_the_wide_table_once(large_spark, awkward_dir):
-    read = re.findall(r"ReadSchema: (.*)", _plan(exploration.match_null_profile(large_spark, awkward_dir)))
+    read = re.findall(r"ReadSchema: (.*)", plan_of(exploration.match_null_profile(large_spark, awkward_dir)))
     assert sum("w_ace" in columns for columns in read) == 1
 
 
 @pytest.mark.parametrize("job", [calls.parse_record_requests, calls.parse_split_requests])
 def test_each_body_is_parsed_once(large_spark, awkward_dir, job):
-    assert _plan(job(large_spark, awkward_dir)).count("parseJson") == 1
-
-
-def test_headers_are_looked_for_in_first_blocks_only(large_spark):
-    lines = materialize(large_spark.sql("SELECT 'f' AS path, 0L AS block, 0L AS sequence, 'a,b' AS line_text"))
-    assert "EqualTo(block,0)" in _plan(csv_feed.first_lines(lines))
+    assert plan_of(job(large_spark, awkward_dir)).count("parseJson") == 1
 
 
 def test_a_name_with_thousands_of_profiles_is_multiplied_last_and_in_many_tasks(large_spark):
@@ -92,7 +82,7 @@ def test_a_name_with_thousands_of_profiles_is_multiplied_last_and_in_many_tasks(
     folder = matches.inputFiles()[0].rpartition("/")[0]
     dataset = entrants_with_form(session.read.parquet(folder))
 
-    plan = _plan(dataset)
+    plan = plan_of(dataset)
     assert plan.count(folder.rpartition("/")[2]) == 4
     assert re.search(r"Join \[player_name#\d+, salt#", plan[: plan.index("Exchange")])
     per_task = dataset.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
@@ -104,4 +94,4 @@ def test_a_lookup_splits_the_partition_of_a_very_frequent_key(large_spark):
     rows = ids.selectExpr("IF(id % 3 > 0, 0, id % 500) AS key", "hash(id) AS value")
     joined = attach(rows, rows.groupBy("key").count(), "key").where("value % count = 0")
     joined.collect()
-    assert "skew=true" in _plan(joined)
+    assert "skew=true" in plan_of(joined)
