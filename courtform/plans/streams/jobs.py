@@ -1,18 +1,16 @@
 """Jobs that stream a whole input table through a streaming job and return the table it leaves behind.
 
-For live data, pass the same handlers to ``streaming.runner.start``.
+For live data, pass the same handlers to ``streaming.runner.start``, or the calls to ``streaming.answers.start``.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from courtform.incremental.matches import MATCHES, merge_updates
 from courtform.plans.training.champion import load_champion, publish_trial_model
 from courtform.schemas import MATCH_COLUMNS
 from courtform.storage.scratch import output_folder
-from courtform.streaming import calls, summaries
-from courtform.streaming.runner import replay
+from courtform.streaming import answers, calls, summaries
+from courtform.streaming.runner import backfill_stream, replay
 
 
 def stream_merge_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,6 +41,6 @@ def stream_request_traffic(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score calls with the champion as they arrive, without losing or repeating an answer across restarts."""
     output_dir = output_dir or publish_trial_model(spark, data_dir)
-    score = partial(calls.score_calls, load_champion(spark, output_dir))
-    store = replay(spark, data_dir, "record_requests", f"{output_dir}/live_predictions", score)
-    return store.read(calls.PREDICTIONS).drop("sent_at")
+    champion, path = load_champion(spark, output_dir), f"{output_dir}/live_answers"
+    answers.start(backfill_stream(spark, data_dir, "record_requests", path), champion, path).awaitTermination()
+    return answers.predictions(spark, path)

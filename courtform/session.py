@@ -17,10 +17,17 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
-# The tables compress tenfold, so even a few megabytes of them are worth several tasks.
 PREFERRED_SETTINGS = {
+    # The tables compress tenfold, so even a few megabytes of them are worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
+    # Buckets that were saved in order need not be sorted again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    # A stream's state may outgrow memory, and a batch should upload only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",

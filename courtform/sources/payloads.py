@@ -48,11 +48,9 @@ def _parse(requests: DataFrame) -> DataFrame:
     configure(requests.sparkSession)
     body, seal = F.col("body"), F.xxhash64("body").cast("string")
     text = F.when(body.rlike(_LONG_DIGITS), _with_short_numbers(body)).otherwise(body)
-    return (
-        requests.dropDuplicates(["request_id"])
-        .withColumn("parsed", once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))))
-        .withColumn("is_json", F.try_variant_get("parsed", "$[1]", "string").eqNullSafe(seal))
-    )
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    parsed = requests.withColumn("parsed", once(F.try_parse_json(sealed)))
+    return parsed.withColumn("is_json", F.try_variant_get("parsed", "$[1]", "string").eqNullSafe(seal))
 
 
 def _member(path: str, kind: str) -> Column:
@@ -64,10 +62,13 @@ def _may_hold_booleans() -> Column:
     return F.col("records").isNotNull() & (F.col("body").contains("true") | F.col("body").contains("false"))
 
 
-def decode_records(requests: DataFrame) -> DataFrame:
-    """Decode calls in record form. Of a key that a record repeats, the last value counts."""
+def decode_records(requests: DataFrame, keep_repeats: bool = False) -> DataFrame:
+    """Decode calls in record form. Of a key that a record repeats, the last value counts.
+
+    With ``keep_repeats`` a call is decoded as often as it was logged, and no body is shuffled.
+    """
     return (
-        _parse(requests)
+        _parse(requests if keep_repeats else requests.dropDuplicates(["request_id"]))
         .withColumn("records", once(_member("data", "array<map<string, string>>")))
         .withColumn("records", F.when(F.forall("records", F.isnotnull), F.col("records")))
         .withColumn("booleans", F.when(_may_hold_booleans(), _member("data", "array<map<string, double>>")))
@@ -104,7 +105,7 @@ def decode_split(requests: DataFrame) -> DataFrame:
     }
     booleans = by_name(_member("dataframe_split.data", "array<array<double>>"))
     return (
-        _parse(requests)
+        _parse(requests.dropDuplicates(["request_id"]))
         .withColumns(members)
         .withColumn("records", once(F.when(is_valid, by_name(F.col("data")))))
         .withColumn("booleans", F.when(_may_hold_booleans(), booleans))

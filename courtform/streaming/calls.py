@@ -1,4 +1,4 @@
-"""Answering and counting a stream of scoring calls, each call once however often or late it arrives.
+"""Counting a stream of scoring calls, each call once however often or late it arrives.
 
 The calls already handled are listed in a table that is partitioned by the day they were sent. A
 repeat has the same ``sent_at`` as the original, so a batch has to look only at its own days.
@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 from courtform.functions.dates import utc_day_number, utc_hour
 from courtform.functions.numbers import flag
-from courtform.models import scoring
-from courtform.models.boosting import BoostedModel
 from courtform.operators.joins import attach
 from courtform.sources.payloads import decode_records
 from courtform.storage.scratch import materialize
 from courtform.storage.store import Change, TableStore, partitions_of
 
-HANDLED, PREDICTIONS, QUARANTINE, TRAFFIC = "handled", "predictions", "quarantine", "traffic"
+HANDLED, TRAFFIC = "handled", "traffic"
 
 
 def _decode_new(store: TableStore, requests: DataFrame, days: list[int]) -> DataFrame:
@@ -25,21 +23,6 @@ def _decode_new(store: TableStore, requests: DataFrame, days: list[int]) -> Data
     return decode_records(requests)
 
 
-def score_calls(model: BoostedModel, store: TableStore, requests: DataFrame, batch_id: int) -> None:
-    """Append a prediction for each record of the new valid calls, and quarantine the new invalid ones."""
-    day = utc_day_number("sent_at")
-    answers = materialize(scoring.answer(_decode_new(store, requests, partitions_of(requests, day)), model))
-    predictions = answers.select("request_id", "sent_at", F.posexplode("predictions").alias("pos", "prediction"))
-    store.commit(
-        {
-            PREDICTIONS: Change(predictions, day),
-            QUARANTINE: Change(scoring.rejected_calls(answers), day),
-            HANDLED: Change(answers.select("request_id", "sent_at"), day),
-        },
-        batch_id,
-    )
-
-
 def count_calls(store: TableStore, requests: DataFrame, batch_id: int) -> None:
     """Add the new calls to the hourly totals of calls, rejected calls and records."""
     day = utc_day_number("sent_at")

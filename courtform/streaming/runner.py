@@ -1,8 +1,10 @@
-"""Feeding a stream's batches into a table store, each exactly once.
+"""Running streams so that each batch takes effect exactly once, across any number of restarts.
 
 Results, lists and calls can be any amount late, so no watermark could ever be trusted to drop state.
-The state is therefore the stored tables themselves: a batch reads the partitions that it touches,
-and commits them together with its number. A batch that is repeated after a restart is skipped.
+
+* A stream that only adds rows is ``start_appending``: Spark's state store and file sink do the rest.
+* A stream that revises rows is ``start``. Its state is the tables of a store: a batch reads the
+  partitions that it touches, and commits them with its number, so a repeated batch is skipped.
 """
 
 import math
@@ -10,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from courtform.operators.sets import union_all
 from courtform.schemas import INPUT_TABLES
@@ -41,6 +43,23 @@ def read_stream(spark: SparkSession, folder: str, table: str, batch_bytes: int =
     return reader.options(maxFileAge=_ANY_AGE, maxBytesPerTrigger=batch_bytes).parquet(str(folder))
 
 
+def _started(writer: DataStreamWriter, path: str, every: str | None) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", f"{path}/offsets")
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def start_appending(stream: DataFrame, path: str, partition_by: str, every: str | None = None) -> StreamingQuery:
+    """Append a stream's rows to a Parquet table, at an interval such as "1 minute" or until the backlog is done."""
+    configure(stream.sparkSession)
+    writer = stream.writeStream.format("parquet").outputMode("append").partitionBy(partition_by)
+    return _started(writer.option("path", f"{path}/rows"), path, every)
+
+
+def read_appended(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """The rows of the batches that ``start_appending`` has finished. What a stopped batch left is not read."""
+    return spark.read.schema(columns).parquet(f"{path}/rows")
+
+
 def start(
     stream: DataFrame,
     store_path: str,
@@ -57,8 +76,7 @@ def start(
             with scratch_scope(batch.sparkSession):
                 handler(store, batch, batch_id)
 
-    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{store_path}/offsets")
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    return _started(stream.writeStream.foreachBatch(apply_once), store_path, every)
 
 
 def _in_several_batches(spark: SparkSession, folder: str, table: str, batch_bytes: int) -> DataFrame:
@@ -66,8 +84,10 @@ def _in_several_batches(spark: SparkSession, folder: str, table: str, batch_byte
     return read_stream(spark, folder, table, min(batch_bytes, share))
 
 
-def _backfill_stream(spark: SparkSession, data_dir: str, table: str, store_path: str, batch_bytes: int) -> DataFrame:
-    """The table's files where they lie. A stream cannot split a file, so a lone one is copied in pieces first."""
+def backfill_stream(
+    spark: SparkSession, data_dir: str, table: str, store_path: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """An input table in several batches. A stream cannot split a file, so a lone one is copied in pieces first."""
     source, backlog = Folder(spark, input_path(data_dir, table)), f"{store_path}/backlog"
     copied = Journal(spark, f"{store_path}/copied_files")
     if not copied.latest:
@@ -98,5 +118,5 @@ def replay(
 
     Running it again carries on with the files not yet done, including any that have arrived since.
     """
-    start(_backfill_stream(spark, data_dir, table, store_path, batch_bytes), store_path, handler).awaitTermination()
+    start(backfill_stream(spark, data_dir, table, store_path, batch_bytes), store_path, handler).awaitTermination()
     return TableStore(spark, store_path)

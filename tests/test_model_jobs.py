@@ -2,14 +2,13 @@
 
 import json
 import math
+import shutil
 from collections import defaultdict
 from dataclasses import asdict
-from functools import partial
 from statistics import fmean
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from courtform.models import boosting, forecasting, tuning
 from courtform.models.registry import ModelRegistry
@@ -22,9 +21,8 @@ from courtform.plans.training.champion import load_champion, match_models
 from courtform.plans.updates.jobs import merge_match_updates
 from courtform.schemas import MATCH_KEY, MODEL_INPUTS
 from courtform.storage.scratch import materialize
-from courtform.storage.store import TableStore
 from courtform.storage.tables import read_table
-from courtform.streaming import calls, runner
+from courtform.streaming import answers, runner
 from tests import by_hand, samples
 from tests.checks import JobRuns, assert_same_rows, input_rows, rows_of, sql_result
 
@@ -290,23 +288,38 @@ def test_the_stream_agrees_with_scoring_everything_at_once(spark, runs, data_dir
 
 
 def test_the_stream_answers_once_despite_a_stop_repeats_and_an_old_file(spark, champion, awkward_dir, tmp_path):
-    rows, inbox, store_path = input_rows(awkward_dir, "record_requests"), tmp_path / "inbox", str(tmp_path / "store")
+    rows, inbox, answered = input_rows(awkward_dir, "record_requests"), tmp_path / "inbox", tmp_path / "answered"
     inbox.mkdir()
-    score = partial(calls.score_calls, champion)
 
-    def deliver_and_run(name: str, delivered: list[dict], handler) -> None:
+    def deliver_and_run(name: str, delivered: list[dict]):
         pq.write_table(samples.arrow_table("record_requests", delivered), inbox / f"{name}.parquet")
         samples.backdate(inbox / f"{name}.parquet", days=30 * (name == "all"))
-        runner.start(runner.read_stream(spark, str(inbox), "record_requests"), store_path, handler).awaitTermination()
-
-    def score_and_stop(*batch):
-        score(*batch)
-        raise InterruptedError
-
-    with pytest.raises(StreamingQueryException, match="InterruptedError"):
-        deliver_and_run("some", rows[::2], score_and_stop)
-    deliver_and_run("all", rows, score)
-
-    store, logged = TableStore(spark, store_path), by_hand.distinct_calls(awkward_dir, "record_requests")
-    assert_same_rows(store.read(calls.PREDICTIONS).drop("sent_at"), _direct_predictions(spark, champion, logged))
-    assert store.read(calls.QUARANTINE).count() == sum(call["records"] is None for call in logged)
+        query = answers.start(runner.read_stream(spark, str(inbox), "record_requests"), champion, str(answered))
+        query.awaitTermination()
+        return query
+
+    def stop_before(batch: int, *logs: str) -> None:
+        """Leave the folder as if the job had died when the batch's files and state were written."""
+        for log in logs:
+            for name in (str(batch), f".{batch}.crc"):
+                (answered / log / name).unlink()
+
+    deliver_and_run("some", rows[::2])
+    stop_before(0, "offsets/commits")
+    deliver_and_run("more", rows[::3])
+    stop_before(1, "offsets/commits", "rows/_spark_metadata")
+    last_batch = deliver_and_run("all", rows).lastProgress
+
+    logged = by_hand.distinct_calls(awkward_dir, "record_requests")
+    expected = _direct_predictions(spark, champion, logged)
+    rejected = [{name: call[name] for name in rows[0]} for call in logged if call["records"] is None]
+    assert_same_rows(answers.predictions(spark, str(answered)), expected)
+    assert_same_rows(answers.quarantine(spark, str(answered)), rejected)
+    remembered = last_batch.stateOperators[0]
+    assert (last_batch.numInputRows, remembered.numRowsTotal) == (len(rows), len(expected) + len(rejected))
+    assert "FileSink" in last_batch.sink.description and "rocksdbGetCount" in remembered.customMetrics
+
+
+def test_a_stream_without_calls_has_no_answers(spark, published, training, tmp_path):
+    shutil.copytree(published / "match_model", tmp_path / "output" / "match_model")
+    assert stream_score_requests(spark, samples.write_tables(tmp_path), str(tmp_path / "output")).isEmpty()
