@@ -23,7 +23,8 @@ def _list_jobs(_: argparse.Namespace) -> None:
 def _run_job(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
     output = {"output_dir": options.output} if "output_dir" in inspect.signature(job).parameters else {}
-    result = job(create_session(options.master), WithStages(options.data, options.clean, options.dataset), **output)
+    inputs = WithStages(options.data, options.clean, options.dataset, options.history)
+    result = job(create_session(options.master), inputs, **output)
 
     result_path = f"{options.output}/results/{options.job}"
     if options.output and options.result == "parquet":
@@ -72,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
         help="how to save the returned table under OUTPUT/results; none suits jobs that save it themselves",
     )
     run.add_argument("--clean", help="a saved table of clean matches to start from")
+    run.add_argument("--history", help="the saved player history of those matches, for the match-level table")
     run.add_argument("--dataset", help="a saved match-level table to start from")
     run.set_defaults(command=_run_job)
 

@@ -24,46 +24,66 @@ from courtform.schemas import MATCH_KEY, MODEL_INPUTS, NUMERIC_DETAILS, SIDE_INP
 from courtform.storage.scratch import materialize
 
 _DAYS_PER_YEAR = 365.25
+_SIDE_COLUMNS = tuple(name for name in form.HISTORY_COLUMNS if name not in MATCH_KEY)
+_TOURNAMENT_COLUMNS = tuple(f"{name}_t" for name in TOURNAMENT_DETAILS)
 _BOTH_PLAYERS = tuple(f"{role}_{detail}" for role in ("player", "opponent") for detail in NUMERIC_DETAILS)
 # The model's inputs that carry over from a player's earlier matches to a fixture.
 _LASTING_DETAILS = ("player_ht", "player_age", "player_rank", "player_rank_points")
 _MODEL_FORM = tuple(statistic for statistic in form.FORM if statistic.name in SIDE_INPUTS)
 
 
+def with_both_forms(matches: DataFrame, history: DataFrame, seed: int = SEED) -> DataFrame:
+    """Add random sides, the label ``winner``, player 1's form and, with the suffix ``_p2``, player 2's.
+
+    Both the window and the join go by ``row_id``, so tables that were saved in buckets of it are neither
+    shuffled nor sorted.
+    """
+    both = with_other_side(history.select("row_id", "results", *form.FORM_COLUMNS), form.FORM_COLUMNS)
+    # Spark judges the forms' size by the few scanned bytes behind them, and would broadcast them too readily.
+    forms = both.where(F.col("results") + winning_side(seed) == 1).drop("results").hint("merge")
+    return assign_sides(matches, seed).join(forms, "row_id")
+
+
+def _with_tournament(matches: DataFrame, described: DataFrame, in_buckets: bool) -> DataFrame:
+    """Add the ``_t`` columns. Matches in buckets stay where they are, and only their ids go to fetch these."""
+    tournaments = first_descriptions(described).toDF("tourney_id", *_TOURNAMENT_COLUMNS)
+    if not in_buckets:
+        return attach(matches, tournaments, "tourney_id")
+    fetched = attach(matches.select("row_id", "tourney_id"), tournaments, "tourney_id")
+    return matches.join(fetched.drop("tourney_id").hint("merge"), "row_id")
+
+
 def labelled_matches(
-    matches: DataFrame, history: DataFrame | None = None, described: DataFrame | None = None, seed: int = SEED
+    matches: DataFrame,
+    history: DataFrame | None = None,
+    described: DataFrame | None = None,
+    seed: int = SEED,
+    in_buckets: bool = False,
 ) -> DataFrame:
     """One row per match with random sides, the label ``winner`` and both players' history.
 
     Player 1's history columns have no suffix, player 2's end in ``_p2`` and the tournament's in
     ``_t``. Saved ``form.history`` and ``tournaments.descriptions`` of the same matches can be passed
-    in. Only the history's form columns are shuffled: all others are the match's own, seen from one
-    side or the other.
+    in; ``in_buckets`` says that the matches were saved in buckets of ``row_id``. Only the history's form
+    columns are read: all others are the match's own, seen from one side or the other.
     """
     history = form.history(matches) if history is None else history
-    described = matches if described is None else described
-    both_forms = with_other_side(history.select("row_id", "results", *form.FORM_COLUMNS), form.FORM_COLUMNS)
-    tournament_columns = [f"{name}_t" for name in TOURNAMENT_DETAILS]
-    tournaments = first_descriptions(described).toDF("tourney_id", *tournament_columns)
-    first_side = orient(assign_sides(attach(matches, tournaments, "tourney_id"), seed), 1 - F.col("winner"))
+    events = _with_tournament(matches, matches if described is None else described, in_buckets)
 
     def seen_by_second(name: str) -> str:
         if name in form.FORM_COLUMNS:
             return f"{name}_p2"
         return f"{'1 - results' if name == 'results' else mirrored(name)} AS {name}_p2"
 
-    side_columns = [name for name in form.HISTORY_COLUMNS if name not in MATCH_KEY]
-    # Spark judges the forms' size by the few scanned bytes behind them, and would broadcast them too readily.
-    forms = both_forms.where(F.col("results") + winning_side(seed) == 1).drop("results").hint("merge")
-    return first_side.join(forms, "row_id").selectExpr(
+    return orient(with_both_forms(events, history, seed), 1 - F.col("winner")).selectExpr(
         "row_id",
         *MATCH_KEY,
         "player_1",
         "player_2",
         "winner",
-        *side_columns,
-        *map(seen_by_second, side_columns),
-        *tournament_columns,
+        *_SIDE_COLUMNS,
+        *map(seen_by_second, _SIDE_COLUMNS),
+        *_TOURNAMENT_COLUMNS,
     )
 
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtform.models import features
 from courtform.models.evaluation import label_balance
-from courtform.operators import match_datasets, sides, tournament_datasets
-from courtform.plans.inputs import clean_results, saved_stage
+from courtform.operators import form, match_datasets, sides, tournament_datasets
+from courtform.plans.inputs import clean_results, match_layout, saved_stage, stage_path
 from courtform.plans.reports import report_nulls
 from courtform.schemas import MATCH_KEY
 from courtform.sources.input_tables import load
+from courtform.storage.buckets import layout_of
 from courtform.storage.scratch import output_folder
 from courtform.storage.tables import export_csv, write_table
 
@@ -27,10 +28,34 @@ def holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return split
 
 
+def paired_player_form(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save clean matches and history in buckets by match, and pair both players' form from them without a shuffle.
+
+    Stages that ``data_dir`` already names are used as they are.
+    """
+    output_dir = output_folder(spark, output_dir)
+    clean_path = stage_path(data_dir, "clean_matches") or f"{output_dir}/clean_matches"
+    matches, history = (saved_stage(spark, data_dir, stage) for stage in ("clean_matches", "player_history"))
+    if matches is None:
+        matches = write_table(clean_results(spark, data_dir), clean_path, layout=match_layout(spark))
+    if history is None:
+        alike = match_layout(spark, like=clean_path, then_by=["results"])
+        history = write_table(form.history(matches), f"{output_dir}/player_history", layout=alike)
+    both_forms = [*form.FORM_COLUMNS, *(f"{name}_p2" for name in form.FORM_COLUMNS)]
+    paired = match_datasets.with_both_forms(matches, history)
+    return paired.select("row_id", *MATCH_KEY, "player_1", "player_2", features.LABEL, *both_forms)
+
+
 def match_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the match-level training table: random sides, the label, and both players' history and form."""
-    saved = saved_stage(spark, data_dir, "match_dataset")
-    return match_datasets.labelled_matches(clean_results(spark, data_dir)) if saved is None else saved
+    if (saved := saved_stage(spark, data_dir, "match_dataset")) is not None:
+        return saved
+    clean_path = stage_path(data_dir, "clean_matches")
+    return match_datasets.labelled_matches(
+        clean_results(spark, data_dir),
+        saved_stage(spark, data_dir, "player_history"),
+        in_buckets=bool(clean_path and layout_of(spark, clean_path)),
+    )
 
 
 def model_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,10 @@ from pyspark.sql.types import NumericType, StructType
 from courtform.operators import cleaning, form, match_datasets, players, profiling, tournament_datasets, tournaments
 from courtform.operators.sets import union_all
 from courtform.operators.snapshots import snapshots
+from courtform.plans.inputs import match_layout
 from courtform.plans.reports import report_ambiguous_ids
 from courtform.sources import csv_feed
+from courtform.storage.buckets import Layout
 from courtform.storage.files import Folder, Journal
 from courtform.storage.tables import export_csv, is_complete, read_table, write_table
 
@@ -40,24 +42,27 @@ class _Stages:
         """Whether the stage was finished and its table is still whole."""
         return name in self._journal.latest["finished"] and is_complete(self._spark, f"{self._output_dir}/{name}")
 
-    def run(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def run(self, name: str, build: Callable[[], DataFrame], layout: Layout | None = None) -> DataFrame:
         """The stage's saved table, which is built first unless an earlier run finished it."""
         path, progress = f"{self._output_dir}/{name}", self._journal.latest
         if self.is_saved(name):
             _log.info("Resuming after %s", name)
             table = read_table(self._spark, path, StructType.fromJson(progress["finished"][name]))
         else:
-            table = write_table(build(), path)
+            table = write_table(build(), path, layout=layout)
             self._journal.append({**progress, "finished": {**progress["finished"], name: table.schema.jsonValue()}})
         self.tables[name] = table
         return table
 
 
-def prepare_match_dataset(spark: SparkSession, files_dir: str, output_dir: str, ignore_case: bool = False) -> DataFrame:
-    """Build and save the five stages, and return their matches and tournaments per season.
+def save_match_stages(
+    spark: SparkSession, files_dir: str, output_dir: str, ignore_case: bool = False
+) -> dict[str, DataFrame]:
+    """Build and save the five stages up to ``match_dataset``, and return them by name.
 
     A run that was stopped goes on after its last finished stage; a half-written one is never trusted.
-    If the match files have changed since, everything is built again.
+    If the match files have changed since, everything is built again. Clean matches and history are
+    saved in the same buckets, and joined where they lie.
     """
     kind = csv_feed.MATCH_FILES
 
@@ -68,16 +73,21 @@ def prepare_match_dataset(spark: SparkSession, files_dir: str, output_dir: str,
     inputs = {"files": csv_feed.listing_digest(spark, files_dir, kind), "ignore_case": ignore_case}
     stages = _Stages(spark, output_dir, inputs)
     ingested = stages.run("ingest_match_files", ingest)
-    matches = stages.run("clean_matches", lambda: cleaning.clean(ingested.drop(*csv_feed.FILE)))
-    history = stages.run("player_history", lambda: form.history(matches))
+    matches = stages.run("clean_matches", lambda: cleaning.clean(ingested.drop(*csv_feed.FILE)), match_layout(spark))
+    alike = match_layout(spark, like=f"{output_dir}/clean_matches", then_by=["results"])
+    history = stages.run("player_history", lambda: form.history(matches), alike)
     described = stages.run("tournament_info", lambda: tournaments.descriptions(matches))
     report_ambiguous_ids(described, output_dir)
-    stages.run("match_dataset", lambda: match_datasets.labelled_matches(matches, history, described))
+    stages.run("match_dataset", lambda: match_datasets.labelled_matches(matches, history, described, in_buckets=True))
+    return stages.tables
+
 
+def prepare_match_dataset(spark: SparkSession, files_dir: str, output_dir: str, ignore_case: bool = False) -> DataFrame:
+    """Run ``save_match_stages``, and return each stage's matches and tournaments per season."""
     return (
         union_all(
             table.select(F.lit(name).alias("stage"), F.year("tourney_date").alias("tourney_year"), "tourney_id")
-            for name, table in stages.tables.items()
+            for name, table in save_match_stages(spark, files_dir, output_dir, ignore_case).items()
         )
         .groupBy("stage", "tourney_year")
         .agg(F.count("*").alias("row_count"), F.count_distinct("tourney_id").alias("tournaments"))

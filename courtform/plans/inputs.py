@@ -1,5 +1,6 @@
 """The input tables in the forms that most jobs start from."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from courtform.operators import cleaning
 from courtform.schemas import RANKING_SCHEMA
 from courtform.session import configure
 from courtform.sources.input_tables import load
+from courtform.storage.buckets import Layout, layout_of
 from courtform.storage.tables import is_complete, read_table
 
 
@@ -21,17 +23,30 @@ class WithStages:
     data_dir: str
     clean_matches: str | None = None
     match_dataset: str | None = None
+    player_history: str | None = None
 
     def __str__(self) -> str:
         return str(self.data_dir)
 
 
+def match_layout(spark: SparkSession, like: str | None = None, then_by: Sequence[str] = ()) -> Layout:
+    """Buckets of ``row_id``: as many as the saved table ``like`` has, or else as one of the session's shuffles."""
+    saved = like and layout_of(spark, like)
+    return Layout(("row_id",), saved.buckets if saved else int(spark.conf.get("spark.sql.shuffle.partitions")), then_by)
+
+
+def stage_path(data_dir: str | WithStages, stage: str) -> str | None:
+    """Where ``data_dir`` says that a stage was saved, if it does."""
+    path = getattr(data_dir, stage) if isinstance(data_dir, WithStages) else None
+    return path and str(path)
+
+
 def saved_stage(spark: SparkSession, data_dir: str | WithStages, stage: str) -> DataFrame | None:
     """The saved table that ``data_dir`` names for a stage, if any. One that is not fully written is an error."""
-    path = getattr(data_dir, stage) if isinstance(data_dir, WithStages) else None
+    path = stage_path(data_dir, stage)
     if path and not is_complete(spark, path):
         raise FileNotFoundError(f"{path} does not hold a completely written {stage} table")
-    return read_table(configure(spark), str(path)) if path else None
+    return read_table(configure(spark), path) if path else None
 
 
 def raw_results(spark: SparkSession, data_dir: str) -> DataFrame:

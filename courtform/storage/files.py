@@ -18,6 +18,10 @@ class Folder:
     def _child(self, name: str):
         return self._path_of(f"{self.path}/{name}")
 
+    def absolute_path(self) -> str:
+        """The path with its scheme. The catalog would take a relative one to lie in the warehouse."""
+        return self._files.makeQualified(self._path_of(self.path)).toString()
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from courtform.storage import buckets
+from courtform.storage.buckets import LAYOUT_FILE, Layout
 from courtform.storage.files import Folder
 
 # Standard CSV: inner quotes are doubled, and spaces belong to the value.
@@ -19,11 +21,14 @@ _CSV_DIALECT = {
 # never holds (a Unicode noncharacter), a quoted empty field stays empty text.
 _UNUSED_NULL_MARKER = chr(0xFFFF)
 # Part files, partition folders and markers.
-_SPARK_OUTPUT = "{part-*,*=*,_SUCCESS,_temporary,.*.crc}"
+_SPARK_OUTPUT = f"{{part-*,*=*,_SUCCESS,_temporary,.*.crc,{LAYOUT_FILE}}}"
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a saved table. With a schema, the columns come in its order and the table may be empty."""
+    """Read a saved table, in its buckets if it has any. With a schema, the columns come in its order."""
+    if buckets.layout_of(spark, path):
+        table = buckets.read(spark, path)
+        return table if schema is None else table.to(schema)
     if schema is None:
         return spark.read.parquet(path)
     return spark.read.schema(schema).parquet(path).to(schema)
@@ -34,17 +39,30 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return Folder(spark, path).holds("_SUCCESS")
 
 
-def replace_output(rows: DataFrame, path: str, file_format: str, **options) -> None:
-    """Write rows in place of what was written to ``path`` before. A folder that holds other files is refused."""
-    folder = Folder(rows.sparkSession, path)
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    folder = Folder(spark, path)
     if (entries := folder.count("*")) and entries > folder.count(_SPARK_OUTPUT):
         raise FileExistsError(f"{path} holds files that are not part of a table, so it is not replaced")
+
+
+def replace_output(rows: DataFrame, path: str, file_format: str, **options) -> None:
+    """Write rows in place of what was written to ``path`` before. A folder that holds other files is refused."""
+    _require_replaceable(rows.sparkSession, path)
     rows.write.save(path, file_format, mode="overwrite", **options)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Save rows as Parquet in place of the previous table, and return them as read back."""
-    replace_output(rows, path, "parquet", partitionBy=partition_by)
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None, layout: Layout | None = None) -> DataFrame:
+    """Save rows as Parquet in place of the previous table, and return them as read back.
+
+    The table has a folder per value of ``partition_by``, or the buckets of a ``layout``, or neither.
+    """
+    if layout and partition_by:
+        raise ValueError("A table is either partitioned or in buckets")
+    if layout:
+        _require_replaceable(rows.sparkSession, path)
+        buckets.write(rows, path, layout)
+    else:
+        replace_output(rows, path, "parquet", partitionBy=partition_by)
     return read_table(rows.sparkSession, path, rows.schema.toNullable())
 
 
