@@ -1,13 +1,13 @@
 """Gradient-boosted trees for a yes-or-no label, as an MLlib pipeline that copes with missing inputs."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtform.operators.cleaning import coerce_numeric
@@ -20,7 +20,9 @@ _BEYOND_ALL_VALUES = "1e15D"
 _WORST_WHEN_MISSING = ("_rank", "_seed")
 # MLlib does not shrink the values of small leaves, so it is kept from making very small ones.
 _MIN_LEAF_SHARE = 0.01
-_FEATURES = "_features"
+# A share would forbid splitting off rare nulls, so a model with flags has a least number of rows instead.
+_MIN_LEAF_ROWS = 5
+_FEATURES, _VALIDATES = "_features", "_validates"
 # Names for MLlib's working columns that cannot clash with a scored table's own.
 _MLLIB_COLUMNS = {
     "featuresCol": _FEATURES,
@@ -34,7 +36,9 @@ _MLLIB_COLUMNS = {
 class BoostingParams:
     """``input_share`` is the share of the inputs that each split may choose from.
 
-    Every level of every tree costs one pass over the binned rows.
+    Every level of every tree costs one pass over the binned rows. Rare nulls share a bin with the real
+    values next to their stand-in. ``flag_missing`` gives each input a second, yes-or-no feature that
+    is never binned, so a tree can tell a missing input from every real value however rare it is.
     """
 
     trees: int = 1000
@@ -42,9 +46,22 @@ class BoostingParams:
     learning_rate: float = 0.01
     input_share: float = 0.5
     seed: int = SEED
+    flag_missing: bool = False
+
+
+@dataclass(frozen=True)
+class EarlyStopping:
+    """Hold out the rows where ``validates`` is true, and stop at the first tree that does not lower their loss.
+
+    With a ``tolerance``, a tree must lower it by that share. ``BoostingParams.trees`` is then only a limit.
+    """
+
+    validates: Column
+    tolerance: float = 0.0
 
 
 FULL = BoostingParams()
+FULL_WITH_FLAGS = BoostingParams(flag_missing=True)
 # For jobs that need a good model rather than the best one.
 COMPACT = BoostingParams(trees=10, learning_rate=0.1)
 
@@ -61,6 +78,16 @@ class BoostedModel:
     def trees(self) -> GBTClassificationModel:
         return self.pipeline.stages[-1]
 
+    def gains(self) -> list[float]:
+        """Each feature's share of the gain of all splits, including those on its flag."""
+        shares = self.trees.featureImportances.toArray()
+        return shares.reshape(2 if self.params.flag_missing else 1, -1).sum(axis=0).tolist()
+
+    def losses(self, rows: DataFrame) -> list[float]:
+        """The labelled rows' mean log loss after one tree, after two and so on, from a single pass."""
+        # MLlib reports twice the usual log loss.
+        return [loss / 2 for loss in self.trees.evaluateEachIteration(self.vectorize(rows))]
+
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """The rows with the feature vector that ``trees`` reads."""
         return PipelineModel(self.pipeline.stages[:-1]).transform(_conform(rows, self.inputs))
@@ -81,20 +108,33 @@ def _conform(rows: DataFrame, inputs: Mapping[str, str]) -> DataFrame:
     return coerce_numeric(rows, as_text) if as_text else rows
 
 
-def _preparation(features: Mapping[str, str]) -> tuple[SQLTransformer, VectorAssembler]:
-    """The stages that turn named SQL expressions into doubles without nulls, and these into a vector."""
+def _preparation(features: Mapping[str, str], flag_missing: bool) -> tuple[SQLTransformer, VectorAssembler]:
+    """The stages that turn named SQL expressions into a vector: their values without nulls, then any flags."""
+    known = {name: f"nanvl(double({expression}), NULL)" for name, expression in features.items()}
 
-    def filled(name: str, expression: str) -> str:
-        sign = "" if name.removesuffix("_p2").endswith(_WORST_WHEN_MISSING) else "-"
-        return f"coalesce(nanvl(double({expression}), NULL), {sign}{_BEYOND_ALL_VALUES}) AS `_x_{name}`"
+    def stand_in(name: str) -> str:
+        return ("" if name.removesuffix("_p2").endswith(_WORST_WHEN_MISSING) else "-") + _BEYOND_ALL_VALUES
 
-    columns = ", ".join(filled(name, expression) for name, expression in features.items())
+    entries = {f"_x_{name}": f"coalesce({value}, {stand_in(name)})" for name, value in known.items()}
+    if flag_missing:
+        entries |= {f"_lacks_{name}": f"double({value} IS NULL)" for name, value in known.items()}
+    columns = ", ".join(f"{expression} AS `{name}`" for name, expression in entries.items())
     return (
         SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-        VectorAssembler(inputCols=[f"_x_{name}" for name in features], outputCol=_FEATURES),
+        VectorAssembler(inputCols=list(entries), outputCol=_FEATURES),
     )
 
 
+def _training_vector(entries: Sequence[str], values: int) -> Column:
+    """The feature vector, with the entries after its first ``values`` declared as yes or no.
+
+    MLlib finds the bins of other features in a sample, which a rare flag would be absent from.
+    """
+    flags = [{"idx": place} for place in range(values, len(entries))]
+    attributes = {"num_attrs": len(entries), "attrs": {"binary": flags} if flags else {}}
+    return array_to_vector(F.array(*entries)).alias(_FEATURES, metadata={"ml_attr": attributes})
+
+
 def learner(params: BoostingParams, label: str) -> GBTClassifier:
     """MLlib's boosting, set up for these parameters."""
     trees = GBTClassifier(
@@ -104,7 +144,8 @@ def learner(params: BoostingParams, label: str) -> GBTClassifier:
         stepSize=params.learning_rate,
         featureSubsetStrategy=str(float(params.input_share)),
         seed=params.seed,
-        minWeightFractionPerNode=_MIN_LEAF_SHARE,
+        minWeightFractionPerNode=0.0 if params.flag_missing else _MIN_LEAF_SHARE,
+        minInstancesPerNode=_MIN_LEAF_ROWS if params.flag_missing else 1,
     )
     return trees.copy({trees.getParam(name): column for name, column in _MLLIB_COLUMNS.items()})
 
@@ -115,19 +156,30 @@ def fit(
     label: str,
     params: BoostingParams,
     derived: Mapping[str, str] | None = None,
+    stopping: EarlyStopping | None = None,
 ) -> BoostedModel:
     """Fit trees with logistic loss. Rows with null inputs are used like any others.
 
     The trees see the numeric inputs, followed by ``derived``: named SQL expressions over the inputs,
-    which is how text and dates get in. They are part of the pipeline, and are saved with it.
+    which is how text and dates get in. They are part of the pipeline, and are saved with it. The
+    model's ``params`` give the number of trees that it has, which ``stopping`` may leave below the limit.
     """
     types = dict(rows.dtypes)
-    numeric = {name: f"`{name}`" for name in inputs if types[name] not in ("string", "date")}
-    filler, assembler = _preparation(numeric | dict(derived or {}))
-    vector = array_to_vector(F.array(*assembler.getInputCols())).alias(_FEATURES)
+    features = {name: f"`{name}`" for name in inputs if types[name] not in ("string", "date")} | dict(derived or {})
+    filler, assembler = _preparation(features, params.flag_missing)
+    columns, booster = [_training_vector(assembler.getInputCols(), len(features)), label], learner(params, label)
+    if stopping:
+        if rows.where(stopping.validates).isEmpty():
+            raise ValueError("Early stopping needs rows to validate on")
+        columns.append(stopping.validates.eqNullSafe(True).alias(_VALIDATES))
+        booster.setParams(validationIndicatorCol=_VALIDATES, validationTol=stopping.tolerance)
     # Thousands of passes follow, so the partitions are first evened out and sized by their bytes.
-    examples = filler.transform(rows).select(vector, label).hint("rebalance")
+    examples = filler.transform(rows).select(columns).hint("rebalance")
     # MLlib checkpoints the margins there every few trees.
     checkpoint_root(rows.sparkSession)
-    trees = learner(params, label).fit(examples)
-    return BoostedModel(PipelineModel([filler, assembler, trees]), {name: types[name] for name in inputs}, params)
+    trees = booster.fit(examples)
+    return BoostedModel(
+        PipelineModel([filler, assembler, trees]),
+        {name: types[name] for name in inputs},
+        replace(params, trees=trees.getNumTrees),
+    )

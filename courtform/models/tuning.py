@@ -40,10 +40,8 @@ def validation_losses(rows: DataFrame, inputs: Sequence[str], grid: Grid) -> dic
     train, validation = (rows.where(F.col("split") == split) for split in (TRAIN, VALIDATION))
 
     def lowest(longest: BoostingParams) -> tuple[BoostingParams, float]:
-        model = boosting.fit(train, inputs, LABEL, longest)
-        curve = list(model.trees.evaluateEachIteration(model.vectorize(validation)))
-        # MLlib reports twice the usual log loss.
-        return replace(longest, trees=curve.index(min(curve)) + 1), min(curve) / 2
+        curve = boosting.fit(train, inputs, LABEL, longest).losses(validation)
+        return replace(longest, trees=curve.index(min(curve)) + 1), min(curve)
 
     pairs = product(grid.depths, grid.learning_rates)
     return dict(side_by_side(rows.sparkSession, lowest, [BoostingParams(grid.max_trees, *pair) for pair in pairs]))

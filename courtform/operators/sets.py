@@ -1,11 +1,19 @@
-"""Set operations on tables."""
+"""Putting tables together."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name. Repeats stay, and a column that a table lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Mapping], columns: str) -> DataFrame:
+    """A report of a few rows as a constant of the plan. Unlike ``createDataFrame``, it starts no Python worker."""
+    listed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{columns}>>", {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(listed))

@@ -7,9 +7,9 @@ Those that use the champion load it from ``output_dir``, and fail if it has none
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtform.models import evaluation, features, forecasting, scoring, tuning
+from courtform.models import boosting, evaluation, features, forecasting, scoring, tuning
 from courtform.models.boosting import COMPACT, FULL, BoostingParams
-from courtform.models.features import LABEL, TEST
+from courtform.models.features import LABEL, TEST, TRAIN, VALIDATION
 from courtform.models.registry import ModelRegistry
 from courtform.plans.datasets import jobs as datasets
 from courtform.plans.inputs import clean_results
@@ -26,6 +26,8 @@ from courtform.sources.input_tables import load
 from courtform.storage.scratch import materialize, output_folder
 from courtform.storage.tables import write_table
 
+_UNTIL_NO_GAIN = BoostingParams(learning_rate=0.05, flag_missing=True)
+
 
 def _split_features(spark: SparkSession, data_dir: str, validation_share: float = 0.0) -> DataFrame:
     table = datasets.model_feature_table(spark, data_dir)
@@ -92,6 +94,23 @@ def tune_match_model(spark: SparkSession, data_dir: str, grid: tuning.Grid = tun
     return candidates.join(tested, "chosen", "left").select(*candidates.columns, *tested.columns[1:])
 
 
+def early_stopping_curve(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: BoostingParams = _UNTIL_NO_GAIN
+) -> DataFrame:
+    """Boost only while a validation split gains by it, save that model, and give every split's loss tree by tree.
+
+    The model tells missing inputs from real values. It is saved as a version of its own, beside the match model.
+    """
+    table = _split_features(spark, data_dir, validation_share=features.TEST_SHARE)
+    stopping = boosting.EarlyStopping(F.col("split") == VALIDATION)
+    known = table.where(F.col("split") != TEST)
+    model = boosting.fit(known, features.select_inputs(table), LABEL, params, stopping=stopping)
+    curve = evaluation.learning_curve(model, table, (TRAIN, VALIDATION, TEST))
+    final = curve.where(F.col("trees") == model.params.trees).drop("trees").first()
+    ModelRegistry(spark, f"{output_folder(spark, output_dir)}/early_stopped_model").save(model, final.asDict())
+    return curve
+
+
 def model_input_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show what each of the 39 inputs adds to the champion, and which could not be trusted in real use."""
     champion = load_champion(spark, output_dir or publish_trial_model(spark, data_dir))

@@ -10,7 +10,7 @@ from statistics import fmean
 import pyarrow.parquet as pq
 import pytest
 
-from courtform.models import boosting, forecasting, tuning
+from courtform.models import boosting, features, forecasting, tuning
 from courtform.models.registry import ModelRegistry
 from courtform.plans.calls import jobs as call_jobs
 from courtform.plans.datasets import jobs as datasets
@@ -55,6 +55,7 @@ def runs(spark, data_dir, published, saved, training):
     with JobRuns() as started:
         for job in (jobs.retrain_and_promote, jobs.evaluate_match_model, jobs.train_pre_match_model):
             started.start(job, job, spark, data_dir, str(saved))
+        started.start(jobs.early_stopping_curve, jobs.early_stopping_curve, spark, with_dataset, str(saved))
         started.start(jobs.tune_match_model, jobs.tune_match_model, spark, with_dataset, GRID)
         for job in (jobs.score_with_saved_model, jobs.walk_forward_backtest, jobs.tournament_favourites):
             started.start(job, job, spark, with_dataset)
@@ -173,6 +174,19 @@ def test_tuning_tests_only_the_best_candidate(runs):
     assert ("trees" in best["at_grid_edge"]) == (best["trees"] == GRID.max_trees)
 
 
+def test_the_curve_ends_at_the_saved_model_long_before_the_limit(spark, runs, data_dir, saved):
+    curve = sorted(rows_of(runs[jobs.early_stopping_curve]), key=lambda row: row["trees"])
+    model = ModelRegistry(spark, str(saved / "early_stopped_model")).load(1)
+    assert [row["trees"] for row in curve] == list(range(1, model.params.trees + 1))
+    assert model.params.trees < 200 and model.trees.numFeatures == 2 * 39
+    validated = [row["validation_log_loss"] for row in curve]
+    assert validated == sorted(validated, reverse=True)
+
+    tested = features.with_split(datasets.model_feature_table(spark, data_dir)).where("split = 'test'")
+    chances = [abs(1 - row["winner"] - row["probability"]) for row in rows_of(model.predict(tested))]
+    assert math.log(2) > curve[-1]["test_log_loss"] == pytest.approx(-fmean(map(math.log, chances)))
+
+
 def test_importance_covers_every_input_and_flags_hindsight(runs):
     report = sorted(rows_of(runs[jobs.model_input_importance]), key=lambda row: row["place"])
     assert sorted(row["input_name"] for row in report) == sorted(MODEL_INPUTS)
