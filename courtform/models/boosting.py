@@ -10,10 +10,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtform.models import signature
 from courtform.operators.cleaning import coerce_numeric
 from courtform.operators.sides import SEED
 from courtform.storage.scratch import checkpoint_root
 
+OUTPUTS = {"probability": "double", "prediction": "int"}
+
 # MLlib's trees take no nulls. A stand-in beyond all real values lets a tree split them off, or group
 # them with the extreme that they resemble: no rank or seed is worse than any, anything else is low.
 _BEYOND_ALL_VALUES = "1e15D"
@@ -68,10 +71,11 @@ COMPACT = BoostingParams(trees=10, learning_rate=0.1)
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """A fitted pipeline together with the names and types of the columns that it reads."""
+    """A fitted pipeline together with the names and types of the columns that it reads and adds."""
 
     pipeline: PipelineModel
     inputs: Mapping[str, str]
+    outputs: Mapping[str, str]
     params: BoostingParams
 
     @property
@@ -88,22 +92,26 @@ class BoostedModel:
         # MLlib reports twice the usual log loss.
         return [loss / 2 for loss in self.trees.evaluateEachIteration(self.vectorize(rows))]
 
-    def vectorize(self, rows: DataFrame) -> DataFrame:
+    def vectorize(self, rows: DataFrame, lenient: bool = False) -> DataFrame:
         """The rows with the feature vector that ``trees`` reads."""
-        return PipelineModel(self.pipeline.stages[:-1]).transform(_conform(rows, self.inputs))
+        prepared = _as_numbers(rows, self.inputs) if lenient else signature.conform(rows, self.inputs)
+        return PipelineModel(self.pipeline.stages[:-1]).transform(prepared)
+
+    def predict(self, rows: DataFrame, lenient: bool = False) -> DataFrame:
+        """Add ``probability``, the chance of label 1, and ``prediction``. Scoring needs no shuffle.
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability``, the chance of label 1, and ``prediction``. Scoring needs no shuffle."""
-        scored = self.trees.transform(self.vectorize(rows))
+        Inputs are converted to their saved types, and a value that would change on the way is an error.
+        If ``lenient``, every number is taken as it is and unreadable text is missing.
+        """
+        scored = self.trees.transform(self.vectorize(rows, lenient))
         probability = vector_to_array(F.col(_MLLIB_COLUMNS["probabilityCol"]))[1].alias("probability")
-        return scored.select(*rows.columns, probability).withColumn("prediction", F.expr("int(probability > 0.5)"))
+        decided = scored.select(*rows.columns, probability).withColumn("prediction", F.col("probability") > 0.5)
+        return decided.withColumns({name: F.col(name).cast(kind) for name, kind in self.outputs.items()})
 
 
-def _conform(rows: DataFrame, inputs: Mapping[str, str]) -> DataFrame:
-    """Check that the rows have every input, and read numbers that come as text. Inputs bind by name."""
+def _as_numbers(rows: DataFrame, inputs: Mapping[str, str]) -> DataFrame:
+    signature.require_inputs(rows, inputs)
     types = dict(rows.dtypes)
-    if missing := [name for name in inputs if name not in types]:
-        raise ValueError(f"The table lacks the model inputs {', '.join(missing)}")
     as_text = [name for name, kind in inputs.items() if types[name] == "string" and kind not in ("string", "date")]
     return coerce_numeric(rows, as_text) if as_text else rows
 
@@ -181,5 +189,6 @@ def fit(
     return BoostedModel(
         PipelineModel([filler, assembler, trees]),
         {name: types[name] for name in inputs},
+        OUTPUTS,
         replace(params, trees=trees.getNumTrees),
     )

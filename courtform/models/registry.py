@@ -7,7 +7,7 @@ from dataclasses import asdict
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from courtform.models.boosting import BoostedModel, BoostingParams
+from courtform.models.boosting import OUTPUTS, BoostedModel, BoostingParams
 from courtform.storage.files import Journal
 
 
@@ -24,11 +24,12 @@ class ModelRegistry:
         return self._champions.latest and self._champions.latest["version"]
 
     def save(self, model: BoostedModel, metrics: Mapping[str, float] | None = None) -> int:
-        """Save the model with its inputs, parameters and metrics, and return its new version number."""
+        """Save the model with its signature, parameters and metrics, and return its new version number."""
         folder = f"pipelines/{uuid.uuid4().hex}"
         model.pipeline.save(f"{self.path}/{folder}")
-        card = {"inputs": dict(model.inputs), "params": asdict(model.params), "metrics": dict(metrics or {})}
-        return self._versions.append({"pipeline": folder, **card})
+        signature = {"inputs": dict(model.inputs), "outputs": dict(model.outputs)}
+        card = {"pipeline": folder, **signature, "params": asdict(model.params), "metrics": dict(metrics or {})}
+        return self._versions.append(card)
 
     def card(self, version: int) -> dict:
         """What was recorded about a version."""
@@ -43,7 +44,7 @@ class ModelRegistry:
     def load(self, version: int) -> BoostedModel:
         card = self.card(version)
         pipeline = PipelineModel.load(f"{self.path}/{card['pipeline']}")
-        return BoostedModel(pipeline, card["inputs"], BoostingParams(**card["params"]))
+        return BoostedModel(pipeline, card["inputs"], card.get("outputs", OUTPUTS), BoostingParams(**card["params"]))
 
     def champion(self) -> BoostedModel:
         if self.champion_version is None:

@@ -29,7 +29,7 @@ def answer(decoded: DataFrame, model: BoostedModel) -> DataFrame:
     placed = F.when(F.col("pos").isNotNull(), F.struct("pos", "prediction"))
     accepted = F.col("size").isNotNull()
     return (
-        model.predict(input_rows(calls, list(model.inputs), keep=call, keep_empty=True))
+        model.predict(input_rows(calls, list(model.inputs), keep=call, keep_empty=True), lenient=True)
         .groupBy(*call)
         .agg(F.sort_array(F.collect_list(placed)).alias("placed"))
         .select(

@@ -6,7 +6,7 @@ Scoring loads the champion from ``output_dir``, and fails if it has none. Called
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtform.models import scoring
+from courtform.models import scoring, signature
 from courtform.models.features import LABEL
 from courtform.plans.datasets.jobs import model_feature_table
 from courtform.plans.inputs import clean_results
@@ -74,3 +74,16 @@ def score_record_requests(spark: SparkSession, data_dir: str, output_dir: str |
 def score_split_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer the calls in split form with the champion: a JSON response for each, or the quarantine."""
     return _answer_backlog(spark, data_dir, _split_calls(spark, data_dir), output_dir, "split")
+
+
+def enforce_model_signature(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the records in split form that fit the champion's saved types, and list every input that does not.
+
+    The predictions are saved as ``signed_predictions``, and the list as ``signature_problems``.
+    """
+    output_dir = output_dir or publish_trial_model(spark, data_dir)
+    champion = load_champion(spark, output_dir)
+    records = materialize(signature.checked_records(_split_calls(spark, data_dir), champion.inputs))
+    scored = champion.predict(records.where("size(problems) = 0"))
+    write_table(scored.select("request_id", "pos", "row_index", *champion.outputs), f"{output_dir}/signed_predictions")
+    return write_table(records.selectExpr("request_id", "pos", "inline(problems)"), f"{output_dir}/signature_problems")

@@ -118,12 +118,14 @@ def input_rows(
     inputs: Sequence[str] = MODEL_INPUTS,
     keep: Sequence[str] = ("request_id",),
     keep_empty: bool = False,
+    sent_as: str | None = None,
 ) -> DataFrame:
     """One row per record: the call's ``keep`` columns, the position ``pos``, in split form the
     ``row_index``, and a double for each input.
 
     Numbers keep their value, true and false are 1 and 0, and text counts if it is a decimal number.
     All else is null. With ``keep_empty``, a call without records has one row whose ``pos`` is null.
+    ``sent_as`` names a column for the record's map of texts.
     """
     index = ["row_index"] if "row_index" in decoded.columns else []
     records = F.arrays_zip("records", F.coalesce("booleans", F.array()).alias("booleans"), *index)
@@ -140,6 +142,7 @@ def input_rows(
         *keep,
         "pos",
         *(f"record.{name}" for name in index),
+        *([f"record.records AS {sent_as}"] if sent_as else []),
         *(f"numbers[{place}] AS `{name}`" for place, name in enumerate(inputs)),
     )
 

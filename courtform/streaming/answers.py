@@ -31,7 +31,8 @@ def first_answers(requests: DataFrame, model: BoostedModel, lanes: int = LANES)
         {"status": F.when(is_rejected, REJECTED).otherwise(OK), "body": F.when(is_rejected, F.col("body"))}
     )
     records = input_rows(calls, list(model.inputs), keep=["request_id", "sent_at", "status", "body"], keep_empty=True)
-    answers = model.predict(records.where(F.col("pos").isNotNull() | (F.col("status") == REJECTED))).select(
+    due = records.where(F.col("pos").isNotNull() | (F.col("status") == REJECTED))
+    answers = model.predict(due, lenient=True).select(
         "request_id",
         "sent_at",
         "pos",

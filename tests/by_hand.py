@@ -152,3 +152,26 @@ def model_inputs(record: dict) -> dict[str, float | None]:
         return None
 
     return {name: number(record.get(name)) for name in MODEL_INPUTS}
+
+
+def signature_problems(logged: list[dict], saved_types: dict[str, str]) -> list[dict]:
+    """Every input of a record that is absent or would lose its value in its saved type."""
+
+    def problem(record: dict, name: str, number: float | None) -> str | None:
+        bits = {"int": 31, "bigint": 63}.get(saved_types[name])
+        if name not in record:
+            return "absent"
+        if number is None:
+            return None if record[name] is None else "not_a_number"
+        if bits and not number.is_integer():
+            return "fraction"
+        return "out_of_range" if bits and not -(2**bits) <= int(number) < 2**bits else None
+
+    return [
+        {"request_id": call["request_id"], "pos": pos, "input_name": name, "saved_type": saved_types[name]}
+        | {"problem": found, "parsed_value": number}
+        for call in logged
+        for pos, record in enumerate(call["records"] or [])
+        for name, number in model_inputs(record).items()
+        if name in saved_types and (found := problem(record, name, number))
+    ]

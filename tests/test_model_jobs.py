@@ -61,7 +61,7 @@ def runs(spark, data_dir, published, saved, training):
             started.start(job, job, spark, with_dataset)
         for job in (
             *(stream_score_requests, jobs.predict_upcoming_matches, jobs.model_input_importance),
-            *(call_jobs.score_record_requests, call_jobs.score_split_requests),
+            *(call_jobs.score_record_requests, call_jobs.score_split_requests, call_jobs.enforce_model_signature),
         ):
             started.start(job, job, spark, with_dataset, str(published))
         yield started
@@ -268,7 +268,8 @@ def _direct_predictions(spark, model, logged: list[dict]) -> list[dict]:
     ]
     inputs = ", ".join(f"{name} double" for name in MODEL_INPUTS)
     table = spark.createDataFrame(records, f"request_id long, pos int, {inputs}")
-    return rows_of(model.predict(table).select("request_id", "pos", "prediction").orderBy("request_id", "pos"))
+    scored = model.predict(table, lenient=True)
+    return rows_of(scored.select("request_id", "pos", "prediction").orderBy("request_id", "pos"))
 
 
 @pytest.mark.parametrize(
@@ -295,6 +296,18 @@ def test_calls_are_answered_in_record_order_or_quarantined(spark, runs, data_dir
     )
 
 
+def test_only_records_that_fit_the_saved_signature_are_scored(spark, runs, data_dir, published, champion):
+    logged = by_hand.distinct_calls(data_dir, "split_requests")
+    problems = by_hand.signature_problems(logged, dict(datasets.model_feature_table(spark, data_dir).dtypes[2:]))
+    assert_same_rows(runs[call_jobs.enforce_model_signature], problems)
+
+    unfit = {(row["request_id"], row["pos"]) for row in problems}
+    fitting = [row for row in _direct_predictions(spark, champion, logged) if (row["request_id"], row["pos"]) not in unfit]
+    scored = read_table(spark, str(published / "signed_predictions"))
+    assert unfit and fitting and dict(scored.dtypes[3:]) == match_models(spark, str(published)).card(1)["outputs"]
+    assert_same_rows(scored.select("request_id", "pos", "prediction"), fitting)
+
+
 def test_the_stream_agrees_with_scoring_everything_at_once(spark, runs, data_dir, published, champion):
     logged = by_hand.distinct_calls(data_dir, "record_requests")
     assert_same_rows(runs[stream_score_requests], _direct_predictions(spark, champion, logged))

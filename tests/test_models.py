@@ -112,6 +112,20 @@ def test_inputs_bind_by_name_and_may_come_as_text(model, planted):
         model.predict(planted.drop("noise"))
 
 
+def test_scoring_refuses_a_lossy_input_unless_it_is_lenient(model, planted):
+    halves = planted.withColumn("opponent_rank", F.col("opponent_rank") + 0.5)
+    with pytest.raises(Exception, match="opponent_rank does not fit int: fraction"):
+        model.predict(halves).select("prediction").collect()
+    assert len(model.predict(halves, lenient=True).select("prediction").collect()) == 3000
+
+
+def test_a_reloaded_model_gives_the_saved_output_types(spark, model, planted, tmp_path):
+    registry, narrow = ModelRegistry(spark, str(tmp_path)), {"probability": "float", "prediction": "tinyint"}
+    reloaded = registry.load(registry.save(replace(model, outputs=narrow)))
+    assert dict(reloaded.predict(planted).dtypes[-2:]) == narrow
+    assert dict(model.predict(planted).dtypes[-2:]) == {"probability": "double", "prediction": "int"}
+
+
 def test_importance_finds_the_inputs_that_matter(model, planted):
     importance = evaluation.input_importance(model, planted.where("id >= 2000"))
     report = {row["input_name"]: row for row in rows_of(importance)}
