@@ -6,7 +6,7 @@ from courtform.models import features
 from courtform.models.evaluation import label_balance
 from courtform.operators import form, match_datasets, sides, tournament_datasets
 from courtform.plans.inputs import clean_results, match_layout, saved_stage, stage_path
-from courtform.plans.reports import report_nulls
+from courtform.plans.reports import write_examples, write_with_null_report
 from courtform.schemas import MATCH_KEY
 from courtform.sources.input_tables import load
 from courtform.storage.buckets import layout_of
@@ -63,6 +63,17 @@ def model_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_table(match_dataset(spark, data_dir))
 
 
+def training_table_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the split feature table, and give each split's size, label balance and nulls without reading it again.
+
+    Splits that differ much in any of these would make the test accuracy misleading.
+    """
+    examples = features.with_split(model_feature_table(spark, data_dir))
+    _, counts = write_examples(examples, output_folder(spark, output_dir))
+    split = ["split", "row_count"]
+    return counts.shape().join(counts.label_balance(), split).join(counts.null_profile(), split)
+
+
 def pre_match_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a training table free of hindsight: both sides of each match, with only what was known before it."""
     return match_datasets.pre_match_views(clean_results(spark, data_dir))
@@ -76,8 +87,7 @@ def upcoming_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def tournament_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the tournament-level training table by name, with its null profile and a CSV export to two decimals."""
     path = f"{output_folder(spark, output_dir)}/tournament_dataset"
-    saved = write_table(tournament_datasets.entrants_with_form(clean_results(spark, data_dir)), path)
-    report_nulls(saved, path)
+    saved = write_with_null_report(tournament_datasets.entrants_with_form(clean_results(spark, data_dir)), path)
     export_csv(tournament_datasets.rounded(saved), f"{path}_csv")
     return saved
 

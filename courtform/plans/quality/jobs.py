@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courtform.operators import cleaning, players, profiling, quality, tournaments
 from courtform.operators.sets import union_all
 from courtform.plans.inputs import all_results, clean_results, raw_results
-from courtform.plans.reports import report_nulls
+from courtform.plans.reports import write_with_null_report
 from courtform.schemas import MATCH_COLUMNS, MATCH_KEY, TOURNAMENT_DETAILS
 from courtform.sources.input_tables import load
 from courtform.storage.scratch import output_folder
@@ -17,9 +17,7 @@ def clean_matches(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Save the tour-level matches from 1991 on and their null profile. An impossible date stops the job."""
     raw, path = raw_results(spark, data_dir), f"{output_folder(spark, output_dir)}/clean_matches"
     cleaning.require_real_days(raw, "tourney_date")
-    saved = write_table(cleaning.clean(raw), path)
-    report_nulls(saved, path)
-    return saved
+    return write_with_null_report(cleaning.clean(raw), path)
 
 
 def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:

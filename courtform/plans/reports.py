@@ -4,15 +4,26 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from courtform.operators import profiling, tournaments
+from courtform.models.features import LABEL, TEST, TRAIN
+from courtform.operators import tournaments
+from courtform.operators.observed import Counts, write_and_count
 from courtform.storage.tables import write_table
 
 _log = logging.getLogger(__name__)
 
 
-def report_nulls(saved: DataFrame, table_path: str) -> None:
-    """Save a table's share of nulls per column as ``<table_path>_nulls``."""
-    write_table(profiling.null_profile(saved), f"{table_path}_nulls")
+def write_with_null_report(rows: DataFrame, path: str) -> DataFrame:
+    """Save a table, and as ``<path>_nulls`` the share of nulls per column that was counted on the way."""
+    saved, counts = write_and_count(rows, path)
+    write_table(counts.null_profile(), f"{path}_nulls")
+    return saved
+
+
+def write_examples(examples: DataFrame, output_dir: str) -> tuple[DataFrame, Counts]:
+    """Save a split feature table as ``training_examples``, and each split's ``label_balance`` from the same pass."""
+    saved, counts = write_and_count(examples, f"{output_dir}/training_examples", LABEL, "split", (TRAIN, TEST))
+    write_table(counts.label_balance(), f"{output_dir}/label_balance")
+    return saved, counts
 
 
 def report_ambiguous_ids(described: DataFrame, output_dir: str) -> None:
