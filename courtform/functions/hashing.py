@@ -6,14 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def random_digits(keys: Sequence[str], purpose: str, seed: int) -> Column:
+    """32 hexadecimal digits that put distinct keys in a random order. ``uniform_draw`` reads the first eight."""
+    return F.md5(F.concat_ws(":", F.lit(f"{purpose}:{seed}"), *keys))
+
+
 def uniform_draw(keys: Sequence[str], purpose: str, seed: int) -> Column:
     """A number in [0, 1) that looks random but depends only on the keys, the purpose and the seed.
 
     Unlike ``rand`` it survives repartitioning and task retries, and MD5 gives the same number in any
     SQL engine. Draws for different purposes are independent of each other.
     """
-    digest = F.md5(F.concat_ws(":", F.lit(f"{purpose}:{seed}"), *keys))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") / float(2**32)
+    return F.conv(F.substring(random_digits(keys, purpose, seed), 1, 8), 16, 10).cast("long") / float(2**32)
 
 
 def coin(keys: Sequence[str], purpose: str, seed: int) -> Column:

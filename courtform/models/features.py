@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampType
 
-from courtform.functions.hashing import uniform_draw
+from courtform.functions.hashing import random_digits, uniform_draw
+from courtform.operators.selection import lowest_share
 from courtform.operators.sides import SEED
 
 LABEL = "winner"
@@ -72,3 +73,14 @@ def with_split(
     if validation_share:
         split = split.when(draw < test_share + validation_share, VALIDATION)
     return rows.withColumn("split", split.otherwise(TRAIN))
+
+
+def with_exact_split(
+    rows: DataFrame, keys: Sequence[str] = ("row_id",), test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
+    """Add ``split`` with exactly ``ceil(test_share * n)`` test rows. The keys must be unique and cheap to read.
+
+    The draw is that of ``with_split``, so the two differ only in the few rows between their cuts.
+    """
+    is_tested = lowest_share(rows, random_digits(keys, "split", seed), test_share)
+    return rows.withColumn("split", F.when(is_tested, TEST).otherwise(TRAIN))

@@ -28,6 +28,12 @@ def holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return split
 
 
+def exact_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set exactly a fifth of the labelled matches, rounded up, aside for testing, without sorting them."""
+    labelled = sides.assign_sides(clean_results(spark, data_dir))
+    return features.with_exact_split(labelled.select("row_id", "tourney_year", features.LABEL))
+
+
 def paired_player_form(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save clean matches and history in buckets by match, and pair both players' form from them without a shuffle.
 
