@@ -4,13 +4,16 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
+from courtform.models.boosting import FULL_WITH_FLAGS
 from courtform.plans.catalog import all_jobs, jobs_by_subject
 from courtform.plans.feed.importing import import_files
 from courtform.plans.feed.preparation import prepare_match_dataset, prepare_tournament_dataset
 from courtform.plans.inputs import WithStages
+from courtform.plans.training.from_files import publish_from_files
 from courtform.session import create_session
-from courtform.storage.tables import export_csv, read_csv, write_table
+from courtform.storage.tables import export_csv, read_csv, read_table, write_table
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -50,6 +53,12 @@ def _prepare(options: argparse.Namespace) -> None:
     summary.show(options.show)
 
 
+def _publish(options: argparse.Namespace) -> None:
+    spark, params = create_session(options.master), replace(FULL_WITH_FLAGS, trees=options.trees)
+    publish_from_files(spark, options.files, options.output, params, options.ignore_case)
+    read_table(spark, f"{options.output}/training_metrics").show(options.show)
+
+
 def _parser() -> argparse.ArgumentParser:
     on_spark = argparse.ArgumentParser(add_help=False)
     on_spark.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
@@ -85,6 +94,11 @@ def _parser() -> argparse.ArgumentParser:
     prepare.add_argument("--output", required=True, help="the folder for the stages; a stopped run resumes here")
     prepare.add_argument("--level", choices=["match", "tournament"], default="match", help="which table to build")
     prepare.set_defaults(command=_prepare)
+
+    publish = commands.add_parser("publish", parents=[on_files], help="go from CSV files to a new champion model")
+    publish.add_argument("--output", required=True, help="the folder for the stages, the model and its reports")
+    publish.add_argument("--trees", type=int, default=FULL_WITH_FLAGS.trees, help="how many trees to boost")
+    publish.set_defaults(command=_publish)
     return parser
 
 

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtform.models.boosting import FULL_WITH_FLAGS, BoostingParams
 from courtform.plans.feed.preparation import prepare_match_dataset, prepare_tournament_dataset
+from courtform.plans.training.from_files import publish_from_files
 from courtform.sources import csv_feed, feed_archive
 from courtform.sources.csv_feed import MATCH_FILES, RANKING_FILES, FileKind
 from courtform.sources.input_tables import load
@@ -52,6 +54,14 @@ def files_to_tournament_dataset(spark: SparkSession, data_dir: str, output_dir:
     return prepare_tournament_dataset(spark, _match_files(spark, data_dir, output_dir), output_dir)
 
 
+def files_to_champion_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: BoostingParams = FULL_WITH_FLAGS
+) -> DataFrame:
+    """Go from the archived match files to a published model, tested on an exact fifth, and score every match."""
+    output_dir = output_folder(spark, output_dir)
+    return publish_from_files(spark, _match_files(spark, data_dir, output_dir), output_dir, params)
+
+
 def feed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what was delivered, to spot stray files and changed headers before loading."""
     return feed_archive.inventory(_archive(spark, data_dir))
