@@ -21,6 +21,8 @@ OUTPUTS = {"probability": "double", "prediction": "int"}
 # them with the extreme that they resemble: no rank or seed is worse than any, anything else is low.
 _BEYOND_ALL_VALUES = "1e15D"
 _WORST_WHEN_MISSING = ("_rank", "_seed")
+# Nor do they take infinities.
+_LARGEST = "1e300D"
 # MLlib does not shrink the values of small leaves, so it is kept from making very small ones.
 _MIN_LEAF_SHARE = 0.01
 # A share would forbid splitting off rare nulls, so a model with flags has a least number of rows instead.
@@ -120,10 +122,11 @@ def _preparation(features: Mapping[str, str], flag_missing: bool) -> tuple[SQLTr
     """The stages that turn named SQL expressions into a vector: their values without nulls, then any flags."""
     known = {name: f"nanvl(double({expression}), NULL)" for name, expression in features.items()}
 
-    def stand_in(name: str) -> str:
-        return ("" if name.removesuffix("_p2").endswith(_WORST_WHEN_MISSING) else "-") + _BEYOND_ALL_VALUES
+    def filled(name: str) -> str:
+        sign = "" if name.removesuffix("_p2").endswith(_WORST_WHEN_MISSING) else "-"
+        return f"greatest(least(coalesce({known[name]}, {sign}{_BEYOND_ALL_VALUES}), {_LARGEST}), -{_LARGEST})"
 
-    entries = {f"_x_{name}": f"coalesce({value}, {stand_in(name)})" for name, value in known.items()}
+    entries = {f"_x_{name}": filled(name) for name in known}
     if flag_missing:
         entries |= {f"_lacks_{name}": f"double({value} IS NULL)" for name, value in known.items()}
     columns = ", ".join(f"{expression} AS `{name}`" for name, expression in entries.items())

@@ -38,7 +38,7 @@ def _held_out_accuracy(model, planted) -> float:
     return model.predict(planted.where("id >= 2000")).agg(F.expr("avg(int(prediction = winner))")).first()[0]
 
 
-def test_the_training_job_boosts_a_thousand_rounds_by_default():
+def test_the_training_job_boosts_a_thousand_rounds_by_default(spark):
     learner = boosting.learner(inspect.signature(train_match_model).parameters["params"].default, "winner")
     names = ("maxIter", "maxDepth", "stepSize", "featureSubsetStrategy", "seed", "lossType")
     assert [learner.getOrDefault(name) for name in names] == [1000, 5, 0.01, "0.5", 42, "logistic"]
