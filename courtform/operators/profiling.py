@@ -10,10 +10,9 @@ from courtform.functions.arrays import text_array
 from courtform.functions.dates import format_day
 from courtform.functions.numbers import percent
 from courtform.operators import cleaning, players
-from courtform.operators.series import Running, along
-from courtform.operators.sets import union_all
+from courtform.operators.quantiles import summarise
+from courtform.operators.sets import small_table, union_all
 from courtform.schemas import SIDES
-from courtform.storage.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 MAX_NULL_PCT = 50
@@ -101,46 +100,24 @@ def without_sparse_columns(
 def describe(rows: DataFrame, quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact interpolated quantiles of each numeric column.
 
-    Dates are measured in days since 1970-01-01 and get no deviation. Spark's exact ``percentile``
-    holds a whole column in one task. Here equal values are counted first, and a running total of the
-    counts then finds the values at the wanted positions.
+    Dates are measured in days since 1970-01-01 and get no deviation. Nulls and NaN are skipped. Spark's
+    exact ``percentile`` would hold a whole column in one task; see ``operators.quantiles`` for what runs instead.
     """
     dates = [field.name for field in rows.schema if isinstance(field.dataType, DateType)]
     numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    values = [f"double(unix_date(`{name}`))" for name in dates] + [f"double(`{name}`)" for name in numbers]
-    names = text_array(dates + numbers)
-    frequencies = materialize(
-        rows.selectExpr(f"posexplode(array({', '.join(values)})) AS (place, value)")
-        .dropna()
-        .groupBy("place", "value")
-        .count()
-        .select(F.get(names, "place").alias("column_name"), "value", "count")
-    )
-    value, count, n = F.col("value"), F.col("count"), F.col("value_count")
-    totals = frequencies.groupBy("column_name").agg(
-        F.sum(count).alias("value_count"), (F.sum(value * count) / F.sum(count)).alias("mean")
-    )
-    through = along(frequencies, ["column_name"], ["value"], {"through": Running(F.sum, count)})
-
-    def quantile(q: float) -> Column:
-        place = q * (n - 1)
-        below, above = (F.min(F.when(F.col("through") > index, value)) for index in (F.floor(place), F.ceil(place)))
-        return below + (place - F.floor(place)) * (above - below)
-
-    variance = F.try_divide(F.sum(count * (value - F.col("mean")) ** 2), n - 1)
-    described = (
-        # The totals have one row per column.
-        through.join(F.broadcast(totals), "column_name")
-        .groupBy("column_name", "value_count", "mean")
-        .agg(
-            F.when(F.col("column_name").isin(numbers), F.sqrt(variance)).alias("std"),
-            F.min(value).alias("min_value"),
-            *(quantile(q).alias(name) for name, q in quantiles.items()),
-            F.max(value).alias("max_value"),
-        )
-    )
-    every_column = rows.sparkSession.range(1).select(F.explode(names).alias("column_name"))
-    return every_column.join(described, "column_name", "left").fillna(0, "value_count")
+    values = [f"double(unix_date(`{name}`)) AS `{name}`" for name in dates]
+    values += [f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in numbers]
+    summaries = summarise(rows.selectExpr(*values), list(quantiles.values())) if values else {}
+    figures = ["mean", "std", "min_value", *quantiles, "max_value"]
+
+    def described(name: str) -> dict:
+        if not (own := summaries.get(name)):
+            return {"column_name": name, "value_count": 0}
+        found = [own.mean, own.std if name in numbers else None, own.lowest, *own.quantiles, own.highest]
+        return {"column_name": name, "value_count": own.count, **dict(zip(figures, found))}
+
+    columns = ", ".join(["column_name string", "value_count long", *(f"`{name}` double" for name in figures)])
+    return small_table(rows.sparkSession, map(described, dates + numbers), columns)
 
 
 def describe_approx(

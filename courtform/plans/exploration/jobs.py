@@ -1,20 +1,20 @@
-"""Jobs that describe the unfiltered data, to decide what is usable."""
+"""Jobs that describe the data, mostly unfiltered, to decide what is usable."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtform.functions.dates import format_day
-from courtform.operators import cleaning, players, profiling
+from courtform.operators import cleaning, form, players, profiling
 from courtform.operators.rankings import unlisted_mondays
 from courtform.operators.sets import union_all
 from courtform.plans.catalog import Job
-from courtform.plans.inputs import all_results, ranking_lists, raw_results
+from courtform.plans.inputs import all_results, clean_results, ranking_lists, raw_results, saved_stage
 from courtform.plans.players.jobs import title_counts
 from courtform.plans.rankings import jobs as ranking_jobs
 from courtform.schemas import INPUT_TABLES, MATCH_COLUMNS, NUMERIC_MATCH_COLUMNS
 from courtform.session import side_by_side
 from courtform.sources.input_tables import load
-from courtform.storage.scratch import output_folder
+from courtform.storage.scratch import materialize, output_folder
 from courtform.storage.tables import write_table
 
 
@@ -41,6 +41,14 @@ def describe_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe(all_results(spark, data_dir).select(*MATCH_COLUMNS))
 
 
+def describe_player_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise the 22 form measures over all appearances, with exact quartiles, to see what usual form looks like."""
+    history = saved_stage(spark, data_dir, "player_history")
+    if history is None:
+        history = materialize(form.history(clean_results(spark, data_dir)).select(*form.FORM_COLUMNS))
+    return profiling.describe(history.select(*form.FORM_COLUMNS))
+
+
 def describe_matches_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every measured match column per season in one pass, with approximate quartiles."""
     measured = [name for name in NUMERIC_MATCH_COLUMNS if not name.endswith("_id")]
