@@ -26,6 +26,14 @@ from courtform.storage.scratch import materialize
 _DAYS_PER_YEAR = 365.25
 _SIDE_COLUMNS = tuple(name for name in form.HISTORY_COLUMNS if name not in MATCH_KEY)
 _TOURNAMENT_COLUMNS = tuple(f"{name}_t" for name in TOURNAMENT_DETAILS)
+# For each column of ``labelled_matches`` that depends on the coin, where its values would be on the other toss.
+ON_THE_OTHER_TOSS = {
+    "player_1": "player_2",
+    "player_2": "player_1",
+    "winner": "results",
+    **{name: f"{name}_p2" for name in _SIDE_COLUMNS},
+    **{f"{name}_p2": name for name in _SIDE_COLUMNS},
+}
 _BOTH_PLAYERS = tuple(f"{role}_{detail}" for role in ("player", "opponent") for detail in NUMERIC_DETAILS)
 # The model's inputs that carry over from a player's earlier matches to a fixture.
 _LASTING_DETAILS = ("player_ht", "player_age", "player_rank", "player_rank_points")

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtform.models import features
 from courtform.models.evaluation import label_balance
-from courtform.operators import form, match_datasets, sides, tournament_datasets
+from courtform.operators import form, match_datasets, repeated_columns, sides, tournament_datasets
+from courtform.operators.sets import small_table
 from courtform.plans.inputs import clean_results, match_layout, saved_stage, stage_path
 from courtform.plans.reports import write_examples, write_with_null_report
 from courtform.schemas import MATCH_KEY
 from courtform.sources.input_tables import load
 from courtform.storage.buckets import layout_of
-from courtform.storage.scratch import output_folder
+from courtform.storage.scratch import materialize, output_folder
 from courtform.storage.tables import export_csv, write_table
 
 
@@ -64,6 +65,25 @@ def match_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def drop_repeated_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the match-level table without the columns that only repeat an earlier one, and say which those were.
+
+    A column goes only if it would agree in every row whichever way each match's coin fell.
+    """
+    dataset = saved_stage(spark, data_dir, "match_dataset")
+    if dataset is None:
+        dataset = materialize(match_dataset(spark, data_dir))
+    as_tossed = repeated_columns.originals(dataset.drop("row_id"))
+    original = repeated_columns.either_way(as_tossed, match_datasets.ON_THE_OTHER_TOSS)
+    kept = [name for name in original if original[name] == name]
+    write_table(dataset.select("row_id", *kept), f"{output_folder(spark, output_dir)}/lean_match_dataset")
+    report = (
+        {"column_name": name, "position": position, "same_as": None if name in kept else first, "kept": name in kept}
+        for position, (name, first) in enumerate(original.items(), start=1)
+    )
+    return small_table(spark, report, "column_name string, position int, same_as string, kept boolean")
+
+
 def model_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the match-level table to the label and the 39 numeric inputs of the match model."""
     return features.feature_table(match_dataset(spark, data_dir))
