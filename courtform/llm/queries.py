@@ -12,15 +12,29 @@ from courtform.llm import (
     licenses,
     simhash,
     toxicity,
+    url_filter,
+    whitening,
 )
 from courtform.llm.documents import fold
+from courtform.llm.url_filter import ALLOW, BLOCK, Rule
 from courtform.llm.vocabulary import read_pieces
 from courtform.session import configure
 from courtform.sources.input_tables import input_path
+from courtform.storage.scratch import materialize
+
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+# Embeddings are compared on a grid of this many steps per unit, so that copies which differ by rounding are equal.
+GRID_STEPS = 256
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``benchmark``, ``embeddings`` or ``pages``."""
+    """Read ``documents``, ``labels``, ``benchmark``, ``embeddings``, ``pages`` or ``conversations``."""
     return configure(spark).read.parquet(input_path(data_dir, table))
 
 
@@ -83,3 +97,57 @@ def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = N
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item, the place and the similarity."""
     return decontamination.find_contamination(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, other_pages: DataFrame | None = None) -> DataFrame:
+    """Every page's verdict by ``URL_RULES`` or else by its host's links. ``other_pages`` add to the link graph."""
+    pages = load(spark, data_dir, "pages")
+    crawl = pages if other_pages is None else pages.select("url", "html").unionByName(other_pages.select("url", "html"))
+    hosts = url_filter.judge_hosts(crawl, URL_RULES)
+    return url_filter.judge_urls(pages.select("page_id", "url"), URL_RULES, hosts).drop("url")
+
+
+def _exact_deviation(points: DataFrame, count: int) -> Column:
+    """The squared distance of a grid ``point`` from the mean of ``points``, times their count squared, in 38 digits."""
+    entries = points.select(F.posexplode("point")).groupBy("pos").agg(F.try_sum("col"))
+    sums = [total for _, total in sorted(entries.collect())]
+
+    def wide(number: Column | int) -> Column:
+        return (number if isinstance(number, Column) else F.lit(str(number))).try_cast("decimal(38)")
+
+    def product_with(other: Column) -> Column:
+        return wide(F.aggregate(F.zip_with("point", other, F.try_multiply), F.lit(0).cast("long"), F.try_add))
+
+    if None in sums:
+        return wide(F.lit(None))
+    own = F.try_multiply(wide(count**2), product_with(F.col("point")))
+    mixed = F.try_multiply(wide(-2 * count), product_with(F.lit(sums).cast("array<long>")))
+    return F.try_add(F.try_add(own, mixed), wide(sum(total**2 for total in sums)))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """Every usable vector's whitened coordinate on each leading ``component``, fitted to distinct grid points.
+
+    ``n`` counts those points, ``explained`` is the component's share of their variance, and ``identity_error``
+    checks the whole fit. ``deviation`` is a vector's squared distance from their mean times n squared, an
+    exact measure of how unusual it is. Past 64 bits it is null, and ``wide_deviation`` holds it.
+    """
+    vectors = load(spark, data_dir, "embeddings").where(whitening.is_usable(F.col("embedding")))
+    width = vectors.agg(F.max(F.size("embedding"))).first()[0] or 0
+    on_grid = f"transform(embedding, entry -> floor({GRID_STEPS} * double(entry)))"
+    rows = vectors.selectExpr("vec_id", f"{on_grid} || array_repeat(0L, {width} - size(embedding)) AS point")
+    points = materialize(rows.select("point").distinct())
+    model = whitening.fit(points, "point", components)
+    shares = F.lit((model.variances / model.total_variance).tolist()).cast("array<double>")
+    measured = rows.withColumn("wide_deviation", _exact_deviation(points, model.count))
+    coordinates = whitening.whiten(measured, model, "point").select("*", F.posexplode_outer("whitened"))
+    return coordinates.where(F.lit(len(model.variances) > 0)).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        F.col("wide_deviation").try_cast("long").alias("deviation"),
+        F.col("col").alias("whitened"),
+        shares[F.col("pos")].alias("explained"),
+        F.lit(whitening.identity_error(points, model, "point")).alias("identity_error"),
+        "wide_deviation",
+    )
