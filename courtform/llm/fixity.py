@@ -9,9 +9,10 @@ The trees are small and can be saved. One that was saved earlier serves as a rep
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtform.llm.warc import FILE_ENTRY, UNREADABLE
 from courtform.operators.joins import attach
 from courtform.operators.sets import union_all
 from courtform.storage.scratch import materialize
@@ -25,19 +26,24 @@ _FILE = ["replica", "archive"]
 def merkle_trees(records: DataFrame, range_bytes: Sequence[int] = RANGE_BYTES) -> DataFrame:
     """All tree nodes over ``warc.record_digests``: its columns, ``level`` (0 for records) and the ``parent``'s offset.
 
-    A record belongs to the range in which it starts. Repeated rows count once, and a null digest is
-    a value like any other. Rows without a replica, archive or offset have no place in a tree.
+    A record belongs to the range in which it starts, and a file's own entry stands right under its root.
+    Repeated rows count once, and a null digest is a value like any other. Rows without a replica,
+    archive or offset have no place in a tree. Other columns are not read, and no rows give no nodes.
     """
     columns = [*_FILE, "offset", "length", "record_id", F.coalesce("digest", F.lit("")).alias("digest")]
-    nodes, levels = records.select(columns).dropna(subset=[*_FILE, "offset"]), []
+    placed = records.select(columns).dropna(subset=[*_FILE, "offset"])
+    nodes, levels = placed.where(F.col("offset") != FILE_ENTRY), []
     for level, span in enumerate([*range_bytes, None, None]):
+        if level == len(range_bytes):
+            nodes = nodes.unionByName(placed.where(F.col("offset") == FILE_ENTRY))
         parent = F.expr(f"offset - offset % {span}" if span else "0L")
         levels.append(materialize(nodes.withColumn("parent", parent)).withColumn("level", F.lit(level)))
-        children = "transform(sort_array(collect_set(struct(offset, digest))), c -> c.offset || ':' || c.digest)"
+        children = "sort_array(collect_set(struct(offset, digest, length)))"
+        listed = f"transform({children}, child -> child.offset || ':' || child.digest)"
         nodes = levels[-1].groupBy(*_FILE, F.col("parent").alias("offset")).agg(
-            F.sum("length").alias("length"),
+            F.expr(f"aggregate({children}, 0L, (total, child) -> total + coalesce(child.length, 0)) AS length"),
             F.lit(None).cast("string").alias("record_id"),
-            F.expr(f"sha2(concat_ws(' ', {level + 1}, {children}), 256) AS digest"),
+            F.expr(f"sha2(concat_ws(' ', {level + 1}, {listed}), 256) AS digest"),
         )
     return union_all(levels)
 
@@ -72,25 +78,24 @@ def _mismatched_records(trees: DataFrame, replicas: Sequence[str]) -> DataFrame:
     return suspects
 
 
-def locate_damage(trees: DataFrame, replicas: Sequence[str], trusted: str | None = None) -> DataFrame:
-    """One row per damaged record: ``replica``, ``archive``, ``offset``, ``length``, ``record_id`` and ``fault``.
-
-    Most replicas decide what belongs at an offset, and failing a majority the ``trusted`` one does.
-    Against that a record is ``altered``, ``missing``, ``unexpected``, or intact but ``moved`` from this
-    offset. If nothing decides, every replica's version is ``disputed``. ``expected_digest`` and
-    ``found_digest`` follow. A lost archive has all its records missing; equal replicas give no rows.
-    """
+def _judge(replicas: Sequence[str], trusted: str | None) -> Column:
+    """The number of a replica whose entry in ``held`` counts: one of the majority, or else the trusted one."""
     has_majority = "2 * size(filter(held, other -> other <=> held[own])) > size(held)"
     majority = f"get(filter(sequence(0, size(held) - 1), own -> {has_majority}), 0)"
-    judge = F.coalesce(F.expr(majority), F.lit(replicas.index(trusted) if trusted else None).cast("int"))
-    differences = materialize(
-        _mismatched_records(trees, replicas)
-        .withColumn("judge", judge)
+    return F.coalesce(F.expr(majority), F.lit(replicas.index(trusted) if trusted else None).cast("int"))
+
+
+def _differences(compared: DataFrame, replicas: Sequence[str], trusted: str | None) -> DataFrame:
+    """Each replica's node as ``found`` wherever it is not the ``expected`` one, or that is ``disputed``."""
+    return (
+        compared.withColumn("judge", _judge(replicas, trusted))
         .select("*", F.inline(F.arrays_zip(F.lit(list(replicas)), "held")).alias("replica", "found"))
         .selectExpr(*_FILE, "offset", "judge IS NULL AS disputed", "get(held, judge) AS expected", "found")
         .where("disputed OR NOT expected <=> found")
     )
 
+
+def _record_faults(differences: DataFrame) -> DataFrame:
     # A record that is both expected and found in a file, at different offsets, has only moved.
     sides = differences.where("NOT disputed").select(*_FILE, F.posexplode(F.array("expected", "found")))
     moved = sides.groupBy(*_FILE, "col.digest").agg(F.expr("min(pos) < max(pos) AS moved")).where("moved")
@@ -112,3 +117,26 @@ def locate_damage(trees: DataFrame, replicas: Sequence[str], trusted: str | None
         .where("fault IS NOT NULL")
         .select(*_FILE, "offset", "record.length", "record.record_id", "fault", "expected_digest", "found_digest")
     )
+
+
+def locate_damage(trees: DataFrame, replicas: Sequence[str], trusted: str | None = None) -> DataFrame:
+    """One row per damaged record: ``replica``, ``archive``, ``offset``, ``length``, ``record_id`` and ``fault``.
+
+    Most replicas decide what belongs at an offset, and failing a majority the ``trusted`` one does.
+    Against that a record is ``altered``, ``missing``, ``unexpected``, or intact but ``moved`` from this
+    offset. If nothing decides, every replica's version is ``disputed``. ``expected_digest`` and
+    ``found_digest`` follow. A lost archive has all its records missing.
+
+    Two faults concern a whole file and have no offset. It is ``unreadable`` if it breaks off, even if it
+    does so in all replicas, and ``resized`` if its records agree everywhere but its stored size does not.
+    """
+    mismatched = _mismatched_records(trees, replicas).where(F.col("offset") != FILE_ENTRY)
+    differences = materialize(_differences(mismatched, replicas, trusted))
+    entries = trees.where(F.col("level") == _height(trees) - 1).where(F.col("offset") == FILE_ENTRY)
+    unreadable = entries.where(F.col("replica").isin(*replicas) & F.col("digest").endswith(UNREADABLE)).distinct()
+    explained = differences.select("archive").union(unreadable.select("archive")).distinct()
+    other_sizes = _compared(entries, replicas).where("NOT agree").join(explained, "archive", "left_anti")
+    resized = _differences(other_sizes, replicas, trusted).selectExpr(
+        *_FILE, "'resized' AS fault", "expected.digest AS expected_digest", "found.digest AS found_digest"
+    )
+    return union_all([_record_faults(differences), unreadable.selectExpr(*_FILE, f"'{UNREADABLE}' AS fault"), resized])

@@ -4,16 +4,25 @@ Both go through Spark's text source, which passes bytes on unchanged. Files are
 record from any store, and uncompressed ones are split between tasks.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtform.operators.joins import attach
 from courtform.operators.sets import union_all
+from courtform.storage.files import Folder
 from courtform.storage.scratch import materialize
 
+# The offset of the row that stands for a file as a whole, and how its digest ends if the file breaks off.
+FILE_ENTRY, UNREADABLE = -1, "unreadable"
+
+_FILE = ["replica", "archive"]
 _MAGIC = "WARC/1."
 _RECORD_END = "\r\n\r\n"
-_HEADER_BYTES = 4096
+# Files are cut at this. It takes a byte of the record before, so only a piece that ends its file ends like a record.
+_BOUNDARY = f"\n{_MAGIC}"
+_SCHEME_AND_AUTHORITY = "^[^:/]+:(//[^/]*)?"
 # Higher levels save little more on web pages, and take twice the time.
 _GZIP_LEVEL = "FOUR"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -24,6 +33,7 @@ def response_records(pages: DataFrame, captured_at: str) -> DataFrame:
 
     ``captured_at`` is an ISO 8601 instant. A null page has an empty body and a null address is
     ``about:blank``. Record ids are derived from id and address, so repeated rows give equal records.
+    A page of any length is one record, and other columns pass through unless one is named ``record``.
     """
     block = F.concat(F.lit(_HTTP_HEAD), F.coalesce("html", F.lit("")))
     name = F.md5(F.concat_ws(" ", F.col("page_id").cast("string"), "url"))
@@ -49,47 +59,73 @@ def write_files(records: DataFrame, folder: str, by: str | None = None, gzip: bo
     writer.save(folder, "text", partitionBy=by, lineSep=_RECORD_END)
 
 
+def _named(spark: SparkSession, replica: str, folder: str) -> list[Column]:
+    """For a scan of a replica's folder, the ``replica`` and as ``archive`` each file's path within it."""
+    depth = re.sub(_SCHEME_AND_AUTHORITY, "", Folder(spark, folder).absolute_path()).rstrip("/").count("/")
+    path = F.regexp_replace("_metadata.file_path", f"{_SCHEME_AND_AUTHORITY}(/[^/]+){{0,{depth}}}/", "")
+    return [F.lit(replica).alias("replica"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))).alias("archive")]
+
+
 def _pieces(spark: SparkSession, replica: str, folder: str) -> DataFrame:
-    """What lies between the version marks of each file. A broken gzip stream ends where it can no longer be read."""
-    pieces = spark.read.options(lineSep=_MAGIC, ignoreCorruptFiles=True).text(folder)
+    """What lies between the boundaries of each file. A read error ends the file, which is then not ``closed``."""
+    pieces = spark.read.options(lineSep=_BOUNDARY, ignoreCorruptFiles=True, recursiveFileLookup=True).text(folder)
     content = F.col("value").cast("binary")
-    header = F.substring(content, 1, _HEADER_BYTES).cast("string")
+
+    def restored(part: str, is_lacking: Column) -> Column:
+        return F.when(is_lacking, F.lit(part.encode())).otherwise(F.lit(b""))
+
+    lacks_line_feed = F.col("value").endswith("\r")
+    record = F.concat(restored(_MAGIC, ~F.col("value").startswith(_MAGIC)), content, restored("\n", lacks_line_feed))
+    header = F.substring_index("value", _RECORD_END, 1)
     return pieces.select(
-        F.lit(replica).alias("replica"),
-        F.col("_metadata.file_name").alias("archive"),
+        *_named(spark, replica, folder),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
-        (F.length(content).cast("long") + len(_MAGIC)).alias("length"),
+        (F.length(content).cast("long") + len(_BOUNDARY)).alias("length"),
+        lacks_line_feed.alias("lacks_line_feed"),
+        F.col("value").endswith(_RECORD_END).alias("closed"),
         F.regexp_substr(header, F.lit(r"(?<=\nWARC-Record-ID: )\S+")).alias("record_id"),
-        F.sha2(F.concat(F.lit(_MAGIC.encode()), content), 256).alias("digest"),
+        F.sha2(record, 256).alias("digest"),
+    )
+
+
+def _file_entries(spark: SparkSession, replicas: dict[str, str], blocks: DataFrame) -> DataFrame:
+    """A row for every listed file, even if none of it could be read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    sizes = union_all(reader.load(path).select(*_named(spark, name, path), "length") for name, path in replicas.items())
+    endings = blocks.groupBy(_FILE).agg(F.max_by("closed", "block").alias("closed"))
+    return sizes.join(endings, _FILE, "left").selectExpr(
+        *_FILE, f"{FILE_ENTRY}L AS offset", "0L AS length", f"length || IF(closed, '', ' {UNREADABLE}') AS digest"
     )
 
 
 def record_digests(spark: SparkSession, replicas: dict[str, str]) -> DataFrame:
-    """Every record in the folders of some named replicas, with the SHA-256 of its bytes.
+    """Every record in and below the folders of some named replicas, with the SHA-256 of its bytes.
 
-    The columns are ``replica``, ``archive`` (the file's name), ``offset`` and ``length`` in the
-    uncompressed file, ``record_id`` and ``digest``. Records are cut at their version marks and not by
-    their stated lengths, so a damaged header cannot hide the records after it. A body that quotes such
-    a mark is listed in parts, as is anything before the first record. Empty files have no rows.
+    The columns are ``replica``, ``archive`` (the file's path in the folder), ``offset`` and ``length`` in
+    the uncompressed file, ``record_id`` and ``digest``. Records of any length are cut where a line starts
+    with a version mark, not by their stated lengths, so a damaged header cannot hide the records after it.
+    A body that has such a line is listed in parts.
+
+    Each file also has a row at the offset ``FILE_ENTRY``, whose digest is its stored size, followed by
+    ``UNREADABLE`` if it cannot be read up to the end of a record. Empty files have no rows, nor have those
+    that Spark takes for markers because their names start with a dot or an underscore.
     """
     pieces = materialize(union_all([_pieces(spark, replica, folder) for replica, folder in replicas.items()]))
-    block = ["replica", "archive", "block"]
-    earlier = Window.partitionBy("replica", "archive").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = pieces.groupBy(block).agg(F.sum("length").alias("length"))
-    starts = starts.select(*block, F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("start"))
+    block = [*_FILE, "block"]
+    blocks = pieces.groupBy(block).agg(F.sum("length").alias("length"), F.max_by("closed", "position").alias("closed"))
+    in_file = Window.partitionBy(_FILE)
+    starts = blocks.select(
+        *block,
+        (F.sum("length").over(in_file.orderBy("block")) - F.col("length")).alias("start"),
+        F.sum("length").over(in_file).alias("total"),
+    )
     counted = pieces.withColumn("so_far", F.sum("length").over(Window.partitionBy(block).orderBy("position")))
-    # No mark comes before a file's first piece, which is empty in a sound file.
-    return (
+    # No mark comes before a file's first piece, and no boundary after its last.
+    records = (
         attach(counted, starts, block)
-        .selectExpr("*", f"start + so_far - {len(_MAGIC)} AS end")
-        .where("end > 0")
-        .selectExpr(
-            "replica",
-            "archive",
-            "greatest(end - length, 0) AS offset",
-            "least(length, end) AS length",
-            "record_id",
-            "digest",
-        )
+        .selectExpr("*", f"greatest(start + so_far - length - {len(_MAGIC)}, 0) AS offset")
+        .selectExpr("*", f"start + so_far - {len(_MAGIC)} - int(start + so_far = total AND NOT lacks_line_feed) AS end")
+        .selectExpr(*_FILE, "offset", "end - offset AS length", "record_id", "digest")
     )
+    return union_all([records, _file_entries(spark, replicas, blocks)])
