@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,29 +20,31 @@ from courtform.llm.scans import running
 from courtform.operators.joins import attach
 from courtform.storage.scratch import materialize
 
-# These bound the labelled findings that are learned from, and the dictionary that is broadcast.
+# This bounds the labelled findings that are learned from.
 MAX_EXAMPLES = 20_000
-DICTIONARY_WORDS = 50_000
 
 _TOKEN = "[A-Za-z0-9+/_-]"
-_URL_USER = r"://[^\s:/@]{1,64}+:"
-_ASSIGNMENT = r"""[=:](?!//)[ \t]{0,8}+["'`]?"""
-# A private key, the password in an address, an assigned value, or any long run of token characters.
+_URL_USER = r"://[^\s:/@]*+:"
+_ASSIGNMENT = r"""[=:](?!//)[=>]*+[ \t]*+["'`]?"""
+_KEY_KIND = "[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+# A private key, the password in an address, any assigned value, or a run of 20 or more token characters.
 _CANDIDATE = "|".join(
     [
-        r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,24}PRIVATE KEY-----)?",
-        rf"{_URL_USER}[^\s/@]{{3,256}}+(?=@)",
-        rf"""{_ASSIGNMENT}[^\s"'`,;]{{8,}}+""",
-        rf"{_TOKEN}(?<!{_TOKEN}{{2}}){_TOKEN}{{19,}}+(?:\.{_TOKEN}{{8,}}+){{0,4}}+={{0,2}}",
+        rf"-----BEGIN {_KEY_KIND}(?:[A-Za-z0-9+/=\s]++-----END {_KEY_KIND})?",
+        rf"{_URL_USER}[^\s/@]++(?=@)",
+        rf"""{_ASSIGNMENT}(?!-----BEGIN )[^\s"'`,;]++""",
+        rf"{_TOKEN}(?<!{_TOKEN}{{2}}){_TOKEN}{{19,}}+(?:\.{_TOKEN}{{8,}}+)*+={{0,2}}",
     ]
 )
 _LEAD = f"^(?:{_URL_USER}|{_ASSIGNMENT})?"
 # The published prefixes of AWS, GitHub, GitLab, Slack, Stripe and Google keys, web tokens and PEM files.
 _KNOWN_FORMAT = r"^(A[KS]IA[A-Z0-9]{16}$|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza|eyJ|-----BEGIN)"
 
-_CONTEXT_CHARS = 80
 _NEIGHBOURS = 3
-_CUES = 160
+_CUE = r"\p{L}++|[=:@]"
+_NEAREST_CUES = rf"^(?:[^\p{{L}}=:@]*+(?:{_CUE})){{0,{_NEIGHBOURS}}}"
+# Every cue counts, in one of this many hashed inputs.
+_CUE_INPUTS = 512
 _WORD_LENGTHS = (3, 12)
 _MEASURES = ["length", "class_changes", "small_steps", "digits", "variety", "known_format", "coverage"]
 
@@ -59,7 +61,7 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Everything in the whole texts that could be a credential.
 
     The columns are ``document`` (see ``documents.document_key``), ``start`` (characters from 0),
-    ``value``, the text ``before`` and ``after`` it, and the document's ``path``.
+    ``value``, the text ``before`` and ``after`` it as far as three words or the next candidate, and the ``path``.
     """
     matched = docs.select(
         document_key().alias("document"),
@@ -77,20 +79,20 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
             "document",
             "bigint(ends[number + 1] - length(match) + length(lead)) AS start",
             "substr(match, length(lead) + 1) AS value",
-            f"right(gaps[number], {_CONTEXT_CHARS}) || lead AS before",
-            f"left(gaps[number + 1], {_CONTEXT_CHARS}) AS after",
+            f"reverse(regexp_extract(reverse(gaps[number]), r'{_NEAREST_CUES}', 0)) || lead AS before",
+            f"regexp_extract(gaps[number + 1], r'{_NEAREST_CUES}', 0) AS after",
             "path",
         )
     )
 
 
-def corpus_dictionary(docs: DataFrame, size: int = DICTIONARY_WORDS) -> DataFrame:
-    """The ``size`` words of 3 to 12 letters that most documents use, whatever their languages."""
+def corpus_dictionary(docs: DataFrame) -> DataFrame:
+    """Every word of 3 to 12 letters that several documents use, whatever their languages."""
     shortest, longest = _WORD_LENGTHS
     runs = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit("[a-z0-9]++"), 0))
     counts = docs.select(F.explode(runs).alias("word")).groupBy("word").count()
     words = counts.where(F.col("word").rlike(f"^[a-z]{{{shortest},{longest}}}$") & (F.col("count") > 1))
-    return materialize(words.orderBy(F.desc("count"), "word").limit(size).select("word"))
+    return materialize(words.select("word"))
 
 
 def _coverage(values: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -105,7 +107,7 @@ def _coverage(values: DataFrame, dictionary: DataFrame) -> DataFrame:
         .where("first + size - 1 <= length(letters)")
         .selectExpr("value_hash", "first", "size", "string(substring(letters, first, size)) AS word")
     )
-    known = parts.join(F.broadcast(dictionary), "word", "left_semi")
+    known = attach(parts.where("NOT contains(word, ' ')"), dictionary.select("word"), "word", "left_semi")
     covered = known.selectExpr("value_hash", "explode(sequence(first, first + size - 1)) AS place")
     return covered.groupBy("value_hash").agg(F.count_distinct("place").alias("covered"))
 
@@ -115,7 +117,7 @@ def _cues() -> Column:
 
     def words(column: str) -> Column:
         spaced = F.regexp_replace(F.coalesce(column, F.lit("")), "(?<=[a-z])(?=[A-Z])", " ")
-        return F.regexp_extract_all(F.lower(spaced), F.lit(r"\p{L}+|[=:@]"), 0)
+        return F.regexp_extract_all(F.lower(spaced), F.lit(_CUE), 0)
 
     def marked(found: Column, place: str) -> Column:
         return F.transform(found, lambda word: F.concat(F.lit(f"{place} "), word))
@@ -128,23 +130,27 @@ def _cues() -> Column:
 
 
 def with_features(found: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add the forest's inputs to rows that have ``value``, ``before``, ``after`` and ``path``."""
-    keyed = found.withColumn("value_hash", F.unhex(F.sha2("value", 256)))
+    """Add the forest's inputs to rows that have ``value``, ``before``, ``after`` and ``path``.
+
+    Other columns pass through, unless they have the name of an input.
+    """
+    key, covered, codes = (unused_name(found, name) for name in ("value_hash", "covered", "codes"))
+    keyed = found.withColumn(key, F.unhex(F.sha2("value", 256)))
     steps = "greatest(length(value) - 1, 1)"
-    small_steps = "size(filter(codes, (code, at) -> abs(get(codes, at + 1) - code) <= 1))"
+    small_steps = f"size(filter({codes}, (code, at) -> abs(get({codes}, at + 1) - code) <= 1))"
     measures = {
         "length": F.length("value"),
         "class_changes": F.expr(f"(regexp_count(value, '[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+') - 1) / {steps}"),
         "small_steps": F.expr(f"{small_steps} / {steps}"),
         "digits": F.expr("regexp_count(value, '[0-9]') / length(value)"),
-        "variety": F.expr("size(array_distinct(codes)) / least(length(value), 64)"),
+        "variety": F.expr(f"size(array_distinct({codes})) / least(length(value), 64)"),
         "known_format": F.col("value").rlike(_KNOWN_FORMAT),
-        "coverage": F.expr("coalesce(covered, 0) / length(value)"),
+        "coverage": F.expr(f"coalesce({covered}, 0) / length(value)"),
         "cues": _cues(),
     }
-    covered = attach(keyed, _coverage(keyed, dictionary), "value_hash")
-    coded = covered.withColumn("codes", once(F.expr("transform(split(value, ''), letter -> ascii(letter))")))
-    return coded.withColumns(measures).drop("value_hash", "covered", "codes")
+    coverage = _coverage(keyed.select(F.col(key).alias("value_hash"), "value"), dictionary).toDF(key, covered)
+    letters = F.expr("transform(split(value, ''), letter -> ascii(letter))")
+    return attach(keyed, coverage, key).withColumn(codes, once(letters)).withColumns(measures).drop(key, covered, codes)
 
 
 def fit(
@@ -153,10 +159,8 @@ def fit(
     """Train on up to ``max_examples`` distinct ``candidates`` that are labelled with a boolean ``is_secret``.
 
     Rows without a verdict or a value teach nothing; both verdicts must occur. ``dictionary`` has a
-    lower-case ``word`` column, with ``DICTIONARY_WORDS`` rows at most.
+    lower-case ``word`` column, and may be of any size.
     """
-    if dictionary.count() > DICTIONARY_WORDS:
-        raise ValueError(f"The dictionary may hold {DICTIONARY_WORDS} words at most")
     labelled = findings.selectExpr("value", "before", "after", "path", "int(is_secret) AS label")
     usable, order = labelled.where("label IS NOT NULL AND value != ''").distinct(), F.xxhash64(*labelled.columns)
     sample = materialize(usable.orderBy(order).limit(max_examples))
@@ -166,10 +170,8 @@ def fit(
     if sample.select("label").distinct().count() < 2:
         raise ValueError("The findings must include both secrets and false positives")
 
-    frequent = examples.select(F.explode("cues")).groupBy("col").count().orderBy(F.desc("count"), "col").head(_CUES)
-    vocabulary = [row.col for row in frequent] or [""]
     stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "cues", "cue_flags", binary=True),
+        HashingTF(numFeatures=_CUE_INPUTS, binary=True, inputCol="cues", outputCol="cue_flags"),
         VectorAssembler(inputCols=[*_MEASURES, "cue_flags"], outputCol="features"),
         RandomForestClassifier(numTrees=trees, maxDepth=10, featureSubsetStrategy="onethird", seed=42),
     ]
@@ -189,7 +191,8 @@ def scan_secrets(
 
     Places count characters from 0, and the end is not included. The credentials themselves are not
     returned. Null and empty texts have no findings, a null path has no words, and a null id is reported
-    as null. Repeated rows give their findings once.
+    as null. Texts and values of any length are read whole. Repeated rows give their findings once, an
+    empty table has none, and other columns are not read.
     """
     secrets = _judged(docs, classifier, path).where(F.col("score") >= threshold)
     return secrets.selectExpr(

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import string
+from itertools import product
 from statistics import fmean
 
 import pytest
@@ -47,17 +48,31 @@ def test_held_out_false_positives_are_removed_without_python(spark, classifier,
 
 def test_candidates_have_exact_places(spark):
     key = "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
-    values = ["made-up", "not!real9", "AKIA" + "Z" * 16, key, *(f"{number:025}" for number in range(40))]
-    text = f"\U0001f3beé ftp://me:{values[0]}@host, pw:  \"{values[1]}\"; short=1 {' '.join(values[2:])}"
+    values = ["made-up", "not!real9", "#", "AKIA" + "Z" * 16, key, *(f"{number:025}" for number in range(40))]
+    text = f"\U0001f3beé ftp://me:{values[0]}@host, pw:  \"{values[1]}\"; short={' '.join(values[2:])}"
     found = sorted(rows_of(secret_scan.candidates(documents(spark, rows_for([text])))), key=lambda row: row["start"])
     assert [(row["start"], row["value"]) for row in found] == [(text.index(value), value) for value in values]
     assert found[1]["before"].endswith('pw:  "') and found[1]["after"].startswith('"; short')
 
 
+def test_no_length_or_distance_hides_a_candidate_or_its_neighbours(spark):
+    texts = [f"ftp://{'u.' * 40}:pw@host", f"password{' ' * 200}={' ' * 9}made-up", "password=madeup2", "x://:a@b"]
+    found = sorted(secret_scan.candidates(documents(spark, rows_for(texts))).collect())
+    assert [row.value for row in found] == ["pw", "made-up", "madeup2", "a"]
+    assert found[1].before.startswith("password")
+
+
+def test_the_dictionary_holds_every_shared_word(spark):
+    words = " ".join(map("".join, product("abcdefghijklmnop", repeat=4)))
+    assert secret_scan.corpus_dictionary(documents(spark, rows_for([words, f"{words} once"]))).count() == 16**4
+
+
 def test_features_by_hand(spark):
     found = spark.sql("SELECT 'Horse123cart' AS value, 'a b myToken=' AS before, NULL AS after, 'x/Y.py' AS path")
     dictionary = spark.sql("SELECT explode(array('horse', 'car', 'art', 'absent')) AS word")
-    (row,) = rows_of(secret_scan.with_features(found.withColumn("after", F.lit(None).cast("string")), dictionary))
+    own = dict.fromkeys(["after", "covered", "codes", "value_hash"], F.lit(None).cast("string"))
+    (row,) = rows_of(secret_scan.with_features(found.withColumns(own), dictionary))
+    assert [row[name] for name in own] == [None] * 4
     measures = [row[name] for name in ("length", "class_changes", "small_steps", "digits", "coverage")]
     assert measures == pytest.approx([12, 3 / 11, 3 / 11, 3 / 12, 9 / 12])
     assert row["cues"] == ["before =", "before token", "before my", "path x", "path y", "path py"]
@@ -75,7 +90,7 @@ def test_odd_long_and_repeated_rows_are_scanned_and_redacted(spark, classifier):
     assert sorted((row["start"], row["end"]) for row in found) == spans
     assert {row["value_sha256"] for row in found} == {hashlib.sha256(value.encode()).hexdigest()}
 
-    redacted = secret_scan.redact_secrets(docs, classifier)
+    redacted = secret_scan.redact_secrets(docs, classifier, threshold=min(row["score"] for row in found))
     assert redacted.columns == docs.columns
     expected = [row["text"] and row["text"].replace(value, "[SECRET]") for row in rows]
     assert sorted(repr(row["text"]) for row in rows_of(redacted)) == sorted(map(repr, expected))
