@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtform.llm.lattice import Lattice, piece_trie
+from courtform.llm.lattice import STRETCH_BYTES, Lattice, LongWord, piece_trie
 from courtform.llm.tasks import (
     ArrayFunction,
     Memo,
@@ -35,8 +35,6 @@ UNDETERMINED = "und"
 MAX_PARAMETERS = 1 << 24
 
 _LATTICE_CELLS = 1 << 17
-# A longer run of letters counts as several words, which bounds the depth of a lattice.
-_MAX_WORD_BYTES = 4096
 
 
 @dataclass(frozen=True)
@@ -47,16 +45,21 @@ class LanguageModel:
     log_priors: np.ndarray
     log_pieces: np.ndarray
     trie: tuple[np.ndarray, np.ndarray]
+    longest_piece: int
 
 
 def _words(texts: pa.Array) -> Words:
     """In lower case, and split at ASCII digits, blanks and punctuation, which say little about the language."""
     data, offsets = unpack(pc.utf8_lower(texts))
-    return split_words(data, offsets, (data - ord("a") < 26) | (data >= 0x80), _MAX_WORD_BYTES)
+    return split_words(data, offsets, (data - ord("a") < 26) | (data >= 0x80))
 
 
-def _lattice_runs(words: pa.Array, columns: int) -> Iterator[slice]:
-    return runs(pc.binary_length(words).to_numpy() + 2, _LATTICE_CELLS // max(columns, 4))
+def _by_length(words: pa.Array, columns: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The numbers of the words in groups that each fit one lattice, and those of the words too long for one."""
+    sizes = pc.binary_length(words).to_numpy()
+    short = np.flatnonzero(sizes <= STRETCH_BYTES)
+    groups = [short[rows] for rows in runs(sizes[short] + 2, _LATTICE_CELLS // max(columns, 4))]
+    return groups, np.flatnonzero(sizes > STRETCH_BYTES)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +71,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from counts.rename_columns({"count_all": "uses"}).to_batches()
 
 
-def _expected_uses(words: DataFrame, trie: Broadcast, log_pieces: np.ndarray) -> np.ndarray:
+def _expected_uses(words: DataFrame, trie: Broadcast, longest_piece: int, log_pieces: np.ndarray) -> np.ndarray:
     """How often each language uses each piece, averaged over all segmentations under the current model."""
     current = words.sparkSession.sparkContext.broadcast(log_pieces)
 
@@ -76,11 +79,16 @@ def _expected_uses(words: DataFrame, trie: Broadcast, log_pieces: np.ndarray) ->
         (edges, endings), model = trie.value, current.value
         edges, totals = pd.Index(edges), np.zeros(model.size)
         for batch in batches:
-            for rows in _lattice_runs(batch["word"], 1):
-                lattice = Lattice.of(batch["word"][rows], edges, endings)
-                word = lattice.word[lattice.source]
-                cells = lattice.piece * model.shape[1] + batch["language"][rows].to_numpy()[word]
-                np.add.at(totals, cells, lattice.posteriors(model.take(cells)) * batch["uses"][rows].to_numpy()[word])
+            language, uses = batch["language"].to_numpy(), batch["uses"].to_numpy()
+            groups, long_words = _by_length(batch["word"], 1)
+            for rows in groups:
+                lattice = Lattice.of(batch["word"].take(rows), edges, endings)
+                word = rows[lattice.word[lattice.source]]
+                cells = lattice.piece * model.shape[1] + language[word]
+                np.add.at(totals, cells, lattice.posteriors(model.take(cells)) * uses[word])
+            for row in long_words:
+                word = LongWord(batch["word"][row].as_py(), edges, endings, longest_piece)
+                totals[language[row] :: model.shape[1]] += word.expected_uses(model[:, language[row]]) * uses[row]
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "uses": totals[cells]})
 
@@ -105,7 +113,7 @@ def fit(docs: DataFrame, pieces: Sequence[bytes], iterations: int = 3, smoothing
     sizes = dict(labelled.groupBy("lang").count().limit(most + 1).collect())
     if len(sizes) > most:
         raise ValueError(f"This vocabulary allows for {most} languages at most")
-    languages, trie = sorted(sizes), piece_trie(pieces)
+    languages, trie, longest = sorted(sizes), piece_trie(pieces), max(map(len, pieces))
     log_pieces = np.full((len(pieces), len(languages)), -np.log(len(pieces)))
     if languages:
         limit_batches(spark)
@@ -115,9 +123,9 @@ def fit(docs: DataFrame, pieces: Sequence[bytes], iterations: int = 3, smoothing
         words = materialize(counted.groupBy("language", "word").agg(F.sum("uses").alias("uses")))
         shared_trie = spark.sparkContext.broadcast(trie)
         for _ in range(iterations):
-            uses = _expected_uses(words, shared_trie, log_pieces)
+            uses = _expected_uses(words, shared_trie, longest, log_pieces)
             log_pieces = np.log((1 - smoothing) * uses / np.maximum(uses.sum(axis=0), 1) + smoothing / len(pieces))
-    return LanguageModel(languages, np.log([sizes[name] for name in languages]), log_pieces, trie)
+    return LanguageModel(languages, np.log([sizes[name] for name in languages]), log_pieces, trie, longest)
 
 
 def _classifier(model: LanguageModel) -> ArrayFunction:
@@ -126,9 +134,13 @@ def _classifier(model: LanguageModel) -> ArrayFunction:
 
     def word_likelihoods(words: pa.Array) -> pa.Array:
         sums = np.empty((len(words), columns))
-        for rows in _lattice_runs(words, columns):
-            lattice = Lattice.of(words[rows], edges, endings)
+        groups, long_words = _by_length(words, columns)
+        for rows in groups:
+            lattice = Lattice.of(words.take(rows), edges, endings)
             sums[rows] = lattice.log_likelihoods(model.log_pieces.take(lattice.piece, axis=0))
+        for row in long_words:
+            word = LongWord(words[row].as_py(), edges, endings, model.longest_piece)
+            sums[row] = word.log_likelihood(model.log_pieces)
         return pa.FixedSizeListArray.from_arrays(sums.ravel(), columns)
 
     likelihoods = Memo(word_likelihoods)
@@ -151,8 +163,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole ``text``, and ``score``, its posterior probability.
 
     A text that is null or has no letter is ``und`` with score 0, as is any text for a model without
-    languages. Ties go to the language that sorts first. Every row is scored by itself, so repeated rows
-    stay repeated, and other columns pass through unless they have one of the two names.
+    languages. Texts and runs of letters of any length count whole. Ties go to the language that sorts first.
+    Every row is scored by itself, so repeated rows stay repeated and an empty table gives no rows. Other
+    columns pass through unless they have one of the two names.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

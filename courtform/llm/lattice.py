@@ -10,6 +10,9 @@ import pyarrow as pa
 
 from courtform.llm.tasks import unpack
 
+# No lattice holds much more of one word than this.
+STRETCH_BYTES = 4096
+
 
 def piece_trie(pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A trie as two arrays. Edge e is ``256 * parent + byte``, leads to node e + 1, and ends a piece or -1."""
@@ -37,11 +40,11 @@ class Lattice(NamedTuple):
     piece: np.ndarray
 
     @classmethod
-    def of(cls, words: pa.Array, edges: pd.Index, endings: np.ndarray) -> "Lattice":
-        """Walk the trie from every byte at once. Each word gets the leading space that it has in running text."""
+    def of(cls, words: pa.Array, edges: pd.Index, endings: np.ndarray, spaced: bool = True) -> "Lattice":
+        """Walk the trie from every byte at once. If ``spaced``, each word gets the space that it has in a text."""
         data, offsets = unpack(words)
-        data = np.insert(data, offsets[:-1], ord(" "))
-        offsets = offsets + np.arange(len(offsets))
+        if spaced:
+            data, offsets = np.insert(data, offsets[:-1], ord(" ")), offsets + np.arange(len(offsets))
         byte_after = np.insert(data, offsets[1:], 0)
         bounds = offsets + np.arange(len(offsets))
         first, last = bounds[:-1], bounds[1:] - 1
@@ -59,27 +62,81 @@ class Lattice(NamedTuple):
             source, target, node = source[alive], target[alive], edge[alive] + 1
         return cls(first, last, np.repeat(np.arange(len(first)), np.diff(bounds)), *map(np.concatenate, zip(*arcs)))
 
-    def _sweep(self, origins: np.ndarray, tails: np.ndarray, heads: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Per node, the log of the summed weights of all paths from its word's origin. Words advance in step."""
+    def sweep(self, weights: np.ndarray, backwards: bool = False, inflow: np.ndarray | None = None) -> np.ndarray:
+        """Per node, the log of the summed weights of all paths from its word's start or end. Words advance in step.
+
+        ``inflow`` gives instead, for every node, the log weight with which paths start there.
+        """
+        origins, tails, heads = self.first, self.source, self.target
+        if backwards:
+            origins, tails, heads = self.last, self.target, self.source
         depth = np.abs(heads - origins[self.word[heads]])
         order = np.argsort(depth * len(self.word) + heads, kind="stable")
         tails, heads = tails[order], heads[order]
         groups = np.flatnonzero(np.diff(heads, prepend=-1, append=-1))
         nodes = heads[groups[:-1]]
-        totals = np.zeros((len(self.word), *weights.shape[1:]))
+        totals = np.zeros((len(self.word), *weights.shape[1:])) if inflow is None else inflow.copy()
         for low, high in pairwise(np.flatnonzero(np.diff(depth[order[groups[:-1]]], prepend=-1, append=-1))):
             arcs = slice(groups[low], groups[high])
             arriving = totals.take(tails[arcs], axis=0) + weights.take(order[arcs], axis=0)
-            totals[nodes[low:high]] = np.logaddexp.reduceat(arriving, groups[low:high] - groups[low])
+            summed = np.logaddexp.reduceat(arriving, groups[low:high] - groups[low])
+            totals[nodes[low:high]] = summed if inflow is None else np.logaddexp(summed, inflow[nodes[low:high]])
         return totals
 
     def log_likelihoods(self, weights: np.ndarray) -> np.ndarray:
         """The forward algorithm: each word's log probability over all its segmentations, given those of the arcs."""
-        return self._sweep(self.first, self.source, self.target, weights)[self.last]
+        return self.sweep(weights)[self.last]
 
     def posteriors(self, weights: np.ndarray) -> np.ndarray:
         """Forward and backward: for each arc, the probability that its word's segmentation uses it."""
-        forward = self._sweep(self.first, self.source, self.target, weights)
-        backward = self._sweep(self.last, self.target, self.source, weights)
+        forward, backward = self.sweep(weights), self.sweep(weights, backwards=True)
         whole = forward[self.last][self.word[self.source]]
         return np.exp(forward[self.source] + weights + backward[self.target] - whole)
+
+
+class LongWord:
+    """The same sums for a word of any length, stretch by stretch.
+
+    A stretch owns the arcs that end in it. Its lattice starts ``reach`` bytes earlier, the length of the
+    longest piece, and the sums at the nodes that two lattices share are carried from one to the other.
+    """
+
+    def __init__(self, word: bytes, edges: pd.Index, endings: np.ndarray, reach: int):
+        self._bytes, self._trie, self._reach = b" " + word, (edges, endings), reach
+        self._starts = range(0, len(self._bytes), STRETCH_BYTES)
+
+    def _stretch(self, start: int) -> Lattice:
+        shared = min(start, self._reach)
+        lattice = Lattice.of(pa.array([self._bytes[start - shared : start + STRETCH_BYTES]]), *self._trie, spaced=False)
+        own = lattice.target > shared
+        return lattice._replace(source=lattice.source[own], target=lattice.target[own], piece=lattice.piece[own])
+
+    @staticmethod
+    def _swept(lattice: Lattice, log_pieces: np.ndarray, carried: np.ndarray, backwards: bool = False) -> np.ndarray:
+        nothing = np.full((len(lattice.word) - len(carried), *carried.shape[1:]), -np.inf)
+        inflow = np.concatenate([nothing, carried] if backwards else [carried, nothing])
+        return lattice.sweep(log_pieces[lattice.piece], backwards, inflow)
+
+    def _carried_forward(self, log_pieces: np.ndarray) -> list[np.ndarray]:
+        """What each stretch starts from, and last what the word ends with."""
+        carried = [np.zeros((1, *log_pieces.shape[1:]))]
+        for start in self._starts:
+            carried.append(self._swept(self._stretch(start), log_pieces, carried[-1])[-self._reach - 1 :].copy())
+        return carried
+
+    def log_likelihood(self, log_pieces: np.ndarray) -> np.ndarray:
+        """The word's log probability over all its segmentations, given a row of ``log_pieces`` per piece."""
+        return self._carried_forward(log_pieces)[-1][-1]
+
+    def expected_uses(self, log_pieces: np.ndarray) -> np.ndarray:
+        """How often the word's segmentation uses each piece on average, given one log probability per piece."""
+        *entering, ending = self._carried_forward(log_pieces)
+        uses, carried = np.zeros(len(log_pieces)), np.zeros(1)
+        for start, entered in zip(self._starts[::-1], entering[::-1]):
+            lattice = self._stretch(start)
+            forward = self._swept(lattice, log_pieces, entered)
+            backward = self._swept(lattice, log_pieces, carried, backwards=True)
+            through = forward[lattice.source] + log_pieces[lattice.piece] + backward[lattice.target]
+            np.add.at(uses, lattice.piece, np.exp(through - ending[-1]))
+            carried = backward[: len(entered)]
+        return uses

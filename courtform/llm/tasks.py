@@ -85,17 +85,14 @@ class Words(NamedTuple):
     starts: np.ndarray
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, longest: int | None = None) -> Words:
-    """The runs of the bytes marked ``inside``, cut after every ``longest`` bytes and at the end of a text."""
+def split_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
+    """The runs of the bytes marked ``inside``, cut at the end of a text."""
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     heads = offsets[offsets < len(data)]
     first[heads] = inside[heads]
     starts, kept = np.flatnonzero(first), data[inside]
     cuts = np.append(np.flatnonzero(first[inside]), len(kept))
-    if longest and (parts := -(-np.diff(cuts) // longest)).max(initial=0) > 1:
-        skipped = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * longest
-        starts, cuts = np.repeat(starts, parts) + skipped, np.append(np.repeat(cuts[:-1], parts) + skipped, len(kept))
     return Words(pack(kept, cuts), np.searchsorted(starts, offsets), starts)
 
 

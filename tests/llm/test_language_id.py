@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from courtform.llm import language_id, queries
-from courtform.llm.lattice import Lattice, piece_trie
+from courtform.llm.lattice import Lattice, LongWord, piece_trie
 from tests.checks import input_rows, rows_of
 from tests.llm.samples import documents, prose, rows_for
 
@@ -46,6 +46,34 @@ def test_likelihoods_and_expected_counts_sum_over_all_segmentations():
     assert np.bincount(lattice.piece, lattice.posteriors(weights), len(PIECES)) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("stretch_bytes", [1, 3, 5, 16])
+def test_a_word_in_stretches_has_the_sums_of_the_whole(monkeypatch, stretch_bytes):
+    monkeypatch.setattr("courtform.llm.lattice.STRETCH_BYTES", stretch_bytes)
+    word, log_pieces = b"abababbbabaxababaabbabababababa", np.log(np.random.default_rng(2).random((len(PIECES), 2)))
+    edges, endings = piece_trie(PIECES)
+    whole, cut = Lattice.of(pa.array([word]), pd.Index(edges), endings), LongWord(word, pd.Index(edges), endings, 5)
+    assert cut.log_likelihood(log_pieces) == pytest.approx(whole.log_likelihoods(log_pieces[whole.piece])[0])
+    uses = np.bincount(whole.piece, whole.posteriors(log_pieces[whole.piece, 0]), len(PIECES))
+    assert cut.expected_uses(log_pieces[:, 0]) == pytest.approx(uses)
+
+
+def test_a_score_is_the_posterior_over_all_segmentations_even_of_a_very_long_run(spark):
+    run = "abab" * 1500
+    training = rows_for([f"{run} ab"], lang="north") + rows_for([f"{run} ba bb"], lang="south")
+    model = language_id.fit(documents(spark, training), PIECES, iterations=1)
+
+    def log_likelihoods(word: bytes) -> np.ndarray:
+        sums = [np.zeros(2)]
+        for end in range(1, len(word) + 1):
+            starts = [start for start in range(max(end - 5, 0), end) if word[start:end] in PIECES]
+            sums.append(np.logaddexp.reduce([sums[at] + model.log_pieces[PIECES.index(word[at:end])] for at in starts]))
+        return sums[-1]
+
+    odds = np.diff(sum(log_likelihoods(f" {word}".encode()) for word in (run, "ab")))[0]
+    docs = documents(spark, rows_for([f"{run}, AB"])).selectExpr("*", "'own' AS score")
+    assert 0.999 > language_id.identify(docs, model).first().score == pytest.approx(1 / (1 + math.exp(-abs(odds))))
+
+
 def test_odd_long_and_repeated_texts(spark):
     training = [row for lang, own in SOUNDS.items() for row in rows_for([prose(1, 200, own), None], lang=lang)]
     training += rows_for([prose(1, 200, SOUNDS["south"]), ""], lang="twin") + rows_for(["unlabelled"])
