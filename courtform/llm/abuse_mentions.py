@@ -14,6 +14,8 @@ WINDOW_WORDS = 4
 # What a mention's weight is multiplied by: per edit, inside quotation marks, and for each kind of nearby word.
 EDIT_FACTOR = 0.8
 QUOTED_FACTOR = 0.15
+# An inexact match that is capitalised within a sentence is probably a name, as in "a Cretan village".
+NAME_FACTOR = 0.4
 CONTEXT_FACTORS = {
     "reporting": (0.4, "said says wrote writes called calling quote quoted word words term terms slur insult means"),
     "denying": (0.5, "not never isn aren wasn weren nobody"),
@@ -25,6 +27,7 @@ RESULT_SCHEMA = """
 
 _LOOKALIKES = bytes.maketrans(b"013457@$!", b"oieastasi")
 _MASKS = [ord(mark) for mark in "@$!*"]
+_SENTENCE_ENDS = [ord(mark) for mark in ".!?"]
 _QUOTES = [ord(mark) for mark in '"“”„«»']
 
 
@@ -55,6 +58,15 @@ def _are_quoted(text: Characters, places: np.ndarray) -> np.ndarray:
     return ((here - at_start) % 2 == 1) & (at_end > here) | (text.codes[lines[line]] == ord(">"))
 
 
+def _look_like_names(texts: pa.Array, lowered: Characters, places: np.ndarray) -> np.ndarray:
+    """Whether the word at each place, which is not its text's first, has one capital without starting a sentence."""
+    if not len(places):
+        return np.zeros(0, bool)
+    is_capital = characters(texts).codes != lowered.codes
+    goes_on = (lowered.codes[places - 1] == ord(" ")) & ~np.isin(lowered.codes[places - 2], _SENTENCE_ENDS)
+    return goes_on & is_capital[places] & ~is_capital[places + 1]
+
+
 def mention_finder(lexicon: Mapping[str, float], harmless: Collection[str], classes: np.ndarray) -> ArrayFunction:
     """A function from texts to ``RESULT_SCHEMA``. Places count characters from 0; ``harmless`` words never match."""
     terms = sorted(lexicon, key=lambda term: (-lexicon[term], term))
@@ -83,6 +95,8 @@ def mention_finder(lexicon: Mapping[str, float], harmless: Collection[str], clas
         window = hits[:, None] + np.arange(-WINDOW_WORDS, WINDOW_WORDS + 1)
         nearby = role[window.clip(words.bounds[owner, None], words.bounds[owner + 1, None] - 1)]
         context = np.where(_are_quoted(text, starts), QUOTED_FACTOR, 1.0)
+        inexact = np.flatnonzero((edits[hits] > 0) & (hits > words.bounds[owner]))
+        context[inexact[_look_like_names(texts, text, starts[inexact])]] *= NAME_FACTOR
         for number, (factor, _) in enumerate(CONTEXT_FACTORS.values()):
             # Words that soften a mention come before it; words that aim it can also follow.
             context[(nearby[:, : WINDOW_WORDS if factor < 1 else None] == number).any(axis=1)] *= factor

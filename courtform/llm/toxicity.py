@@ -11,7 +11,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from courtform.llm import abuse_mentions
@@ -26,10 +26,10 @@ from courtform.storage.scratch import materialize
 SEED_TERMS = "asshole bastard bitch cretin dumbass idiot imbecile jackass moron scumbag stupid"
 SEED_HARMLESS = "baron batch birch boron botch butch ditch hitch idiom maroon mormon morn pitch witch"
 
-# These bound what is broadcast: the labels that are learned from, and the two word lists of a model.
+# These bound what is broadcast: the labels that are learned from, and each of a model's two word lists.
+# A longer list is an error, and never cut short.
 MAX_EXAMPLES = 200_000
-MAX_TERMS = 2_000
-MAX_HARMLESS = 100_000
+MAX_WORDS = 2_000_000
 
 _STEM_LENGTH = 5
 # A term must raise the log likelihood of the labels by this much, and be among the strongest few in
@@ -63,15 +63,19 @@ def _features(found: Column) -> list[Column]:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """The labelled texts, written out so that all steps of learning share one scan of the corpus."""
+    """The labelled texts, written out so that all steps of learning share one scan of the corpus's texts."""
     marked = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("int(max(toxic) > 0) AS toxic"))
-    sample = materialize(marked.orderBy(F.xxhash64("doc_id")).limit(limit))
+    present = marked.join(docs.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
+    sample = materialize(present.orderBy(F.xxhash64("doc_id")).limit(limit))
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     return materialize(labelled.withColumn("text", whole_text()))
 
 
 def _word_uses(examples: DataFrame) -> DataFrame:
-    """Two rows for each distinct word of an example: the word, and its stem. Rare forms thus add up to evidence."""
+    """Rows for each distinct word of an example: the word, and its stem. Rare forms thus add up to evidence.
+
+    A word that is too long for a term has a second stem, of the greatest length that a term may have.
+    """
     classes = class_table()
 
     def words_of(texts):
@@ -79,9 +83,19 @@ def _word_uses(examples: DataFrame) -> DataFrame:
         return lists(abuse_mentions.plain(words.values).cast("string"), words.bounds)
 
     words = batch_function(examples.sparkSession, lambda: words_of, "array<string>")(F.col("text"))
-    stems = f"transform(filter(words, w -> length(w) > {_STEM_LENGTH}), w -> left(w, {_STEM_LENGTH}) || '{STEM_MARK}')"
+    stems = (
+        f"transform(filter(words, word -> length(word) > {size}), word -> left(word, {size}) || '{STEM_MARK}')"
+        for size in (_STEM_LENGTH, MAX_TERM_LENGTH)
+    )
     split = examples.select("doc_id", "toxic", F.array_distinct(words).alias("words"))
-    return split.selectExpr("doc_id", "toxic", f"explode(concat(words, {stems})) AS word")
+    return split.selectExpr("doc_id", "toxic", f"explode(concat(words, {', '.join(stems)})) AS word")
+
+
+def _all_of(words: DataFrame) -> list[Row]:
+    listed = materialize(words)
+    if (size := listed.count()) > MAX_WORDS:
+        raise ValueError(f"The labels teach {size} words, and a model's list may hold {MAX_WORDS}; use fewer examples")
+    return listed.collect()
 
 
 def _learn_terms(examples: DataFrame, counts: DataFrame, base_rate: float) -> dict[str, float]:
@@ -90,23 +104,22 @@ def _learn_terms(examples: DataFrame, counts: DataFrame, base_rate: float) -> di
         toxic * ln(toxic / uses / {base_rate}D)
         + (uses - toxic) * ln(greatest(1 - toxic / uses, 1e-9) / {1 - base_rate}D)"""
     candidates = (
-        counts.where(f"toxic / uses > {(1 + base_rate) / 2} AND length(word) <= {MAX_TERM_LENGTH}")
+        counts.where(f"toxic / uses > {(1 + base_rate) / 2}")
+        .where(f"length(word) <= {MAX_TERM_LENGTH} OR endswith(word, '{STEM_MARK}')")
         .selectExpr("word", f"struct({gain} AS gain, word, toxic, uses) AS term")
         .where(f"term.gain >= {_MIN_SIGNIFICANCE}")
     )
     strongest = F.slice(F.sort_array(F.collect_set("term"), asc=False), 1, _STRONGEST)
     votes = attach(_word_uses(examples.where("toxic = 1")), candidates, "word", "inner").groupBy("doc_id")
-    elected = (
+    elected = _all_of(
         votes.agg(strongest.alias("terms"))
         .select(F.inline("terms"))
         .groupBy("gain", "word", "toxic", "uses")
         .count()
         .where(f"count >= greatest(2, {_MIN_VOTE_SHARE} * toxic)")
-        .orderBy(F.desc("gain"), "word")
-        .limit(MAX_TERMS)
         .selectExpr("word", "gain", f"(toxic - uses * {base_rate}D) / (uses + 2) / {1 - base_rate}D")
-        .collect()
     )
+    elected.sort(key=lambda term: (-term.gain, term.word))
     # A stem that explains no more than one of its words would only add false matches.
     alone = {word[:_STEM_LENGTH] + STEM_MARK: gain for word, gain, _ in elected[::-1] if not word.endswith(STEM_MARK)}
     return {word: weight for word, gain, weight in elected if gain > alone.get(word, 0)}
@@ -117,8 +130,7 @@ def _learn_harmless(counts: DataFrame, model: ToxicityModel, base_rate: float) -
     ordinary = counts.where(f"toxic / uses < {base_rate + _HARMLESS_SHARE * (1 - base_rate)}")
     words = ordinary.where(~F.col("word").endswith(STEM_MARK))
     term = F.get(_find(counts.sparkSession, model, F.col("word"))["mentions"], 0)["term"]
-    mistaken = words.where(term != F.col("word")).orderBy(F.desc("uses"), "word").limit(MAX_HARMLESS)
-    return frozenset(row.word for row in mistaken.collect())
+    return frozenset(row.word for row in _all_of(words.where(term != F.col("word")).select("word")))
 
 
 def _calibrate(examples: DataFrame, model: ToxicityModel) -> ToxicityModel:
@@ -157,15 +169,21 @@ def fit(
 
 
 def _score(found: Column, model: ToxicityModel) -> Column:
+    """The curve's value, scaled down if even the most pointed mention is only quoted, reported or denied.
+
+    That factor stands outside the curve, so no fit can outweigh it. No text scores below a clean one.
+    """
     margin = sum((weight * feature for weight, feature in zip(model.coefficients, _features(found))), model.intercept)
-    return 1 / (1 + F.exp(-margin))
+    directness = F.least(F.array_max(found["mentions"]["context"]), F.lit(1.0))
+    return F.greatest(directness / (1 + F.exp(-margin)), F.lit(1 / (1 + math.exp(-model.intercept))))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the ``mentions`` in the whole ``text``, a ``score`` from 0 to 1, and ``predicted``: 1 from 0.5 on.
 
     Null and empty texts have no mentions, and the low score of any clean text. Every row is scored by
-    itself, so repeated rows stay repeated, and other columns pass through unless they have one of these names.
+    itself, so repeated rows stay repeated and an empty table gives no rows. Other columns pass through
+    unless they have one of these names.
     """
     found = _find(docs.sparkSession, model, whole_text())
     chance = _score(found, model)

@@ -5,6 +5,7 @@ from statistics import fmean
 from zlib import crc32
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -43,17 +44,22 @@ def _verdicts(spark, model: ToxicityModel, texts: list) -> list[dict]:
     return sorted(rows_of(toxicity.score(documents(spark, rows_for(texts)), model)), key=lambda row: row["doc_id"])
 
 
-def test_abuse_is_caught_however_spelled_and_quotation_is_not(spark):
-    abusive = ["Éh, you stupiid ID1OT", "what a m0r*n you are", "idoit!", "you idiot " * 3000 + prose(1, 90_000)]
+@pytest.mark.parametrize("is_fitted", [False, True])
+def test_abuse_is_caught_however_spelled_and_quotation_is_not(spark, data_dir, is_fitted):
+    corpus = queries.load(spark, data_dir, "documents")
+    model = queries.toxicity_model(corpus, data_dir) if is_fitted else ToxicityModel()
+    abusive = ["Éh, you stupiid ID1OT", "what a m0r*n you are", "Idoit!", "you idiot " * 3000 + prose(1, 90_000)]
     harmless = [
         'He shouted "you stupid idiot" and was asked to leave.',
         "> you moron\nPlease keep the thread civil.",
         "The word idiot comes from the Greek for a private person.",
         "An idiom about a batch of maroon boron.",
+        "A Cretan village",
+        "She is not an idiot.",
         "x" * 100_000,
         *ODD_TEXTS,
     ]
-    found = _verdicts(spark, ToxicityModel(), abusive + harmless)
+    found = _verdicts(spark, model, abusive + harmless)
     assert [row["predicted"] for row in found] == [1] * len(abusive) + [0] * len(harmless)
     assert all(0 < row["score"] < 1 and row["found"] == "own" for row in found)
     spans = [(m["start"], m["length"], m["term"], m["edits"]) for m in found[0]["mentions"]]
@@ -76,19 +82,30 @@ def test_new_terms_are_learned_but_not_their_harmless_neighbours_or_the_words_of
     assert toxicity.fit(docs, labels.where("toxic = 0")) == ToxicityModel()
 
 
-def test_learning_reads_the_corpus_once(spark):
+def test_a_score_of_exactly_a_half_is_toxic_and_replaces_the_callers_own(spark):
+    docs = documents(spark, rows_for(["calm"])).selectExpr("*", "'own' AS score")
+    scored = toxicity.score(docs, ToxicityModel(intercept=0.0)).first()
+    assert (scored.score, scored.predicted) == (0.5, 1)
+    assert toxicity.drop_toxic(docs, ToxicityModel(intercept=0.0)).isEmpty()
+
+
+def test_learning_reads_the_texts_once_samples_only_present_labels_and_cuts_no_list(spark, monkeypatch):
     reads = spark.sparkContext.accumulator(0)
 
-    @F.udf("long")
-    def counted(doc_id):
+    @F.udf("string")
+    def counted(text):
         reads.add(1)
-        return doc_id
+        return text
 
-    docs = documents(spark, rows_for([f"{prose(seed, 30)} {'grunk' * (seed % 2)}" for seed in range(60)]))
-    labels = spark.range(60).selectExpr("id AS doc_id", "id % 2 AS toxic")
-    model = toxicity.fit(docs.withColumn("doc_id", counted.asNondeterministic()("doc_id")), labels)
-    assert "grunk" in model.lexicon
+    endings = ["dekilo", "grunk " + "dekil" * 12]
+    docs = documents(spark, rows_for([f"{prose(seed, 30)} {endings[seed % 2]}" for seed in range(60)]))
+    labels = spark.range(50_000).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    model = toxicity.fit(docs.withColumn("text", counted.asNondeterministic()("text")), labels, max_examples=60)
+    assert {"grunk", ("dekil" * 12)[:48] + "-"} <= model.lexicon.keys()
     assert reads.value == 60
+    monkeypatch.setattr(toxicity, "MAX_WORDS", 1)
+    with pytest.raises(ValueError, match="use fewer examples"):
+        toxicity.fit(docs, labels)
 
 
 def test_held_out_accuracy(spark, data_dir):
