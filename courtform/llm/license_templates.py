@@ -66,6 +66,10 @@ NOTICES = (
         ' associated documentation files (the "Software"), to deal in the Software without restriction',
     ),
     Template("mit", "SPDX-License-Identifier: MIT"),
+    *(
+        Template(name.lower().removesuffix(".0"), f"SPDX-License-Identifier: {name}")
+        for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "MPL-2.0")
+    ),
     Template("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     Template("unlicense", "This is free and unencumbered software released into the public domain"),
     *(

@@ -30,6 +30,8 @@ MIN_CONTAINMENT = 0.9
 MAX_INDEX_WORDS = 10_000_000
 
 _MIN_STRIDE = 8
+# The words of a template of up to one such stride give a label only with this few other words among them.
+_WORDS_BETWEEN = 2
 _INDEX_SCHEMA = """
     token int, template int, label string, verbatim boolean, stride int, needed int,
     sorted_tokens array<int>, wording array<int>"""
@@ -96,6 +98,8 @@ def _join(docs: DataFrame, templates: Sequence[Template], threshold: float) -> t
     )
     # A verbatim phrase is reported by the one block in whose first half it starts.
     places = "filter(sequence(0, stride - 1), at -> slice(block, at + 1, size(wording)) = wording)"
+    together = f"slice(block, since, size(wording) + {_WORDS_BETWEEN})"
+    close = f"exists(sequence(1, size(block)), since -> size(array_except(shared, {together})) = 0)"
     matches = verified.selectExpr("*", f"explode(IF(verbatim, {places}, array(0))) AS at").selectExpr(
         "document",
         "template",
@@ -106,6 +110,7 @@ def _join(docs: DataFrame, templates: Sequence[Template], threshold: float) -> t
         "size(shared) / size(sorted_tokens) AS containment",
         "stride",
         "shared",
+        f"stride > {_MIN_STRIDE} OR {close} AS is_notice",
     )
     return coded, matches
 
@@ -116,7 +121,8 @@ def matching_blocks(
     """Every block that holds at least ``threshold`` of a template's words, and every place of a verbatim phrase.
 
     The columns are ``doc_id``, the ``template``'s number, its ``label``, ``verbatim``, the span as
-    ``first_word`` (from 0) and ``n_words``, and ``containment``. Repeated rows give their matches once.
+    ``first_word`` (from 0) and ``n_words``, ``containment``, and ``is_notice``, which is false where a short
+    template's words are only scattered over the block. Repeated rows give their matches once.
     """
     _, matches = _join(docs, templates, threshold)
     return matches.select("document.doc_id", "*").drop("document", "stride", "shared")
@@ -125,7 +131,7 @@ def matching_blocks(
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = MIN_CONTAINMENT
 ) -> DataFrame:
-    """One summary for every row: ``doc_id``, ``n_words`` and what ``matching_blocks`` finds in it.
+    """One summary for every row: ``doc_id``, ``n_words`` and the notices that ``matching_blocks`` finds.
 
     ``n_base`` counts the places of verbatim phrases, ``first_word`` and ``last_word`` are the first and
     last of them, and ``base_labels`` their labels. ``labels`` adds those of the other templates, and
@@ -133,13 +139,15 @@ def scan_licenses(
     label if another in the same block accounts for all its words and fits better. Ties both count.
 
     Without a match, as for null and empty texts, the counts and score are 0, the places null and the
-    labels empty. Repeated rows each get the same summary, and a null id is reported as null.
+    labels empty. Repeated rows each get the same summary, and a null id is reported as null. Texts of any
+    length are read whole, other columns are not read, and an empty table gives no rows.
     """
     coded, matches = _join(docs, templates, threshold)
     rivals = F.expr("collect_list(struct(struct(containment, size(shared)) AS fit, label, shared)) AS rivals")
     beaten = "exists(rivals, other -> other.fit > own.fit AND size(array_except(own.shared, other.shared)) = 0)"
     standing = (
-        matches.groupBy("document", "verbatim", "stride", "first_word")
+        matches.where("is_notice")
+        .groupBy("document", "verbatim", "stride", "first_word")
         .agg(rivals)
         .selectExpr("*", f"inline(filter(rivals, own -> verbatim OR NOT {beaten}))")
     )

@@ -4,8 +4,8 @@ import random
 import re
 
 from courtform.llm import licenses, queries
-from courtform.llm.license_templates import NOTICES, PHRASES, TEMPLATES
-from tests.checks import assert_same_rows, input_rows, rows_of
+from courtform.llm.license_templates import NOTICES, PHRASES, TEMPLATES, Template
+from tests.checks import assert_same_rows, column_of, input_rows, rows_of
 from tests.llm.samples import ODD_TEXTS, documents, prose, rows_for
 
 BASE_COLUMNS = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels"]
@@ -63,5 +63,18 @@ def test_each_notice_gets_its_own_label_and_odd_rows_none(spark):
     assert {verdicts[100 + number] for number in range(len(ODD_TEXTS))} == {("", 0)}
 
 
+def test_scattered_words_of_a_short_template_give_no_label_and_tied_templates_both_do(spark):
+    labelled = {
+        "SPDX-License-Identifier: GPL-3.0 written at MIT": "gpl-3",
+        "GNU General Public License, version 2, see section 3": "gpl-2",
+        "under version 3 of the GNU General Public License": "gpl-3",
+        "We reserved a table, and all guests know their rights": "",
+        "All other rights reserved": "all-rights-reserved,twin",
+    }
+    templates = [*TEMPLATES, Template("twin", "all rights reserved")]
+    found = licenses.scan_licenses(documents(spark, rows_for(list(labelled))), templates)
+    assert column_of(found, "labels", "doc_id") == list(labelled.values())
+
+
 def test_an_empty_table(spark):
     assert rows_of(licenses.scan_licenses(documents(spark, []))) == []
