@@ -4,14 +4,20 @@
    each is fingerprinted on the item-sized window that remains when it is trimmed to start at a multiple
    of four words and to have one of 14 standard sizes. An item has a fingerprint for every such trimming,
    so a verbatim copy always meets one at distance 0. An item beyond 64 words is covered by several windows.
+   A copy that is cut short, as by the end of its document, is met in the same way by a window of the item's
+   core: the words that no run of them can lack and still be similar enough.
 2. Multi-index hashing (Norouzi et al., 2012). Fingerprints are cut into four blocks. Two within the
    radius are within about a quarter of it on some block, so trying all such block values misses no window.
-   A small benchmark is indexed under all of them. For a large one the documents look them all up instead,
-   which finds the same candidates with an index of a hundredth the size.
+   The index holds as many of them as fit one broadcast, and the documents try the rest. The candidates
+   are the same either way, and the corpus is fingerprinted once for up to some 40,000 items.
 3. Verification. The similarity is the share of the item's shingles that its untrimmed placement holds.
    Shingles weigh less the more items have them, so shared instructions do not make a match.
+
+An item of four words or fewer has no room for trimming. It is one shingle, and is looked up at every word.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +35,15 @@ RADIUS = 11
 # The index entries and shingles that are broadcast at once. A larger benchmark takes several passes.
 MAX_BROADCAST_ROWS = 4_000_000
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# Thai, Lao, Burmese, Khmer, kana and Han are written without spaces, so each of their characters is a word.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_LETTERS = r"\p{L}\p{M}\p{N}"
+_WORD = f"(?:[a-z0-9]++|[{_LETTERS}&&[^{_UNSPACED}]])++|[{_LETTERS}]"
 _BLOCKS = 4
 _BLOCK_BITS = BITS // _BLOCKS
 _STRIDE = 4
-# Looking up all near block values makes a pass several times dearer, so it must save more than this many.
-_MAX_WIDE_BATCHES = 8
+# Core windows are searched only this far, which needs no other block value than their own.
+_CORE_RADIUS = _BLOCKS - 1
 
 
 def _words() -> Column:
@@ -46,79 +55,116 @@ def block_radii(radius: int) -> list[int]:
     return [(radius - block) // _BLOCKS for block in range(_BLOCKS)]
 
 
-def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each distinct item with its words and its weighted shingles."""
-    items = benchmark.select("item_id", _words().alias("words"))
-    items = items.where(F.size("words") >= max(shingle_words, _STRIDE + 1))
-    items = items.distinct().withColumn("item", F.xxhash64("item_id", "words"))
-    shingles = (
-        items.selectExpr("item", "words", f"explode(sequence(1, size(words) - {shingle_words - 1})) AS start")
-        .selectExpr("item", f"concat(' ', array_join(slice(words, start, {shingle_words}), ' '), ' ') AS shingle")
-        .distinct()
-    )
+def _weighted_items(items: DataFrame, shingle_words: int, min_similarity: float) -> DataFrame:
+    """Add each item's weighted ``shingles``, their ``total``, and the words ``core_from`` up to ``core_until``."""
+    starts = f"explode(sequence(0, greatest(size(words) - {shingle_words}, 0))) AS start"
+    shingle = F.expr(f"concat(' ', array_join(slice(words, start + 1, {shingle_words}), ' '), ' ') AS shingle")
+    shingles = items.selectExpr("item", "words", starts).groupBy("item", shingle).agg(F.min("start").alias("start"))
     # Whole numbers add up to the same share in any order, which matters right at the threshold.
     weights = shingles.groupBy("shingle").agg(F.expr("ceil(1000000 / count(*)) AS weight"))
-    weighted = attach(shingles, weights, "shingle").groupBy("item")
-    profiles = weighted.agg(F.expr("collect_list(struct(shingle, weight)) AS shingles"), F.expr("sum(weight) AS total"))
+    weighted = attach(shingles, weights, "shingle").selectExpr(
+        "*",
+        "sum(weight) OVER (PARTITION BY item) AS total",
+        "sum(weight) OVER (PARTITION BY item ORDER BY start) AS through",
+    )
+    profiles = weighted.groupBy("item", "total").agg(
+        F.expr("collect_list(struct(shingle, weight)) AS shingles"),
+        F.expr(f"max(start) FILTER (WHERE (total - through + weight) / total >= {min_similarity}D) AS core_from"),
+        F.expr(f"min(start + {shingle_words}) FILTER (WHERE through / total >= {min_similarity}D) AS core_until"),
+    )
     return items.join(profiles, "item")
 
 
-def _batches(items: DataFrame, keys: int, max_rows: int) -> list[DataFrame]:
-    """The items in batches, each a single item or checked to need ``max_rows`` at most at ``keys`` per fingerprint."""
-    rows = F.expr(f"sum({_STRIDE * keys} * (size(words) DIV {SIZES[-1]} + 2) + size(words)) AS rows")
+def _broadcast_rows(radius: int, reach: int) -> Column:
+    """Aggregate: a bound on the items' shingles and index entries, if these have up to ``reach`` bits flipped."""
+    keys = sum(ball_size(_BLOCK_BITS, min(own, reach)) for own in block_radii(radius))
+    return F.expr(f"sum({_STRIDE * keys} * (size(words) DIV {SIZES[-1]} + 2) + {_STRIDE * _BLOCKS} + size(words))")
+
+
+def _index_reach(items: DataFrame, radius: int, max_rows: int) -> int:
+    """The most flipped bits per block with which the index of all items fits ``max_rows``; else none."""
+    reaches = range(radius // _BLOCKS + 1)
+    sizes = items.agg(*(_broadcast_rows(radius, reach) for reach in reaches)).head()
+    return max((reach for reach, rows in zip(reaches, sizes) if (rows or 0) <= max_rows), default=0)
+
+
+def _batches(items: DataFrame, rows: Column, max_rows: int) -> list[DataFrame]:
+    """The items in batches, each checked to need ``max_rows`` at most."""
     count = 1
     while True:
-        sizes = items.groupBy(F.pmod("item", F.lit(count))).agg(rows, F.count("*").alias("items"))
-        largest = sizes.where("items > 1").agg(F.max("rows")).head()[0] or 0
+        sizes = items.groupBy(F.pmod("item", F.lit(count))).agg(F.struct(rows, F.count("*")).alias("size"))
+        largest, members = sizes.agg(F.max("size")).head()[0] or (0, 0)
         if largest <= max_rows:
             return [items.where(F.pmod("item", F.lit(count)) == batch) for batch in range(count)]
+        if members == 1:
+            raise ValueError(f"One benchmark item alone needs {largest} broadcast rows; cut it into several")
         count = count * largest // max_rows + 1
 
 
-def _block_keys(prints: DataFrame) -> DataFrame:
-    """A row for each block of a fingerprint. The key holds the window's size, the block's number and its bits."""
-    blocks = prints.withColumn("block", F.explode(F.lit(list(range(_BLOCKS)))))
-    value = f"shiftright(fingerprint, block * {_BLOCK_BITS}) & {(1 << _BLOCK_BITS) - 1}"
-    return blocks.withColumn("key", F.expr(f"shiftleft(size * {_BLOCKS}L + block, {_BLOCK_BITS}) | ({value})"))
+def _block_value(fingerprint: str) -> str:
+    return f"(shiftright({fingerprint}, block * {_BLOCK_BITS}) & {(1 << _BLOCK_BITS) - 1})"
+
 
+def _block_keys(prints: DataFrame, radii: Sequence[int]) -> DataFrame:
+    """A row for each block of a fingerprint and each ``flip`` of up to that block's radius of its bits.
 
-def _near_keys(prints: DataFrame, radius: int) -> DataFrame:
-    """A row for every key that is within its block's share of the radius from one of ``_block_keys``."""
-    masks = F.array(*(flips(range(_BLOCK_BITS), own) for own in block_radii(radius)))
-    flipped = _block_keys(prints).withColumn("flip", F.explode(masks[F.col("block")]))
-    return flipped.withColumn("key", F.expr("key ^ flip")).drop("flip")
+    The key holds the window's size, the block's number and its bits after the flip.
+    """
+    blocks = prints.withColumn("block", F.explode(F.lit(list(range(_BLOCKS)))))
+    masks = F.array(*(flips(range(_BLOCK_BITS), own) for own in radii))
+    flipped = blocks.withColumn("flip", F.explode(masks[F.col("block")]) if any(radii) else F.lit(0).cast("long"))
+    key = f"shiftleft(size * {_BLOCKS}L + block, {_BLOCK_BITS}) | ({_block_value('fingerprint')} ^ flip)"
+    return flipped.withColumn("key", F.expr(key))
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
-    """For each way in which an item can lie between window starts, the windows that cover it from end to end."""
-    return (
-        items.selectExpr("item", "words", f"explode(sequence(0, {_STRIDE - 1})) AS phase")
-        .selectExpr("*", f"array_max(filter(array{SIZES}, fits -> phase + fits < size(words))) AS own_size")
+    """For each way in which an item can lie between window starts: windows from end to end, and one of its core."""
+    phases = items.selectExpr("*", f"explode(sequence(0, {_STRIDE - 1})) AS phase")
+
+    def largest_size(start: str, end: str) -> str:
+        return f"array_max(filter(array{SIZES}, fits -> {start} + fits < {end})) AS own_size"
+
+    covering = (
+        phases.selectExpr("*", largest_size("phase", "size(words)"))
         .selectExpr("*", f"size(words) - 1 - own_size - (size(words) - 1 - own_size - phase) % {_STRIDE} AS last")
         .selectExpr("*", f"explode(array_union(sequence(phase, last, {SIZES[-1] + 1}), array(last))) AS start")
     )
+    cores = phases.selectExpr("*", "core_from + phase AS start")
+    cores = cores.selectExpr("*", largest_size("start", "least(core_until, size(words))")).dropna(subset="own_size")
+    return union_all(
+        windows.select("item", "words", "start", "own_size", F.lit(windows is cores).alias("is_core"))
+        for windows in (covering, cores)
+    )
+
+
+def _within_radius(text_prints: DataFrame, item_prints: DataFrame, radius: int, reach: int) -> DataFrame:
+    """Each text window with the item windows near it. The index flips up to ``reach`` bits, and the texts the rest."""
+    indexed = [min(own, reach) for own in block_radii(radius)]
+    probes = _block_keys(text_prints, [own - done for own, done in zip(block_radii(radius), indexed)])
+    entries = _block_keys(item_prints, indexed).where("flip = 0 OR NOT is_core")
+    index = entries.selectExpr("key", "fingerprint AS item_print", "item", "start AS skipped", "is_core")
+    # Of the ways in which the two sides can share the differing bits, only one counts: the index has the lowest.
+    index_flip = f"({_block_value('fingerprint ^ item_print')} ^ flip)"
+    return (
+        probes.join(F.broadcast(index), "key")
+        .withColumn("distance", F.expr("bit_count(fingerprint ^ item_print)"))
+        .where(f"distance <= {radius} AND (distance <= {_CORE_RADIUS} OR NOT is_core)")
+        .where(f"flip = 0 OR bit_count({index_flip}) = {reach} AND {index_flip} < (flip & -flip)")
+    )
 
 
-def _within_radius(text_prints: DataFrame, item_prints: DataFrame, radius: int, wide_index: bool) -> DataFrame:
-    """Each text window with the item windows near it. ``wide_index`` says which side tries the near block values."""
-    if wide_index:
-        probes, entries = _block_keys(text_prints), _near_keys(item_prints, radius)
-    else:
-        probes, entries = _near_keys(text_prints, radius), _block_keys(item_prints)
-    index = entries.selectExpr("key", "fingerprint AS item_print", "item", "start AS skipped")
-    met = probes.join(F.broadcast(index), "key").withColumn("distance", F.expr("bit_count(fingerprint ^ item_print)"))
-    return met.where(F.col("distance") <= radius)
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(document_key().alias("document"), once(_words()).alias("words"))
 
 
-def _candidates(docs: DataFrame, items: DataFrame, radius: int, wide_index: bool) -> DataFrame:
+def _candidates(docs: DataFrame, items: DataFrame, radius: int, reach: int) -> DataFrame:
     """The placements of a batch of items that lie within the radius, each with its exact similarity."""
-    windows = _item_windows(items)
+    windows = materialize(_item_windows(items))
     sizes = sorted(size for (size,) in windows.select("own_size").distinct().collect()) or [SIZES[0]]
-    texts = with_features(docs.select(document_key().alias("document"), once(_words()).alias("words")))
-    starts = texts.selectExpr("*", f"explode(sequence(0, size(features), {_STRIDE})) AS start")
+    starts = with_features(_texts(docs)).selectExpr("*", f"explode(sequence(0, size(features), {_STRIDE})) AS start")
     item_prints = with_fingerprints(with_features(windows), sizes).where("size = own_size")
     near = (
-        _within_radius(with_fingerprints(starts, sizes), item_prints, radius, wide_index)
+        _within_radius(with_fingerprints(starts, sizes), item_prints, radius, reach)
         .join(F.broadcast(items.selectExpr("item", "item_id", "size(words) AS length", "shingles", "total")), "item")
         .selectExpr("*", "greatest(start - skipped, 0) AS first", "least(start - skipped + length, size(words)) AS end")
         .withColumn("passage", once(F.expr("concat(' ', array_join(slice(words, first + 1, end - first), ' '), ' ')")))
@@ -133,6 +179,22 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int, wide_index: bool
     )
 
 
+def _short_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The places of items that are a single feature, whose hash is therefore their fingerprint."""
+    sizes = [size for (size,) in items.select(F.size("words")).distinct().collect()]
+    windows = (
+        _texts(docs)
+        .selectExpr("*", "explode(sequence(0, size(words))) AS start")
+        .select("*", F.explode(F.lit(sizes)).alias("size"))
+        .where("start + size <= size(words)")
+        .selectExpr("document", "start", "slice(words, start + 1, size) AS passage")
+        .withColumn("fingerprint", F.xxhash64("passage"))
+    )
+    met = attach(windows, items.withColumn("fingerprint", F.xxhash64("words")), "fingerprint", "inner")
+    place = ["bigint(start) AS first_word", "bigint(size(words)) AS n_words"]
+    return met.where("passage = words").selectExpr("document", "item_id", "1D AS share", *place, "0 AS distance")
+
+
 def _matches(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -141,14 +203,18 @@ def _matches(
     radius: int = RADIUS,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    items = materialize(_weighted_items(benchmark, shingle_words))
-    wide_batches = _batches(items, sum(ball_size(_BLOCK_BITS, own) for own in block_radii(radius)), max_broadcast_rows)
-    wide_index = len(wide_batches) <= _MAX_WIDE_BATCHES
+    worded = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0").distinct()
+    distinct = materialize(worded.withColumn("item", F.xxhash64("item_id", "words")))
+    is_short = F.size("words") <= _STRIDE
+    items = materialize(_weighted_items(distinct.where(~is_short), shingle_words, min_similarity))
+    reach = _index_reach(items, radius, max_broadcast_rows)
     passes = [
-        materialize(_candidates(docs, batch, radius, wide_index).where(F.col("share") >= min_similarity))
-        for batch in (wide_batches if wide_index else _batches(items, _BLOCKS, max_broadcast_rows))
+        _candidates(docs, batch, radius, reach).where(F.col("share") >= min_similarity)
+        for batch in _batches(items, _broadcast_rows(radius, reach), max_broadcast_rows)
     ]
-    return union_all(passes)
+    if not distinct.where(is_short).isEmpty():
+        passes.append(_short_matches(docs, materialize(distinct.where(is_short))))
+    return union_all(map(materialize, passes))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -158,9 +224,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **settings) -> Dat
     ``n_words``, and the fingerprints' ``distance``. Of equally similar placements the first counts. The
     settings are ``min_similarity``, ``shingle_words``, ``radius`` and ``max_broadcast_rows``.
 
-    Words are runs of letters and digits, so case, punctuation and line breaks hide nothing. Null and
-    empty texts match nothing, nor does an item under five words or one shingle. Repeated rows count once, a
-    null id is reported as null, and an empty table on either side gives no rows.
+    Words are runs of letters and digits, or single characters of scripts without spaces, so case, punctuation
+    and line breaks hide nothing. Texts of any length are searched whole, and items of any length count: leave
+    out one as common as "yes" beforehand. Null and empty texts and items match nothing. Repeated rows count
+    once, a null id is reported as null, other columns are not read, and an empty table gives no rows.
     """
     best = F.expr("min(struct(-share AS loss, first_word, n_words, distance)) AS best")
     return (

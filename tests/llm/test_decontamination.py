@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter
-from itertools import pairwise, product
+from itertools import combinations, compress, pairwise, product
 
 import numpy as np
 import pytest
@@ -30,20 +30,28 @@ def _bits(words: list[str]) -> np.ndarray:
     return np.array([[value >> bit & 1 for bit in range(BITS)] for value in hashes])
 
 
-def _distance(text: np.ndarray, item: np.ndarray, first: int) -> int:
+def _core(weights: list[int]) -> range:
+    """The words that all runs of shingles with 80% of the weight have in common."""
+    runs = [run for run in combinations(range(len(weights) + 1), 2) if sum(weights[slice(*run)]) / sum(weights) >= 0.8]
+    return range(max(start for start, _ in runs), min(end for _, end in runs) + 4)
+
+
+def _distance(text: np.ndarray, item: np.ndarray, first: int, core: range) -> int:
     """The least distance between a window of the item and the window of the text under it."""
+
+    def apart(at: int, size: int) -> int:
+        return int(((2 * item[at : at + size].sum(0) > size) != (2 * text[first + at :][:size].sum(0) > size)).sum())
+
     phase = -first % 4
     size = max(size for size in SIZES if phase + size <= len(item))
     starts = range(phase, len(item) - size + 1, 4)
-    return min(
-        int(((2 * item[at : at + size].sum(0) > size) != (2 * text[first + at :][:size].sum(0) > size)).sum())
-        for at in [*starts[::16], starts[-1]]
-    )
+    core_start = next(at for at in core if at % 4 == phase)
+    at_core = apart(core_start, max(size for size in SIZES if core_start + size in core))
+    return min(at_core if at_core <= 3 else BITS, *(apart(at, size) for at in [*starts[::16], starts[-1]]))
 
 
-@pytest.mark.parametrize("wide_batches", [1, 0], ids=["wide index", "wide lookups"])
-def test_every_placement_within_the_radius_is_verified(spark, written_plans, monkeypatch, wide_batches):
-    monkeypatch.setattr(decontamination, "_MAX_WIDE_BATCHES", wide_batches)
+@pytest.mark.parametrize("max_rows", [100_000, 10_000, 2_000], ids=["wide index", "halfway", "wide lookups"])
+def test_every_placement_within_the_radius_is_verified_in_one_pass(spark, written_plans, max_rows):
     draw, preamble = random.Random(1), prose(99, 12)
     items = [prose(size, size).split() for size in (5, 14, 30, 47, 64, 150)]
     items += [f"{preamble} {prose(-seed, 20)}".split() for seed in (1, 2, 3)]
@@ -59,17 +67,50 @@ def test_every_placement_within_the_radius_is_verified(spark, written_plans, mon
         firsts = range(len(text) - len(item) + 1) if weights.keys() & _shingles(text) else ()
         shares = [sum(weights.get(own, 0) for own in _shingles(text[first:][: len(item)])) for first in firsts]
         similar = [(-share / sum(weights.values()), first) for first, share in enumerate(shares)]
-        found = [(loss, first, _distance(_bits(text), _bits(item), first)) for loss, first in similar if loss <= -0.8]
+        core = firsts and _core([weights[tuple(item[at : at + 5])] for at in range(len(item) - 4)])
+        found = [(loss, at, _distance(_bits(text), _bits(item), at, core)) for loss, at in similar if loss <= -0.8]
         for loss, first, distance in sorted(place for place in found if place[2] <= decontamination.RADIUS)[:1]:
             expected.append((doc_id, item_id, -loss, first, len(item), distance))
 
     benchmark = _benchmark(spark, list(enumerate(map(" ".join, items))))
-    found = find_contamination(documents(spark, rows_for(list(map(" ".join, texts)))), benchmark)
+    docs = documents(spark, rows_for(list(map(" ".join, texts))))
+    found = find_contamination(docs, benchmark, max_broadcast_rows=max_rows)
+    assert sum("item_print" in plan for plan in written_plans) == 1
     assert_same_rows(found, [dict(zip(found.columns, values)) for values in expected])
     assert sum(0.8 <= values[2] < 1 for values in expected) > 10
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(written_plans))
 
 
+def test_recall_of_each_kind_of_leak_against_plain_similarity(spark, record_property):
+    draw = random.Random(5)
+
+    def han(size: int) -> list[str]:
+        return [chr(draw.randrange(0x4E00, 0x9000)) for _ in range(size)]
+
+    def leak(kind: str, seed: int) -> tuple[list[str], list[str]]:
+        item = prose(seed, 4 if kind == "short" else draw.randint(14, 120)).split()
+        around = prose(9999 + seed, 9).split()
+        lost, at = (len(item) - 4) // 5, draw.randrange(len(item))
+        if kind == "unspaced":
+            item, around = han(len(item)), han(9)
+        cut = {"start": item[: len(item) - lost], "end": item[lost:], "middle": item[lost // 2 :][: len(item) - lost]}
+        edited = {"replaced": [*item[:at], "x", *item[at + 1 :]], "deleted": item[:at] + item[at + 1 :]}
+        return item, cut.get(kind) or [*around[seed % 4 :], *edited.get(kind, item), *around]
+
+    kinds = ["short", "unspaced", "start", "end", "middle", "replaced", "deleted"] * 60
+    leaks = [leak(kind, seed) for seed, kind in enumerate(kinds)]
+    spaces = ["" if kind == "unspaced" else " " for kind in kinds]
+    items, texts = (list(map(str.join, spaces, side)) for side in zip(*leaks))
+    benchmark = documents(spark, rows_for(items)).selectExpr("doc_id AS item_id", "text")
+    matches = find_contamination(documents(spark, rows_for(texts)), benchmark).where("doc_id = item_id")
+    found = Counter(kinds[row["doc_id"]] for row in rows_of(matches))
+    is_similar = [5 * len(_shingles(item) & _shingles(text)) >= 4 * len(_shingles(item)) for item, text in leaks]
+    similar = Counter(compress(kinds, is_similar))
+    record_property("recall", {kind: (found[kind], size) for kind, size in similar.items()})
+    assert all(found[kind] == similar[kind] == 60 for kind in kinds[:5])
+    assert all(found[kind] >= 0.9 * similar[kind] > 30 for kind in kinds[5:7])
+
+
 @pytest.mark.parametrize("radius", range(12))
 def test_no_way_to_spread_the_radius_escapes_all_blocks(radius):
     searched = decontamination.block_radii(radius)
@@ -79,14 +120,16 @@ def test_no_way_to_spread_the_radius_escapes_all_blocks(radius):
 
 def test_odd_rows_and_a_benchmark_that_takes_several_passes(spark, written_plans):
     one, other = prose(1, 12), prose(2, 12)
-    benchmark = _benchmark(spark, [(1, one), (1, one), (2, other), (3, None), (4, ""), (5, "too short to count")])
+    benchmark = _benchmark(spark, [(1, one), (1, one), (2, other), (3, None), (4, ""), (5, "Who won?")])
     disguised = other.upper().replace(" ", ",  ")
-    texts = [f"{one} {one}", f"{prose(3, 60_000)}\n{disguised}", "too short to count", *ODD_TEXTS]
+    texts = [f"{one} {one}", f"{prose(3, 60_000)}\n{disguised}", "who, who won", *ODD_TEXTS]
     rows = rows_for(texts) + rows_for(texts[:1]) + [{"doc_id": None, "text": other}]
-    found = rows_of(find_contamination(documents(spark, rows), benchmark, max_broadcast_rows=3000))
+    found = rows_of(find_contamination(documents(spark, rows), benchmark, max_broadcast_rows=100))
     places = sorted((row["item_id"], row["first_word"], row["doc_id"]) for row in found)
-    assert places == [(1, 0, 0), (2, 0, None), (2, 60_000, 1)]
-    assert len(written_plans) > 2
+    assert places == [(1, 0, 0), (2, 0, None), (2, 60_000, 1), (5, 1, 2)]
+    assert sum("item_print" in plan for plan in written_plans) > 1
+    with pytest.raises(ValueError, match="One benchmark item alone"):
+        find_contamination(documents(spark, rows), benchmark, max_broadcast_rows=50)
 
 
 def test_a_large_benchmark_takes_one_pass(spark, written_plans):
@@ -98,7 +141,8 @@ def test_a_large_benchmark_takes_one_pass(spark, written_plans):
     assert sum("item_print" in plan for plan in written_plans) == 1
 
 
-def test_an_empty_benchmark_matches_nothing(spark):
+def test_an_empty_table_on_either_side_matches_nothing(spark):
+    assert rows_of(find_contamination(documents(spark, []), _benchmark(spark, [(1, prose(1, 6)), (2, "a")]))) == []
     no_items = _benchmark(spark, [(1, None)]).limit(0)
     assert rows_of(find_contamination(documents(spark, rows_for(["a b"])), no_items)) == []
 
