@@ -1,18 +1,23 @@
 """From raw documents to training tokens: drop abuse, boilerplate, near duplicates and benchmark leaks, then encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder, which
-also holds the ``labels`` and ``benchmark`` tables.
+also holds the ``labels`` and ``benchmark`` tables. Every stage reads texts of any length whole, treats
+repeated rows alike, and prefers the lowest id among equals. All but the last pass on any extra columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtform.functions.arrays import once
 from courtform.llm import boilerplate, bpe, decontamination, simhash, toxicity
 from courtform.llm.documents import unused_name
 from courtform.llm.queries import load, toxicity_model
 from courtform.llm.vocabulary import read_pieces
 from courtform.storage.scratch import LatestState, scratch_scope
 
+# Two documents that share all the rest have a similarity of over 0.8.
+MIN_OWN_SHARE = 0.1
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score 0.5 or more. Null and empty texts stay; without labels, seed terms decide."""
@@ -22,14 +27,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep lines that many sources share only in their first document, and bring ``n_chars`` up to date.
 
-    A document that this leaves blank is dropped. One that was null or blank already is unchanged.
+    A document that loses nine tenths of its text is a near copy of what stays elsewhere, and goes whole.
+    The scrap of it that is left would resemble nothing, and so pass the next stage. Null and blank texts stay.
     """
-    removed = unused_name(docs, "n_removed")
-    cleaned = boilerplate.remove_boilerplate(docs, keep_first=True, count_column=removed)
+    removed, size = unused_name(docs, "n_removed"), unused_name(docs, "size_before")
+    measured = docs.withColumn(size, F.length("text"))
+    cleaned = boilerplate.remove_boilerplate(measured, keep_first=True, count_column=removed)
     untouched = F.col(removed) == 0
-    remaining = cleaned.where(untouched | F.col("text").rlike(r"\S"))
+    has_own_text = (F.length("text") > MIN_OWN_SHARE * F.col(size)) & F.col("text").rlike(r"\S")
+    remaining = cleaned.withColumn("text", once(F.col("text"))).where(untouched | has_own_text)
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
-    return remaining.withColumn("n_chars", n_chars).drop(removed)
+    return remaining.withColumn("n_chars", n_chars).drop(removed, size)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
