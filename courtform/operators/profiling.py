@@ -1,6 +1,6 @@
 """Profiles of a table: missing values, distributions, distinct counts and extremes."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from courtform.functions.arrays import text_array
 from courtform.functions.dates import format_day
 from courtform.functions.numbers import percent
 from courtform.operators import cleaning, players
-from courtform.operators.quantiles import summarise
+from courtform.operators.quantiles import sketch_brackets, summarise
 from courtform.operators.sets import small_table, union_all
 from courtform.schemas import SIDES
 
@@ -97,17 +97,22 @@ def without_sparse_columns(
     return rows.drop(*(name for (name,) in marked.where(~F.col("kept")).select("column_name").collect()))
 
 
-def describe(rows: DataFrame, quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
+def describe(
+    rows: DataFrame, quantiles: Mapping[str, float] = QUARTILES, few_values: Collection[str] = ()
+) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact interpolated quantiles of each numeric column.
 
     Dates are measured in days since 1970-01-01 and get no deviation. Nulls and NaN are skipped. Spark's
     exact ``percentile`` would hold a whole column in one task; see ``operators.quantiles`` for what runs instead.
+    Columns that are known to have ``few_values`` need no sketch, which saves reading them twice.
     """
     dates = [field.name for field in rows.schema if isinstance(field.dataType, DateType)]
     numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     values = [f"double(unix_date(`{name}`)) AS `{name}`" for name in dates]
     values += [f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in numbers]
-    summaries = summarise(rows.selectExpr(*values), list(quantiles.values())) if values else {}
+    doubles, levels = rows.selectExpr(*values), list(quantiles.values())
+    brackets = sketch_brackets(doubles, [name for name in numbers if name not in few_values], levels)
+    summaries = summarise(doubles, levels, brackets) if values else {}
     figures = ["mean", "std", "min_value", *quantiles, "max_value"]
 
     def described(name: str) -> dict:

@@ -1,9 +1,9 @@
-"""Exact quantiles and moments of columns with any number of distinct values, in two scans.
+"""Exact quantiles and moments of columns with any number of distinct values.
 
-The first scan sketches each column, which puts every quantile into a narrow bracket of values. The
-second counts: value by value inside the brackets, but in one lump for each stretch between them. So
-even of a unique column under 1% of the values are shuffled. A running total of the counts then finds
-the values at the wanted positions.
+Equal values are counted, and a running total of the counts finds the values at the wanted positions.
+That alone would shuffle all of a unique column. So such a column is sketched first, which puts every
+quantile into a narrow bracket. Counting then goes value by value only inside the brackets, and in one
+lump for each stretch between them, which leaves under 1% of the values to shuffle.
 
 The sketch decides only what this costs. If a position should fall into a lump, that lump is counted
 value by value in one more scan.
@@ -11,7 +11,7 @@ value by value in one more scan.
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from courtform.operators.series import Running, along
 from courtform.storage.scratch import materialize
 
+# Per column, the lowest and the highest value that each quantile is expected to have.
+Brackets = Mapping[str, Sequence[tuple[float, float]]]
+
 SKETCH_SIZE = 4096
 # How far in rank a bracket reaches to either side: well over the sketch's error in 99 cases of 100.
 MARGIN = 5 / SKETCH_SIZE
@@ -28,15 +31,6 @@ MARGIN = 5 / SKETCH_SIZE
 _MERGE_WIDTH = 256
 
 
-@dataclass(frozen=True)
-class Outline:
-    """What the first scan tells of a column. ``brackets`` holds a lowest and a highest value per quantile."""
-
-    count: int
-    mean: float | None
-    brackets: list[tuple[float, float]]
-
-
 @dataclass(frozen=True)
 class Summary:
     """A column's exact figures. ``std`` is the sample deviation, and None below two values."""
@@ -49,26 +43,24 @@ class Summary:
     highest: float
 
 
-def outline(numbers: DataFrame, levels: Sequence[float]) -> list[Outline]:
-    """The outline of every column of a table of doubles. A column with few values is bracketed whole."""
+def sketch_brackets(numbers: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> Brackets:
+    """The brackets of those of the columns that have more values than a sketch holds. Only they are read."""
+    if not (columns and levels):
+        return {}
     ranks = ", ".join(f"{min(max(level + step, 0.0), 1.0)}D" for level in levels for step in (-MARGIN, MARGIN))
 
     def sketched(name: str) -> str:
-        sketch = f"kll_sketch_agg_double(`{name}`, {SKETCH_SIZE})"
-        return f"struct(count(`{name}`) AS n, sum(`{name}`) AS total, {sketch} AS sketch)"
+        return f"struct(count(`{name}`) AS n, kll_sketch_agg_double(`{name}`, {SKETCH_SIZE}) AS sketch)"
 
-    def merged(part: str) -> str:
-        ends = f"kll_sketch_get_quantile_double(kll_merge_agg_double({part}.sketch, {SKETCH_SIZE}), array({ranks}))"
-        n = f"coalesce(sum({part}.n), 0)"
-        return f"struct({n}, try_divide(sum({part}.total), {n}), IF({n} > {SKETCH_SIZE}, {ends}, NULL))"
+    def merged(place: int) -> str:
+        sketch = f"kll_merge_agg_double(parts[{place}].sketch, {SKETCH_SIZE})"
+        ends = f"kll_sketch_get_quantile_double({sketch}, array({ranks}))"
+        return f"IF(sum(parts[{place}].n) > {SKETCH_SIZE}, {ends}, NULL)"
 
     lanes = numbers.withColumn("_lane", F.spark_partition_id() % _MERGE_WIDTH).groupBy("_lane")
-    parts = lanes.agg(F.expr(f"array({', '.join(map(sketched, numbers.columns))}) AS parts"))
-    totals = ", ".join(merged(f"parts[{place}]") for place in range(len(numbers.columns)))
-    return [
-        Outline(count, mean, list(zip(ends[::2], ends[1::2])) if ends else [(-math.inf, math.inf)] * len(levels))
-        for count, mean, ends in parts.selectExpr(f"array({totals})").first()[0]
-    ]
+    parts = lanes.agg(F.expr(f"array({', '.join(map(sketched, columns))}) AS parts"))
+    found = parts.selectExpr(f"array({', '.join(map(merged, range(len(columns))))})").first()[0]
+    return {name: list(zip(ends[::2], ends[1::2])) for name, ends in zip(columns, found) if ends}
 
 
 def _of_column(entries: list, kind: str) -> Column:
@@ -76,69 +68,67 @@ def _of_column(entries: list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(entries)), f"array<{kind}>")[F.col("place")]
 
 
-def stretches(numbers: DataFrame, outlines: Sequence[Outline]) -> DataFrame:
-    """Per column ``place``, a row for each value in a bracket and each lump of values outside.
+def stretches(numbers: DataFrame, brackets: Brackets) -> DataFrame:
+    """Per column ``place``, a row for each value, or for each lump of values outside the column's brackets.
 
-    It has their ``count``, their ends ``low`` and ``high``, and the sum of their ``squares`` about the mean.
+    It has their ``count``, their ends ``low`` and ``high``, their ``mean`` and their ``variance`` about it.
     """
-    value, own = F.col("value"), _of_column([column.brackets for column in outlines], "array<array<double>>")
-    brackets = [(own[number][0], own[number][1]) for number in range(len(outlines[0].brackets))]
-    entered = sum(((value >= low).cast("int") for low, _ in brackets), F.lit(0))
-    left = sum(((value > high).cast("int") for _, high in brackets), F.lit(0))
-    deviation = value - _of_column([column.mean for column in outlines], "double")
+    value, own = F.col("value"), _of_column(list(map(brackets.get, numbers.columns)), "array<array<double>>")
+    each = range(max(map(len, brackets.values()), default=0))
+    entered = sum(((value >= own[number][0]).cast("int") for number in each), F.when(own.isNotNull(), 0))
+    left = sum(((value > own[number][1]).cast("int") for number in each), F.lit(0))
     listed = ", ".join(f"`{name}`" for name in numbers.columns)
     return (
         numbers.selectExpr(f"posexplode(array({listed})) AS (place, value)")
         .where(value.isNotNull())
-        .groupBy("place", entered.alias("entered"), F.when(entered > left, value).alias("inside"))
-        .agg(
-            F.count("*").alias("count"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-            F.sum(deviation * deviation).alias("squares"),
-        )
-        .drop("entered", "inside")
+        .withColumn("lump", F.when(entered == left, entered))
+        .groupBy("place", "lump", F.expr("IF(lump IS NULL, value, NULL) AS single"))
+        .agg(F.count("*"), F.min(value), F.max(value), F.avg(value), F.var_pop(value))
+        .drop("lump", "single")
+        .toDF("place", "count", "low", "high", "mean", "variance")
     )
 
 
-def _locate(counted: DataFrame, positions: Sequence[Sequence[float]]) -> DataFrame:
-    """Per column, its totals, and for each position the two stretches that hold the values ``around`` it."""
-    own = _of_column(list(positions), "array<double>")
+def _locate(counted: DataFrame, means: list[float | None], positions: list[list[float]]) -> DataFrame:
+    """Per column, its ends, its squares about the mean, and the two stretches around each position."""
+    own = _of_column(positions, "array<double>")
 
     def holder(index: Column) -> Column:
         beyond = F.col("through") > index
         return F.struct(*(F.min(F.when(beyond, F.col(end))).alias(end) for end in ("low", "high")))
 
     around = [F.array(holder(F.floor(own[at])), holder(F.ceil(own[at]))) for at in range(len(positions[0]))]
+    squares = F.col("count") * (F.col("variance") + (F.col("mean") - _of_column(means, "double")) ** 2)
     return (
         along(counted, ["place"], ["low"], {"through": Running(F.sum, F.col("count"))})
         .groupBy("place")
-        .agg(F.min("low"), F.max("high"), F.sum("squares"), F.array(*around))
+        .agg(F.min("low"), F.max("high"), F.sum(squares), F.array(*around))
     )
 
 
-def summarise(
-    numbers: DataFrame, levels: Sequence[float], outlines: Sequence[Outline] | None = None
-) -> dict[str, Summary]:
+def summarise(numbers: DataFrame, levels: Sequence[float], brackets: Brackets) -> dict[str, Summary]:
     """The figures of every column that has values, in a table of doubles without NaN.
 
     The quantile of level q lies at position q * (n - 1), interpolated linearly between its neighbours.
     """
-    outlines = outlines or outline(numbers, levels)
-    positions = [[level * (column.count - 1) for level in levels] for column in outlines]
+    counted = materialize(stretches(numbers, brackets))
+    counts, means = [0] * len(numbers.columns), [None] * len(numbers.columns)
+    for place, count, total in counted.groupBy("place").agg(F.sum("count"), F.expr("sum(count * mean)")).collect():
+        counts[place], means[place] = count, total / count
+    positions = [[level * (count - 1) for level in levels] for count in counts]
+
     summaries, missed = {}, {}
-    counted = materialize(stretches(numbers, outlines))
-    for place, lowest, highest, squares, around in _locate(counted, positions).collect():
-        name, count, mean = numbers.columns[place], outlines[place].count, outlines[place].mean
+    for place, lowest, highest, squares, around in _locate(counted, means, positions).collect():
+        name, count = numbers.columns[place], counts[place]
         if any(stretch.low != stretch.high for pair in around for stretch in pair):
-            missed[name] = Outline(count, mean, [(below.low, above.high) for below, above in around])
+            missed[name] = [(below.low, above.high) for below, above in around]
             continue
         quantiles = [
             below.low if below == above else below.low + position % 1 * (above.low - below.low)
             for position, (below, above) in zip(positions[place], around)
         ]
         std = math.sqrt(squares / (count - 1)) if count > 1 else None
-        summaries[name] = Summary(count, mean, std, lowest, quantiles, highest)
+        summaries[name] = Summary(count, means[place], std, lowest, quantiles, highest)
     if missed:
-        summaries |= summarise(numbers.select(*(f"`{name}`" for name in missed)), levels, list(missed.values()))
+        summaries |= summarise(numbers.select(*(f"`{name}`" for name in missed)), levels, missed)
     return summaries

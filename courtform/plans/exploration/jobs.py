@@ -17,6 +17,9 @@ from courtform.sources.input_tables import load
 from courtform.storage.scratch import materialize, output_folder
 from courtform.storage.tables import write_table
 
+# Unlike ids, these take the same few values however many matches there are.
+_MEASURED = [name for name in NUMERIC_MATCH_COLUMNS if not name.endswith("_id")]
+
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows and columns of every input table, the first check after a load."""
@@ -38,7 +41,7 @@ def ace_null_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the date and every numeric match column, with exact quartiles."""
-    return profiling.describe(all_results(spark, data_dir).select(*MATCH_COLUMNS))
+    return profiling.describe(all_results(spark, data_dir).select(*MATCH_COLUMNS), few_values=_MEASURED)
 
 
 def describe_player_form(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +54,7 @@ def describe_player_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_matches_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every measured match column per season in one pass, with approximate quartiles."""
-    measured = [name for name in NUMERIC_MATCH_COLUMNS if not name.endswith("_id")]
-    return profiling.describe_approx(all_results(spark, data_dir), measured, by=["tourney_year"]).drop("row_count")
+    return profiling.describe_approx(all_results(spark, data_dir), _MEASURED, by=["tourney_year"]).drop("row_count")
 
 
 def distinct_players_approx(spark: SparkSession, data_dir: str) -> DataFrame:
