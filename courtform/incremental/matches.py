@@ -1,6 +1,6 @@
 """The table of current matches, and the rolling form that depends on it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtform.operators import cleaning, form, versions
@@ -10,18 +10,29 @@ from courtform.schemas import MATCH_KEY
 from courtform.storage.scratch import materialize
 from courtform.storage.store import Change, TableStore, partitions_of
 
-MATCHES, HISTORY = "matches", "history"
+MATCHES, HISTORY = "matches", "history_by_season"
 
 # Current matches have unique keys, so they need no row id to break ties.
 _ORDER = APPEARANCE_ORDER[:-1]
 _MEASURED = tuple(dict.fromkeys(statistic.column for statistic in form.FORM))
 # A season is one of many, so it is divided this much more coarsely than a whole table.
 _BUCKETS_PER_SEASON_PART = 16
+# A partition's number is its part of a season followed by the year.
+_YEARS = 10_000
+_PLAYER_SEASON = ["player_id", "tourney_year"]
+
+
+def _part(store: TableStore, key: str, year: Column) -> Column:
+    return F.floor(store.bucket(key) / _BUCKETS_PER_SEASON_PART) * _YEARS + year
 
 
 def _season_part(store: TableStore) -> Column:
     """The partition of a match. New results fall into one season, and a tournament's into one part of it."""
-    return F.floor(store.bucket("tourney_id") / _BUCKETS_PER_SEASON_PART) * 10_000 + F.year("tourney_date")
+    return _part(store, "tourney_id", F.year("tourney_date"))
+
+
+def _history_part(store: TableStore) -> Column:
+    return _part(store, "player_id", F.col("tourney_year"))
 
 
 def store_matches(store: TableStore, raw: DataFrame) -> None:
@@ -31,7 +42,7 @@ def store_matches(store: TableStore, raw: DataFrame) -> None:
 
 
 def _counted_views(matches: DataFrame) -> DataFrame:
-    return appearances(cleaning.clean(matches)).select(*MATCH_KEY, "player_id", *_MEASURED)
+    return appearances(cleaning.clean(matches)).select(*MATCH_KEY, *_PLAYER_SEASON, *_MEASURED)
 
 
 def _with_form(views: DataFrame) -> DataFrame:
@@ -41,10 +52,10 @@ def _with_form(views: DataFrame) -> DataFrame:
 def store_history(store: TableStore) -> None:
     """Save the rolling form of the store's current matches; ``merge_updates`` keeps it up from then on.
 
-    The measured values are saved along with the form, so a player can be recomputed from their bucket alone.
+    The measured values are saved along with the form, so a player can be recomputed from the history alone.
     """
     if HISTORY not in store:
-        store.commit({HISTORY: Change(_with_form(_counted_views(store.read(MATCHES))), store.bucket("player_id"))})
+        store.commit({HISTORY: Change(_with_form(_counted_views(store.read(MATCHES))), _history_part(store))})
 
 
 def stored_form(store: TableStore) -> DataFrame:
@@ -52,16 +63,42 @@ def stored_form(store: TableStore) -> DataFrame:
     return store.read(HISTORY).select(*MATCH_KEY, "results", "player_id", *form.FORM_COLUMNS)
 
 
+def _seasons_in_reach(store: TableStore, changed: DataFrame) -> DataFrame:
+    """The players' seasons that lie within a form window of a changed one. Those from it onwards are ``stale``.
+
+    The distance is in appearances, so it spans any years off. Only two columns of the history are read for it.
+    """
+    parts = {partition // _YEARS for partition in partitions_of(changed, _history_part(store))}
+    saved = store.read(HISTORY, [partition for partition in store.partitions(HISTORY) if partition // _YEARS in parts])
+    careers = saved.groupBy(_PLAYER_SEASON).count().join(changed, "player_id", "left_semi")
+    so_far = Window.partitionBy("player_id").orderBy("tourney_year")
+    from_here = so_far.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    is_changed, first, end = F.col("is_changed"), F.col("end") - F.col("count"), F.col("end")
+    return (
+        careers.join(changed.withColumn("is_changed", F.lit(True)), _PLAYER_SEASON, "full")
+        .fillna(0, "count")
+        .withColumn("end", F.sum("count").over(so_far))
+        .select(
+            *_PLAYER_SEASON,
+            (first - F.max(F.when(is_changed, end)).over(so_far) < form.FORM_WINDOW).alias("stale"),
+            (F.min(F.when(is_changed, first)).over(from_here) - end < form.FORM_WINDOW).alias("leads_in"),
+        )
+        .where("stale OR leads_in")
+    )
+
+
 def _history_change(store: TableStore, replacements: DataFrame, replaced: DataFrame) -> Change:
-    """New history for everyone who plays in a counted match that is added, changed or removed."""
-    players = materialize(_counted_views(replacements.unionByName(replaced)).select("player_id").distinct())
-    bucket = store.bucket("player_id")
-    buckets = partitions_of(players, bucket)
-    saved = store.read(HISTORY, buckets)
-
-    theirs = saved.drop(*form.FORM_COLUMNS).join(players, "player_id", "left_semi")
-    recomputed = _with_form(materialize(versions.upsert(theirs, _counted_views(replacements), replacements)))
-    return Change(recomputed.unionByName(saved.join(players, "player_id", "left_anti")), bucket, replacing=buckets)
+    """New history for the seasons of each player that an added, changed or removed match can affect."""
+    changed = materialize(_counted_views(replacements.unionByName(replaced)).select(_PLAYER_SEASON).distinct())
+    reach, partition = materialize(_seasons_in_reach(store, changed)), _history_part(store)
+    saved = store.read(HISTORY, partitions_of(reach, partition)).drop(*form.FORM_COLUMNS)
+    views = versions.upsert(saved.join(reach, _PLAYER_SEASON, "left_semi"), _counted_views(replacements), replacements)
+
+    stale = reach.where("stale")
+    rewritten = partitions_of(stale, partition)
+    recomputed = _with_form(materialize(views)).join(stale, _PLAYER_SEASON, "left_semi")
+    others = store.read(HISTORY, rewritten).join(stale, _PLAYER_SEASON, "left_anti")
+    return Change(recomputed.unionByName(others), partition, replacing=rewritten)
 
 
 def merge_updates(store: TableStore, updates: DataFrame, batch_id: int | None = None) -> None:

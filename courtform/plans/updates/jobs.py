@@ -26,7 +26,7 @@ def merge_match_updates(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def refresh_player_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the updates, and recompute the stored rolling form of just the players that they concern."""
+    """Merge the updates, and recompute the stored rolling form of just the players and seasons that they reach."""
     store = _match_store(spark, data_dir, output_dir)
     store_history(store)
     merge_updates(store, load(spark, data_dir, "match_updates"))

@@ -99,6 +99,10 @@ class TableStore:
         """A partition expression that spreads keys evenly over the store's buckets."""
         return F.pmod(F.xxhash64(*keys), F.lit(self._state["buckets"])).cast("int")
 
+    def partitions(self, table: str) -> list[int]:
+        """The partitions of the table that hold rows."""
+        return sorted(map(int, self._state["tables"][table]["partitions"]))
+
     def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
         """The table as it stands now, or only some of its partitions."""
         entry = self._state["tables"][table]

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from courtform.incremental.files import FILE_ROWS, load_new_deliveries
-from courtform.incremental.matches import HISTORY, MATCHES, merge_updates, store_history, store_matches
+from courtform.incremental.matches import HISTORY, MATCHES, merge_updates, store_history, store_matches, stored_form
 from courtform.plans.streams import jobs as streams
 from courtform.plans.updates.jobs import incremental_file_load, refresh_player_history
 from courtform.storage.store import TableStore
@@ -38,6 +38,30 @@ def test_a_correction_rewrites_only_its_season_and_its_players(spark, tmp_path):
     assert store.version == version
 
 
+def test_a_late_correction_rewrites_only_the_seasons_within_five_appearances(spark, tmp_path):
+    played = {1991: 6, 1992: 3, 1993: 2, 1994: 1, 1995: 4, 1998: 1, 1999: 6}
+    career = [
+        match(tourney_date=year * 10_000 + 601, match_num=number, minutes=float(year + number))
+        for year, matches in played.items()
+        for number in range(matches)
+    ]
+    others = [match(tourney_date=19960601, winner_id=8, loser_id=9)]
+    correction = match(update_id=1, issued_at=NOON, tourney_date=19940601, match_num=0, minutes=7.0)
+    tables = {"tour_matches": samples.numbered(career + others), "match_updates": [correction]}
+    data_dir = samples.write_tables(tmp_path, **tables)
+    store = TableStore(spark, str(tmp_path / "store"), buckets=16)
+    store_matches(store, samples.raw_matches(spark, *career, *others))
+    store_history(store)
+
+    def files() -> dict[int, list[str]]:
+        return {season: store.read(HISTORY, [season]).inputFiles() for season in store.partitions(HISTORY)}
+
+    before = files()
+    merge_updates(store, samples.frame(spark, "match_updates", [correction]))
+    assert [season for season, now in files().items() if now != before[season]] == [1994, 1995, 1998]
+    assert_same_rows(stored_form(store), sql_result(refresh_player_history, data_dir))
+
+
 def test_a_new_delivery_replaces_only_its_own_file(spark, tmp_path):
     def load(*deliveries) -> list[int]:
         store = TableStore(spark, str(tmp_path), buckets=1)
