@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtform.functions.numbers import finite
 from courtform.operators.series import Running, along
 from courtform.storage.scratch import materialize
 
@@ -77,13 +78,16 @@ def stretches(numbers: DataFrame, brackets: Brackets) -> DataFrame:
     each = range(max(map(len, brackets.values()), default=0))
     entered = sum(((value >= own[number][0]).cast("int") for number in each), F.when(own.isNotNull(), 0))
     left = sum(((value > own[number][1]).cast("int") for number in each), F.lit(0))
+    # Summing distances from a value of the column keeps the digits that a sum of large, close values would lose.
+    anchor = F.coalesce(finite(own[0][0]), F.lit(0.0))
+    mean = F.when(F.min(value) == F.max(value), F.min(value)).otherwise(anchor + F.avg(value - anchor))
     listed = ", ".join(f"`{name}`" for name in numbers.columns)
     return (
         numbers.selectExpr(f"posexplode(array({listed})) AS (place, value)")
         .where(value.isNotNull())
         .withColumn("lump", F.when(entered == left, entered))
         .groupBy("place", "lump", F.expr("IF(lump IS NULL, value, NULL) AS single"))
-        .agg(F.count("*"), F.min(value), F.max(value), F.avg(value), F.var_pop(value))
+        .agg(F.count("*"), F.min(value), F.max(value), mean, F.var_pop(value))
         .drop("lump", "single")
         .toDF("place", "count", "low", "high", "mean", "variance")
     )
