@@ -5,6 +5,7 @@ import math
 import shutil
 from collections import defaultdict
 from dataclasses import asdict
+from operator import itemgetter
 from statistics import fmean
 
 import pyarrow.parquet as pq
@@ -125,18 +126,24 @@ def test_a_folder_without_a_champion_is_an_error_and_trains_nothing(spark, data_
 def test_retraining_serves_the_version_with_the_lower_test_loss(spark, runs, data_dir, saved):
     scored = runs[jobs.retrain_and_promote]
     added = [
-        {name: row[name] for name in (*MATCH_KEY, "winner_id", "loser_id")}
+        row
         for row in rows_of(sql_result(merge_match_updates, data_dir))
         if row["origin"] == "new" and row["tourney_date"].year >= 1991 and row["tourney_level"] in tuple("GFMA")
         if "Laver Cup" not in (row["tourney_name"] or "")
     ]
-    assert_same_rows(scored.select(list(added[0])), added)
+    shown = [*MATCH_KEY, "winner_id", "loser_id"]
+    assert_same_rows(scored.select(shown), [{name: row[name] for name in shown} for row in added])
 
     tested = [row for row in rows_of(scored) if row["split"] == "test"]
     assert len(tested) / len(added) == pytest.approx(0.2, abs=1.6 / math.sqrt(len(added)))
     losses = [fmean(-math.log(row[f"chance_v{version}"]) for row in tested) for version in (1, 2)]
     better = 2 if losses[1] < losses[0] else 1
     assert all((row["champion_version"], row["served_chance"]) == (better, row[f"chance_v{better}"]) for row in tested)
+    key = itemgetter(*MATCH_KEY)
+    ranks = {key(row): {"player_rank": row["winner_rank"], "opponent_rank": row["loser_rank"]} for row in added}
+    by_ranking = fmean(_rank_credit(ranks[key(row)]) for row in tested)
+    assert len(tested) < 1000 or fmean(row["served_chance"] > 0.5 for row in tested) >= by_ranking - 0.03
+    assert min(losses) < math.log(2)
     registry = match_models(spark, str(saved))
     assert [registry.card(version)["metrics"]["test_log_loss"] for version in (1, 2)] == pytest.approx(losses)
 
@@ -302,7 +309,8 @@ def test_only_records_that_fit_the_saved_signature_are_scored(spark, runs, data_
     assert_same_rows(runs[call_jobs.enforce_model_signature], problems)
 
     unfit = {(row["request_id"], row["pos"]) for row in problems}
-    fitting = [row for row in _direct_predictions(spark, champion, logged) if (row["request_id"], row["pos"]) not in unfit]
+    predictions = _direct_predictions(spark, champion, logged)
+    fitting = [row for row in predictions if (row["request_id"], row["pos"]) not in unfit]
     scored = read_table(spark, str(published / "signed_predictions"))
     assert unfit and fitting and dict(scored.dtypes[3:]) == match_models(spark, str(published)).card(1)["outputs"]
     assert_same_rows(scored.select("request_id", "pos", "prediction"), fitting)

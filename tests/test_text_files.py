@@ -40,7 +40,8 @@ def _unmarked(headers):
 
 
 @pytest.mark.parametrize(
-    ("whole_file_bytes", "split_bytes", "broadcast_headers"), [(10_000, 100, 9), (200, 100, 9), (0, 10_000, 9), (0, 100, 0)]
+    ("whole_file_bytes", "split_bytes", "broadcast_headers"),
+    [(10_000, 100, 9), (200, 100, 9), (0, 10_000, 9), (0, 100, 0)],
 )
 def test_every_line_but_the_first_has_its_header_and_its_place(
     spark, tmp_path, monkeypatch, whole_file_bytes, split_bytes, broadcast_headers
@@ -63,7 +64,8 @@ def test_a_header_is_fetched_from_the_start_of_its_file_alone(spark, tmp_path):
     contents = {f"north/{name}": name.encode() + (b"\n" + b"x" * 199) * 50_000 for name in "abc"}
     files = TextFiles(spark, _write(tmp_path, contents), F.lit(True))
     before = bytes_read(spark)
-    assert sorted((row.path[-1], row.header) for row in files.large_headers(_unmarked).collect()) == [*zip("abc", "abc")]
+    headers = files.large_headers(_unmarked).collect()
+    assert sorted((row.path[-1], row.header) for row in headers) == [("a", "a"), ("b", "b"), ("c", "c")]
     assert bytes_read(spark) - before <= 3 * 2**17
 
 
