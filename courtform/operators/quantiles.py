@@ -87,7 +87,7 @@ def stretches(numbers: DataFrame, brackets: Brackets) -> DataFrame:
         .where(value.isNotNull())
         .withColumn("lump", F.when(entered == left, entered))
         .groupBy("place", "lump", F.expr("IF(lump IS NULL, value, NULL) AS single"))
-        .agg(F.count("*"), F.min(value), F.max(value), mean, F.var_pop(value))
+        .agg(F.count("*"), F.min(value), F.max(value), mean, F.var_pop(value - anchor))
         .drop("lump", "single")
         .toDF("place", "count", "low", "high", "mean", "variance")
     )
