@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtform.functions.numbers import rank_pick_credit
 from courtform.models import boosting
 from courtform.models.boosting import BoostedModel, BoostingParams
+from courtform.models.summaries import without_summary
 from courtform.operators.joins import attach
 from courtform.operators.leaderboards import with_place
 from courtform.operators.sets import union_all
@@ -120,7 +121,7 @@ def title_chances(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """
     features = array_to_vector(F.expr(f"array({', '.join(f'double({term})' for term in _ENTRANT_FEATURES)})"))
     learner = LogisticRegression(labelCol="is_winner", regParam=1e-3, tol=1e-4)
-    model = learner.fit(earlier.select("is_winner", features.alias("features")))
+    model = without_summary(earlier.sparkSession, learner.fit(earlier.select("is_winner", features.alias("features"))))
 
     # The floor keeps the scaling defined when there was no champion to learn from.
     score = F.greatest(vector_to_array(F.col("probability"))[1], F.lit(1e-12))

@@ -1,6 +1,8 @@
 import os
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from courtform.operators.series import SLICE_ROWS_SETTING
 from courtform.session import create_session
@@ -24,6 +26,8 @@ def spark():
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Jobs must work in any order, and a session that has observed a write can no longer be serialised.
+    session.range(1).observe(Observation(), F.count("*")).collect()
     return session
 
 
