@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from courtform.functions.arrays import once
 from courtform.llm.documents import document_key, unused_name, with_result
 from courtform.llm.scans import running
+from courtform.models.summaries import without_summary
 from courtform.operators.joins import attach
 from courtform.storage.scratch import materialize
 
@@ -175,7 +176,7 @@ def fit(
         VectorAssembler(inputCols=[*_MEASURES, "cue_flags"], outputCol="features"),
         RandomForestClassifier(numTrees=trees, maxDepth=10, featureSubsetStrategy="onethird", seed=42),
     ]
-    return SecretClassifier(Pipeline(stages=stages).fit(examples), dictionary)
+    return SecretClassifier(without_summary(findings.sparkSession, Pipeline(stages=stages).fit(examples)), dictionary)
 
 
 def _judged(docs: DataFrame, classifier: SecretClassifier, path: str) -> DataFrame:
