@@ -1,7 +1,9 @@
 """Grouping near-duplicate embeddings through a pivot-permutation index.
 
-Every vector enters the lists of its nearest pivots. Within a list, pairs that share enough pivots are
-verified by cosine. Tasks return a link count and one link per vector, never the pairs.
+Every vector's id enters the lists of its nearest pivots, with a short summary of those pivots. Within a
+list, pairs that share enough pivots are candidates. The vectors then follow only into the lists where
+they have a candidate, to be verified by cosine. Tasks return a link count and one link per vector,
+never the pairs.
 
 Large groups are dealt with in three exact ways. Equal vectors are indexed once. Vectors within half
 the linking angle of a common centre form a clique whose links need no comparison. Any list that is
@@ -9,6 +11,8 @@ still long is cut into blocks, and every two blocks meet in a task of their own.
 """
 
 import math
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtform.llm import pivots
-from courtform.llm.tasks import ArrayFunction, batch_function, lists
+from courtform.llm.tasks import ArrayFunction, batch_function, limit_batches, lists, pack, unpack
 from courtform.operators.identity import lowest_reachable
 from courtform.operators.joins import attach
 from courtform.storage.scratch import materialize
@@ -25,10 +29,13 @@ from courtform.storage.scratch import materialize
 MIN_COSINE = 0.9
 # Clique centres are looked for in a sample of this many vectors. They only save work.
 CENTRE_SAMPLE = 1024
-MIN_BLOCK_ROWS = 256
+BLOCK_ROWS = 1024
 
 _MAX_BLOCK_NUMBERS = 1 << 22
-_LIST = ["dimension", "pivot"]
+_LIST = ["dimension", "list"]
+_TILE = [*_LIST, "low_block", "high_block"]
+_PLACE = [*_TILE, "block", "id"]
+_DESCRIPTION = "pivots binary, summary binary, lists array<long>, clique int"
 _IS_USABLE = """
     vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"""
@@ -52,55 +59,55 @@ def _clique_centres(distinct: DataFrame, sample_rows: int, reach: float) -> dict
     return centres
 
 
-def _describer(counts: dict[int, int], centres: dict[int, np.ndarray], reach: float) -> ArrayFunction:
-    drawn = {dimension: pivots.draw_pivots(count, dimension) for dimension, count in counts.items()}
+def _as_bytes(described: np.ndarray) -> pa.Array:
+    return pack(described.ravel(), np.arange(len(described) + 1) * described[0].size).cast(pa.binary())
+
+
+def _describer(layouts: dict[int, pivots.Layout], centres: dict[int, np.ndarray], reach: float) -> ArrayFunction:
+    drawn = {dimension: pivots.draw_pivots(layout) for dimension, layout in layouts.items()}
 
     def describe(batch: pa.Array) -> pa.Array:
         groups, described = _by_dimension(batch), []
         for dimension, rows in groups.items():
-            vectors = pivots.unit(pivots.matrix(batch.take(rows)))
-            nearest, cliques = pivots.nearest_pivots(vectors, drawn[dimension]), np.full(len(rows), -1, np.int32)
+            vectors, layout = pivots.unit(pivots.matrix(batch.take(rows))), layouts[dimension]
+            nearest, cliques = pivots.describe(vectors, drawn[dimension], layout), np.full(len(rows), -1, np.int32)
             if dimension in centres:
                 inside = vectors @ centres[dimension].T >= reach
                 cliques[:] = np.where(inside.any(axis=1), inside.argmax(axis=1), -1)
-            ordered = lists(pa.array(nearest.ravel()), np.arange(len(rows) + 1) * nearest.shape[1])
-            described.append(pa.StructArray.from_arrays([ordered, cliques], ["pivots", "clique"]))
+            names = pa.array(pivots.list_names(nearest, layout.depth).ravel())
+            listed = lists(names, np.arange(len(rows) + 1) * layout.sets)
+            fields = [_as_bytes(nearest), _as_bytes(pivots.summary(nearest)), listed, cliques]
+            described.append(pa.StructArray.from_arrays(fields, ["pivots", "summary", "lists", "clique"]))
         return pa.concat_arrays(described).take(np.concatenate(list(groups.values())).argsort())
 
     return describe
 
 
-def _index(distinct: DataFrame, threshold: float, sample_rows: int, min_block_rows: int) -> DataFrame:
-    """The distinct vectors with their ``pivots``, their ``clique`` and the rows that a block of their lists holds."""
+def _index(distinct: DataFrame, layouts: dict[int, pivots.Layout], threshold: float, sample_rows: int) -> DataFrame:
+    """The distinct vectors with their ``pivots``, the ``summary`` of those, their ``lists`` and their ``clique``."""
     spark = distinct.sparkSession
-    sizes = dict(distinct.groupBy("dimension").count().collect())
-    counts = {dimension: pivots.pivot_count(size, dimension, threshold) for dimension, size in sizes.items()}
     reach = math.cos(math.acos(threshold) / 2) + 1e-9
     centres = spark.sparkContext.broadcast(_clique_centres(distinct, sample_rows, reach))
-    describe = batch_function(spark, lambda: _describer(counts, centres.value, reach), "pivots array<int>, clique int")
-
-    block_rows = F.lit(min_block_rows)
-    for dimension, size in sizes.items():
-        twice_usual = min(2 * size * pivots.LISTED_UNDER // counts[dimension], _MAX_BLOCK_NUMBERS // dimension)
-        if twice_usual > min_block_rows:
-            block_rows = F.when(F.col("dimension") == dimension, twice_usual).otherwise(block_rows)
+    describe = batch_function(spark, lambda: _describer(layouts, centres.value, reach), _DESCRIPTION)
     described = distinct.withColumn("described", describe(F.col("embedding")))
-    return materialize(described.select(*distinct.columns, "described.*", block_rows.alias("block_rows")))
+    return materialize(described.select(*distinct.columns, "described.*"))
 
 
-def _tiles(index: DataFrame) -> DataFrame:
+def _tiles(index: DataFrame, block_rows: int) -> DataFrame:
     """Every list entry once for each tile, which is a pair of blocks, that its block takes part in.
 
-    A list's largest clique is its core and gets the last blocks. Two core blocks need not meet.
+    Most lists are one block. A long list's largest clique is its core and gets the last blocks. Two core
+    blocks need not meet.
     """
-    entries = index.withColumn("pivot", F.explode(F.slice("pivots", 1, pivots.LISTED_UNDER)))
+    entries = index.selectExpr("dimension", "id", "clique", "summary AS pivots", "explode(lists) AS list")
     largest = F.expr("max(struct(IF(clique < 0, 0, count) AS size, clique)) AS core")
-    plans = (
-        entries.groupBy(*_LIST, "block_rows", "clique")
+    long_lists = materialize(
+        entries.groupBy(*_LIST, "clique")
         .count()
-        .groupBy(*_LIST, "block_rows")
+        .groupBy(*_LIST)
         .agg(F.sum("count").alias("size"), largest)
-        .where("size > greatest(core.size, 1)")
+        .withColumn("block_rows", F.expr(f"least({block_rows}, ceil({_MAX_BLOCK_NUMBERS} / dimension))"))
+        .where("size > block_rows")
         .selectExpr(
             *_LIST,
             "nullif(core.clique, -1) AS core",
@@ -108,30 +115,89 @@ def _tiles(index: DataFrame) -> DataFrame:
             "ceil(core.size / block_rows) AS core_blocks",
         )
     )
-    placed = attach(entries, plans, _LIST, "inner").selectExpr(
+    planned = attach(entries, long_lists, _LIST).fillna({"rim_blocks": 1, "core_blocks": 0})
+    placed = planned.where("rim_blocks > 0").selectExpr(
         "*",
         "IF(clique = core, rim_blocks + pmod(xxhash64(id), core_blocks), pmod(xxhash64(id), rim_blocks)) AS block",
         "explode(sequence(0, rim_blocks + IF(clique = core, 0, core_blocks) - 1)) AS partner",
     )
     tile = ["least(block, partner) AS low_block", "greatest(block, partner) AS high_block"]
-    return placed.selectExpr(*_LIST, *tile, "block", "id", "copies", "embedding", "pivots", "clique")
+    return placed.selectExpr(*_LIST, *tile, "block", "id", "pivots", "clique")
+
+
+def _tile_numbers(tiles: pa.RecordBatch) -> np.ndarray:
+    keys = np.stack([tiles[name].to_numpy() for name in _TILE])
+    return np.diff(keys, prepend=-1).any(axis=0).cumsum()
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted batches cut anew, so that no tile lies in two of them."""
+    unfinished = []
+    for batch in batches:
+        tiles = pa.concat_batches([*unfinished, batch])
+        last = _tile_numbers(tiles).argmax()
+        unfinished = [tiles[last:]]
+        yield tiles[:last]
+    yield from unfinished
+
+
+def _entries(tiles: pa.RecordBatch, layout: pivots.Layout) -> pivots.Entries:
+    """In a tile of one block, an entry meets those after it. In one of two, the low block meets the high one."""
+    names, cliques, blocks, low, high = (
+        tiles[name].to_numpy() for name in ("list", "clique", "block", "low_block", "high_block")
+    )
+    numbers = _tile_numbers(tiles)
+    sides = 2 * numbers + (blocks != low)
+    starts = np.where(low == high, np.arange(len(tiles)) + 1, np.searchsorted(sides, sides, "right"))
+    described = unpack(tiles["pivots"])[0].reshape(len(tiles), pivots.ranks(layout), -1)
+    return pivots.Entries(names, described, cliques, starts, np.searchsorted(numbers, numbers, "right"))
+
+
+def _search(
+    entries: DataFrame,
+    layouts: dict[int, pivots.Layout],
+    report: Callable[[pa.RecordBatch, Iterator[pivots.Pairs]], pa.RecordBatch],
+    returns: str,
+) -> DataFrame:
+    """Bring each tile's entries together, and ``report`` on the candidates of many tiles at a time."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_tiles(batches):
+            for dimension in batch["dimension"].unique().to_pylist():
+                tiles, layout = batch.filter(pc.equal(batch["dimension"], dimension)), layouts[dimension]
+                yield report(tiles, pivots.candidates(_entries(tiles, layout), layout))
+
+    limit_batches(entries.sparkSession)
+    # Leading with a hash lets the sort tell tiles apart by its prefix alone.
+    in_order = entries.repartition(*_TILE).sortWithinPartitions(F.xxhash64(*_TILE), *_TILE, "block")
+    return in_order.mapInArrow(search, returns)
+
+
+def _places_of_candidates(tiles: pa.RecordBatch, candidates: Iterator[pivots.Pairs]) -> pa.RecordBatch:
+    is_candidate = np.zeros(len(tiles), bool)
+    for first, second in candidates:
+        is_candidate[first] = is_candidate[second] = True
+    return tiles.select(_PLACE).filter(is_candidate)
+
 
+def _verified_links(tiles: pa.RecordBatch, candidates: Iterator[pivots.Pairs], threshold: float) -> pa.RecordBatch:
+    """For each linked member of the tiles: how many vectors it links with here, and the lowest id that it reaches."""
+    ids, copies = tiles["id"].to_numpy(), tiles["copies"].to_numpy()
+    members, places = np.unique(ids, return_inverse=True)
+    links, roots = np.zeros(len(members), np.int64), np.arange(len(members))
+    for first, second in pivots.verified(candidates, pivots.matrix(tiles["embedding"]), threshold):
+        np.add.at(links, places[first], copies[second])
+        np.add.at(links, places[second], copies[first])
+        roots = pivots.merge_roots(roots, places[first], places[second])
+    return pa.record_batch({"id": members, "links": links, "reaches": members[roots]}).filter(links > 0)
 
-def _search_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """For each linked member of a tile: how many vectors it links with here, and one member that it reaches."""
-    tile = tile.sort_by([("block", "ascending"), ("id", "ascending")])
-    ids, copies, blocks, cliques = (tile[name].to_numpy() for name in ("id", "copies", "block", "clique"))
-    vectors, nearest = (pivots.matrix(tile[name].combine_chunks()) for name in ("embedding", "pivots"))
-    pivot, *sides = (tile[name][0].as_py() for name in ("pivot", "low_block", "high_block"))
-    left, right = (np.flatnonzero(blocks == side) for side in sides)
 
-    members = pivots.Members(pivots.scaled(vectors), nearest, cliques)
-    links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for first, second in pivots.verified_pairs(members, pivot, left, right, threshold):
-        np.add.at(links, first, copies[second])
-        np.add.at(links, second, copies[first])
-        roots = pivots.merge_roots(roots, first, second)
-    return pa.table({"id": ids, "links": links, "reaches": ids[roots]}).filter(links > 0)
+def _list_links(index: DataFrame, layouts: dict[int, pivots.Layout], threshold: float, block_rows: int) -> DataFrame:
+    """Search the lists by summaries alone, then again with the vectors and whole descriptions of the candidates."""
+    entries = _tiles(index, block_rows)
+    places = _search(entries, layouts, _places_of_candidates, entries.select(_PLACE).schema.toNullable().toDDL())
+    filled = attach(materialize(places), index.select("id", "copies", "clique", "pivots", "embedding"), "id", "inner")
+    return _search(filled, layouts, partial(_verified_links, threshold=threshold), "id long, links long, reaches long")
 
 
 def _clique_links(index: DataFrame) -> DataFrame:
@@ -144,16 +210,17 @@ def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = MIN_COSINE,
     centre_sample: int = CENTRE_SAMPLE,
-    min_block_rows: int = MIN_BLOCK_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Per ``vec_id``: ``n_links``, the lowest id that links reach as ``component_id``, and whether it is ``kept``.
 
     Two ``embedding`` values link if their cosine, in double precision, is at least ``threshold``. No
-    pair below it is linked. Pairs right at it are found about 97 times in 100, and closer ones more often.
+    pair below it is linked. Pairs right at it are found about 98 times in 100, and closer ones more often.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing, and
     neither do two of different lengths. Rows that repeat an id count as one, with the greatest of their
-    vectors. Rows without an id give one unlinked row.
+    vectors. Rows without an id give one unlinked row. Vectors of any length are compared whole, other
+    columns are not read, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must lie above 0 and not above 1")
@@ -161,11 +228,11 @@ def near_duplicate_vectors(
     usable = rows.where(_IS_USABLE)
     equal = usable.groupBy("embedding").agg(F.min("vec_id").cast("long").alias("id"), F.count("*").alias("copies"))
     distinct = materialize(equal.withColumn("dimension", F.size("embedding")))
-    index = _index(distinct, threshold, centre_sample, min_block_rows)
+    sizes = distinct.groupBy("dimension").count().collect()
+    layouts = {dimension: pivots.plan_layout(size, dimension, threshold) for dimension, size in sizes}
+    index = _index(distinct, layouts, threshold, centre_sample)
 
-    tiles = _tiles(index).groupBy(*_LIST, "low_block", "high_block")
-    searched = tiles.applyInArrow(lambda tile: _search_tile(tile, threshold), "id long, links long, reaches long")
-    found = materialize(searched.unionByName(_clique_links(index)))
+    found = materialize(_list_links(index, layouts, threshold, block_rows).unionByName(_clique_links(index)))
     links = found.where("id != reaches").selectExpr("greatest(id, reaches) AS high", "least(id, reaches) AS low")
     classes = (
         distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")

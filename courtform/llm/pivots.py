@@ -1,27 +1,55 @@
-"""Describing vectors by their nearest pivots, and comparing the members of one pivot's list.
+"""Describing vectors by their nearest pivots, and finding the candidates in many pivot lists at once.
 
 Pivots are random directions, drawn from the dimension alone. Every task can draw them for itself, a
 large group of copies cannot crowd them, and the chance of retrieving a pair depends only on its angle,
 so it can be measured before any data is seen.
+
+The pivots come in sets. A vector is described by the nearest ones of each set in order, and enters one
+list per set, which the first few of them name together (after Esuli's permutation prefixes, 2012).
+A larger table gets longer names, which keeps its lists short, and more sets, which keeps its recall.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-# A vector is described by this many pivots, nearest first, and entered in the lists of the first few.
-DESCRIBED_BY = 24
-LISTED_UNDER = 8
-# Two members of a list are candidates if their descriptions share this many pivots.
-MIN_SHARED = 6
-MIN_RECALL = 0.97
+from courtform.llm.tasks import runs
+
+# A vector is described by this many pivots of each set, or by as many as name a list.
+DESCRIBED_BY = 4
+# Shared pivots are counted in the first sets. That part of a description goes into every list.
+SUMMARY_SETS = 8
+# Comparing an entry with about this many others costs as much as shuffling it.
+USUAL_LIST = 32
+MIN_RECALL = 0.98
+
+# A pivot's number is one byte, and a list's name is its set's number followed by up to six of those.
+_MAX_SET_SIZE, _MAX_DEPTH = 256, 6
+_MIN_SET_SIZE, _MAX_SET_NUMBERS = 32, 1 << 18
+# Pivots that lie close together name a list more often than others, so names must outgrow the table.
+_NAME_GROWTH = 1.1
+# The share of the pairs at the threshold that the count of shared pivots may turn away.
+_COUNT_LOSS = 0.002
+# Beyond this dimension, recall no longer depends on it.
+_TRIAL_DIMENSION, _TRIALS = 256, 2000
+_WORK_CELLS = 1 << 19
+_PAIRS_AT_ONCE = 1 << 15
+
+Pairs = tuple[np.ndarray, np.ndarray]
 
-_MAX_PIVOT_NUMBERS = 1 << 23
-_WORK_CELLS = 1 << 21
-_SIDE = 1024
+
+class Layout(NamedTuple):
+    """An index of ``sets`` of ``set_size`` pivots. ``depth`` pivots name a list; candidates share ``min_shared``."""
+
+    dimension: int
+    sets: int = 1
+    set_size: int = 1
+    depth: int = 1
+    min_shared: int = 0
 
 
 def matrix(vectors: pa.Array) -> np.ndarray:
@@ -41,83 +69,128 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def draw_pivots(count: int, dimension: int) -> np.ndarray:
-    """The same directions wherever they are drawn."""
-    return unit(np.random.default_rng(dimension).standard_normal((count, dimension)))
+def draw_pivots(layout: Layout) -> np.ndarray:
+    """One set after the other. They are the same wherever they are drawn, and however many follow."""
+    draw, shape = np.random.default_rng([layout.dimension, layout.set_size]), (layout.set_size, layout.dimension)
+    return np.concatenate([unit(draw.standard_normal(shape)).astype(np.float32) for _ in range(layout.sets)])
 
 
-def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """For each row, the numbers of its nearest pivots in order."""
-    described_by, step = min(DESCRIBED_BY, len(pivots)), max(1, _WORK_CELLS // len(pivots))
-    described = []
-    for start in range(0, len(vectors), step):
-        farness = -(vectors[start : start + step] @ pivots.T)
-        nearest = np.argpartition(farness, described_by - 1, axis=1)[:, :described_by]
-        described.append(np.take_along_axis(nearest, np.take_along_axis(farness, nearest, 1).argsort(axis=1), 1))
-    return np.concatenate(described).astype(np.int32)
+def ranks(layout: Layout) -> int:
+    """How many pivots of each set describe a vector."""
+    return min(max(DESCRIBED_BY, layout.depth), layout.set_size)
 
 
-def expected_recall(count: int, dimension: int, cosine: float, trials: int = 1000) -> float:
-    """The share of random pairs at exactly this cosine that an index of ``count`` pivots retrieves."""
-    first, aside = np.random.default_rng(0).standard_normal((2, trials, dimension))
-    first = unit(first)
-    second = cosine * first + math.sqrt(1 - cosine**2) * unit(aside - first * (aside * first).sum(1, keepdims=True))
-    pivots = draw_pivots(count, dimension)
-    shared = nearest_pivots(first, pivots)[:, :, None] == nearest_pivots(second, pivots)[:, None, :]
-    meet = shared[:, :LISTED_UNDER, :LISTED_UNDER].any(axis=(1, 2))
-    return float((meet & (shared.sum(axis=(1, 2)) >= min(MIN_SHARED, count))).mean())
+def describe(vectors: np.ndarray, pivots: np.ndarray, layout: Layout) -> np.ndarray:
+    """For each unit vector, the numbers of its nearest pivots: a column for each set, nearest first."""
+    step = max(1, _WORK_CELLS // len(pivots))
+    described = np.empty((len(vectors), ranks(layout), layout.sets), np.uint8)
+    for start in range(0, len(vectors), step):
+        nearness = (vectors[start : start + step].astype(np.float32) @ pivots.T).reshape(-1, layout.set_size)
+        for rank in range(ranks(layout)):
+            nearest = nearness.argmax(axis=1)
+            described[start : start + step, rank] = nearest.reshape(-1, layout.sets)
+            nearness[np.arange(len(nearest)), nearest] = -np.inf
+    return described
 
 
-def pivot_count(vectors: int, dimension: int, cosine: float) -> int:
-    """As many pivots as balance describing against comparing, but no more than reach ``MIN_RECALL``."""
-    count = max(1, min(LISTED_UNDER * math.isqrt(vectors), _MAX_PIVOT_NUMBERS // dimension)) if dimension > 1 else 1
-    while count > 1 and expected_recall(count, dimension, cosine) < MIN_RECALL:
-        count //= 2
-    return count
+def summary(described: np.ndarray) -> np.ndarray:
+    """The part of each description in which shared pivots are counted."""
+    return np.ascontiguousarray(described[:, :, :SUMMARY_SETS])
 
 
-class Members(NamedTuple):
-    """Entries of one list. Those with the same ``clique`` are known to be linked; -1 stands for none."""
+def list_names(described: np.ndarray, depth: int) -> np.ndarray:
+    """Each vector's list in each described set. Order within a name is ignored, since close vectors swap it."""
+    leading = np.sort(described[:, :depth], axis=1).astype(np.int64)
+    return sum(leading[:, rank] << 8 * rank for rank in range(depth)) | np.arange(leading.shape[2]) << 8 * _MAX_DEPTH
 
-    vectors: np.ndarray
-    pivots: np.ndarray
-    cliques: np.ndarray
+
+def shared_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many pivots each summary on the left shares with the one beside it on the right."""
+    is_shared = left == right
+    for shift in range(1, left.shape[1]):
+        is_shared |= left == np.roll(right, shift, axis=1)
+    return is_shared.sum(axis=(1, 2), dtype=np.uint8)
 
 
-def _shared_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many pivots each left row shares with each right row, by adding up the right side's inverted lists."""
-    names, local = np.unique(np.concatenate([left, right]), return_inverse=True)
-    inverted = np.zeros((len(names), len(right)), np.uint8)
-    inverted[local[len(left) :], np.arange(len(right))[:, None]] = 1
-    return sum(inverted[column] for column in local[: len(left)].T)
-
-
-def _candidates(members: Members, pivot: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """A pair can meet in several lists. It is a candidate only in that of the lowest pivot, so it counts once."""
-    left, right = members.pivots[rows], members.pivots[columns]
-    lower = np.where(left < pivot, left, -1)[:, :LISTED_UNDER]
-    return (
-        (_shared_counts(left, right) >= min(MIN_SHARED, left.shape[1]))
-        & (_shared_counts(lower, right[:, :LISTED_UNDER]) == 0)
-        & ((members.cliques[rows, None] != members.cliques[columns]) | (members.cliques[columns] < 0))
-        & (rows[:, None] < columns)
-    )
-
-
-def verified_pairs(
-    members: Members, pivot: int, left: np.ndarray, right: np.ndarray, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In bounded batches, the candidates between two ascending sets of members whose cosine reaches the threshold."""
-    vectors = members.vectors
-    squares = np.einsum("ij,ij->i", vectors, vectors)
-    for rows in np.split(left, range(_SIDE, len(left), _SIDE)):
-        for columns in np.split(right, range(_SIDE, len(right), _SIDE)):
-            down, across = np.nonzero(_candidates(members, pivot, rows, columns))
-            first, second = rows[down], columns[across]
-            if len(first) * vectors.shape[1] <= _WORK_CELLS:
-                dots = np.einsum("ij,ij->i", vectors[first], vectors[second])
-            else:
-                dots = (vectors[rows] @ vectors[columns].T)[down, across]
+def pairs_at(cosine: float, dimension: int, count: int, seed: int = 0) -> Pairs:
+    """Random unit vectors, and for each another one at exactly this cosine."""
+    first, aside = np.random.default_rng(seed).standard_normal((2, count, dimension))
+    first = unit(first)
+    aside = unit(aside - first * (aside * first).sum(axis=1, keepdims=True))
+    return first, cosine * first + math.sqrt(1 - cosine**2) * aside
+
+
+def _calibrated(widest: Layout, cosine: float) -> Layout | None:
+    """The layout with as few of its sets as retrieve ``MIN_RECALL`` of the pairs at this cosine, if any do."""
+    trial = widest._replace(dimension=min(widest.dimension, _TRIAL_DIMENSION))
+    pivots = draw_pivots(trial)
+    first, second = (describe(side, pivots, trial) for side in pairs_at(cosine, trial.dimension, _TRIALS))
+    shared = shared_counts(summary(first), summary(second))
+    min_shared = int(np.quantile(shared, _COUNT_LOSS))
+    met = np.logical_or.accumulate(list_names(first, trial.depth) == list_names(second, trial.depth), axis=1)
+    enough = (met & (shared >= min_shared)[:, None]).mean(axis=0) >= MIN_RECALL
+    if not enough.any():
+        return None
+    return widest._replace(sets=max(SUMMARY_SETS, int(enough.argmax()) + 1), min_shared=min_shared)
+
+
+def plan_layout(vectors: int, dimension: int, cosine: float) -> Layout:
+    """An index whose lists have about the usual length, and whose sets grow at most as their number's fourth root.
+
+    With a low threshold or very few dimensions so few sets miss the recall, and the lists are made longer
+    until they reach it. A good share of all pairs is linked in those cases anyway.
+    """
+    largest_set = min(_MAX_SET_SIZE, max(_MIN_SET_SIZE, _MAX_SET_NUMBERS // dimension))
+    shapes = list(product(range(1, _MAX_DEPTH + 1), range(1, largest_set + 1)))
+    names = max(_MIN_SET_SIZE, int((vectors / USUAL_LIST) ** _NAME_GROWTH))
+    while dimension > 1 and names > SUMMARY_SETS:
+        depth, size = next(((depth, size) for depth, size in shapes if math.comb(size, depth) >= names), shapes[-1])
+        if layout := _calibrated(Layout(dimension, SUMMARY_SETS + int(2 * names**0.25), size, depth), cosine):
+            return layout
+        names //= 3
+    return Layout(dimension)
+
+
+class Entries(NamedTuple):
+    """Entries of many ``lists``, each to be compared with those from its ``starts`` up to its ``ends``.
+
+    Those with the same clique are known to be linked; -1 stands for none.
+    """
+
+    lists: np.ndarray
+    described: np.ndarray
+    cliques: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+def candidates(entries: Entries, layout: Layout) -> Iterator[Pairs]:
+    """In bounded batches, the pairs that share enough pivots and are not known to have met in an earlier set.
+
+    With whole descriptions, a pair is thus a candidate in one list only. With summaries it may be in more.
+    """
+    names, summaries = list_names(entries.described, layout.depth), summary(entries.described)
+    earlier = np.where(names < entries.lists[:, None], names, -1)
+    counts, cliques = entries.ends - entries.starts, entries.cliques
+    for rows in runs(counts, _PAIRS_AT_ONCE):
+        first = np.repeat(np.arange(rows.start, rows.stop), counts[rows])
+        second = np.arange(len(first)) + np.repeat(entries.ends[rows] - np.cumsum(counts[rows]), counts[rows])
+        unknown = (cliques[first] != cliques[second]) | (cliques[first] < 0)
+        first, second = first[unknown], second[unknown]
+        alike = shared_counts(summaries.take(first, axis=0), summaries.take(second, axis=0)) >= layout.min_shared
+        first, second = first[alike], second[alike]
+        new = (earlier.take(first, axis=0) != names.take(second, axis=0)).all(axis=1)
+        yield first[new], second[new]
+
+
+def verified(pairs: Iterator[Pairs], vectors: np.ndarray, threshold: float) -> Iterator[Pairs]:
+    """Of the pairs of rows, those whose cosine in double precision reaches the threshold."""
+    vectors = scaled(vectors)
+    squares, step = np.einsum("ij,ij->i", vectors, vectors), max(1, _WORK_CELLS // vectors.shape[1])
+    for firsts, seconds in pairs:
+        for start in range(0, len(firsts), step):
+            first, second = firsts[start : start + step], seconds[start : start + step]
+            dots = np.einsum("ij,ij->i", vectors.take(first, axis=0), vectors.take(second, axis=0))
             linked = dots / np.sqrt(squares[first] * squares[second]) >= threshold
             yield first[linked], second[linked]
 

@@ -4,10 +4,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from courtform.llm import embedding_dedup, pivots
+from courtform.llm import embedding_dedup, pivots, queries
 from courtform.llm.embedding_dedup import near_duplicate_vectors
+from courtform.session import session_with
 from tests.checks import assert_same_rows, rows_of
 from tests.llm.samples import components
 
@@ -41,9 +43,89 @@ def test_recall_just_above_the_threshold_and_no_link_below_it(spark):
     assert sum(links.values()) >= 0.95 * sum(expected.values()) > 0
 
 
-@pytest.mark.parametrize(("vectors", "dimension"), [(10**6, 2), (10**6, 4), (10**6, 64), (10**5, 768)])
+def _recall(layout: pivots.Layout, cosine: float) -> float:
+    """The share that the index retrieves of other pairs than it was planned with."""
+    drawn, pairs = pivots.draw_pivots(layout), pivots.pairs_at(cosine, layout.dimension, 1500, seed=11)
+    first, second = (pivots.describe(side, drawn, layout) for side in pairs)
+    meet = (pivots.list_names(first, layout.depth) == pivots.list_names(second, layout.depth)).any(axis=1)
+    return (meet & (pivots.shared_counts(pivots.summary(first), pivots.summary(second)) >= layout.min_shared)).mean()
+
+
+@pytest.mark.parametrize(("vectors", "dimension"), [(10**6, 2), (10**6, 4), (10**6, 64), (10**9, 64), (10**5, 768)])
 def test_larger_tables_get_more_pivots_only_while_recall_holds(vectors, dimension):
-    assert pivots.expected_recall(pivots.pivot_count(vectors, dimension, 0.9), dimension, 0.9, trials=1500) > 0.94
+    assert _recall(pivots.plan_layout(vectors, dimension, 0.9), 0.9) > 0.94
+
+
+@pytest.mark.parametrize("cosine", [0.1, 0.6, 0.99, 1.0])
+def test_recall_holds_at_any_threshold(cosine):
+    assert _recall(pivots.plan_layout(10**5, 64, cosine), cosine) > 0.94
+
+
+def test_entries_and_comparisons_grow_little_faster_than_the_table():
+    sizes, work = [3_000, 30_000, 300_000], []
+    for size in sizes:
+        layout, vectors = pivots.plan_layout(size, 64, 0.9), np.random.default_rng(3).standard_normal((size, 64))
+        names = pivots.list_names(pivots.describe(vectors, pivots.draw_pivots(layout), layout), layout.depth)
+        lengths = np.unique(names, return_counts=True)[1]
+        work.append([lengths.sum(), (lengths * (lengths - 1) // 2).sum()])
+    assert np.diff(np.log10(work), axis=0).max() <= 1.3
+
+
+def test_tiles_and_batches_of_any_size_give_the_links_that_the_index_defines(spark):
+    draw = np.random.default_rng(4)
+    vectors = pivots.unit(np.repeat(draw.standard_normal((6, 24)), 50, axis=0) + 0.33 * draw.standard_normal((300, 24)))
+    layout = pivots.plan_layout(300, 24, 0.9)
+    nearest = np.argsort(-(vectors @ pivots.draw_pivots(layout).T).reshape(300, layout.sets, -1)).tolist()
+
+    def is_retrieved(one: int, other: int) -> bool:
+        sets, top = list(zip(nearest[one], nearest[other])), pivots.DESCRIBED_BY
+        shared = sum(len(set(mine[:top]) & set(theirs[:top])) for mine, theirs in sets[: pivots.SUMMARY_SETS])
+        meet = any(set(mine[: layout.depth]) == set(theirs[: layout.depth]) for mine, theirs in sets)
+        return one != other and meet and shared >= layout.min_shared
+
+    links = [pair for pair in np.argwhere(vectors @ vectors.T >= 0.9).tolist() if is_retrieved(*pair)]
+    counts, roots = np.bincount([one for one, _ in links], minlength=300), components(range(300), links)
+    small_batches = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "13"})
+    found = rows_of(near_duplicate_vectors(_table(small_batches, vectors), centre_sample=1, block_rows=9))
+    assert {row["vec_id"]: (row["n_links"], row["component_id"]) for row in found} == {
+        one: (counts[one], root) for one, root in roots.items()
+    }
+
+
+def _entries_with_a_candidate(vectors: np.ndarray) -> list[tuple[int, int]]:
+    """The ``id`` and ``list`` of each, by comparing the summaries of all members of one list after the other."""
+    layout = pivots.plan_layout(*vectors.shape, 0.9)
+    described = pivots.describe(pivots.unit(vectors), pivots.draw_pivots(layout), layout)
+    names, summaries, entries = pivots.list_names(described, layout.depth), pivots.summary(described), []
+    for number, in_set in enumerate(names.T.copy()):
+        for name in np.unique(in_set).tolist():
+            members = np.flatnonzero(in_set == name)
+            held = np.eye(layout.set_size)[summaries[members]].sum(axis=1).reshape(len(members), -1)
+            earlier = names[members, : min(number, pivots.SUMMARY_SETS)]
+            is_new = (earlier[:, None] != earlier).all(axis=2) & ~np.eye(len(members), dtype=bool)
+            has_candidate = (is_new & (held @ held.T >= layout.min_shared)).any(axis=1)
+            entries += [(one, name) for one in members[has_candidate].tolist()]
+    return sorted(entries)
+
+
+def test_the_query_moves_a_vector_only_to_lists_where_it_has_a_candidate(spark, tmp_path, monkeypatch):
+    unrelated = np.random.default_rng(6).standard_normal((19_000, 64))
+    vectors = np.concatenate([*pivots.pairs_at(0.91, 64, 500, seed=7), unrelated]).astype(np.float32)
+    pq.write_table(pa.table({"vec_id": range(20_000), "embedding": list(vectors)}), tmp_path / "embeddings.parquet")
+
+    searched, search = [], embedding_dedup._search
+    monkeypatch.setattr(embedding_dedup, "_search", lambda rows, *rest: searched.append(rows) or search(rows, *rest))
+    found = rows_of(queries.embedding_duplicates(spark, str(tmp_path)))
+    linked = [row for row in found if row["n_links"]]
+    assert len(found) == 20_000 and len(linked) >= 950
+    assert all((row["n_links"], row["component_id"]) == (1, row["vec_id"] % 500) for row in linked)
+    assert "embedding" not in searched[0].columns
+    assert sorted(searched[1].select("id", "list").collect()) == _entries_with_a_candidate(vectors)
+
+
+def test_very_long_vectors(spark):
+    vectors = np.concatenate([*pivots.pairs_at(0.99, 20_000, 2), *pivots.pairs_at(0.85, 20_000, 2, seed=1)])
+    assert_same_rows(near_duplicate_vectors(_table(spark, vectors)), _by_hand(vectors))
 
 
 def test_large_groups_of_equal_tight_and_loose_copies_are_counted_exactly(spark, monkeypatch):
@@ -54,9 +136,9 @@ def test_large_groups_of_equal_tight_and_loose_copies_are_counted_exactly(spark,
     vectors = draw.permutation(np.concatenate([vectors, [centres[1]] * 3]))
 
     tiles, make = [], embedding_dedup._tiles
-    monkeypatch.setattr(embedding_dedup, "_tiles", lambda index: tiles.append(make(index)) or tiles[0])
-    assert_same_rows(near_duplicate_vectors(_table(spark, vectors), min_block_rows=16), _by_hand(vectors))
-    sizes = tiles[0].groupBy("pivot", "low_block", "high_block").count()
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *given: tiles.append(make(*given)) or tiles[0])
+    assert_same_rows(near_duplicate_vectors(_table(spark, vectors), block_rows=16), _by_hand(vectors))
+    sizes = tiles[0].groupBy("list", "low_block", "high_block").count()
     assert max(row["count"] for row in rows_of(sizes)) < 200
 
 
