@@ -4,10 +4,12 @@ import hashlib
 import random
 import re
 import string
-from itertools import product
+from collections import Counter
+from itertools import groupby, pairwise, product, takewhile
 from statistics import fmean
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from courtform.llm import secret_scan
@@ -46,6 +48,62 @@ def test_held_out_false_positives_are_removed_without_python(spark, classifier,
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
 
 
+def _candidates_by_hand(text: str) -> list[tuple[int, int, int]]:
+    """Where each assignment or long token begins, and where its value begins and ends, trying every place."""
+    found, at = [], 0
+    while at < len(text):
+        if text[at] in "=:":
+            start = len(text) - len(text[at + 1 :].lstrip(" ").removeprefix("'"))
+            size = len(list(takewhile(lambda letter: letter not in " ',;", text[start:])))
+        else:
+            start, size = at, len(list(takewhile(lambda letter: letter.isalnum() or letter in "+/_-", text[at:])))
+        if size >= (20 if start == at else 1):
+            found.append((at, start, start + size))
+        at = max(start + size, at + 1)
+    return found
+
+
+def _measures_by_hand(value: str, words: set[str]) -> list[float]:
+    steps, stretches = max(len(value) - 1, 1), product(range(len(value) + 1), repeat=2)
+    classes = groupby(value, lambda letter: (letter.islower(), letter.isupper(), letter.isdigit()))
+    covered = {place for start, end in stretches if value[start:end].lower() in words for place in range(start, end)}
+    return [
+        len(value),
+        (len(list(classes)) - 1) / steps,
+        sum(abs(ord(one) - ord(other)) <= 1 for one, other in pairwise(value)) / steps,
+        fmean(letter.isdigit() for letter in value),
+        len(set(value)) / min(len(value), 64),
+        float(value.startswith("ghp_")),
+        len(covered) / len(value),
+    ]
+
+
+def _cues_by_hand(text: str, place: str) -> list[str]:
+    return [f"{place} {cue.lower()}" for cue in re.findall("[A-Z]*[a-z]+|[A-Z]+|[=:@]", text)]
+
+
+def test_places_and_scores_equal_those_of_a_plain_scan(spark, classifier):
+    tails = ["", " ghp_" + "Made0Up" * 5, " port: 8, userName=madeUp42; end", " " + "a" * 19, " " + "Ab-1" * 5]
+    rows = [_example(number) for number in range(2000, 2025)]
+    rows = [row | {"text": row["text"] + tails[at // len(KINDS)]} for at, row in enumerate(rows)]
+    uses = Counter(word for at in range(600) for word in set(re.findall("[a-z0-9]+", _example(at)["text"].lower())))
+    words = {word for word, count in uses.items() if count > 1 and word.isalpha() and 3 <= len(word) <= 12}
+    (hashing, _, forest), expected = classifier.forest.stages, {}
+
+    for row in rows:
+        text = row["text"]
+        spans = [(0, 0, 0), *_candidates_by_hand(text), (len(text),) * 3]
+        for (*_, since), (_, start, end), (until, *_) in zip(spans, spans[1:], spans[2:]):
+            cues = _cues_by_hand(text[since:start], "before")[-3:] + _cues_by_hand(text[end:until], "after")[:3]
+            flagged = {hashing.indexOf(cue) for cue in cues + _cues_by_hand(row["source"], "path")}
+            flags = [float(at in flagged) for at in range(hashing.getNumFeatures())]
+            inputs = Vectors.dense(_measures_by_hand(text[start:end], words) + flags)
+            expected[row["doc_id"], start, end] = forest.predictProbability(inputs)[1]
+
+    found = rows_of(secret_scan.scan_secrets(documents(spark, rows), classifier, threshold=0))
+    assert {(row["doc_id"], row["start"], row["end"]): row["score"] for row in found} == pytest.approx(expected)
+
+
 def test_candidates_have_exact_places(spark):
     key = "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
     values = ["made-up", "not!real9", "#", "AKIA" + "Z" * 16, key, *(f"{number:025}" for number in range(40))]
