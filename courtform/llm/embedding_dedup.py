@@ -206,6 +206,13 @@ def _clique_links(index: DataFrame) -> DataFrame:
     return attach(members, cliques, ["dimension", "clique"]).selectExpr("id", "size - copies AS links", "reaches")
 
 
+def _with_indexed_id(usable: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Each ``vec_id`` with the ``id`` and ``copies`` of its vector. Only the repeated vectors need looking up."""
+    repeated = materialize(distinct.where("copies > 1").select("embedding", "id", "copies"))
+    looked_up = attach(usable, repeated, "embedding")
+    return looked_up.selectExpr("vec_id", "coalesce(id, bigint(vec_id)) AS id", "coalesce(copies, 1) AS copies")
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = MIN_COSINE,
@@ -234,11 +241,10 @@ def near_duplicate_vectors(
 
     found = materialize(_list_links(index, layouts, threshold, block_rows).unionByName(_clique_links(index)))
     links = found.where("id != reaches").selectExpr("greatest(id, reaches) AS high", "least(id, reaches) AS low")
-    classes = (
-        distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-        .join(lowest_reachable(links).toDF("id", "root"), "id", "left")
-        .selectExpr("embedding", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(root, id) AS component_id")
+    totals = found.groupBy("id").agg(F.sum("links").alias("links"))
+    classes = totals.join(lowest_reachable(links).toDF("id", "root"), "id", "left")
+    linked = attach(_with_indexed_id(usable, distinct), classes, "id").selectExpr(
+        "vec_id", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(root, id) AS component_id"
     )
-    linked = attach(usable, classes, "embedding").select("vec_id", "n_links", "component_id")
     alone = rows.where(f"({_IS_USABLE}) IS NOT TRUE").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return linked.unionByName(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
