@@ -1,5 +1,7 @@
 """The corpus operators applied to the whole tables of a data folder, with their default settings."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,11 +10,14 @@ from courtform.llm import (
     bpe,
     decontamination,
     embedding_dedup,
+    fixity,
     language_id,
     licenses,
+    secret_scan,
     simhash,
     toxicity,
     url_filter,
+    warc,
     whitening,
 )
 from courtform.llm.documents import fold
@@ -46,6 +51,17 @@ def _held_out_for_toxicity() -> Column:
     return fold(5).eqNullSafe(0)
 
 
+def leaked_secrets(spark: SparkSession, data_dir: str, reviewed: DataFrame) -> DataFrame:
+    """The credentials in all documents, by a forest fitted to ``reviewed``: candidates with a boolean ``is_secret``."""
+    docs = load(spark, data_dir, "documents")
+    return secret_scan.scan_secrets(docs, secret_scan.fit(reviewed, secret_scan.corpus_dictionary(docs)))
+
+
+def replica_damage(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame:
+    """The damaged records and unreadable files in the replicas of a crawl, which are given as folders by name."""
+    return fixity.locate_damage(fixity.merkle_trees(warc.record_digests(spark, replicas)), list(replicas))
+
+
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that five or more sources share, and how many it lost."""
     cleaned = boilerplate.remove_boilerplate(load(spark, data_dir, "documents"))

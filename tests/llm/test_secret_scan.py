@@ -12,9 +12,9 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from courtform.llm import secret_scan
+from courtform.llm import queries, secret_scan
 from tests.checks import rows_of
-from tests.llm.samples import ODD_TEXTS, documents, prose, rows_for
+from tests.llm.samples import ODD_TEXTS, documents, prose, rows_for, write_corpus
 
 # Only the first kind is a secret. Each other differs from it in one family of features.
 KINDS = ("secret", "other neighbours", "other path", "made of words", "no transitions")
@@ -104,6 +104,16 @@ def test_places_and_scores_equal_those_of_a_plain_scan(spark, classifier):
     assert {(row["doc_id"], row["start"], row["end"]): row["score"] for row in found} == pytest.approx(expected)
 
 
+def test_a_whole_corpus_is_scanned_with_what_half_of_it_teaches(spark, tmp_path):
+    rows = [_example(number) for number in range(800)]
+    seen = secret_scan.candidates(documents(spark, rows[:400]))
+    reviewed = seen.withColumn("is_secret", F.col("document.doc_id") % len(KINDS) == 0)
+    found = rows_of(queries.leaked_secrets(spark, write_corpus(tmp_path, rows, {}, []), reviewed))
+    secrets = {(row["doc_id"], *re.search("'(.*)'", row["text"]).span(1)) for row in rows[:: len(KINDS)]}
+    mistakes = secrets ^ {(row["doc_id"], row["start"], row["end"]) for row in found}
+    assert len(mistakes) <= 0.1 * len(secrets)
+
+
 def test_candidates_have_exact_places(spark):
     key = "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
     values = ["made-up", "not!real9", "#", "AKIA" + "Z" * 16, key, *(f"{number:025}" for number in range(40))]
