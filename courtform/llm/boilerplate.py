@@ -67,7 +67,8 @@ def remove_boilerplate(
 
     Every row comes back once, with its other columns, even if no line is left. Blank lines stay, and
     null and empty texts are unchanged. A null site is not counted, but its documents are cleaned.
-    Repeated rows add no site and are cleaned alike. A line is removed whole, however long.
+    Repeated rows add no site and are cleaned alike. A line is removed whole, however long. A column
+    that is already named ``count_column`` is replaced, and an empty table gives no rows.
     """
     occurrences = materialize(line_occurrences(docs, site))
     spread = materialize(cross_site_lines(occurrences, min_sites, sketch_bits).select("line_hash", "first_doc"))

@@ -93,6 +93,10 @@ def round_trip(docs: DataFrame, pieces: Sequence[bytes]) -> DataFrame:
 
     Adds ``ids`` as ``encode`` does, ``n_tokens``, and the SHA-256 of the ids (as little-endian 32-bit
     integers) and of the bytes that they decode to: ``ids_sha256`` and ``decoded_sha256``.
+
+    A null or empty text has no tokens and the digest of no bytes twice, and a long one is encoded whole.
+    Repeated rows stay repeated, an empty table gives no rows, and other columns pass through unless they
+    have one of the four names.
     """
     spark = docs.sparkSession
     shared, pretokenizer = spark.sparkContext.broadcast(merge_table(pieces)), Pretokenizer()

@@ -63,7 +63,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     Null and blank texts have fingerprint 0 and link like any other. Rows with the same id and text
     give one row. Different texts under one id get a row each, and their groups merge if that id is
     the lowest for both fingerprints. A row without an id joins the component of an equal fingerprint
-    if there is one, and links nothing else.
+    if there is one, and links nothing else. Texts of any length are fingerprinted whole, other columns
+    are not read, and an empty table gives no rows.
     """
     return _components(docs, shingle_words, max_distance).selectExpr(
         "document.doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id", "kept"
@@ -73,7 +74,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The rows, with all their columns, of the document with the lowest id in each group of ``near_duplicates``."""
+    """The rows, with all their columns, of the document with the lowest id in each group of ``near_duplicates``.
+
+    Repeated rows stay or go together. A row without an id goes if a row with one has the same fingerprint.
+    """
     kept = unused_name(docs, "kept")
     dropped = materialize(_components(docs, shingle_words, max_distance).where("NOT kept").select("document", "kept"))
     return with_result(docs, dropped, kept).where(F.col(kept).isNull()).drop(kept)

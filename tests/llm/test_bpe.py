@@ -75,6 +75,16 @@ def test_null_ids_and_empty_tables_decode_to_nothing(spark, pieces):
     assert rows_of(bpe.decode(bpe.encode(documents(spark, []), pieces), pieces)) == []
 
 
+def test_a_callers_own_ids_are_replaced_and_a_null_text_has_the_digests_of_nothing(spark, pieces, expected_ids):
+    docs = documents(spark, rows_for([None, "two words"])).selectExpr("*", "'own' AS ids", "'own' AS n_tokens")
+    for encoded in (bpe.encode(docs, pieces), bpe.round_trip(docs, pieces)):
+        assert encoded.columns[: len(docs.columns)] == docs.columns
+        without_text, with_text = encoded.orderBy("doc_id").collect()
+        assert (without_text.ids, with_text.ids) == ([], expected_ids("two words"))
+    nothing = hashlib.sha256().hexdigest()
+    assert (without_text.n_tokens, without_text.ids_sha256, without_text.decoded_sha256) == (0, nothing, nothing)
+
+
 def test_a_vocabulary_without_all_bytes_is_refused(tmp_path):
     (tmp_path / "short.tiktoken").write_text("YQ== 0\n")
     with pytest.raises(ValueError, match="every single byte"):

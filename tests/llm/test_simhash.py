@@ -1,6 +1,7 @@
 """Fingerprints and their groups agree with comparing all pairs in plain Python."""
 
 import random
+from collections import Counter
 from itertools import combinations, product
 
 import numpy as np
@@ -47,6 +48,16 @@ def test_odd_long_and_repeated_rows(spark):
     assert rows_of(simhash.near_duplicates(documents(spark, []))) == []
 
 
+def test_dropping_keeps_repeated_rows_together_and_a_row_without_an_id_unless_it_is_a_copy(spark):
+    copied, unique = prose(1, 50), prose(2, 50)
+    given = [(1, copied), (1, copied), (2, copied), (2, copied), (None, copied), (None, unique)]
+    docs = documents(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in given])
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.select("doc_id", "text").collect())) == {(1, copied): 2, (None, unique): 1}
+    assert simhash.drop_near_duplicates(documents(spark, [])).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("radius", "partitions"),
     [(2, None), (3, None), (2, [Partition(tuple(range(40, 64)), 1), Partition(tuple(range(9)), 0)])],

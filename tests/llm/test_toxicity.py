@@ -1,5 +1,8 @@
 """Matching against plain edit distance, context, and held-out accuracy. The insults are made up for the tests."""
 
+import math
+import random
+import re
 from functools import cache
 from statistics import fmean
 from zlib import crc32
@@ -10,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from courtform.llm import queries, toxicity
+from courtform.llm import abuse_mentions, queries, toxicity
 from courtform.llm.fuzzy_lexicon import LexiconTrie, allowed_edits
 from courtform.llm.toxicity import ToxicityModel
 from tests.checks import input_rows, rows_of
@@ -67,6 +70,37 @@ def test_abuse_is_caught_however_spelled_and_quotation_is_not(spark, data_dir, i
     assert _verdicts(spark, ToxicityModel(), []) == []
 
 
+def _score_by_hand(line: str, model: ToxicityModel) -> float:
+    """The score of one lower-case line, from comparing every word with every term."""
+    places, reach, evidence, directness = list(re.finditer("[a-z]+", line)), abuse_mentions.WINDOW_WORDS, 0, 0
+    words = [place[0] for place in places]
+    for at, (word, place) in enumerate(zip(words, places)):
+        distances = ((_edits(word, term), term) for term in model.lexicon)
+        near = [(edits, -model.lexicon[term]) for edits, term in distances if edits <= allowed_edits(term)]
+        if not near or word in model.harmless:
+            continue
+        is_quoted = line.count('"', 0, place.start()) % 2 and '"' in line[place.end() :]
+        context = abuse_mentions.QUOTED_FACTOR if is_quoted else 1
+        for kind, (factor, cues) in abuse_mentions.CONTEXT_FACTORS.items():
+            window = words[max(at - reach, 0) : at + reach + 1 if kind == "addressing" else at]
+            context *= factor if set(window) & set(cues.split()) else 1
+        edits, minus_weight = min(near)
+        evidence -= minus_weight * abuse_mentions.EDIT_FACTOR**edits * context
+        directness = max(directness, min(context, 1))
+    amount, density = model.coefficients
+    margin = model.intercept + amount * math.log1p(evidence) + density * math.sqrt(evidence / (len(words) + 20))
+    return max(directness / (1 + math.exp(-margin)), 1 / (1 + math.exp(-model.intercept)))
+
+
+def test_scores_equal_those_of_comparing_every_word_with_every_term(spark):
+    model, draw = ToxicityModel({"idiot": 1.0, "moron": 0.6, "imbecile": 0.8}), random.Random(1)
+    words = 'idiot idoit moron mroon imbecil imbeseel idiom boron you said never "'.split() + prose(1, 25).split()
+    lines = [" ".join(draw.choices(words, k=draw.randint(0, 30))) for _ in range(300)]
+    found = _verdicts(spark, model, lines)
+    assert [row["score"] for row in found] == pytest.approx([_score_by_hand(line, model) for line in lines])
+    assert 0.2 < fmean(row["predicted"] for row in found) < 0.8
+
+
 def test_new_terms_are_learned_but_not_their_harmless_neighbours_or_the_words_of_a_copied_text(spark):
     toxic = [f"{prose(seed, 60)} grunk {prose(-seed, 9)} grunk" for seed in range(40)]
     toxic += [f"grunk grunk {prose(0, 300, ['wy', 'xo', 'qi', 'ju'])} {copy}" for copy in range(8)]
