@@ -5,51 +5,50 @@ and within a turn by role and text. A row's first fault counts: it is ``blank``,
 earlier role and text, or ``truncated`` if it does not end a sentence. The edits are Keep, Rerole, Delete
 and Insert; blank and duplicate rows must go.
 
-The search sees no text and never more than ``SEGMENT_ROWS`` steps. A longer conversation is cut into
-segments that are searched side by side, from every state to every state. Each is then one step of a
-shorter conversation, which is repaired in the same way. The result is that of one search over all rows.
+A conversation of up to ``SEGMENT_ROWS`` rows and ``SHORT_BYTES`` bytes is repaired in one piece, with one
+shuffle. The others are never held whole. Their rows, without the texts, are cut into segments that are
+searched side by side, from every state to every state. Each is then one step of a shorter conversation,
+which is repaired in the same way. Either way, the result is that of one search over all rows.
 """
 
 import hashlib
-import json
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from courtform.functions.hashing import fingerprint
-from courtform.llm import repair_search
-from courtform.llm.repair_search import AFTER_USER, OTHER_ROLE, SOUND, STATES, TRUNCATED, UNUSABLE, Costs, Move
-from courtform.llm.tasks import batch_function, limit_batches
+from courtform.llm import short_conversations, turn_rules
+from courtform.llm.repair_search import Costs
+from courtform.llm.tasks import limit_batches
 from courtform.operators.joins import attach
 from courtform.operators.series import along, position, previous
 from courtform.operators.sets import union_all
 from courtform.storage.scratch import materialize
 
 SEGMENT_ROWS = 64
-FAULTS = ("blank", "duplicate", "truncated")
-
-_WHITE_SPACE = " \t\n\x0b\x0c\r"
-_SENTENCE_ENDS = (".", "!", "?")
-# The initials of the roles that may follow each other: system, user and assistant.
-_LEGAL_PAIRS = ("su", "ua", "au")
-_MOVES = "array<struct<label: string, after: int, cost: long>>"
-_STEP_SEPARATOR = ";"
-_REMEMBERED_SEGMENTS = 2048
+SHORT_BYTES = 256 << 10
+
 _ROWS_PER_AUDIT_PIECE = 4096
 _DIGESTS_PER_BATCH = 10_000
-_EMPTY_DIGEST = hashlib.sha256().hexdigest()
+_REPORT_WITHOUT_ROWS = {
+    **dict.fromkeys(["gaps", *turn_rules.FAULTS, "illegal", "cost"], 0),
+    "audit": "",
+    "repaired_sha256": hashlib.sha256().hexdigest(),
+}
+
+
+def _check_settings(costs: Costs, segment_rows: int) -> None:
+    if min(costs) < 1 or segment_rows < 2:
+        raise ValueError("Costs must be above 0, and a segment must hold two rows or more")
 
 
 def _keyed(turns: DataFrame) -> DataFrame:
     """The rows with keys that are never null: the ``conversation``, what was ``said`` in it, and the whole ``row``."""
-    filled = turns.selectExpr("conv_id", "turn", "coalesce(role, ' ') AS role", "coalesce(text, ' ') AS text")
-    said = filled.withColumn("said", fingerprint(["conv_id", "role", "text"]))
+    said = turn_rules.filled(turns).withColumn("said", fingerprint(["conv_id", "role", "text"]))
     return said.withColumns({"conversation": F.struct("conv_id"), "row": F.struct("said", "turn")}).drop("conv_id")
 
 
@@ -64,70 +63,42 @@ def _with_tie_breaks(distinct: DataFrame, rows: DataFrame) -> DataFrame:
 def _diagnosed(turns: DataFrame) -> DataFrame:
     """Each distinct row with its ``copies``, its ``place`` from 0, its ``fault`` and the ``step`` that it is."""
     rows = _keyed(turns)
-    last = F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1))
-    flaw = F.when(last == "", "blank").when(~last.isin(*_SENTENCE_ENDS), "truncated").alias("flaw")
+    flaw = turn_rules.flaw_of(F.col("text")).alias("flaw")
     counted = rows.groupBy("conversation", "row", "role", flaw).agg(F.count("*").alias("copies"))
     distinct = materialize(counted).select("*", "row.said", "row.turn")
 
     echoes = distinct.groupBy("said").agg(F.min("row").alias("first_said"), F.count("*").alias("times"))
     marked = attach(_with_tie_breaks(distinct, rows), materialize(echoes.where("times > 1")), "said")
     placed = along(
-        marked.withColumn("initial", F.substring("role", 1, 1)),
+        marked.withColumn("initial", turn_rules.initial_of(F.col("role"))),
         ["conversation"],
         ["turn IS NOT NULL", "turn", "role", "text"],
         {"place": position(), "initial_before": previous("initial")},
     )
-    is_echo = (F.col("first_said") != F.col("row")) & ~F.col("flaw").eqNullSafe("blank")
-    fault = F.when(is_echo, "duplicate").otherwise(F.col("flaw"))
-    condition = F.when(fault.isNull(), SOUND).when(fault == "truncated", TRUNCATED).otherwise(UNUSABLE)
+    fault = turn_rules.fault_of(F.col("flaw"), F.col("first_said") != F.col("row"))
     return placed.select(
         "conversation",
         (F.col("place") - 1).alias("place"),
-        F.concat(F.expr(f"IF(initial IN ('s', 'u', 'a'), initial, '{OTHER_ROLE}')"), condition).alias("step"),
+        turn_rules.step_of(F.col("initial"), fault).alias("step"),
         "row",
         "role",
         "copies",
         fault.alias("fault"),
-        F.concat("initial_before", "initial").isin(*_LEGAL_PAIRS).eqNullSafe(False).alias("out_of_turn"),
+        turn_rules.is_out_of_turn(F.col("initial_before"), F.col("initial")).alias("out_of_turn"),
     )
 
 
-def _searched(spark: SparkSession, costs: Costs, search: Callable, returns: str) -> Column:
-    """The result of a search over a segment's steps, each of which is a kind of row or a condensed step as JSON."""
-    kind = to_arrow_type(DataType.fromDDL(returns))
-
-    def start():
-        of_rows = repair_search.row_steps(costs)
-
-        def read(step: str) -> repair_search.Step:
-            return of_rows.get(step) or [[Move(*move) for move in moves] for moves in json.loads(step)]
-
-        solve = lru_cache(_REMEMBERED_SEGMENTS)(lambda line: search(list(map(read, line.split(_STEP_SEPARATOR)))))
-        return lambda lines: pa.array(map(solve, lines.to_pylist()), kind)
-
-    return batch_function(spark, start, returns)(F.array_join("units.step", _STEP_SEPARATOR))
-
-
 def _with_moves(units: DataFrame, costs: Costs, width: int) -> DataFrame:
     """Add to each step its ``move`` in the best repair of its conversation, and whether it ``is_last``."""
-    spark = units.sparkSession
-    exits = {state: costs.insert * repair_search.closing_insertions(state) for state in STATES}
-
-    def from_end_to_end(steps):
-        return repair_search.cheapest(steps, repair_search.suffix_bounds(steps), repair_search.START, exits)
-
-    def as_one_step(steps):
-        step, ways = repair_search.condense(steps)
-        return json.dumps(step), ways
-
+    spark, steps = units.sparkSession, F.col("units.step")
     in_order = F.sort_array(F.collect_list(F.struct(*units.drop("conversation").columns))).alias("units")
     segments = materialize(units.groupBy("conversation", F.expr(f"place DIV {width} AS place")).agg(in_order))
     is_whole = (F.col("place") == 0) & (F.size("units") < width)
     solved = segments.where(is_whole).withColumns(
-        {"moves": _searched(spark, costs, from_end_to_end, _MOVES), "is_last": F.lit(True)}
+        {"moves": turn_rules.best_moves(spark, steps, costs), "is_last": F.lit(True)}
     )
     if not segments.where(~is_whole).isEmpty():
-        condensed = _searched(spark, costs, as_one_step, f"step string, ways array<{_MOVES}>").alias("condensed")
+        condensed = turn_rules.condensed(spark, steps, costs).alias("condensed")
         parts = materialize(segments.where(~is_whole).select("*", condensed).select(*segments.columns, "condensed.*"))
         chosen = _with_moves(parts.select("conversation", "place", "step"), costs, width)
         taken = parts.join(chosen, ["conversation", "place"])
@@ -151,18 +122,17 @@ def plan_repairs(turns: DataFrame, costs: Costs = Costs(), segment_rows: int = S
     space, and the rows without an id are one conversation. Texts of any length are compared whole, by a
     128-bit digest. Other columns are not read, and an empty table gives no rows.
     """
-    if min(costs) < 1 or segment_rows < 2:
-        raise ValueError("Costs must be above 0, and a segment must hold two rows or more")
-    appended = F.lit([repair_search.closing_insertions(state) for state in STATES])[F.col("move.after")]
-    new_role = f"""CASE right(move.label, 1)
-        WHEN 'K' THEN role WHEN 'R' THEN IF(move.after = {AFTER_USER}, 'user', 'assistant') END"""
+    _check_settings(costs, segment_rows)
+    effects = {
+        "new_role": turn_rules.role_after(F.col("move"), F.col("role")),
+        "appended": F.when(F.col("is_last"), turn_rules.appended_after(F.col("move"))).otherwise(0),
+    }
     moved = _with_moves(_diagnosed(turns), costs, segment_rows)
     return materialize(
-        moved.withColumn("appended", F.when(F.col("is_last"), appended).otherwise(0)).selectExpr(
+        moved.withColumns(effects).selectExpr(
             *("conversation.conv_id", "place", "row.turn", "role", "row", "copies", "fault", "out_of_turn"),
             "move.label AS edit",
-            f"{new_role} AS new_role",
-            "appended",
+            *effects,
             f"move.cost + (copies - 1) * {costs.delete} + appended * {costs.insert} AS cost",
         )
     )
@@ -175,12 +145,9 @@ def repaired_turns(turns: DataFrame, plan: DataFrame) -> DataFrame:
     """
     texts = _keyed(turns).select("row", "text").dropDuplicates(["row"])
     kept = plan.where("edit != 'D'").join(texts, "row")
-    inserted = """array(
-        IF(edit LIKE 'I%', IF(new_role LIKE 'u%', 'assistant', 'user'), NULL),
-        NULL,
-        IF(appended > 1, 'user', NULL),
-        IF(appended > 0, 'assistant', NULL))"""
-    added = plan.selectExpr("conv_id", "place", f"posexplode({inserted}) AS (slot, role)").where("role IS NOT NULL")
+    before = turn_rules.inserted_role(F.col("edit"), F.col("new_role"))
+    slots = F.array(before, F.lit(None), *turn_rules.appended_roles(F.col("appended")))
+    added = plan.select("conv_id", "place", F.posexplode(slots).alias("slot", "role")).where("role IS NOT NULL")
     return union_all(
         [
             kept.selectExpr("conv_id", "4 * place + 1 AS position", "new_role AS role", "text", "turn"),
@@ -191,9 +158,8 @@ def repaired_turns(turns: DataFrame, plan: DataFrame) -> DataFrame:
 
 def findings(plan: DataFrame) -> DataFrame:
     """Per conversation: the ``gaps`` in its turn numbers, its rows with each fault, ``illegal`` neighbours and cost."""
-    gaps = "try_cast(cast(max(turn) AS decimal(20)) - min(turn) + 1 - count(DISTINCT turn) AS long)"
     return plan.groupBy("conv_id").agg(
-        F.expr(f"IF(count(turn) = 0, 0, {gaps}) AS gaps"),
+        turn_rules.gaps_between(F.min("turn"), F.max("turn"), F.count_distinct("turn")).alias("gaps"),
         F.expr("sum(IF(fault = 'blank', copies, 0)) AS blank"),
         F.expr("sum(CASE fault WHEN 'blank' THEN 0 WHEN 'duplicate' THEN copies ELSE copies - 1 END) AS duplicate"),
         F.expr("count_if(fault = 'truncated') AS truncated"),
@@ -235,16 +201,65 @@ def transcript_digests(repaired: DataFrame) -> DataFrame:
     return in_order.selectExpr("conv_id", "binary(role || ':' || text) AS line").mapInArrow(digest_all, schema)
 
 
-def repair_report(turns: DataFrame, expected: DataFrame | None = None, **settings) -> DataFrame:
-    """One row per conversation with its ``findings``, its audit and the digest of its repaired transcript.
+def _short_and_long(turns: DataFrame, segment_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the conversations that may be held whole, and those of the others if there are any."""
+    rows = turn_rules.filled(turns)
+    size = F.sum(F.octet_length("role")) + F.sum(F.octet_length("text"))
+    measured = rows.groupBy("conv_id").agg(((F.count("*") > segment_rows) | (size > SHORT_BYTES)).alias("is_long"))
+    long = materialize(measured.where("is_long").select(F.struct("conv_id").alias("conversation")))
+    if long.isEmpty():
+        return rows, None
+    keyed = rows.withColumn("conversation", F.struct("conv_id"))
+    short_rows, long_rows = (attach(keyed, long, "conversation", how) for how in ("left_anti", "left_semi"))
+    return short_rows, materialize(long_rows)
+
+
+def repair(turns: DataFrame, costs: Costs = Costs(), segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+    """The conversations after their cheapest repair, with the columns of ``repaired_turns``.
+
+    Ties, nulls, repeated rows, other columns and an empty table are treated as in ``plan_repairs``.
+    """
+    _check_settings(costs, segment_rows)
+    short, long = _short_and_long(turns, segment_rows)
+    each = short_conversations.repair(short, costs).select("conv_id", F.posexplode_outer("repaired"))
+    parts = [each.where("pos IS NOT NULL").selectExpr("conv_id", "bigint(pos) AS position", "col.*")]
+    if long is not None:
+        parts.append(repaired_turns(long, plan_repairs(long, costs, segment_rows)))
+    return union_all(parts)
+
+
+def _short_reports(turns: DataFrame, costs: Costs) -> DataFrame:
+    lines = F.transform("repaired", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
+    digest = F.sha2(F.array_join(lines, "\n"), 256)
+    return short_conversations.repair(turns, costs).withColumn("repaired_sha256", digest).drop("repaired")
+
+
+def _long_reports(turns: DataFrame, costs: Costs, segment_rows: int) -> DataFrame:
+    plan = plan_repairs(turns, costs, segment_rows)
+    parts = union_all([findings(plan), audits(plan), transcript_digests(repaired_turns(turns, plan))])
+    merged = parts.groupBy("conv_id").agg(*(F.max(name).alias(name) for name in _REPORT_WITHOUT_ROWS))
+    return merged.fillna(_REPORT_WITHOUT_ROWS["repaired_sha256"], "repaired_sha256")
+
+
+def _reports_without_rows(turns: DataFrame, expected: DataFrame) -> DataFrame:
+    ids = union_all([turns.selectExpr("conv_id", "true AS has_rows"), expected.select("conv_id")])
+    absent = ids.groupBy("conv_id").agg(F.count("has_rows").alias("rows")).where("rows = 0")
+    return absent.select("conv_id", *(F.lit(value).alias(name) for name, value in _REPORT_WITHOUT_ROWS.items()))
+
+
+def repair_report(
+    turns: DataFrame, expected: DataFrame | None = None, costs: Costs = Costs(), segment_rows: int = SEGMENT_ROWS
+) -> DataFrame:
+    """One row per conversation with its ``findings``, its audit and the digest of its transcript after ``repair``.
 
     Every ``conv_id`` of ``expected`` is reported too; without rows it has zeros, an empty audit and the
-    digest of the empty text. The ``settings`` are those of ``plan_repairs``.
+    digest of the empty text.
     """
-    plan = plan_repairs(turns, **settings)
-    parts = [findings(plan), audits(plan), transcript_digests(repaired_turns(turns, plan))]
+    _check_settings(costs, segment_rows)
+    short, long = _short_and_long(turns, segment_rows)
+    parts = [_short_reports(short, costs)]
+    if long is not None:
+        parts.append(_long_reports(long, costs, segment_rows))
     if expected is not None:
-        parts.append(expected.select("conv_id").distinct())
-    defaults = dict.fromkeys([*FAULTS, "illegal", "cost"], 0) | {"audit": "", "repaired_sha256": _EMPTY_DIGEST}
-    merged = union_all(parts).groupBy("conv_id").agg(*(F.max(name).alias(name) for name in ["gaps", *defaults]))
-    return merged.withColumn("gaps", F.expr("IF(audit IS NULL, 0, gaps)")).fillna(defaults)
+        parts.append(_reports_without_rows(turns, expected))
+    return union_all(parts)

@@ -2,6 +2,7 @@
 
 import random
 import time
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +56,37 @@ def test_every_conversation_gets_the_cheapest_repair_however_it_is_cut(request,
     assert {kind for _, kind in report.dtypes[1:7]} == {"bigint"}
 
 
+def _transcripts(repaired) -> dict:
+    found = defaultdict(list)
+    for row in sorted(repaired.collect(), key=lambda row: row.position):
+        found[row.conv_id].append((row.role, row.text, row.turn))
+    return found
+
+
+def test_a_conversation_is_repaired_alike_in_one_piece_and_in_segments(spark):
+    draw = random.Random(3)
+    sizes = {None: 4, -1: 70, **{conv_id: 1 + conv_id % 12 for conv_id in range(200)}}
+    turns = _turns(spark, [row for conv_id, size in sizes.items() for row in _conversation(conv_id, size, draw)])
+    repaired = conversations.repair(turns, DEAR_DELETION)
+    in_segments = conversations.repaired_turns(turns, conversations.plan_repairs(turns, DEAR_DELETION))
+    assert repaired.dtypes == in_segments.dtypes
+    assert _transcripts(repaired) == _transcripts(in_segments)
+
+
+def test_short_conversations_are_shuffled_once(spark, written_plans):
+    repaired = conversations.repair(_turns(spark, _conversation(1, 9, random.Random(5))))
+    plan = repaired._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange"), plan.count("ArrowEvalPython"), len(written_plans)) == (1, 1, 1)
+
+
+def test_a_conversation_of_many_rows_or_many_bytes_is_not_held_whole(spark):
+    limit = conversations.SEGMENT_ROWS
+    rows = [(1, 0, "user", "Copied.")] * limit + [(None, 0, "user", "Copied.")] * (limit + 1)
+    rows += [(2, 0, "user", "é" * (conversations.SHORT_BYTES // 2))]
+    short, long = conversations._short_and_long(_turns(spark, rows), limit)
+    assert [{row.conv_id for row in part.collect()} for part in (short, long)] == [{1}, {None, 2}]
+
+
 def test_a_repair_worked_out_by_hand(spark):
     said = [("system", "Be brief."), ("assistant", "Hello!"), ("assistant", "Hello!"), ("user", "Why?")]
     said += [("tool", "Because."), ("user", "So?"), ("user", " ")]
@@ -76,6 +108,7 @@ def test_a_repair_worked_out_by_hand(spark):
 
 def test_no_rows_give_no_report_and_free_edits_are_refused(spark):
     assert conversations.repair_report(_turns(spark, [])).isEmpty()
+    assert conversations.repair(_turns(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="above 0"):
         conversations.plan_repairs(_turns(spark, []), Costs(insert=0))
 
