@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtform.llm.eigen import eigenpairs
@@ -105,25 +105,54 @@ def fit(rows: DataFrame, column: str = "embedding", components: int | None = Non
     return Whitening(count, mean, directions[:, :components], spreads[:components] / divisor, scatter.trace() / divisor)
 
 
+def _projection(spark: SparkSession, model: Whitening) -> Callable[[np.ndarray], np.ndarray]:
+    """A function for tasks that whitens the rows of a matrix."""
+    shared = spark.sparkContext.broadcast((model.mean, model.components / np.sqrt(model.variances)))
+
+    def project(matrix: np.ndarray) -> np.ndarray:
+        mean, scaled = shared.value
+        return (matrix - mean) @ scaled
+
+    return project
+
+
+def _fits(vector: Column, model: Whitening) -> Column:
+    return is_usable(vector) & (F.size(vector) <= len(model.mean))
+
+
 def whiten(rows: DataFrame, model: Whitening, column: str = "embedding", output: str = "whitened") -> DataFrame:
     """Add the vector's coordinate on each component, in deviations from the mean.
 
     It is null for an unusable vector and for one with more dimensions than the model. Every row is whitened
     by itself, so repeated rows stay repeated, and other columns pass through unless one is named ``output``.
     """
-    shared = rows.sparkSession.sparkContext.broadcast((model.mean, model.components / np.sqrt(model.variances)))
+    project, dimensions, width = _projection(rows.sparkSession, model), len(model.mean), len(model.variances)
 
-    def project(vectors: pa.Array) -> pa.Array:
-        mean, scaled = shared.value
-        whitened = np.concatenate([(matrix - mean) @ scaled for matrix in _matrices(vectors, len(mean))])
-        return lists(pa.array(whitened.ravel()), np.arange(len(vectors) + 1) * scaled.shape[1])
+    def whiten_batch(vectors: pa.Array) -> pa.Array:
+        whitened = np.concatenate([project(matrix) for matrix in _matrices(vectors, dimensions)])
+        return lists(pa.array(whitened.ravel()), np.arange(len(vectors) + 1) * width)
 
-    fits = is_usable(F.col(column)) & (F.size(column) <= len(model.mean))
-    projection = batch_function(rows.sparkSession, lambda: project, "array<double>")
+    fits = _fits(F.col(column), model)
+    projection = batch_function(rows.sparkSession, lambda: whiten_batch, "array<double>")
     return rows.withColumn(output, F.when(fits, projection(F.when(fits, F.col(column).cast("array<double>")))))
 
 
 def identity_error(rows: DataFrame, model: Whitening, column: str = "embedding") -> float:
-    """How far the covariance of the rows, as they really come out whitened, is from the identity in any entry."""
-    count, _, scatter = moments(whiten(rows.select(F.col(column).alias("embedding")), model), "whitened")
-    return float(np.abs(scatter / max(count, 1) - np.eye(len(scatter))).max(initial=0))
+    """How far the covariance of the rows, as they really come out whitened, is from the identity in any entry.
+
+    Whitening has centred them already, so one pass sums their products together with what mean is left.
+    Rows that cannot be whitened do not count, and without any other the error is 0.
+    """
+    width = len(model.variances)
+    vectors = rows.where(_fits(F.col(column), model)).select(F.col(column).cast("array<double>"))
+    project = _projection(rows.sparkSession, model)
+
+    def products(matrix: np.ndarray) -> np.ndarray:
+        with_ones = np.column_stack([np.ones(len(matrix)), project(matrix)])
+        return with_ones.T @ with_ones
+
+    sums = _summed(vectors, len(model.mean), (width + 1) ** 2, products).reshape(width + 1, width + 1)
+    if not (count := sums[0, 0]):
+        return 0.0
+    mean = sums[0, 1:] / count
+    return float(np.abs(sums[1:, 1:] / count - np.outer(mean, mean) - np.eye(width)).max(initial=0))
