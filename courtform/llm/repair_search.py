@@ -16,6 +16,8 @@ SOUND, TRUNCATED, UNUSABLE = "+", "~", "-"
 # The initial that stands for any role but the three known ones.
 OTHER_ROLE = "?"
 
+# A bound follows the state through this many steps at a time, and forgets it in between.
+_LOOKAHEAD = 8
 _UNKNOWN = (math.inf, "")
 _AFTER_ALL_AUDITS = "~"
 
@@ -72,12 +74,13 @@ def closing_insertions(state: int) -> int:
 
 
 def suffix_bounds(steps: Sequence[Step]) -> list[int]:
-    """Per position, a cost that the steps from there on cannot undercut: each one or two at their cheapest."""
-    bounds, following = [0] * (len(steps) + 2), [0] * len(STATES)
-    for at in reversed(range(len(steps))):
-        alone = [min(move.cost for move in moves) for moves in steps[at]]
-        paired = min(move.cost + following[move.after] for moves in steps[at] for move in moves)
-        bounds[at], following = max(min(alone) + bounds[at + 1], paired + bounds[at + 2]), alone
+    """Per position, a cost that the steps from there on cannot undercut: each short stretch at its cheapest."""
+    bounds = [0] * (len(steps) + 1)
+    for end in range(len(steps), 0, -1):
+        from_state = [bounds[end]] * len(STATES)
+        for at in reversed(range(max(end - _LOOKAHEAD, 0), end)):
+            from_state = [min([cost + from_state[after] for _, after, cost in moves]) for moves in steps[at]]
+            bounds[at] = max(bounds[at], min(from_state))
     return bounds
 
 
@@ -85,17 +88,21 @@ def cheapest(steps: Sequence[Step], bounds: Sequence[int], entry: int, exits: Ma
     """A move per step from ``entry`` to one of the ``exits``, which add their own cost; None if there is no way.
 
     The cost is least, and among equal costs so is the audit: the moves' labels in a row. A prefix is given
-    up if it cannot beat the incumbent even at the bound, or if a better one has reached the same node.
+    up if it cannot beat the incumbent even at the bound, if a better one has reached the same node, or if it
+    has passed the last exit: no move leads back to the states before the first user's turn.
 
     The first sweep tries cheap moves first and proves the cost. The second goes in order of audit, so the
     first prefix to reach a node at its cost is the best. Settling ties in the first sweep instead would
     search the rest again after every tie, which takes exponential time.
     """
     incumbent, best_path, reached = _UNKNOWN, None, {}
+    last_state = max(exits) if max(exits) < AFTER_USER else AFTER_ASSISTANT
     for settles_ties in (False, True):
         stack = [(entry, 0, "", ())]
         while stack:
             state, cost, audit, path = stack.pop()
+            if state > last_state:
+                continue
             node, claim = (len(path), state), audit if settles_ties else _AFTER_ALL_AUDITS
             if (cost + bounds[len(path)], claim) > incumbent or (cost, claim) > reached.get(node, _UNKNOWN):
                 continue
