@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtform.models import boosting
-from courtform.models.boosting import BoostingParams
+from courtform.models.boosting import BoostedModel, BoostingParams
 from courtform.models.features import LABEL, TRAIN, VALIDATION
 from courtform.session import side_by_side
 
@@ -34,14 +34,14 @@ class Grid:
 def validation_losses(rows: DataFrame, inputs: Sequence[str], grid: Grid) -> dict[BoostingParams, float]:
     """For each depth and rate, the tree count at which the validation log loss is lowest, and that loss.
 
-    Models are fitted on the train split, side by side; test rows are never read. A boosted model
+    Models are fitted on the train split, all together; test rows are never read. A boosted model
     contains all its shorter versions, so one fit gives the whole curve.
     """
     train, validation = (rows.where(F.col("split") == split) for split in (TRAIN, VALIDATION))
 
-    def lowest(longest: BoostingParams) -> tuple[BoostingParams, float]:
-        curve = boosting.fit(train, inputs, LABEL, longest).losses(validation)
-        return replace(longest, trees=curve.index(min(curve)) + 1), min(curve)
+    def lowest(longest: BoostedModel) -> tuple[BoostingParams, float]:
+        curve = longest.losses(validation)
+        return replace(longest.params, trees=curve.index(min(curve)) + 1), min(curve)
 
-    pairs = product(grid.depths, grid.learning_rates)
-    return dict(side_by_side(rows.sparkSession, lowest, [BoostingParams(grid.max_trees, *pair) for pair in pairs]))
+    candidates = [BoostingParams(grid.max_trees, *pair) for pair in product(grid.depths, grid.learning_rates)]
+    return dict(side_by_side(rows.sparkSession, lowest, boosting.fit_each(train, inputs, LABEL, candidates)))

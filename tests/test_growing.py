@@ -5,8 +5,9 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from courtform.models import boosting, growing, histograms
+from courtform.models import boosting, growing, histograms, tuning
 from courtform.models.boosting import SMALL_FIT_ROWS_SETTING, BoostingParams, EarlyStopping
+from courtform.models.histograms import BinnedRows
 from courtform.session import session_with
 from tests.checks import column_of, jobs_run
 
@@ -65,3 +66,13 @@ def test_early_stopping_on_many_rows_takes_a_pass_per_tree_and_keeps_the_last_th
     curve = one_more.losses(many.where(held_out))
     assert stopped.losses(many.where(held_out)) == pytest.approx(curve[:-1])
     assert curve[:-1] == sorted(curve[:-1], reverse=True) and curve[-1] > curve[-2]
+
+
+def test_the_candidates_of_a_grid_share_their_passes(spark, many, monkeypatch):
+    rows, passes, sums = many.withColumn("split", F.expr("IF(id < 2000, 'train', 'validation')")), [], BinnedRows.sums
+    monkeypatch.setattr(BinnedRows, "sums", lambda *asked: passes.append(1) or sums(*asked))
+    losses = tuning.validation_losses(rows, INPUTS, tuning.Grid(depths=(1, 2), learning_rates=(0.3,), max_trees=3))
+    assert (len(losses), len(passes)) == (2, 2 * 3)
+    best = min(losses, key=losses.get)
+    alone = boosting.fit(rows.where("id < 2000"), INPUTS, "winner", best)
+    assert alone.losses(rows.where("id >= 2000"))[-1] == pytest.approx(losses[best])
