@@ -13,7 +13,6 @@ from courtform.operators.joins import attach
 from courtform.operators.leaderboards import with_place
 from courtform.operators.sets import union_all
 from courtform.schemas import SURFACES
-from courtform.session import side_by_side
 
 PRE_MATCH_PARAMS = BoostingParams(trees=8, depth=3, learning_rate=0.15, input_share=1.0)
 
@@ -110,7 +109,8 @@ def backtest(views: DataFrame, test_seasons: int = 3, params: BoostingParams = P
         )
 
     with_past = list(sizes)[1:][-test_seasons:]
-    return union_all(side_by_side(spark, test, with_past)) if with_past else spark.createDataFrame([], _BACKTEST_SCHEMA)
+    # Each fit caches nearly all rows, so they take turns.
+    return union_all(map(test, with_past)) if with_past else spark.createDataFrame([], _BACKTEST_SCHEMA)
 
 
 def title_chances(earlier: DataFrame, later: DataFrame) -> DataFrame:
