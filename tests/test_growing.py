@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import functions as F
 
 from courtform.models import boosting, growing, histograms, tuning
@@ -76,3 +77,12 @@ def test_the_candidates_of_a_grid_share_their_passes(spark, many, monkeypatch):
     best = min(losses, key=losses.get)
     alone = boosting.fit(rows.where("id < 2000"), INPUTS, "winner", best)
     assert alone.losses(rows.where("id >= 2000"))[-1] == pytest.approx(losses[best])
+
+
+def test_a_model_with_flags_scores_dense_vectors_as_its_pipeline_would(spark):
+    rows = duels(spark)
+    model = boosting.fit(rows, INPUTS[:3], "winner", BoostingParams(trees=1, depth=2, flag_missing=True))
+    wide = rows.withColumns({f"extra{number}": F.col("id") + 1 for number in range(9)})
+    stump = boosting.fit(wide, wide.columns[-9:], "winner", BoostingParams(trees=1, depth=1, flag_missing=True))
+    assert isinstance(stump.vectorize(wide).first()[stump.trees.getFeaturesCol()], DenseVector)
+    assert chances(model, rows) == [row["_chances"][1] for row in model.pipeline.transform(rows).collect()]
