@@ -86,3 +86,15 @@ def test_a_model_with_flags_scores_dense_vectors_as_its_pipeline_would(spark):
     stump = boosting.fit(wide, wide.columns[-9:], "winner", BoostingParams(trees=1, depth=1, flag_missing=True))
     assert isinstance(stump.vectorize(wide).first()[stump.trees.getFeaturesCol()], DenseVector)
     assert chances(model, rows) == [row["_chances"][1] for row in model.pipeline.transform(rows).collect()]
+
+
+def test_a_long_fit_takes_a_pass_per_tree_and_learns_as_well_as_mllib(spark, monkeypatch):
+    rows, params = duels(spark), BoostingParams(trees=25, depth=3, input_share=1.0)
+    plain = boosting.fit(rows, INPUTS, "winner", params).losses(rows)
+    monkeypatch.setattr(growing, "SHORT_FIT_TREES", 20)
+    with jobs_run(spark) as jobs:
+        model = boosting.fit(rows, INPUTS, "winner", params)
+    curve = model.losses(rows)
+    assert len(jobs) < params.trees + 25 and len(curve) == params.trees
+    assert curve == sorted(curve, reverse=True)
+    assert curve[0] - curve[-1] == pytest.approx(plain[0] - plain[-1], rel=0.05)
