@@ -1,10 +1,12 @@
 """Wide rows are shuffled no more often than a job needs."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from courtform.plans.datasets import jobs as datasets
+from courtform.plans.training import retraining
 from courtform.session import session_with
 
 
@@ -27,3 +29,13 @@ def times_shuffled(rows, column: str) -> int:
 def test_a_view_is_shuffled_without_its_opponents_details(large_spark, awkward_dir):
     views = datasets.pre_match_dataset(large_spark, awkward_dir)
     assert (times_shuffled(views, "player_age"), times_shuffled(views, "opponent_age")) == (2, 0)
+
+
+def test_retraining_fits_to_rows_that_are_already_joined(large_spark, awkward_dir, tmp_path, monkeypatch):
+    fit = Mock(side_effect=InterruptedError)
+    monkeypatch.setattr(retraining.boosting, "fit", fit)
+    for name in ("match_models", "_test_metrics"):
+        monkeypatch.setattr(retraining, name, Mock())
+    with pytest.raises(InterruptedError):
+        retraining.challenge(large_spark, awkward_dir, str(tmp_path), None)
+    assert not shuffles(fit.call_args.args[0])
