@@ -5,9 +5,12 @@ from unittest.mock import Mock
 
 import pytest
 
+from courtform.operators import versions
 from courtform.plans.datasets import jobs as datasets
 from courtform.plans.training import retraining
 from courtform.session import session_with
+from tests import samples
+from tests.checks import assert_same_rows, column_of, plan_of, sql_result
 
 
 @pytest.fixture(scope="module")
@@ -39,3 +42,12 @@ def test_retraining_fits_to_rows_that_are_already_joined(large_spark, awkward_di
     with pytest.raises(InterruptedError):
         retraining.challenge(large_spark, awkward_dir, str(tmp_path), None)
     assert not shuffles(fit.call_args.args[0])
+
+
+def test_only_repeated_matches_are_shuffled_to_find_the_last_loaded(spark, large_spark):
+    loads = [samples.match(match_num=number) for number in (1, 2, 1, 3, 1)]
+    few, plain = (versions.last_loaded(samples.raw_matches(session, *loads)) for session in (spark, large_spark))
+    above, _, below = plan_of(few).partition("Exchange hashpartitioning")
+    assert "LeftAnti" in above and "LeftSemi" in below
+    assert column_of(few, "row_id", "match_num") == [5, 2, 4]
+    assert_same_rows(few, plain)
