@@ -17,6 +17,8 @@ _ORDER = APPEARANCE_ORDER[:-1]
 _MEASURED = tuple(dict.fromkeys(statistic.column for statistic in form.FORM))
 # A season is one of many, so it is divided this much more coarsely than a whole table.
 _BUCKETS_PER_SEASON_PART = 16
+# With more parts to a season, a file per task and partition would be too small.
+_MAX_PARTS_IN_PLACE = 4
 # A partition's number is its part of a season followed by the year.
 _YEARS = 10_000
 _PLAYER_SEASON = ["player_id", "tourney_year"]
@@ -35,6 +37,11 @@ def _history_part(store: TableStore) -> Column:
     return _part(store, "player_id", F.col("tourney_year"))
 
 
+def _in_place(store: TableStore) -> bool:
+    """Whether rows that a join or window has already dealt to tasks are written from there."""
+    return store.buckets <= _MAX_PARTS_IN_PLACE * _BUCKETS_PER_SEASON_PART
+
+
 def store_matches(store: TableStore, raw: DataFrame) -> None:
     """Start the table of current matches from a first load, unless the store has it already."""
     if MATCHES not in store:
@@ -55,7 +62,8 @@ def store_history(store: TableStore) -> None:
     The measured values are saved along with the form, so a player can be recomputed from the history alone.
     """
     if HISTORY not in store:
-        store.commit({HISTORY: Change(_with_form(_counted_views(store.read(MATCHES))), _history_part(store))})
+        history = _with_form(_counted_views(store.read(MATCHES)))
+        store.commit({HISTORY: Change(history, _history_part(store), in_place=_in_place(store))})
 
 
 def stored_form(store: TableStore) -> DataFrame:
@@ -98,7 +106,7 @@ def _history_change(store: TableStore, replacements: DataFrame, replaced: DataFr
     rewritten = partitions_of(stale, partition)
     recomputed = _with_form(materialize(views)).join(stale, _PLAYER_SEASON, "left_semi")
     others = store.read(HISTORY, rewritten).join(stale, _PLAYER_SEASON, "left_anti")
-    return Change(recomputed.unionByName(others), partition, replacing=rewritten)
+    return Change(recomputed.unionByName(others), partition, rewritten, _in_place(store))
 
 
 def merge_updates(store: TableStore, updates: DataFrame, batch_id: int | None = None) -> None:

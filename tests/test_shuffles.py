@@ -4,11 +4,14 @@ import re
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from courtform.incremental.matches import merge_updates, store_history, store_matches
 from courtform.operators import versions
 from courtform.plans.datasets import jobs as datasets
 from courtform.plans.training import retraining
 from courtform.session import session_with
+from courtform.storage.store import TableStore
 from tests import samples
 from tests.checks import assert_same_rows, column_of, plan_of, sql_result
 
@@ -51,3 +54,25 @@ def test_only_repeated_matches_are_shuffled_to_find_the_last_loaded(spark, large
     assert "LeftAnti" in above and "LeftSemi" in below
     assert column_of(few, "row_id", "match_num") == [5, 2, 4]
     assert_same_rows(few, plain)
+
+
+@pytest.fixture
+def gathered(monkeypatch):
+    """For each write to a store, whether its rows were first shuffled by partition."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        if options.get("partitionBy") == "part":
+            seen.append(times_shuffled(writer._df, "part") > 0)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return seen
+
+
+@pytest.mark.parametrize(("buckets", "again"), [(16, False), (160, True)])
+def test_history_is_shuffled_again_only_for_a_finely_divided_store(spark, tmp_path, gathered, buckets, again):
+    store = TableStore(spark, str(tmp_path), buckets)
+    store_matches(store, samples.raw_matches(spark, samples.match()))
+    store_history(store)
+    assert gathered == [True, again]
