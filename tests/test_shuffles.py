@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from courtform.incremental.matches import merge_updates, store_history, store_matches
-from courtform.operators import versions
+from courtform.operators import form, versions
 from courtform.plans.datasets import jobs as datasets
+from courtform.plans.inputs import clean_results, match_layout
 from courtform.plans.training import retraining
 from courtform.session import session_with
 from courtform.storage.store import TableStore
+from courtform.storage.tables import write_table
 from tests import samples
 from tests.checks import assert_same_rows, column_of, plan_of, sql_result
 
@@ -76,3 +78,10 @@ def test_history_is_shuffled_again_only_for_a_finely_divided_store(spark, tmp_pa
     store_matches(store, samples.raw_matches(spark, samples.match()))
     store_history(store)
     assert gathered == [True, again]
+
+
+def test_the_history_of_matches_in_buckets_shuffles_no_names(large_spark, awkward_dir, tmp_path):
+    matches = write_table(clean_results(large_spark, awkward_dir), str(tmp_path), layout=match_layout(large_spark))
+    history = form.history(matches, in_buckets=True)
+    assert times_shuffled(history, "player_name") == times_shuffled(history, "winner_name") == 0
+    assert_same_rows(history, form.history(matches))
