@@ -10,7 +10,7 @@ from courtform.incremental.matches import merge_updates, store_history, store_ma
 from courtform.operators import form, versions
 from courtform.plans.datasets import jobs as datasets
 from courtform.plans.inputs import clean_results, match_layout
-from courtform.plans.training import retraining
+from courtform.plans.training import champion, retraining
 from courtform.session import session_with
 from courtform.storage.store import TableStore
 from courtform.storage.tables import write_table
@@ -85,3 +85,12 @@ def test_the_history_of_matches_in_buckets_shuffles_no_names(large_spark, awkwar
     history = form.history(matches, in_buckets=True)
     assert times_shuffled(history, "player_name") == times_shuffled(history, "winner_name") == 0
     assert_same_rows(history, form.history(matches))
+
+
+def test_a_trial_model_is_prepared_without_serve_statistics_or_names(large_spark, awkward_dir, monkeypatch):
+    write = Mock(side_effect=InterruptedError)
+    monkeypatch.setattr(champion, "write_table", write)
+    with pytest.raises(InterruptedError):
+        champion.publish_trial_model(large_spark, awkward_dir)
+    moved = set().union(*shuffles(write.call_args.args[0]))
+    assert "minutes" in moved and not moved & {"w_ace", "p_ace", "winner_name"}
