@@ -159,3 +159,12 @@ def test_the_champion_is_whichever_version_was_promoted_last(spark, model, plant
     assert reopened.card(reopened.champion_version)["metrics"] == {"test_accuracy": 0.9}
     assert (list(champion.inputs.items()), champion.params) == (planted.select(*INPUTS).dtypes, SMALL)
     assert_same_rows(champion.predict(planted).drop("noise"), model.predict(planted).drop("noise"))
+
+
+def test_importance_scores_no_copies_for_an_input_that_no_tree_uses(model, planted, monkeypatch):
+    scored, predict = [], boosting.BoostedModel.predict
+    monkeypatch.setattr(boosting.BoostedModel, "predict", lambda own, rows: scored.append(rows) or predict(own, rows))
+    report = evaluation.input_importance(model, planted).where("input_name = 'never_known'").first()
+    shuffled = {row.shuffled for row in scored[0].select("shuffled").distinct().collect()}
+    assert "player_rank" in shuffled and "never_known" not in shuffled
+    assert (report.accuracy_change_if_shuffled, report.log_loss_change_if_shuffled) == (0, 0)
