@@ -122,7 +122,7 @@ def merge_updates(store: TableStore, updates: DataFrame, batch_id: int | None =
         return
 
     current = store.read(MATCHES, touched)
-    changes = {MATCHES: Change(versions.upsert(current, replacements), partition, replacing=touched)}
+    changes = {MATCHES: Change(versions.upsert(current, replacements), partition, touched, _in_place(store))}
     if HISTORY in store:
         replaced = current.join(replacements, list(MATCH_KEY), "left_semi")
         changes[HISTORY] = _history_change(store, replacements, replaced)

@@ -94,3 +94,10 @@ def test_a_trial_model_is_prepared_without_serve_statistics_or_names(large_spark
         champion.publish_trial_model(large_spark, awkward_dir)
     moved = set().union(*shuffles(write.call_args.args[0]))
     assert "minutes" in moved and not moved & {"w_ace", "p_ace", "winner_name"}
+
+
+def test_merged_matches_are_written_from_where_the_join_left_them(spark, tmp_path, gathered):
+    store = TableStore(spark, str(tmp_path), buckets=16)
+    store_matches(store, samples.raw_matches(spark, samples.match()))
+    merge_updates(store, samples.frame(spark, "match_updates", [samples.match(update_id=1, issued_at=samples.NOON)]))
+    assert gathered == [True, False]
