@@ -101,3 +101,13 @@ def test_merged_matches_are_written_from_where_the_join_left_them(spark, tmp_pat
     store_matches(store, samples.raw_matches(spark, samples.match()))
     merge_updates(store, samples.frame(spark, "match_updates", [samples.match(update_id=1, issued_at=samples.NOON)]))
     assert gathered == [True, False]
+
+
+def test_matches_are_shuffled_once_while_few_tournaments_have_several_descriptions(spark, tmp_path):
+    events = [samples.match(tourney_id=f"T{number}", tourney_name=f"Open {number}") for number in range(3000)]
+    renamed = samples.match(tourney_id="T7", tourney_name="Renamed", match_num=2)
+    data_dir = samples.write_tables(tmp_path, tour_matches=samples.numbered([*events, renamed]))
+    dataset = datasets.match_dataset(session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "6k"}), data_dir)
+    assert times_shuffled(dataset, "winner_name") == 1
+    shown = ["row_id", "tourney_name", "tourney_name_t", "surface_t"]
+    assert_same_rows(dataset.select(shown), sql_result(datasets.match_dataset, data_dir).select(shown))
