@@ -25,6 +25,8 @@ _K_FACTOR, _K_BUDGET = 32.0, 700.0
 # A strength is settled once its equation is off by no more than this much, plus this much per match.
 _TOLERANCE, _TOLERANCE_PER_MATCH = 0.01, 0.001
 _MAX_STEPS = 1000
+# A player with more opponents in a season has several lists of them.
+_OPPONENTS_PER_LIST = 1000
 
 
 def _between_two_players() -> Column:
@@ -103,6 +105,18 @@ def with_elo(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return rated.withColumn("winner_chance", elo_chance(F.col("winner_rating"), F.col("loser_rating")))
 
 
+def _opponent_lists(meetings: DataFrame, records: DataFrame) -> DataFrame:
+    """Each ``opponent_id``'s meetings as the arrays ``player_id`` and ``played``, far smaller to shuffle than rows."""
+    crowded = materialize(records.where(F.col("lists") > 1))
+    part = F.pmod(F.xxhash64("player_id"), "opponent_lists").alias("part")
+    return (
+        _with_both(meetings, crowded, ["tourney_year"], "lists", ["opponent"])
+        .groupBy("tourney_year", "opponent_id", part)
+        .agg(F.collect_list(F.struct("player_id", "played")).alias("met"))
+        .select("tourney_year", "opponent_id", "met.player_id", "met.played")
+    )
+
+
 def strengths(matches: DataFrame) -> DataFrame:
     """Each player's Bradley-Terry strength per season, under a standard normal prior.
 
@@ -113,8 +127,8 @@ def strengths(matches: DataFrame) -> DataFrame:
     """
     chance = F.coalesce(1 / (1 + F.exp(F.col("opponent_strength") - F.col("player_strength"))), F.lit(0.5))
     assessment = [
-        F.sum("played").alias("match_count"),
-        F.sum("won").alias("wins"),
+        F.max("match_count").alias("match_count"),
+        F.max("wins").alias("wins"),
         F.coalesce(F.max("strength"), F.lit(0.0)).alias("strength"),
         F.sum(F.col("played") * chance).alias("expected_wins"),
         F.sum(F.col("played") * chance * (1 - chance)).alias("slope"),
@@ -123,13 +137,22 @@ def strengths(matches: DataFrame) -> DataFrame:
     residual = "(wins - expected_wins - strength)"
 
     meetings, latest = materialize(_meetings(matches, ["tourney_year"])), LatestState(matches.sparkSession)
-    guess = meetings.limit(0).selectExpr("player_id", "tourney_year", "0D AS strength", "0D AS move")
+    records = meetings.groupBy("player_id", "tourney_year").agg(
+        F.sum("played").alias("match_count"),
+        F.sum("won").alias("wins"),
+        F.ceil(F.count("*") / _OPPONENTS_PER_LIST).alias("lists"),
+    )
+    records, record = materialize(records), ["player_id", "tourney_year", "match_count", "wins"]
+    lists = materialize(_opponent_lists(meetings, records))
+    guess = records.selectExpr(*record, "0D AS strength", "0D AS move")
     for step in range(1, _MAX_STEPS + 1):
-        games = _with_both(meetings, guess, ["tourney_year"], "strength")
+        games = _with_both(lists, guess, ["tourney_year"], "strength", ["opponent"])
+        games = games.select("tourney_year", "opponent_strength", F.inline(F.arrays_zip("player_id", "played")))
+        games = _with_both(games, guess, ["tourney_year"], "strength", ["player"])
         state = latest.save(union_all([games, guess]).groupBy("player_id", "tourney_year").agg(*assessment))
         if state.where(f"abs({residual}) >= {_TOLERANCE} + {_TOLERANCE_PER_MATCH} * match_count").isEmpty():
             return state.drop("slope", "move")
         momentum, limit = step / (step + 15), 2 / step**0.5
         move = f"greatest(-{limit}D, least({limit}D, {residual} / (1 + slope) + {momentum}D * move))"
-        guess = state.selectExpr("player_id", "tourney_year", f"strength + {move} AS strength", f"{move} AS move")
+        guess = state.selectExpr(*record, f"strength + {move} AS strength", f"{move} AS move")
     raise RuntimeError(f"Strengths did not settle in {_MAX_STEPS} steps")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from courtform.incremental.matches import merge_updates, store_history, store_matches
-from courtform.operators import form, versions
+from courtform.operators import form, ratings, versions
 from courtform.plans.datasets import jobs as datasets
 from courtform.plans.inputs import clean_results, match_layout
 from courtform.plans.training import champion, retraining
@@ -111,3 +111,12 @@ def test_matches_are_shuffled_once_while_few_tournaments_have_several_descriptio
     assert times_shuffled(dataset, "winner_name") == 1
     shown = ["row_id", "tourney_name", "tourney_name_t", "surface_t"]
     assert_same_rows(dataset.select(shown), sql_result(datasets.match_dataset, data_dir).select(shown))
+
+
+def test_strengths_are_the_same_when_a_players_opponents_fill_several_lists(spark, tmp_path, monkeypatch):
+    played = [samples.match(winner_id=1, loser_id=2 + number % 5, match_num=number) for number in range(7)]
+    matches = clean_results(spark, samples.write_tables(tmp_path, tour_matches=samples.numbered(played)))
+    whole = ratings.strengths(matches).toArrow()
+    monkeypatch.setattr(ratings, "_OPPONENTS_PER_LIST", 2)
+    assert_same_rows(ratings.strengths(matches), whole)
+    assert column_of(whole, "match_count", "player_id") == [7, 2, 2, 1, 1, 1]
