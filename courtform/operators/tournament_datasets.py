@@ -56,7 +56,8 @@ def entrants_with_form(
     By default players are told apart by name, and an entrant is repeated for each final, format and
     profile that applies. ``player_key="player_id"`` keeps namesakes apart, and ``unique`` takes one
     of each so that every entrant has one row. Saved ``tournaments.formats``, ``players.profiles`` and
-    ``snapshots`` of the same matches can be passed in. The joins that multiply rows come last.
+    ``snapshots`` of the same matches can be passed in. The wide snapshots are joined late, and the
+    profiles, which multiply rows most, last.
     """
     edition, champion = tournaments.EDITION, player_key.replace("player_", "winner_")
     formats = (tournaments.formats(matches) if formats is None else formats).select(*edition, *_FORMAT, "tourney_year")
@@ -78,7 +79,8 @@ def entrants_with_form(
 
     entrants = tournaments.participants(since_date(matches, first_day), player_key)
     rows, salted_profiles = _with_salts(entrants, profiles, player_key)
-    rows = attach(attach(rows, prior, [player_key, "tourney_date"]), editions, edition)
+    # Snapshots are dealt by player alone, so this join shuffles them anyway and needs no rebalancing first.
+    rows = attach(rows, editions, edition).join(prior, [player_key, "tourney_date"], "left")
     rows = attach(rows, salted_profiles, [player_key, "salt"])
     rows = rows.withColumn("is_winner", flag(F.col(player_key) == F.col(champion)))
     columns = [*edition, player_key, champion, "is_winner", *formats.columns, *profiles.columns, *prior.columns]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from courtform.incremental.matches import merge_updates, store_history, store_matches
 from courtform.operators import form, ratings, versions
+from courtform.operators.tournament_datasets import entrants_with_form
 from courtform.plans.datasets import jobs as datasets
 from courtform.plans.inputs import clean_results, match_layout
 from courtform.plans.training import champion, retraining
@@ -120,3 +121,8 @@ def test_strengths_are_the_same_when_a_players_opponents_fill_several_lists(spar
     monkeypatch.setattr(ratings, "_OPPONENTS_PER_LIST", 2)
     assert_same_rows(ratings.strengths(matches), whole)
     assert column_of(whole, "match_count", "player_id") == [7, 2, 2, 1, 1, 1]
+
+
+def test_snapshots_are_shuffled_twice_on_their_way_to_the_entrants(large_spark, awkward_dir):
+    dataset = entrants_with_form(clean_results(large_spark, awkward_dir))
+    assert times_shuffled(dataset, "max_minutes_l5") == 2
