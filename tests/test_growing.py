@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from courtform.models import boosting, growing, histograms, tuning
 from courtform.models.boosting import SMALL_FIT_ROWS_SETTING, BoostingParams, EarlyStopping
 from courtform.models.histograms import BinnedRows
-from courtform.session import session_with
+from courtform.session import configure, session_with
 from tests.checks import column_of, jobs_run
 
 INPUTS = ["player_rank", "opponent_rank", "height", "never_known"]
@@ -98,3 +98,9 @@ def test_a_long_fit_takes_a_pass_per_tree_and_learns_as_well_as_mllib(spark, mon
     assert len(jobs) < params.trees + 25 and len(curve) == params.trees
     assert curve == sorted(curve, reverse=True)
     assert curve[0] - curve[-1] == pytest.approx(plain[0] - plain[-1], rel=0.05)
+
+
+def test_generated_code_too_long_to_compile_is_avoided_unless_the_owner_says_otherwise(spark):
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    assert configure(spark.newSession()).conf.get(setting) == "8000"
+    assert configure(session_with(spark, {setting: "65535"})).conf.get(setting) == "65535"
