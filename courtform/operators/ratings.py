@@ -82,7 +82,9 @@ def elo(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     def after(games: DataFrame, ratings: DataFrame) -> DataFrame:
         """Everyone's rating after one season's meetings. Players who sat it out get no ``tourney_year``."""
         carried = ratings.selectExpr(*by, "player_id", "rating AS player_rating")
-        return union_all([_with_both(games, ratings, by, "rating"), carried]).groupBy(*by, "player_id").agg(*outcome)
+        # Broadcasts would take all ratings through the driver again in every season.
+        rated = _with_both(games, ratings.hint("merge"), by, "rating")
+        return union_all([rated, carried]).groupBy(*by, "player_id").agg(*outcome)
 
     meetings = materialize(_meetings(matches, [*by, "tourney_year"]), partition_by="tourney_year")
     seasons = sorted(year for (year,) in meetings.select("tourney_year").distinct().collect())

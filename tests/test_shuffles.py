@@ -126,3 +126,11 @@ def test_strengths_are_the_same_when_a_players_opponents_fill_several_lists(spar
 def test_snapshots_are_shuffled_twice_on_their_way_to_the_entrants(large_spark, awkward_dir):
     dataset = entrants_with_form(clean_results(large_spark, awkward_dir))
     assert times_shuffled(dataset, "max_minutes_l5") == 2
+
+
+def test_no_season_broadcasts_the_ratings(spark, tmp_path, monkeypatch):
+    played = [samples.match(tourney_date=day) for day in (19950102, 19960101)]
+    plans, write = [], ratings.materialize
+    monkeypatch.setattr(ratings, "materialize", lambda rows, **how: plans.append(plan_of(rows)) or write(rows, **how))
+    ratings.elo(clean_results(spark, samples.write_tables(tmp_path, tour_matches=samples.numbered(played))))
+    assert "SortMergeJoin" in plans[-1] and not any("Broadcast" in plan for plan in plans)
