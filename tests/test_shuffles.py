@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from courtform.incremental.matches import merge_updates, store_history, store_matches
-from courtform.operators import form, ratings, versions
+from courtform.operators import form, match_datasets, ratings, versions
 from courtform.operators.tournament_datasets import entrants_with_form
 from courtform.plans.datasets import jobs as datasets
 from courtform.plans.inputs import clean_results, match_layout
@@ -134,3 +134,13 @@ def test_no_season_broadcasts_the_ratings(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ratings, "materialize", lambda rows, **how: plans.append(plan_of(rows)) or write(rows, **how))
     ratings.elo(clean_results(spark, samples.write_tables(tmp_path, tour_matches=samples.numbered(played))))
     assert "SortMergeJoin" in plans[-1] and not any("Broadcast" in plan for plan in plans)
+
+
+def test_both_forms_are_paired_with_one_lookup_per_column_and_one_toss_per_match(large_spark, awkward_dir):
+    matches = clean_results(large_spark, awkward_dir)
+    paired = match_datasets.with_both_forms(matches, form.history(matches))
+    shown = ["row_id", "player_1", "winner", "minutes_sum_last5", "minutes_sum_last5_p2"]
+    plan = plan_of(paired.select(shown))
+    assert (plan.count("md5("), plan.count("windowspecdefinition(row_id")) == (1, 1)
+    assert times_shuffled(paired, "player_1") == 0
+    assert_same_rows(paired.select(shown), sql_result(datasets.match_dataset, awkward_dir).select(shown))
