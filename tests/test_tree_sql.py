@@ -1,9 +1,13 @@
 """Small models score as plain expressions, with the results that MLlib gives. All calls are made up for the tests."""
 
+import json
+
 import pytest
 
-from courtform.models import boosting, tree_sql
+from courtform.models import boosting, signature, tree_sql
 from courtform.models.boosting import BoostingParams
+from courtform.sources import payloads
+from tests import samples
 from tests.checks import column_of, plan_of
 
 INPUTS = ["player_rank", "opponent_rank"]
@@ -37,3 +41,24 @@ def test_a_small_model_needs_no_udf_to_give_the_chances_of_its_pipeline(model, d
 def test_a_larger_model_is_left_to_mllib(model, duels, monkeypatch):
     monkeypatch.setattr(tree_sql, "_MAX_TREES", 2)
     assert "UDF" in plan_of(model.predict(duels))
+
+
+def _split_call(spark, data: list[list]):
+    body = json.dumps({"dataframe_split": {"index": list(range(len(data))), "columns": INPUTS, "data": data}})
+    return payloads.decode_split(samples.frame(spark, "split_requests", samples.calls([body])))
+
+
+def test_records_that_fit_the_signature_are_scored_without_a_udf_and_others_fail(spark, model):
+    records = signature.checked_records(_split_call(spark, [[5, 90], [90, "+5"], [5, 90.5]]), model.inputs)
+    scored = model.predict(records.where("size(problems) = 0"))
+    assert "UDF" not in plan_of(scored)
+    assert column_of(scored, "prediction", "pos") == [0, 1]
+    with pytest.raises(Exception, match="opponent_rank does not fit int: fraction"):
+        model.predict(records).select("prediction").collect()
+
+
+def test_a_lossy_value_fails_even_in_an_input_that_no_tree_reads(duels):
+    rows = duels.selectExpr("*", "3 AS best_of")
+    stump = boosting.fit(rows, [*INPUTS, "best_of"], "winner", BoostingParams(1, 1, input_share=1.0))
+    with pytest.raises(Exception, match="best_of does not fit int: fraction"):
+        stump.predict(duels.selectExpr("*", "id + 0.5D AS best_of")).select("prediction").collect()
