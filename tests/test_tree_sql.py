@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from courtform.models import boosting, signature, tree_sql
+from courtform.models import boosting, scoring, signature, tree_sql
 from courtform.models.boosting import BoostingParams
 from courtform.sources import payloads
 from tests import samples
@@ -62,3 +62,9 @@ def test_a_lossy_value_fails_even_in_an_input_that_no_tree_reads(duels):
     stump = boosting.fit(rows, [*INPUTS, "best_of"], "winner", BoostingParams(1, 1, input_share=1.0))
     with pytest.raises(Exception, match="best_of does not fit int: fraction"):
         stump.predict(duels.selectExpr("*", "id + 0.5D AS best_of")).select("prediction").collect()
+
+
+def test_calls_are_answered_without_a_udf(spark, model):
+    answers = scoring.answer(_split_call(spark, [[5, 90], [90, 5], [None, 50]]), model)
+    assert "UDF" not in plan_of(answers)
+    assert column_of(answers, "predictions", "request_id") == [[0, 1, 1]]
