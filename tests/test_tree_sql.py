@@ -68,3 +68,11 @@ def test_calls_are_answered_without_a_udf(spark, model):
     answers = scoring.answer(_split_call(spark, [[5, 90], [90, 5], [None, 50]]), model)
     assert "UDF" not in plan_of(answers)
     assert column_of(answers, "predictions", "request_id") == [[0, 1, 1]]
+
+
+def test_fixtures_are_forecast_without_a_udf(spark, model):
+    fixtures = spark.range(2).selectExpr("id AS fixture_id", "7L AS player_1", "8L AS player_2")
+    inputs = fixtures.selectExpr("*", "5 + 85D * fixture_id AS player_rank", "int(90 - 85 * fixture_id) opponent_rank")
+    forecasts = scoring.forecast_fixtures(fixtures, inputs, model)
+    assert "UDF" not in plan_of(forecasts)
+    assert column_of(forecasts, "predicted_winner", "fixture_id") == [7, 8]
