@@ -144,3 +144,9 @@ def test_both_forms_are_paired_with_one_lookup_per_column_and_one_toss_per_match
     assert (plan.count("md5("), plan.count("windowspecdefinition(row_id")) == (1, 1)
     assert times_shuffled(paired, "player_1") == 0
     assert_same_rows(paired.select(shown), sql_result(datasets.match_dataset, awkward_dir).select(shown))
+
+
+def test_matches_are_shuffled_once_when_no_description_can_be_broadcast(large_spark, awkward_dir):
+    dataset = datasets.match_dataset(large_spark, awkward_dir)
+    assert (times_shuffled(dataset, "winner_name"), times_shuffled(dataset, "tourney_name_t")) == (1, 0)
+    assert_same_rows(dataset, sql_result(datasets.match_dataset, awkward_dir))
