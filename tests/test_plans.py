@@ -95,3 +95,12 @@ def test_a_lookup_splits_the_partition_of_a_very_frequent_key(large_spark):
     joined = attach(rows, rows.groupBy("key").count(), "key").where("value % count = 0")
     joined.collect()
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize(("pattern", "is_plain"), [("Laver Cup", True), ("Laver.Cup", False), ("Laver|Davis", False)])
+def test_events_are_excluded_by_plain_words_without_a_regular_expression(large_spark, pattern, is_plain):
+    kept = [None, "", "laver cup", "Zoë Open"]
+    events = [samples.match(tourney_name=name) for name in [*kept, "Laver Cup", "Zoë\nLaver Cup II"]]
+    left = cleaning.exclude_events(materialize(samples.raw_matches(large_spark, *events)), pattern)
+    assert ("RLIKE" not in plan_of(left)) == is_plain
+    assert [row.tourney_name for row in left.orderBy("row_id").collect()] == kept
