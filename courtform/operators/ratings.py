@@ -101,7 +101,8 @@ def with_elo(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Matches that count for no rating (a null in ``by``, or one id on both sides) get nulls.
     """
     starts = elo(matches, by).withColumnRenamed("rating_start", "rating")
-    rated = _with_both(matches, starts, [*by, "tourney_year"], "rating", SIDES).withColumns(
+    # Spark judges the ratings by their compressed size, and would take those of all seasons through the driver.
+    rated = _with_both(matches, starts.hint("merge"), [*by, "tourney_year"], "rating", SIDES).withColumns(
         {f"{side}_rating": F.when(_between_two_players(), F.col(f"{side}_rating")) for side in SIDES}
     )
     return rated.withColumn("winner_chance", elo_chance(F.col("winner_rating"), F.col("loser_rating")))

@@ -150,3 +150,11 @@ def test_matches_are_shuffled_once_when_no_description_can_be_broadcast(large_sp
     dataset = datasets.match_dataset(large_spark, awkward_dir)
     assert (times_shuffled(dataset, "winner_name"), times_shuffled(dataset, "tourney_name_t")) == (1, 0)
     assert_same_rows(dataset, sql_result(datasets.match_dataset, awkward_dir))
+
+
+def test_matches_get_their_ratings_without_a_broadcast(spark, tmp_path):
+    played = [samples.match(tourney_date=day, winner_id=1, loser_id=2, surface="Clay") for day in (19950102, 19960101)]
+    matches = clean_results(spark, samples.write_tables(tmp_path, tour_matches=samples.numbered(played)))
+    rated = ratings.with_elo(matches, by=["surface"])
+    assert sorted((row.winner_rating, row.loser_rating) for row in rated.collect()) == [(1500, 1500), (1516, 1484)]
+    assert "Broadcast" not in plan_of(rated)
