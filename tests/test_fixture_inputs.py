@@ -1,9 +1,17 @@
 """How much of a player's past is worked through for their fixtures."""
 
+import threading
+
+import pytest
+
+from courtform.models.scoring import forecast_fixtures
 from courtform.operators import match_datasets
 from courtform.plans.datasets.jobs import upcoming_match_features
+from courtform.plans.training import champion, jobs
+from courtform.session import session_with
+from courtform.sources.input_tables import load
 from tests import samples
-from tests.checks import assert_same_rows, column_of, sql_result
+from tests.checks import assert_same_rows, column_of, plan_of, sql_result
 
 
 def test_only_the_appearances_within_reach_of_a_fixture_are_kept(spark, tmp_path, monkeypatch):
@@ -21,3 +29,32 @@ def test_only_the_appearances_within_reach_of_a_fixture_are_kept(spark, tmp_path
     assert column_of(kept[0], "match_num", "match_num") == [*range(13, 20), *range(22, 28)]
     assert column_of(inputs, "minutes_sum_last5", "fixture_id") == [75, 85, 120, 125]
     assert_same_rows(inputs, sql_result(upcoming_match_features, data_dir))
+
+
+def test_careers_are_cut_down_before_any_shuffle_however_many_players_are_drawn(spark, awkward_dir, monkeypatch):
+    plans, write = [], match_datasets.materialize
+    monkeypatch.setattr(match_datasets, "materialize", lambda rows: plans.append(plan_of(rows)) or write(rows))
+    inputs = upcoming_match_features(session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), awkward_dir)
+    up_to_the_cut = plans[0][plans[0].index(", Partial") : plans[0].index("FileScan")]
+    assert "Generate explode" in up_to_the_cut and "Exchange" not in up_to_the_cut
+    assert_same_rows(inputs, sql_result(upcoming_match_features, awkward_dir))
+
+
+@pytest.mark.parametrize("groups", [1, 3])
+def test_players_who_share_a_group_keep_their_own_form(spark, awkward_dir, monkeypatch, groups):
+    monkeypatch.setattr(match_datasets, "_PLAYER_GROUPS", groups)
+    assert_same_rows(upcoming_match_features(spark, awkward_dir), sql_result(upcoming_match_features, awkward_dir))
+
+
+def test_inputs_are_assembled_while_the_trial_model_is_trained(spark, awkward_dir, monkeypatch):
+    both_started, done = threading.Barrier(2, timeout=20), {}
+
+    def meeting(step):
+        return lambda *arguments: (both_started.wait(), done.setdefault(step, step(*arguments)))[1]
+
+    monkeypatch.setattr(jobs, "publish_trial_model", meeting(champion.publish_trial_model))
+    monkeypatch.setattr(jobs.datasets, "upcoming_match_features", meeting(upcoming_match_features))
+    forecasts = jobs.predict_upcoming_matches(spark, awkward_dir)
+    model = champion.load_champion(spark, done[champion.publish_trial_model])
+    fixtures = load(spark, awkward_dir, "upcoming_matches")
+    assert_same_rows(forecasts, forecast_fixtures(fixtures, done[upcoming_match_features], model))
